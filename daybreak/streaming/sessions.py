@@ -1,0 +1,54 @@
+"""Streaming state per symbol and day of the live feed.
+
+Keying state by day as well as by symbol bounds it by one session's bars, and spreads a heavy symbol's backlog.
+"""
+
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime, time, timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# How far one symbol's polls may trail the newest poll of any symbol. Older polls find their day's state released,
+# and Spark counts them in the query's progress as dropped by the watermark.
+FEED_LAG = timedelta(days=3)
+
+Update = Callable[[pd.DataFrame, tuple | None], tuple[dict[str, object], tuple]]
+
+
+def track_sessions(
+    deliveries: DataFrame, update: Update, output_schema: str, state_schema: str, feed_lag: timedelta = FEED_LAG
+) -> DataFrame:
+    """Feed each symbol's deliveries of one day to `update`, which returns output columns and the day's new state.
+
+    `update` gets a micro-batch's rows in delivery order, with the poll's instant in microseconds as `poll`, and the
+    state so far (None at first). Each symbol's polls must arrive whole and in order.
+    """
+
+    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        symbol, date = key
+        rows = pd.concat(chunks).sort_values(["poll", "delivery_id"])
+        columns, new_state = update(rows, state.getOption)
+        state.update(new_state)
+        # Two days after its UTC midnight a date is over in every time zone.
+        day_over = datetime.combine(date, time(), UTC) + timedelta(days=2)
+        state.setTimeoutTimestamp(max(int(day_over.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({"symbol": symbol, "date": date, **columns})
+
+    return (
+        deliveries.withColumn("poll", F.unix_micros("polled_at"))
+        .withWatermark("polled_at", f"{int(feed_lag.total_seconds())} seconds")
+        .groupBy("symbol", "date")
+        .applyInPandasWithState(
+            advance,
+            f"symbol string, date date, {output_schema}",
+            state_schema,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
