@@ -3,3 +3,22 @@
 Beside each module, one named `<module>_sql` states the same results in plain DuckDB SQL for the tests to compare with.
 Queries that save tables do so in a working folder; `daybreak.jobs` runs the same work into a folder of your choice.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybreak.queries import backtests, market_data, model, performance, research, trading, tuning
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the query modules."""
+    return {
+        name: function
+        for module in (market_data, model, backtests, performance, tuning, trading, research)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
