@@ -59,7 +59,7 @@ class IncrementalBacktest:
     def days(self) -> DataFrame:
         """The scored days of all finished loads."""
         paths = [self._path(load_no, "days") for load_no in takewhile(self._is_finished, count(1))]
-        return self.spark.read.schema(DAYS).parquet(*paths) if paths else self.spark.createDataFrame([], DAYS)
+        return self.spark.read.schema(DAYS).parquet(*paths) if paths else storage.literal_rows(self.spark, [], DAYS)
 
     def _store_history(self, load_no: int, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Save the load's feature bars and session moments (`is_new`) behind as many older ones as windows reach."""

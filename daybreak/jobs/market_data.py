@@ -10,9 +10,10 @@ from daybreak.functions.clock import session_date
 from daybreak.jobs.result import JobResult
 from daybreak.operators import bars as bar_ops
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY
+from daybreak.operators.series import distinct_dates
 from daybreak.sources import csv_snapshots, provider, schemas
 from daybreak.sources.csv_tables import save_csv
-from daybreak.sources.dated_table import DatedTable, dates_of
+from daybreak.sources.dated_table import DatedTable
 from daybreak.sources.storage import materialize, save_parquet
 
 
@@ -41,25 +42,24 @@ def import_csv(lines: DataFrame, output: str) -> JobResult:
 
 
 def bar_store(spark: SparkSession, path: str) -> DatedTable:
-    """The stored bar table, partitioned by UTC date so that a range of dates reads only its own files."""
-    return DatedTable(spark, path, f"{schemas.BARS}, date date", BAR_KEY)
+    """The stored bar table, partitioned by UTC month so that `bar_range` reads only the months it needs."""
+    return DatedTable(spark, path, f"{schemas.BARS}, month date", BAR_KEY, partition="month")
 
 
 def load_archive(bars: DataFrame, store: DatedTable) -> None:
     """Put the clean bars of an archive into the store."""
-    store.upsert(bar_ops.clean_dated_bars(bars))
+    store.upsert(_with_month(bar_ops.clean_bars(bars)))
 
 
 def merge_responses(responses: DataFrame, store: DatedTable) -> JobResult:
-    """Merge the provider's new and revised bars into the store, rewriting only the dates that really change.
+    """Merge the provider's new and revised bars into the store, rewriting only the months that really change.
 
     The result is the whole store, with each bar's `change` in this run: 'inserted', 'updated' or 'unchanged'.
     """
-    date = session_date("timestamp")
-    incoming = materialize(provider.provider_bars(responses).withColumn("date", date), "incoming-bars")
+    incoming = materialize(_with_month(provider.provider_bars(responses)), "incoming-bars")
     store.recover()
-    changes = materialize(bar_ops.bar_changes(store.read(dates_of(incoming)), incoming), "bar-changes")
-    store.upsert(changes.select(*BAR_COLUMNS, date.alias("date")))
+    changes = materialize(bar_ops.bar_changes(store.read(distinct_dates(incoming, "month")), incoming), "bar-changes")
+    store.upsert(_with_month(changes.drop("change")))
     marked = store.read().join(changes.select(*BAR_KEY, "change"), list(BAR_KEY), "left")
     return JobResult(
         marked.select(*BAR_COLUMNS, "change").fillna({"change": "unchanged"}),
@@ -72,6 +72,10 @@ def merge_responses(responses: DataFrame, store: DatedTable) -> JobResult:
     )
 
 
+def _with_month(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("month", F.trunc(session_date("timestamp"), "month"))
+
+
 def _export(bars: DataFrame, path: str) -> JobResult:
     saved = save_csv(bars.select(*BAR_COLUMNS).sortWithinPartitions(*BAR_KEY), path)
     return JobResult(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from daybreak.jobs.result import JobResult
 from daybreak.models import entry_wins, session_types, volatility_forecast
 from daybreak.plans.backtest import daily_regime, run_backtest
-from daybreak.sources.storage import materialize, save_parquet
+from daybreak.sources.storage import literal_rows, materialize, save_parquet
 from daybreak.strategy import STANDARD, Strategy
 
 
@@ -13,8 +13,8 @@ def train_volatility_forecast(bars: DataFrame, output: str, strategy: Strategy =
     """Forecast every session's volatility. The coefficients go to `<output>/volatility_model`."""
     rows = materialize(volatility_forecast.forecast_inputs(daily_regime(bars, strategy)), "forecast-inputs")
     model = volatility_forecast.fit_volatility_model(rows)
-    terms = bars.sparkSession.createDataFrame(model.coefficients().items() if model else [], "term string, weight double")
-    save_parquet(terms.repartition(1), f"{output}/volatility_model")
+    terms = literal_rows(bars.sparkSession, model.terms() if model else [], "term string, weight double")
+    save_parquet(terms, f"{output}/volatility_model")
     forecasts = volatility_forecast.forecast_volatility(rows, model)
     return JobResult(forecasts, {"forecast_errors": lambda: volatility_forecast.forecast_errors(forecasts)})
 
@@ -24,8 +24,7 @@ def train_entry_wins(bars: DataFrame, output: str, strategy: Strategy = STANDARD
     trades = materialize(entry_wins.entry_inputs(run_backtest(bars, strategy).daily), "entry-inputs")
     model = entry_wins.fit_win_model(trades)
     schema = "term string, weight double, mean double, sd double"
-    terms = bars.sparkSession.createDataFrame(model.terms() if model else [], schema)
-    save_parquet(terms.repartition(1), f"{output}/entry_win_model")
+    save_parquet(literal_rows(bars.sparkSession, model.terms() if model else [], schema), f"{output}/entry_win_model")
     scored = entry_wins.score_entries(trades, model)
     return JobResult(scored, {"log_losses": lambda: entry_wins.log_losses(scored, model)})
 

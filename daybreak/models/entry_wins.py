@@ -1,9 +1,12 @@
-"""The chance that a breakout ends its day in profit, by logistic regression on what is known at the entry."""
+"""The chance that a breakout ends its day in profit, by logistic regression on what is known at the entry.
+
+The fit takes Newton steps, each of them one aggregation over the train trades. With six coefficients that reaches
+the optimum to full precision in about five passes, where MLlib's quasi-Newton solver takes more and stops short.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,11 @@ INPUTS = ("direction", "vol_zscore", "pos_size", "minute_of_day", "breach_ratio"
 # The objective is the mean log loss plus this multiple of the squared weights.
 PENALTY = 0.005
 
+MAX_STEPS = 100
+LARGEST_STEP = 1.0
+# Convergence is quadratic, so after a step this small only rounding error is left.
+FINAL_STEP = 1e-7
+
 
 @dataclass(frozen=True)
 class WinModel:
@@ -29,7 +37,7 @@ class WinModel:
     def probability(self) -> Column:
         """The predicted chance of a win for a row of `entry_inputs`."""
         score = sum(scale.standardized() * weight for scale, weight in zip(self.scales, self.weights))
-        return 1 / (1 + F.exp(-(score + self.intercept)))
+        return _logistic(score + self.intercept)
 
     def terms(self) -> list[tuple[str, float, float | None, float | None]]:
         """Name, weight, mean and deviation of each term: all that is needed to apply the model elsewhere."""
@@ -59,11 +67,9 @@ def fit_win_model(trades: DataFrame) -> WinModel | None:
     outcome, *scales = fit_scales(train, ("label", *INPUTS))
     if outcome.sd == 0:
         return None
-    features = array_to_vector(F.array(*(scale.standardized() for scale in scales)))
-    # MLlib halves its L2 term.
-    regression = LogisticRegression(regParam=2 * PENALTY, standardization=False, tol=1e-12, maxIter=200)
-    fitted = regression.fit(train.select("label", features.alias("features")))
-    return WinModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), tuple(scales), outcome.mean)
+    rows = train.select("label", F.array(F.lit(1.0), *(scale.standardized() for scale in scales)).alias("x"))
+    intercept, *weights = _minimize_log_loss(rows, np.array([0.0] + [PENALTY] * len(INPUTS))).tolist()
+    return WinModel(intercept, tuple(weights), tuple(scales), outcome.mean)
 
 
 def score_entries(trades: DataFrame, model: WinModel | None) -> DataFrame:
@@ -83,3 +89,26 @@ def log_losses(scored: DataFrame, model: WinModel | None) -> DataFrame:
         loss(F.col("win_probability")).alias("model_log_loss"),
         loss(F.lit(model.train_win_rate if model else None).cast("double")).alias("win_rate_log_loss"),
     )
+
+
+def _minimize_log_loss(rows: DataFrame, penalties: np.ndarray) -> np.ndarray:
+    """The coefficients of the array `x` that best predict `label`, under a squared penalty for each."""
+    x, p = [F.col("x")[index] for index in range(len(penalties))], F.col("p")
+    error, spread = p - F.col("label"), p * (1 - p)
+    gradient = F.array(*(F.avg(error * one) for one in x)).alias("gradient")
+    curvature = F.array(*(F.array(*(F.avg(spread * one * other) for other in x)) for one in x)).alias("curvature")
+
+    coefficients = np.zeros(len(penalties))
+    for _ in range(MAX_STEPS):
+        score = sum(value * coefficient for value, coefficient in zip(x, coefficients.tolist()))
+        slopes = rows.withColumn("p", _logistic(score)).agg(gradient, curvature).first()
+        step = np.linalg.solve(slopes.curvature + 2 * np.diag(penalties), slopes.gradient + 2 * penalties * coefficients)
+        length = np.abs(step).max()
+        coefficients -= step * LARGEST_STEP / max(length, LARGEST_STEP)
+        if length < FINAL_STEP:
+            return coefficients
+    raise RuntimeError(f"The logistic fit did not converge in {MAX_STEPS} steps")
+
+
+def _logistic(score: Column) -> Column:
+    return 1 / (1 + F.exp(-score))

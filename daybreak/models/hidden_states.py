@@ -15,8 +15,9 @@ TOLERANCE = 1e-4
 # Imagined transitions added to the observed ones. They favour lasting states and keep every switch possible.
 TRANSITION_PRIOR = np.array([[4.5, 0.5], [0.5, 4.5]])
 
-# A bad print or a stock split makes one day's volatility huge; unclipped, such days would take a state to themselves.
-CLIP_QUANTILES = (0.025, 0.975)
+# A bad print or a stock split gives a day a volatility that says nothing about the regime. Such days are allowed for
+# by a small, flat density beside each state's own, so they neither shift a state nor count as a switch.
+OUTLIER_DENSITY = 0.002
 MIN_VARIANCE = 1e-4
 
 
@@ -51,20 +52,20 @@ def volatility_states(days: DataFrame, min_sessions: int = 30) -> DataFrame:
 
 def fit_states(volatility: np.ndarray) -> dict[str, object]:
     """Fit one series by expectation-maximisation. The states have their own mean and share one variance."""
-    logs = np.log(volatility)
-    logs = np.clip(logs, *np.quantile(logs, CLIP_QUANTILES))[:, np.newaxis]
-    means = logs.mean() + np.array([-0.7, 0.7]) * logs.std()
-    variance = max(logs.var() / 2, MIN_VARIANCE)
+    logs = np.log(volatility)[:, np.newaxis]
+    means = np.quantile(logs, [0.25, 0.75])
+    variance = max(np.ptp(means) ** 2 / 4, MIN_VARIANCE)
     transition = _normalized(TRANSITION_PRIOR, 1)
     for _ in range(MAX_ITERATIONS):
-        _, smoothed, switches = infer_states(logs, means, variance, transition)
+        density = np.exp(-((logs - means) ** 2) / (2 * variance)) / np.sqrt(2 * np.pi * variance)
+        filtered, smoothed, switches = infer_states(density + OUTLIER_DENSITY, transition)
+        weights = smoothed * density / (density + OUTLIER_DENSITY)
         earlier = np.append(means, transition)
-        means = (smoothed * logs).sum(axis=0) / smoothed.sum(axis=0)
-        variance = max((smoothed * (logs - means) ** 2).sum() / len(logs), MIN_VARIANCE)
+        means = (weights * logs).sum(axis=0) / weights.sum(axis=0)
+        variance = max((weights * (logs - means) ** 2).sum() / weights.sum(), MIN_VARIANCE)
         transition = _normalized(switches + TRANSITION_PRIOR, 1)
         if np.abs(np.append(means, transition) - earlier).max() < TOLERANCE:
             break
-    filtered, smoothed, _ = infer_states(logs, means, variance, transition)
     calm, turbulent = np.argsort(means)
     return {
         "prob_turbulent": smoothed[:, turbulent].copy(),
@@ -76,12 +77,11 @@ def fit_states(volatility: np.ndarray) -> dict[str, object]:
     }
 
 
-def infer_states(
-    logs: np.ndarray, means: np.ndarray, variance: float, transition: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """State probabilities given the past, the same given everything, and the expected counts of transitions."""
-    misfit = (logs - means) ** 2 / (2 * variance)
-    likelihood = np.exp(misfit.min(axis=1, keepdims=True) - misfit) + 1e-100
+def infer_states(likelihood: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """State probabilities given the past, the same given everything, and the expected counts of transitions.
+
+    `likelihood` has a row per session and a column per state.
+    """
     steps = transition * likelihood[1:, np.newaxis, :]
     forward = np.vstack([likelihood[0], likelihood[0] @ _running_products(steps)])
     backward = np.vstack([_running_products(steps[::-1].transpose(0, 2, 1)).sum(axis=1)[::-1], np.ones(2)])

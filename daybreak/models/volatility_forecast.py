@@ -30,9 +30,9 @@ class VolatilityModel:
         """The forecast volatility of a row of `forecast_inputs`."""
         return F.exp(sum(F.log(name) * weight for name, weight in zip(INPUTS, self.weights)) + self.intercept)
 
-    def coefficients(self) -> dict[str, float]:
-        """The coefficients by name."""
-        return {"intercept": self.intercept, **{f"ln_{name}": weight for name, weight in zip(INPUTS, self.weights)}}
+    def terms(self) -> list[tuple[str, float]]:
+        """Name and weight of each term."""
+        return [("intercept", self.intercept), *((f"ln_{name}", weight) for name, weight in zip(INPUTS, self.weights))]
 
 
 def forecast_inputs(days: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Cleaning, selecting, merging and resampling of price bars."""
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -26,20 +27,9 @@ def clean_values(bars: DataFrame) -> DataFrame:
     )
 
 
-def clean_dated_bars(bars: DataFrame) -> DataFrame:
-    """Clean bars without repeats, with their UTC `date`, partitioned by symbol and date.
-
-    Repeats collapse into their day's set before the shuffle, and a day has at most 1,440 minute bars, so neither a
-    heavy symbol nor a much-repeated bar can make a group large. Later work within a day needs no further shuffle.
-    """
-    days = clean_values(bars).groupBy("symbol", session_date("timestamp").alias("date"))
-    distinct = days.agg(F.collect_set(F.struct("timestamp", *BAR_VALUES)).alias("bars"))
-    return distinct.select("symbol", "date", F.inline_outer("bars"))
-
-
 def clean_bars(bars: DataFrame) -> DataFrame:
     """The standard bar table: unusable values are null and a repeated row counts once. No bar is dropped."""
-    return clean_dated_bars(bars).drop("date")
+    return _clean_by_day(bars).drop("date")
 
 
 def select_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
@@ -53,14 +43,13 @@ def bar_range(
     end: datetime | None = None,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The bars from `start` through `end`; None leaves an end open. A UTC `date` partition column is pruned too."""
-    is_dated = "date" in bars.columns
-    if start is not None:
-        bars = bars.where(F.col("timestamp") >= instant(start))
-        bars = bars.where(F.col("date") >= as_utc(start).date()) if is_dated else bars
-    if end is not None:
-        bars = bars.where(F.col("timestamp") <= instant(end))
-        bars = bars.where(F.col("date") <= as_utc(end).date()) if is_dated else bars
+    """The bars from `start` through `end`; None leaves an end open. The bar store's `month` folders are pruned."""
+    for bound, is_within in ((start, operator.ge), (end, operator.le)):
+        if bound is None:
+            continue
+        bars = bars.where(is_within(F.col("timestamp"), instant(bound)))
+        if "month" in bars.columns:
+            bars = bars.where(is_within(F.col("month"), as_utc(bound).date().replace(day=1)))
     return select_symbols(bars, symbols)
 
 
@@ -98,7 +87,7 @@ def resample(bars: DataFrame, widths_minutes: Sequence[int]) -> DataFrame:
         raise ValueError(f"Bar widths must be from 1 to 1440 minutes, not {list(widths_minutes)}")
     timestamp, volume, vwap = F.col("timestamp"), F.col("volume"), F.col("vwap")
     return (
-        clean_dated_bars(bars)
+        _clean_by_day(bars)
         .withColumn("width_minutes", each_of(sorted(set(widths_minutes)), "long"))
         .withColumn("start", interval_start(timestamp, F.col("width_minutes") * MINUTE))
         .groupBy("width_minutes", "symbol", "date", "start")
@@ -113,3 +102,14 @@ def resample(bars: DataFrame, widths_minutes: Sequence[int]) -> DataFrame:
         )
         .select("width_minutes", "symbol", F.col("start").alias("timestamp"), *BAR_VALUES)
     )
+
+
+def _clean_by_day(bars: DataFrame) -> DataFrame:
+    """Clean bars without repeats, with their UTC `date`, partitioned by symbol and date.
+
+    Repeats collapse into their day's set before the shuffle, and a day has at most 1,440 minute bars, so neither a
+    heavy symbol nor a much-repeated bar can make a group large. Later work within a day needs no further shuffle.
+    """
+    days = clean_values(bars).groupBy("symbol", session_date("timestamp").alias("date"))
+    distinct = days.agg(F.collect_set(F.struct("timestamp", *BAR_VALUES)).alias("bars"))
+    return distinct.select("symbol", "date", F.inline_outer("bars"))

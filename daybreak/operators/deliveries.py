@@ -2,14 +2,15 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybreak.functions.clock import instant, second_of_day, seconds, session_date
-from daybreak.operators.bars import BAR_COLUMNS, bar_range, clean_values, latest_versions
+from daybreak.functions.clock import MICROS_PER_SECOND, instant, second_of_day, seconds, session_date
+from daybreak.operators.bars import BAR_COLUMNS, BAR_VALUES, bar_range, clean_values, latest_versions
 from daybreak.strategy import Strategy
 
 DELIVERY_ORDER = ("polled_at", "delivery_id")
+VERDICTS = ("ignored", "repeated", "corrected", "late", "in_order")
 
 
 def with_session(deliveries: DataFrame, strategy: Strategy) -> DataFrame:
@@ -33,3 +34,46 @@ def session_to_date(deliveries: DataFrame, as_of: datetime, strategy: Strategy)
     is_today = F.col("date") == session_date(instant(as_of), strategy.zone)
     accepted = with_session(recent, strategy).where(F.col("accepted") & is_today)
     return latest_versions(accepted.select(*BAR_COLUMNS, *DELIVERY_ORDER), DELIVERY_ORDER).select(*BAR_COLUMNS)
+
+
+def with_verdict(deliveries: DataFrame) -> DataFrame:
+    """Give each row of `with_session` the first of the `VERDICTS` that applies to it.
+
+    A bar that came before is 'repeated' or 'corrected', as it equals its latest earlier version or not. A new bar is
+    'late' if an earlier poll already brought a later one.
+    """
+    day, values = ("symbol", "date"), F.struct(*BAR_VALUES)
+    earlier_polls = Window.partitionBy(*day).orderBy(F.unix_micros("polled_at")).rangeBetween(Window.unboundedPreceding, -1)
+    versions = Window.partitionBy(*day, "accepted", "timestamp").orderBy(*DELIVERY_ORDER)
+    verdict = (
+        F.when(~F.col("accepted"), "ignored")
+        .when(F.col("earlier_values") == values, "repeated")
+        .when(F.col("earlier_values").isNotNull(), "corrected")
+        .when(F.col("newest_before") > F.col("timestamp"), "late")
+        .otherwise("in_order")
+    )
+    return (
+        deliveries.withColumn("newest_before", F.max(F.when(F.col("accepted"), F.col("timestamp"))).over(earlier_polls))
+        .withColumn("earlier_values", F.lag(values).over(versions))
+        .select(*deliveries.columns, verdict.alias("verdict"))
+    )
+
+
+def verdict_counts(judged: DataFrame) -> DataFrame:
+    """Per symbol and day, the number of deliveries in all and under each verdict."""
+    counts = (F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in VERDICTS)
+    return judged.groupBy("symbol", "date").agg(F.count("*").alias("n_rows"), *counts)
+
+
+def silences(deliveries: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """The longer pauses between a symbol's consecutive polls of one UTC date."""
+    same_day = Window.partitionBy("symbol", session_date("polled_at")).orderBy("polled_at")
+    pause = (F.unix_micros("polled_at") - F.unix_micros("silent_from")) / MICROS_PER_SECOND
+    return (
+        deliveries.groupBy("symbol", "polled_at")
+        .agg(F.count("*").alias("n_rows_on_resume"))
+        .withColumn("silent_from", F.lag("polled_at").over(same_day))
+        .withColumn("silent_seconds", pause)
+        .where(F.col("silent_seconds") > longest_pause.total_seconds())
+        .select("symbol", "silent_from", F.col("polled_at").alias("resumed_at"), "silent_seconds", "n_rows_on_resume")
+    )

@@ -6,6 +6,7 @@ the calendar however many bars a symbol has.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -64,6 +65,11 @@ def first_rows(rows: DataFrame, by: Keys, order: Sequence[Column | str], n: int,
     return rows.withColumn(rank, number).where(F.col(rank) <= n).withColumn(rank, F.col(rank).cast("long"))
 
 
+def distinct_dates(rows: DataFrame, column: Column | str = "date") -> list[date]:
+    """The distinct values of a date column, in order. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are few but costly to process, keeping adaptive execution from merging their tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

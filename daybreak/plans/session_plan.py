@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from daybreak.functions.clock import session_date
 from daybreak.operators import features, noise, regime, sizing
-from daybreak.operators.series import SYMBOL, Keys, by_date, with_trailing
+from daybreak.operators.series import SYMBOL, Keys, by_date, distinct_dates, with_trailing
 from daybreak.plans.backtest import session_volatility
-from daybreak.sources.dated_table import dates_of
 from daybreak.strategy import STANDARD, Strategy
 
 
@@ -31,7 +30,7 @@ def next_session_plan(bars: DataFrame, strategy: Strategy = STANDARD) -> DataFra
 
 def history_ends(bars: DataFrame, since: date | None, strategy: Strategy) -> list[date]:
     """The archived dates at which the history of a live day from `since` on can end; only the last without `since`."""
-    archived = dates_of(bars.select(session_date("timestamp", strategy.zone).alias("date")))
+    archived = distinct_dates(bars, session_date("timestamp", strategy.zone))
     earlier = [day for day in archived if since is None or day < since]
     return archived[max(len(earlier) - 1, 0) :]
 

@@ -1,4 +1,4 @@
-"""Upserts into a Parquet table that is partitioned by date."""
+"""Upserts into a Parquet table that is partitioned by a date column."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,23 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.operators.bars import latest_versions
-from daybreak.operators.series import Keys
+from daybreak.operators.series import Keys, distinct_dates
 from daybreak.sources import storage
 
 
-def dates_of(rows: DataFrame) -> list[date]:
-    """The distinct values of `date`, in order. The calendar bounds their number."""
-    return sorted(row.date for row in rows.select("date").distinct().collect())
-
-
 @dataclass(frozen=True)
 class DatedTable:
-    """A plain Parquet table with one folder per `date`, one row per key, and one writer at a time.
+    """A plain Parquet table with one folder per day or month, one row per key, and one writer at a time.
 
     Attributes:
-        schema: The columns, `date` included.
+        schema: The columns, `partition` included.
         key: The columns that identify a row.
         version: Columns that order a row's versions. Among equal versions the incoming row wins.
+        partition: The date column that names the folders. It must follow from the key.
     """
 
     spark: SparkSession
@@ -32,17 +28,15 @@ class DatedTable:
     schema: str
     key: Keys
     version: Keys = ()
+    partition: str = "date"
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """The whole table, or only the partitions of some dates. A table never written to is empty."""
-        if storage.exists(self.spark, self.path):
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-        else:
-            rows = self.spark.createDataFrame([], self.schema)
-        return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
+    def read(self, partitions: Sequence[date] | None = None) -> DataFrame:
+        """The whole table, or only some of its partitions. A table never written to is empty."""
+        rows = storage.read_or_empty(self.spark, self.path, self.schema)
+        return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows with distinct keys, rewriting only their dates. Doing so twice changes nothing.
+        """Insert or replace rows with distinct keys, rewriting only their partitions. Doing so twice changes nothing.
 
         Replacing a partition is not atomic. The merged partitions are therefore written aside and noted in a marker
         first, from which `recover` finishes an upsert that was stopped half-way.
@@ -51,10 +45,10 @@ class DatedTable:
             self._replace_partitions(rows)
             return
         self.recover()
-        dates = dates_of(rows)
-        if not dates:
+        touched = distinct_dates(rows, self.partition)
+        if not touched:
             return
-        stored = self.read(dates).withColumn("is_incoming", F.lit(False))
+        stored = self.read(touched).withColumn("is_incoming", F.lit(False))
         both = stored.unionByName(rows.withColumn("is_incoming", F.lit(True)))
         merged = latest_versions(both, (*self.version, "is_incoming"), self.key).drop("is_incoming")
         staged = storage.StagedRows(merged, f"{self.path}/_staged")
@@ -70,7 +64,7 @@ class DatedTable:
             storage.write_marker(self.spark, f"{self.path}/_pending")
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        # Rebalancing gives a light date one file and splits a heavy date over many tasks.
-        arranged = rows.hint("rebalance", "date").sortWithinPartitions("date", *self.key)
+        # Rebalancing gives a light partition one file and splits a heavy one over many tasks.
+        arranged = rows.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.key)
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("date").parquet(self.path)
+        writer.partitionBy(self.partition).parquet(self.path)

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +25,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A table of a few given rows, or of none. Unlike `createDataFrame` it needs no Python worker to be read."""
+    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
+    table = spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))
+    return table if structs else table.limit(0)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that counts as empty until it is first written."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else literal_rows(spark, [], schema)
+
+
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a table in place of its earlier version, and return it as read back."""
     rows.write.mode("overwrite").parquet(path)

@@ -1,63 +1,30 @@
-"""Monitors of the live feed: bars that come late, twice or corrected, and stretches without any delivery."""
+"""Monitors of the live feed: bars that come late, twice or corrected, and stretches without any delivery.
+
+Both run a batch operator over each micro-batch together with the few earlier rows that it depends on, which keeps
+them in the JVM. Each symbol's polls must arrive whole and in order.
+"""
 
-from collections import Counter
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybreak.functions.clock import MICROS_PER_SECOND
-from daybreak.operators.bars import BAR_VALUES
-from daybreak.operators.deliveries import DELIVERY_ORDER, with_session
-from daybreak.sources import schemas
-from daybreak.streaming.running import BatchLog, start
-from daybreak.streaming.sessions import track_sessions
+from daybreak.operators import deliveries
+from daybreak.operators.bars import latest_versions
 from daybreak.strategy import STANDARD, Strategy
+from daybreak.streaming.live_bars import STORED_BARS
+from daybreak.streaming.running import BatchLog, Carryover, start_batches
 
-VERDICTS = ("n_ignored", "n_repeated", "n_corrected", "n_late", "n_in_order")
-COUNTS = ", ".join(f"{name} long" for name in ("n_rows", *VERDICTS))
+COUNTS = ("n_rows", *(f"n_{verdict}" for verdict in deliveries.VERDICTS))
+DAILY_COUNTS = ", ".join(["symbol string", "date date", *(f"{name} long" for name in COUNTS)])
 SILENCES = "symbol string, silent_from timestamp, resumed_at timestamp, silent_seconds double, n_rows_on_resume long"
 
-LONGEST_PAUSE = timedelta(minutes=15)
-
-
-def delivery_counts(feed: DataFrame, strategy: Strategy = STANDARD) -> DataFrame:
-    """A stream of what each micro-batch adds to a symbol's and day's count under each of the `VERDICTS`."""
-    # Clean values are never negative, so -1 stands for null and lets two missing values compare equal.
-    values = [F.coalesce(name, F.lit(-1)).alias(name) for name in BAR_VALUES]
-    deliveries = with_session(feed, strategy).select(
-        "symbol", "date", *DELIVERY_ORDER, "accepted", F.unix_micros("timestamp").alias("stamp"), *values
-    )
-    return track_sessions(deliveries, _classify, COUNTS, f"stamps array<long>, bars array<struct<{schemas.BAR_VALUES}>>")
-
-
-def silences(feed: DataFrame, longest_pause: timedelta = LONGEST_PAUSE, strategy: Strategy = STANDARD) -> DataFrame:
-    """A stream of the longer pauses between a symbol's polls of one day, each reported as the feed resumes."""
-    limit = longest_pause // timedelta(microseconds=1)
-
-    def find_pauses(rows: pd.DataFrame, state: tuple | None) -> tuple[dict[str, object], tuple]:
-        polls, sizes = np.unique(rows["poll"], return_counts=True)
-        earlier = np.concatenate([state or polls[:1], polls[:-1]])
-        silent = polls - earlier > limit
-        return {"since": earlier[silent], "until": polls[silent], "n_rows": sizes[silent]}, (int(polls[-1]),)
-
-    deliveries = with_session(feed, strategy).select("symbol", "date", *DELIVERY_ORDER)
-    return track_sessions(deliveries, find_pauses, "since long, until long, n_rows long", "last_poll long").select(
-        "symbol",
-        F.timestamp_micros("since").alias("silent_from"),
-        F.timestamp_micros("until").alias("resumed_at"),
-        ((F.col("until") - F.col("since")) / MICROS_PER_SECOND).alias("silent_seconds"),
-        F.col("n_rows").alias("n_rows_on_resume"),
-    )
-
 
 @dataclass(frozen=True)
 class DeliveryAudit:
-    """Records `delivery_counts` under `folder`."""
+    """Counts the feed's deliveries by verdict under `folder`. It remembers the bars of each symbol's latest day."""
 
     spark: SparkSession
     folder: str
@@ -65,55 +32,56 @@ class DeliveryAudit:
 
     def start(self, feed: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume the audit."""
-        writer = delivery_counts(feed, self.strategy).writeStream.foreachBatch(self._log.append)
-        return start(writer, self.folder, interval)
+        return start_batches(deliveries.with_session(feed, self.strategy), self._add_batch, self.folder, interval)
 
     def totals(self) -> DataFrame:
         """The counts so far, per symbol and day."""
-        counts = (F.sum(name).alias(name) for name in ("n_rows", *VERDICTS))
-        return self._log.read().groupBy("symbol", "date").agg(*counts)
+        return self._counts.read().groupBy("symbol", "date").agg(*(F.sum(name).alias(name) for name in COUNTS))
+
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        known = self._known_bars.received_by(batch_id)
+        earlier = known.withColumns({"accepted": F.lit(True), "is_new": F.lit(False)})
+        rows = earlier.unionByName(batch.withColumn("is_new", F.lit(True)).select(*earlier.columns))
+        self._counts.append(deliveries.verdict_counts(deliveries.with_verdict(rows).where("is_new")), batch_id)
+
+        latest_days = rows.groupBy("symbol").agg(F.max("date").alias("date"))
+        current = rows.where("accepted").join(latest_days, ["symbol", "date"], "left_semi").select(*known.columns)
+        self._known_bars.leave(latest_versions(current, deliveries.DELIVERY_ORDER), batch_id)
+
+    @property
+    def _counts(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/delivery_counts", DAILY_COUNTS)
 
     @property
-    def _log(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/delivery_counts", f"symbol string, date date, {COUNTS}")
+    def _known_bars(self) -> Carryover:
+        return Carryover(self.spark, f"{self.folder}/known_bars", STORED_BARS)
 
 
 @dataclass(frozen=True)
 class SilenceWatch:
-    """Records `silences` under `folder`."""
+    """Records each long pause under `folder` as soon as the feed resumes. It remembers each symbol's last poll."""
 
     spark: SparkSession
     folder: str
-    longest_pause: timedelta = LONGEST_PAUSE
+    longest_pause: timedelta = timedelta(minutes=15)
 
     def start(self, feed: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume the watch."""
-        writer = silences(feed, self.longest_pause).writeStream.foreachBatch(self._log.append)
-        return start(writer, self.folder, interval)
+        return start_batches(feed.select("symbol", "polled_at"), self._add_batch, self.folder, interval)
 
     def silences(self) -> DataFrame:
         """The silences found so far."""
-        return self._log.read()
+        return self._silences.read()
+
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        polls = self._last_polls.received_by(batch_id).unionByName(batch)
+        self._silences.append(deliveries.silences(polls, self.longest_pause), batch_id)
+        self._last_polls.leave(polls.groupBy("symbol").agg(F.max("polled_at").alias("polled_at")), batch_id)
 
     @property
-    def _log(self) -> BatchLog:
+    def _silences(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/silences", SILENCES)
 
-
-def _classify(rows: pd.DataFrame, state: tuple | None) -> tuple[dict[str, object], tuple]:
-    known = {stamp: tuple(bar) for stamp, bar in zip(*state)} if state else {}
-    newest = newest_before_poll = max(known, default=-np.inf)
-    counts, current_poll = Counter(), None
-    bars = zip(*(rows[name].tolist() for name in BAR_VALUES))
-    for poll, accepted, stamp, bar in zip(rows["poll"], rows["accepted"], rows["stamp"].tolist(), bars):
-        if poll != current_poll:
-            current_poll, newest_before_poll = poll, newest
-        if not accepted:
-            counts["n_ignored"] += 1
-            continue
-        if stamp in known:
-            counts["n_repeated" if known[stamp] == bar else "n_corrected"] += 1
-        else:
-            counts["n_late" if stamp < newest_before_poll else "n_in_order"] += 1
-        known[stamp], newest = bar, max(newest, stamp)
-    return {"n_rows": [len(rows)], **{name: [counts[name]] for name in VERDICTS}}, (list(known), list(known.values()))
+    @property
+    def _last_polls(self) -> Carryover:
+        return Carryover(self.spark, f"{self.folder}/last_polls", "symbol string, polled_at timestamp")

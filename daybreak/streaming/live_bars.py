@@ -11,10 +11,11 @@ from daybreak.functions import rules
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY, latest_versions
 from daybreak.operators.deliveries import DELIVERY_ORDER, with_session
 from daybreak.operators.features import features_by_session, pack_sessions
+from daybreak.operators.series import distinct_dates
 from daybreak.sources import schemas
-from daybreak.sources.dated_table import DatedTable, dates_of
-from daybreak.streaming.running import start_batches
+from daybreak.sources.dated_table import DatedTable
 from daybreak.strategy import STANDARD, Strategy
+from daybreak.streaming.running import start_batches
 
 STORED_BARS = f"{schemas.BARS}, polled_at timestamp, delivery_id long, date date"
 SESSION_VOLATILITY = "symbol string, date date, n_bars long, session_rv double, target_vol double, high_vol boolean"
@@ -78,7 +79,7 @@ class VolatilityWatch:
         return self._table.read().select("symbol", "date", "n_bars", "session_rv", "target_vol", "high_vol")
 
     def _update(self, accepted: DataFrame, target_vols: DataFrame) -> None:
-        dates = dates_of(accepted)
+        dates = distinct_dates(accepted)
         if not dates:
             return
         store = LiveBarTable(self.spark, self.folder, self.strategy)

@@ -5,41 +5,37 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from daybreak.sources import storage
 
 POLL_INTERVAL = timedelta(seconds=60)
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def start(writer: DataStreamWriter, folder: str, interval: timedelta | None) -> StreamingQuery:
-    """Start or resume a stream with its checkpoint in `folder`.
+def start_batches(
+    rows: DataFrame, process: Callable[[DataFrame, int], None], folder: str, interval: timedelta | None
+) -> StreamingQuery:
+    """Start or resume a stream that runs `process` on every micro-batch, with its checkpoint in `folder`.
 
-    It runs a micro-batch every `interval`; with None it works through what has arrived and then stops.
+    A batch runs every `interval`; with None the stream works through what has arrived and then stops. After a stop
+    Spark gives the last batch again under the same id, so `process` must be safe to repeat.
     """
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-
-
-def start_batches(
-    rows: DataFrame, process: Callable[[DataFrame, int], None], folder: str, interval: timedelta | None
-) -> StreamingQuery:
-    """Run `process` on every micro-batch, which is computed only once however often it is read.
-
-    After a stop Spark gives the last batch again under the same id, so `process` must be safe to repeat.
-    """
-
-    def process_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            process(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    return start(rows.writeStream.foreachBatch(process_cached), folder, interval)
+    # A batch without rows would only release old state, which can wait for the next one with rows. A stream copies
+    # the session's settings as it starts, so the caller's own value is put back at once.
+    settings = rows.sparkSession.conf
+    callers_value = settings.get(EMPTY_BATCHES)
+    settings.set(EMPTY_BATCHES, "false")
+    try:
+        return writer.start()
+    finally:
+        settings.set(EMPTY_BATCHES, callers_value)
 
 
 @dataclass(frozen=True)
@@ -50,15 +46,13 @@ class BatchLog:
     path: str
     schema: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch's rows."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add one batch's rows, and return them as stored."""
+        return storage.save_parquet(rows, f"{self.path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        if not storage.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch_id")
+        return storage.read_or_empty(self.spark, self.path, self.schema).drop("batch_id")
 
 
 @dataclass(frozen=True)
@@ -75,7 +69,7 @@ class Carryover:
     def received_by(self, batch_id: int) -> DataFrame:
         """What the previous batch left."""
         if batch_id == 0:
-            return self.spark.createDataFrame([], self.schema)
+            return storage.literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{(batch_id - 1) % 2}")
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:

@@ -1,54 +1,71 @@
-"""Streaming state per symbol and day of the live feed.
+"""The live session's bars as streaming state.
 
-Keying state by day as well as by symbol bounds it by one session's bars, and spreads a heavy symbol's backlog.
+State is keyed by day as well as by symbol. That bounds it by one session's bars, and spreads a heavy symbol's backlog.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime, time, timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from daybreak.operators.deliveries import DELIVERY_ORDER, with_session
+from daybreak.strategy import Strategy
+
 # How far one symbol's polls may trail the newest poll of any symbol. Older polls find their day's state released,
 # and Spark counts them in the query's progress as dropped by the watermark.
 FEED_LAG = timedelta(days=3)
 
-Update = Callable[[pd.DataFrame, tuple | None], tuple[dict[str, object], tuple]]
+# Stand-ins that keep the arrays free of nulls: for `open` and `close`, for `second`, and for `poll`.
+NO_PRICE = 0.0
+NOT_ACCEPTED = -1
+EARLIER_BATCH = -1
+
+BAR_FIELDS = ("stamp", "second", "open", "close")
+BAR_ARRAYS = "stamp array<long>, second array<long>, open array<double>, close array<double>"
 
 
-def track_sessions(
-    deliveries: DataFrame, update: Update, output_schema: str, state_schema: str, feed_lag: timedelta = FEED_LAG
-) -> DataFrame:
-    """Feed each symbol's deliveries of one day to `update`, which returns output columns and the day's new state.
+def session_updates(feed: DataFrame, strategy: Strategy, feed_lag: timedelta = FEED_LAG) -> DataFrame:
+    """One row per micro-batch, symbol and day: the bars known before the batch, then its deliveries in order.
 
-    `update` gets a micro-batch's rows in delivery order, with the poll's instant in microseconds as `poll`, and the
-    state so far (None at first). Each symbol's polls must arrive whole and in order.
+    They come as parallel arrays: the instants of `poll` and bar (`stamp`) in microseconds, the bar's `second` of the
+    day, and its prices. Each symbol's polls must arrive whole and in order.
     """
+    deliveries = with_session(feed, strategy).select(
+        "symbol",
+        "date",
+        *DELIVERY_ORDER,
+        F.unix_micros("polled_at").alias("poll"),
+        F.unix_micros("timestamp").alias("stamp"),
+        F.when(F.col("accepted"), F.col("second")).otherwise(NOT_ACCEPTED).cast("long").alias("second"),
+        *(F.coalesce(name, F.lit(NO_PRICE)).alias(name) for name in ("open", "close")),
+    )
+    sessions = deliveries.withWatermark("polled_at", f"{int(feed_lag.total_seconds())} seconds").groupBy("symbol", "date")
+    output_schema = f"symbol string, date date, poll array<long>, {BAR_ARRAYS}"
+    return sessions.applyInPandasWithState(_extend, output_schema, BAR_ARRAYS, "append", GroupStateTimeout.EventTimeTimeout)
 
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        symbol, date = key
-        rows = pd.concat(chunks).sort_values(["poll", "delivery_id"])
-        columns, new_state = update(rows, state.getOption)
-        state.update(new_state)
+
+def _extend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a session's update, and keep the latest accepted version of each of its bars."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    symbol, date = key
+    rows = pd.concat(chunks)
+    order = np.lexsort((rows["delivery_id"], rows["poll"]))
+    arrays = {name: rows[name].to_numpy()[order] for name in ("poll", *BAR_FIELDS)}
+    if state.exists:
+        known = {"poll": [EARLIER_BATCH] * len(state.get[0]), **dict(zip(BAR_FIELDS, state.get))}
+        arrays = {name: np.concatenate([known[name], values]) for name, values in arrays.items()}
+
+    newest_first = np.flatnonzero(arrays["second"] != NOT_ACCEPTED)[::-1]
+    latest = newest_first[np.unique(arrays["stamp"][newest_first], return_index=True)[1]]
+    if len(latest):
+        state.update(tuple(arrays[name][latest].tolist() for name in BAR_FIELDS))
         # Two days after its UTC midnight a date is over in every time zone.
         day_over = datetime.combine(date, time(), UTC) + timedelta(days=2)
         state.setTimeoutTimestamp(max(int(day_over.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"symbol": symbol, "date": date, **columns})
-
-    return (
-        deliveries.withColumn("poll", F.unix_micros("polled_at"))
-        .withWatermark("polled_at", f"{int(feed_lag.total_seconds())} seconds")
-        .groupBy("symbol", "date")
-        .applyInPandasWithState(
-            advance,
-            f"symbol string, date date, {output_schema}",
-            state_schema,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    yield pd.DataFrame([{"symbol": symbol, "date": date, **arrays}])

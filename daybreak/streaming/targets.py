@@ -12,25 +12,16 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions import rules
 from daybreak.functions.clock import seconds
-from daybreak.operators.deliveries import DELIVERY_ORDER, with_session
 from daybreak.operators.orders import with_target_shares
 from daybreak.plans.session_plan import prior_sessions
-from daybreak.streaming.sessions import track_sessions
 from daybreak.strategy import STANDARD, Strategy
-
-# Stand-ins that keep the arrays free of nulls.
-NO_PRICE = 0.0
-NOT_ACCEPTED = -1
-EARLIER_BATCH = -1
-
-BAR_ARRAYS = "stamp array<long>, second array<long>, open array<double>, close array<double>"
+from daybreak.streaming.sessions import EARLIER_BATCH, NO_PRICE, NOT_ACCEPTED, session_updates
 
 
 class Bar(NamedTuple):
@@ -50,15 +41,7 @@ def target_positions(
     Args:
         plans: `session_plans` for `history_ends`. A day uses the latest one that ends before it.
     """
-    deliveries = with_session(feed, strategy).select(
-        "symbol",
-        "date",
-        *DELIVERY_ORDER,
-        F.unix_micros("timestamp").alias("stamp"),
-        F.when(F.col("accepted"), F.col("second")).otherwise(NOT_ACCEPTED).cast("long").alias("second"),
-        *(F.coalesce(name, F.lit(NO_PRICE)).alias(name) for name in ("open", "close")),
-    )
-    sessions = track_sessions(deliveries, _extend_session, f"poll array<long>, {BAR_ARRAYS}", BAR_ARRAYS)
+    sessions = session_updates(feed, strategy)
     earlier_ends = F.filter(F.lit(list(history_ends)).cast("array<date>"), lambda end: end < F.col("date"))
     planned = sessions.withColumn("history_end", F.array_max(earlier_ends)).join(plans, ["symbol", "history_end"])
 
@@ -132,18 +115,6 @@ class LiveSession:
         return 0.0 if is_inside else math.copysign(1.0, bar.close - self._open_price)
 
 
-def _extend_session(rows: pd.DataFrame, state: tuple | None) -> tuple[dict[str, object], tuple]:
-    """Emit the known bars followed by the new deliveries, and keep the latest accepted version of each bar."""
-    arrays = {name: rows[name].to_numpy() for name in ("poll", *Bar._fields)}
-    if state and state[0]:
-        known = {"poll": [EARLIER_BATCH] * len(state[0]), **dict(zip(Bar._fields, state))}
-        arrays = {name: np.concatenate([known[name], values]) for name, values in arrays.items()}
-    newest_first = np.flatnonzero(arrays["second"] != NOT_ACCEPTED)[::-1]
-    latest = newest_first[np.unique(arrays["stamp"][newest_first], return_index=True)[1]]
-    new_state = tuple(arrays[name][latest].tolist() for name in Bar._fields)
-    return {name: [values] for name, values in arrays.items()}, new_state
-
-
 def _score_polls(session: tuple, strategy: Strategy) -> Iterator[tuple]:
     prior_move_sums = dict(zip(session.minutes.tolist(), session.prior_move_sums.tolist()))
     live = LiveSession(session.k_adaptive, prior_move_sums, strategy)

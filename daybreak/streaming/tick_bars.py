@@ -12,7 +12,7 @@ from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY
 from daybreak.operators.ticks import TRADE_COLUMNS, minute_bars
 from daybreak.sources import schemas
 from daybreak.sources.dated_table import DatedTable
-from daybreak.streaming.running import BatchLog, Carryover, start
+from daybreak.streaming.running import BatchLog, Carryover, start_batches
 
 OPEN_TRADES = "trade_id long, symbol string, timestamp timestamp, price double, size long, reported_at timestamp"
 
@@ -38,10 +38,17 @@ class TickBarBuilder:
 
     def start(self, ticks: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume building bars."""
-        return start(ticks.writeStream.foreachBatch(self.add_batch), self.folder, interval)
+        return start_batches(ticks, self._add_batch, self.folder, interval)
 
-    def add_batch(self, ticks: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Giving the latest batch again changes nothing."""
+    def bars(self) -> DataFrame:
+        """The bars so far."""
+        return self._bars.read().select(*BAR_COLUMNS)
+
+    def late_trades(self) -> DataFrame:
+        """The trades set aside so far, each with its `reason`."""
+        return self._late_trades.read().distinct()
+
+    def _add_batch(self, ticks: DataFrame, batch_id: int) -> None:
         carried = self._open_trades.received_by(batch_id)
         is_late = F.unix_micros("reported_at") > self._deadline()
         judged = ticks.withColumn(
@@ -53,14 +60,6 @@ class TickBarBuilder:
         self._bars.upsert(minute_bars(trades).withColumn("date", session_date("timestamp")))
         self._open_trades.leave(trades.where(self._is_open_after(trades)).distinct(), batch_id)
 
-    def bars(self) -> DataFrame:
-        """The bars so far."""
-        return self._bars.read().select(*BAR_COLUMNS)
-
-    def late_trades(self) -> DataFrame:
-        """The trades set aside so far, each with its `reason`."""
-        return self._late_trades.read().distinct()
-
     def _deadline(self) -> Column:
         """The last instant, in microseconds, at which a row's trade may be reported."""
         allowance = (timedelta(minutes=1) + self.grace) // timedelta(microseconds=1)

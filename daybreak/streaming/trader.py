@@ -14,9 +14,9 @@ from daybreak.operators.orders import order_intents
 from daybreak.operators.series import SYMBOL
 from daybreak.plans.session_plan import history_ends, session_plans
 from daybreak.sources.storage import materialize
+from daybreak.strategy import STANDARD, Strategy
 from daybreak.streaming.running import POLL_INTERVAL, BatchLog, Carryover, start_batches
 from daybreak.streaming.targets import target_positions
-from daybreak.strategy import STANDARD, Strategy
 
 TARGETS = "symbol string, polled_at timestamp, bar_timestamp timestamp, position_ext double, target_shares long"
 ORDERS = "symbol string, polled_at timestamp, side string, qty long, time_in_force string, target_shares long"
@@ -61,19 +61,7 @@ class TradingDesk:
         ends = history_ends(history, since, self.strategy)
         plans = materialize(session_plans(history, ends, self.strategy), "session-plans")
         targets = target_positions(select_symbols(feed, symbols), plans, ends, self.strategy)
-        return start_batches(targets, self.record, self.folder, interval)
-
-    def record(self, targets: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's targets, its orders and the holdings after it. Doing so twice changes nothing."""
-        held = self._holdings.received_by(batch_id)
-        opening = F.col("opening_holding")
-        polls = targets.join(held.select("symbol", F.col("holding").alias("opening_holding")), "symbol", "left")
-        # A symbol without a target volatility has no target at any poll, and keeps what it held.
-        polls = polls.withColumn("holding", F.coalesce("target_shares", opening, F.lit(0)))
-        self._targets.append(polls.drop("date", "opening_holding"), batch_id)
-        self._orders.append(order_intents(polls, "polled_at", opening), batch_id)
-        holdings = latest_versions(held.unionByName(polls.select(*held.columns)), ("polled_at",), SYMBOL)
-        self._holdings.leave(holdings, batch_id)
+        return start_batches(targets, self._add_batch, self.folder, interval)
 
     def targets(self) -> DataFrame:
         """Every poll's target so far, and the `holding` after it."""
@@ -83,6 +71,19 @@ class TradingDesk:
         """Every order intent so far."""
         return self._orders.read()
 
+    def _add_batch(self, targets: DataFrame, batch_id: int) -> None:
+        """Store the targets first and read them back, so that the stateful scoring behind them runs only once."""
+        held = self._holdings.received_by(batch_id)
+        openings, opening = held.select("symbol", F.col("holding").alias("opening")), F.col("opening")
+        # A symbol without a target volatility has no target at any poll, and keeps what it held.
+        holding = F.coalesce("target_shares", opening, F.lit(0))
+        recorded = targets.join(openings, "symbol", "left").withColumn("holding", holding)
+        polls = self._targets.append(recorded.drop("opening"), batch_id)
+
+        self._orders.append(order_intents(polls.join(openings, "symbol", "left"), "polled_at", opening), batch_id)
+        holdings = latest_versions(held.unionByName(polls.select(*held.columns)), ("polled_at",), SYMBOL)
+        self._holdings.leave(holdings, batch_id)
+
     @property
     def _targets(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/targets", f"{TARGETS}, holding long")
