@@ -1,8 +1,7 @@
-"""Run a job of the library. Tables go to subfolders of --output; reports are shown and saved in its `reports`."""
+"""Run a job of the library. Its tables and reports go to subfolders of --output, and their first rows are shown."""
 
 import argparse
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import datetime, time, timedelta
@@ -56,6 +55,19 @@ PARSER = argparse.ArgumentParser(prog="daybreak", description=__doc__)
 COMMANDS = PARSER.add_subparsers(required=True, metavar="COMMAND")
 
 
+def _add_strategy_options(parser: argparse.ArgumentParser, defaults: Strategy, swept: Sequence[str]) -> None:
+    group = parser.add_argument_group("strategy", "see daybreak.Strategy")
+    for field in fields(Strategy):
+        if field.name in swept:
+            option = {"type": field.type, "nargs": "+", "default": getattr(ParameterGrid(), field.name)}
+        elif field.type is bool:
+            option = {"action": "store_true"}
+        else:
+            parse = time.fromisoformat if field.type is time else field.type
+            option = {"type": parse, "default": getattr(defaults, field.name)}
+        group.add_argument(f"--{field.name.replace('_', '-')}", help="default: %(default)s", **option)
+
+
 def command(
     required: Sequence[str], optional: Sequence[str] = (), strategy: Strategy | None = None, swept: Sequence[str] = ()
 ) -> Callable[[Command], Command]:
@@ -70,14 +82,8 @@ def command(
         parser.set_defaults(run=run)
         for name in (*required, "output", *optional):
             parser.add_argument(f"--{name}", required=name not in optional, **OPTIONS[name])
-        for field in fields(strategy) if strategy else ():
-            default = getattr(ParameterGrid() if field.name in swept else strategy, field.name)
-            flag = f"--{field.name.replace('_', '-')}"
-            if field.type is bool:
-                parser.add_argument(flag, action="store_true")
-            else:
-                parse, count = time.fromisoformat if field.type is time else field.type, "+" if field.name in swept else None
-                parser.add_argument(flag, type=parse, nargs=count, default=default, help="default: %(default)s")
+        if strategy:
+            _add_strategy_options(parser, strategy, swept)
         return run
 
     return register
@@ -106,22 +112,20 @@ def import_csv(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 @command(["bars"])
 def load(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Put an archive of bars into the bar store."""
-    store = market_data.bar_store(spark, f"{args.output}/bar_store")
-    market_data.load_archive(_bars(spark, args), store)
-    return JobResult(store.read())
+    return market_data.load_archive(_bars(spark, args), args.output)
 
 
 @command(["responses"])
 def merge(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Merge the provider's new and revised bars into the bar store."""
-    responses = read_parquet(spark, args.responses, schemas.BAR_RESPONSES)
-    return market_data.merge_responses(responses, market_data.bar_store(spark, f"{args.output}/bar_store"))
+    return market_data.merge_responses(read_parquet(spark, args.responses, schemas.BAR_RESPONSES), args.output)
 
 
 @command(["bars"], RANGE, STANDARD)
 def backtest(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Backtest a range of bars, and save daily PnL and equity."""
-    return backtests.backtest_range(_bars(spark, args), args.output, args.start, args.end, args.symbols, _strategy(args))
+    bars = _bars(spark, args)
+    return backtests.backtest_range(bars, args.output, args.start, args.end, args.symbols, _strategy(args))
 
 
 @command(["csv"], strategy=STANDARD)
@@ -158,7 +162,7 @@ def extend(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Extend a stored backtest by one load of new sessions."""
     stored = IncrementalBacktest(spark, args.output, _strategy(args))
     stored.add_load(args.load_no, bar_range(_bars(spark, args), args.start, args.end, args.symbols))
-    return JobResult(stored.days(), {"loads": lambda: stored.days().groupBy("load_no").count()})
+    return JobResult(stored.days())
 
 
 @command(["bars"], strategy=STANDARD)
@@ -230,23 +234,19 @@ def watch_volatility(spark: SparkSession, args: argparse.Namespace) -> Streaming
 @command(["name", "data"])
 def query(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Run a ready-made query and save its rows as Parquet."""
-    saved = save_parquet(all_queries()[args.name](spark, args.data), f"{args.output}/{args.name}")
-    saved.show()
-    return JobResult(saved)
+    return JobResult(save_parquet(all_queries()[args.name](spark, args.data), f"{args.output}/{args.name}"))
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A stream runs until it is stopped, or with --catch-up until it has caught up."""
     args = PARSER.parse_args(argv)
-    logging.basicConfig()
-    logging.getLogger("daybreak").setLevel(logging.INFO)
     outcome = args.run(spark or build_session(), args)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
         return
-    for name, report in outcome.save_reports(args.output).items():
+    for name, rows in {"result": outcome.table, **outcome.reports}.items():
         print(name)
-        report.show(truncate=False)
+        rows.show(truncate=40)
 
 
 def _bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

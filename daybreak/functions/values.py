@@ -22,6 +22,11 @@ def clean_quantity(value: Column) -> Column:
     return F.when((value >= 0) & (value < math.inf), value)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within the bounds."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key's name, for `select`, `agg` or `struct`."""
     return [column.alias(name) for name, column in columns.items()]

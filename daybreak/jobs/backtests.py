@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from daybreak.jobs.market_data import import_csv
-from daybreak.jobs.result import JobResult
+from daybreak.jobs.result import JobResult, save_reports
 from daybreak.operators import performance
 from daybreak.operators.bars import bar_range
 from daybreak.plans import search, session_plan, sweep
@@ -26,7 +26,7 @@ def backtest_range(
 ) -> JobResult:
     """Backtest a range of bars on its own, and save daily PnL and equity as CSV in `<output>/daily_pnl_equity`."""
     saved = _save_equity(run_backtest(bar_range(bars, start, end, symbols), strategy).equity, output)
-    return JobResult(saved, {"performance": lambda: performance.stats_by_split(saved)})
+    return JobResult(saved, save_reports(output, performance=performance.stats_by_split(saved)))
 
 
 def backtest_csv(lines: DataFrame, output: str, strategy: Strategy = STANDARD) -> JobResult:
@@ -34,15 +34,14 @@ def backtest_csv(lines: DataFrame, output: str, strategy: Strategy = STANDARD) -
     imported = import_csv(lines, output)
     equity = materialize(run_backtest(imported.table, strategy).equity, "equity")
     _save_equity(equity.drop("split"), output)
-    statistics = performance.stats_by_split(equity)
-    return JobResult(statistics.drop("win_rate"), {"performance": lambda: statistics, **imported.reports})
+    return JobResult(performance.stats_by_split(equity).drop("win_rate"), imported.reports)
 
 
 def diagnose_csv(lines: DataFrame, output: str, strategy: Strategy = Strategy()) -> JobResult:
-    """Describe the strategy's activity and daily PnL on CSV snapshots, one row per symbol."""
+    """Describe the strategy's activity and daily PnL on CSV snapshots, and save that in `<output>/diagnostics`."""
     imported = import_csv(lines, output)
     diagnostics = performance.diagnostics(run_backtest(imported.table, strategy).daily)
-    return JobResult(diagnostics, {"diagnostics": lambda: diagnostics, **imported.reports})
+    return JobResult(save_csv(diagnostics, f"{output}/diagnostics"), imported.reports)
 
 
 def sweep_grid(
@@ -50,17 +49,16 @@ def sweep_grid(
 ) -> JobResult:
     """Backtest every grid point, and save all runs as one CSV table in `<output>/parameter_sweep`."""
     runs = sweep.parameter_sweep(bars, grid, strategy).sortWithinPartitions("symbol", *sweep.GRID_COLUMNS)
-    saved = save_csv(runs, f"{output}/parameter_sweep")
-    return JobResult(saved, {"parameter_effects": lambda: sweep.parameter_effects(saved)})
+    return JobResult(save_csv(runs, f"{output}/parameter_sweep"))
 
 
 def search_parameters(
     bars: DataFrame, output: str, strategy: Strategy = STANDARD, space: search.SearchSpace = search.SearchSpace()
 ) -> JobResult:
-    """Each symbol's best band parameters. Every point tried goes to `<output>/search_trials`."""
+    """Save each symbol's best point in `<output>/best_parameters`, and all tried in `<output>/search_trials`."""
     found = search.refine_parameters(run_backtest(bars, strategy), space)
-    save_parquet(found.trials, f"{output}/search_trials")
-    return JobResult(found.best, {"best_parameters": lambda: found.best})
+    trials = save_parquet(found.trials, f"{output}/search_trials")
+    return JobResult(save_parquet(found.best, f"{output}/best_parameters"), {"search_trials": trials})
 
 
 def plan_next_session(bars: DataFrame, output: str, strategy: Strategy = STANDARD) -> JobResult:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.operators import features, noise, performance, regime, sizing
-from daybreak.operators.series import SYMBOL, first_rows
+from daybreak.operators.series import SYMBOL, first_rows, salted_join
 from daybreak.plans.backtest import score
 from daybreak.sources import storage
 from daybreak.strategy import STANDARD, Strategy
@@ -40,7 +40,8 @@ class IncrementalBacktest:
         feature_bars, moments = self._store_history(load_no, bars)
         volatility = regime.with_previous_vol(regime.with_realized_vol(moments, self.strategy))
         new_days = regime.with_regime(volatility, self.strategy).where("is_new")
-        days = sizing.with_position_size(new_days.join(self._targets(load_no, volatility), "symbol", "left"), self.strategy)
+        targeted = new_days.join(self._targets(load_no, volatility), "symbol", "left")
+        days = sizing.with_position_size(targeted, self.strategy)
         run = score(noise.with_noise(feature_bars, self.strategy).where("is_new"), days, self.strategy)
 
         openings = self.days().groupBy("symbol").agg(F.max_by("equity_curve", "date").alias("opening"))
@@ -67,7 +68,7 @@ class IncrementalBacktest:
         if load_no > 1:
             stored = self._previous(load_no, "moments").groupBy("symbol").agg(F.max("date").alias("stored_until"))
             is_later = F.coalesce(F.col("date") > F.col("stored_until"), F.lit(True))
-            sessions = sessions.join(stored, "symbol", "left").where(is_later)
+            sessions = salted_join(sessions, stored, "symbol", "date", "left").where(is_later)
 
         def save(name: str, new_rows: DataFrame, by: tuple[str, ...], reach: int) -> DataFrame:
             rows = new_rows.withColumn("is_new", F.lit(True))

@@ -1,4 +1,4 @@
-"""Jobs that move bars: exports to CSV, imports from CSV, and the nightly merge into the bar store."""
+"""Jobs that move bars: imports, exports to CSV, and the nightly merge into the bar store."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.functions.clock import session_date
-from daybreak.jobs.result import JobResult
+from daybreak.jobs.result import JobResult, save_reports
 from daybreak.operators import bars as bar_ops
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY
 from daybreak.operators.series import distinct_dates
@@ -22,53 +22,55 @@ def export_sample(
 ) -> JobResult:
     """Save the provider's bars from `start` through `end` as CSV in `<output>/bar_sample`."""
     bars = provider.provider_bars(bar_ops.select_symbols(responses, symbols))
-    return _export(bar_ops.bar_range(bars, start, end), f"{output}/bar_sample")
+    return _export(bar_ops.bar_range(bars, start, end), output, "bar_sample")
 
 
 def export_snapshot(bars: DataFrame, output: str, as_of: datetime, symbols: Sequence[str] | None = None) -> JobResult:
     """Save the year of bars before `as_of`, less the provider's embargo, as CSV in `<output>/bar_history`."""
     window = bar_ops.trailing_extract(bar_ops.select_symbols(bars, symbols), as_of)
-    return _export(bar_ops.clean_bars(window), f"{output}/bar_history")
+    return _export(bar_ops.clean_bars(window), output, "bar_history")
+
+
+def import_responses(responses: DataFrame, output: str) -> JobResult:
+    """The bars in the provider's responses, with a report of failed responses and entries without a timestamp."""
+    problems = save_reports(output, response_problems=provider.response_problems(responses))
+    return JobResult(provider.provider_bars(responses), problems)
 
 
 def import_csv(lines: DataFrame, output: str) -> JobResult:
     """The bars in CSV snapshots. Refused lines go to `<output>/rejected_lines` with their place and the reason."""
     parsed = materialize(csv_snapshots.parse_lines(lines), "parsed-lines")
     rejected = save_parquet(csv_snapshots.rejected_lines(parsed), f"{output}/rejected_lines")
-    return JobResult(
-        csv_snapshots.accepted_bars(parsed),
-        {"rejections": lambda: rejected.groupBy("file_name", "reason").agg(F.count("*").alias("n_lines"))},
-    )
+    return JobResult(csv_snapshots.accepted_bars(parsed), {"rejected_lines": rejected})
 
 
-def bar_store(spark: SparkSession, path: str) -> DatedTable:
-    """The stored bar table, partitioned by UTC month so that `bar_range` reads only the months it needs."""
-    return DatedTable(spark, path, f"{schemas.BARS}, month date", BAR_KEY, partition="month")
+def bar_store(spark: SparkSession, output: str) -> DatedTable:
+    """The bar table in `<output>/bar_store`, partitioned by UTC month so that `bar_range` reads only what it needs."""
+    return DatedTable(spark, f"{output}/bar_store", f"{schemas.BARS}, month date", BAR_KEY, partition="month")
 
 
-def load_archive(bars: DataFrame, store: DatedTable) -> None:
-    """Put the clean bars of an archive into the store."""
+def load_archive(bars: DataFrame, output: str) -> JobResult:
+    """Put the clean bars of an archive into the bar store."""
+    store = bar_store(bars.sparkSession, output)
     store.upsert(_with_month(bar_ops.clean_bars(bars)))
+    return JobResult(store.read())
 
 
-def merge_responses(responses: DataFrame, store: DatedTable) -> JobResult:
+def merge_responses(responses: DataFrame, output: str) -> JobResult:
     """Merge the provider's new and revised bars into the store, rewriting only the months that really change.
 
     The result is the whole store, with each bar's `change` in this run: 'inserted', 'updated' or 'unchanged'.
     """
     incoming = materialize(_with_month(provider.provider_bars(responses)), "incoming-bars")
+    store = bar_store(responses.sparkSession, output)
     store.recover()
     changes = materialize(bar_ops.bar_changes(store.read(distinct_dates(incoming, "month")), incoming), "bar-changes")
     store.upsert(_with_month(changes.drop("change")))
     marked = store.read().join(changes.select(*BAR_KEY, "change"), list(BAR_KEY), "left")
+    counts = changes.agg(*(F.count_if(F.col("change") == kind).alias(f"n_{kind}") for kind in ("inserted", "updated")))
     return JobResult(
         marked.select(*BAR_COLUMNS, "change").fillna({"change": "unchanged"}),
-        {
-            "changes": lambda: changes.agg(
-                *(F.count_if(F.col("change") == kind).alias(f"n_{kind}") for kind in ("inserted", "updated"))
-            ),
-            "response_problems": lambda: provider.response_problems(responses),
-        },
+        save_reports(output, bar_changes=counts, response_problems=provider.response_problems(responses)),
     )
 
 
@@ -76,9 +78,7 @@ def _with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumn("month", F.trunc(session_date("timestamp"), "month"))
 
 
-def _export(bars: DataFrame, path: str) -> JobResult:
-    saved = save_csv(bars.select(*BAR_COLUMNS).sortWithinPartitions(*BAR_KEY), path)
-    return JobResult(
-        saved,
-        {"row_count": lambda: saved.agg(F.count("*").alias("n_rows")), "first_bars": lambda: bar_ops.first_bars(saved)},
-    )
+def _export(bars: DataFrame, output: str, name: str) -> JobResult:
+    saved = save_csv(bars.select(*BAR_COLUMNS).sortWithinPartitions(*BAR_KEY), f"{output}/{name}")
+    reports = {f"{name}_size": saved.agg(F.count("*").alias("n_rows")), f"{name}_first_bars": bar_ops.first_bars(saved)}
+    return JobResult(saved, save_reports(output, **reports))

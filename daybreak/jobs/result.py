@@ -1,6 +1,6 @@
 """What a job hands back."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,12 @@ from daybreak.sources.csv_tables import save_csv
 
 @dataclass(frozen=True, eq=False)
 class JobResult:
-    """A job's main table, and by name the reports that describe the run. A report costs nothing until it is made."""
+    """A job's main table, and by name the saved reports that describe the run."""
 
     table: DataFrame
-    reports: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def save_reports(self, output: str) -> dict[str, DataFrame]:
-        """Write every report as CSV under `<output>/reports`, and return them as saved."""
-        return {name: save_csv(report(), f"{output}/reports/{name}") for name, report in self.reports.items()}
+
+def save_reports(output: str, **reports: DataFrame) -> dict[str, DataFrame]:
+    """Write each report as CSV in `<output>/reports/<name>`, and return them as saved."""
+    return {name: save_csv(report, f"{output}/reports/{name}") for name, report in reports.items()}

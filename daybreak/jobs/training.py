@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from daybreak.jobs.result import JobResult
+from daybreak.jobs.result import JobResult, save_reports
 from daybreak.models import entry_wins, session_types, volatility_forecast
 from daybreak.plans.backtest import daily_regime, run_backtest
 from daybreak.sources.storage import literal_rows, materialize, save_parquet
@@ -16,7 +16,7 @@ def train_volatility_forecast(bars: DataFrame, output: str, strategy: Strategy =
     terms = literal_rows(bars.sparkSession, model.terms() if model else [], "term string, weight double")
     save_parquet(terms, f"{output}/volatility_model")
     forecasts = volatility_forecast.forecast_volatility(rows, model)
-    return JobResult(forecasts, {"forecast_errors": lambda: volatility_forecast.forecast_errors(forecasts)})
+    return JobResult(forecasts, save_reports(output, forecast_errors=volatility_forecast.forecast_errors(forecasts)))
 
 
 def train_entry_wins(bars: DataFrame, output: str, strategy: Strategy = STANDARD) -> JobResult:
@@ -26,13 +26,14 @@ def train_entry_wins(bars: DataFrame, output: str, strategy: Strategy = STANDARD
     schema = "term string, weight double, mean double, sd double"
     save_parquet(literal_rows(bars.sparkSession, model.terms() if model else [], schema), f"{output}/entry_win_model")
     scored = entry_wins.score_entries(trades, model)
-    return JobResult(scored, {"log_losses": lambda: entry_wins.log_losses(scored, model)})
+    return JobResult(scored, save_reports(output, log_losses=entry_wins.log_losses(scored, model)))
 
 
 def train_session_types(bars: DataFrame, output: str, strategy: Strategy = STANDARD) -> JobResult:
     """Assign every session to a type of day. The traits that were clustered go to `<output>/session_traits`."""
-    traits = save_parquet(session_types.session_traits(daily_regime(bars, strategy)), f"{output}/session_traits")
-    clustered = session_types.cluster_sessions(traits)
-    return JobResult(
-        clustered, {"clusters": lambda: session_types.describe_clusters(clustered, run_backtest(bars, strategy).daily)}
-    )
+    run = run_backtest(bars, strategy)
+    pnl = run.daily.select("symbol", "date", "daily_pnl")
+    traits = session_types.session_traits(run.days).join(pnl, ["symbol", "date"], "left")
+    clustered = session_types.cluster_sessions(save_parquet(traits, f"{output}/session_traits"))
+    reports = save_reports(output, clusters=session_types.describe_clusters(clustered))
+    return JobResult(clustered.drop("daily_pnl"), reports)

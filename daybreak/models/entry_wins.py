@@ -101,8 +101,8 @@ def _minimize_log_loss(rows: DataFrame, penalties: np.ndarray) -> np.ndarray:
     coefficients = np.zeros(len(penalties))
     for _ in range(MAX_STEPS):
         score = sum(value * coefficient for value, coefficient in zip(x, coefficients.tolist()))
-        slopes = rows.withColumn("p", _logistic(score)).agg(gradient, curvature).first()
-        step = np.linalg.solve(slopes.curvature + 2 * np.diag(penalties), slopes.gradient + 2 * penalties * coefficients)
+        loss = rows.withColumn("p", _logistic(score)).agg(gradient, curvature).first()
+        step = np.linalg.solve(loss.curvature + 2 * np.diag(penalties), loss.gradient + 2 * penalties * coefficients)
         length = np.abs(step).max()
         coefficients -= step * LARGEST_STEP / max(length, LARGEST_STEP)
         if length < FINAL_STEP:

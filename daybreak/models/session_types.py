@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybreak.functions.values import clamp
 from daybreak.models.scaling import fit_scales
 
 INPUTS = ("vol_zscore", "vol_change", "trendiness")
@@ -47,13 +48,10 @@ def cluster_sessions(traits: DataFrame, n_clusters: int = 4, seed: int = 0) -> D
     return points.withColumn("cluster", F.get(F.lit(numbers), _nearest(centres)).cast("long")).drop("point")
 
 
-def describe_clusters(clustered: DataFrame, daily: DataFrame) -> DataFrame:
-    """Each cluster's size and centre, and the mean daily PnL of its scored days."""
-    return (
-        clustered.join(daily.select("symbol", "date", "daily_pnl"), ["symbol", "date"], "left")
-        .groupBy("cluster")
-        .agg(F.count("*").alias("n_sessions"), *(F.avg(name).alias(f"mean_{name}") for name in (*INPUTS, "daily_pnl")))
-    )
+def describe_clusters(clustered: DataFrame) -> DataFrame:
+    """Each cluster's size and centre, and the mean `daily_pnl` of those of its sessions that have one."""
+    means = (F.avg(name).alias(f"mean_{name}") for name in (*INPUTS, "daily_pnl"))
+    return clustered.groupBy("cluster").agg(F.count("*").alias("n_sessions"), *means)
 
 
 def weighted_kmeans(
@@ -83,7 +81,7 @@ def weighted_kmeans(
 def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the number of the points in each occupied cell."""
     indices = [F.floor(F.asinh(axis) * CELLS_PER_UNIT) for axis in _axes()]
-    cell = F.array(*(F.greatest(F.least(index, F.lit(CELLS_PER_SIDE - 1)), F.lit(-CELLS_PER_SIDE)) for index in indices))
+    cell = F.array(*(clamp(index, -CELLS_PER_SIDE, CELLS_PER_SIDE - 1) for index in indices))
     cells = sorted(points.groupBy(cell.alias("cell")).agg(_mean(), F.count("*").alias("n")).collect())
     return np.array([row.mean for row in cells]), np.array([row.n for row in cells], dtype=float)
 

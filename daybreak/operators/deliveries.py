@@ -43,7 +43,8 @@ def with_verdict(deliveries: DataFrame) -> DataFrame:
     'late' if an earlier poll already brought a later one.
     """
     day, values = ("symbol", "date"), F.struct(*BAR_VALUES)
-    earlier_polls = Window.partitionBy(*day).orderBy(F.unix_micros("polled_at")).rangeBetween(Window.unboundedPreceding, -1)
+    polls = Window.partitionBy(*day).orderBy(F.unix_micros("polled_at"))
+    earlier_polls = polls.rangeBetween(Window.unboundedPreceding, -1)
     versions = Window.partitionBy(*day, "accepted", "timestamp").orderBy(*DELIVERY_ORDER)
     verdict = (
         F.when(~F.col("accepted"), "ignored")

@@ -15,13 +15,13 @@ from daybreak.functions.clock import format_time, second_of_day, session_date
 from daybreak.functions.values import clean_price, shifted
 from daybreak.operators.series import SYMBOL, Keys, by_date
 
-FEATURE_COLUMNS = ("symbol", "timestamp", "date", "time", "minute", "close", "open_price", "ret", "move_from_open")
+FEATURES = ("timestamp", "date", "time", "minute", "close", "open_price", "ret", "move_from_open")
 MODEL_INPUTS = ("symbol", "timestamp", "open", "close")
 
 SLOTS_PER_BLOCK = 32
 
 
-def require_columns(rows: DataFrame, required: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Pass `rows` through, or raise a ValueError that names every required column it lacks."""
     present = set(rows.columns)
     absent = [name for name in required if name not in present]
@@ -30,6 +30,11 @@ def require_columns(rows: DataFrame, required: Sequence[str] = FEATURE_COLUMNS)
     return rows
 
 
+def require_features(features: DataFrame, by: Keys = SYMBOL) -> DataFrame:
+    """Refuse feature bars that lack their key or any column that the model reads."""
+    return require_columns(features, (*by, *FEATURES))
+
+
 def pack_sessions(bars: DataFrame, zone: str = "UTC", by: Keys = SYMBOL) -> DataFrame:
     """One packed row per series and date in `zone`. Prices are cleaned, and repeats collapse before the shuffle."""
     bar = F.struct("timestamp", *(clean_price(F.col(name)).alias(name) for name in ("open", "close")))
@@ -48,6 +53,13 @@ def cut_sessions(sessions: DataFrame, start: Column, end: Column) -> DataFrame:
     return sessions.withColumn("bars", kept).where(F.size(bars) > 0)
 
 
+def overlay_bars(bars: Column, revisions: Column) -> Column:
+    """A session's bars with `revisions` added, or put in the place of those with the same timestamp."""
+    by_instant = [F.map_from_arrays(packed.timestamp, packed) for packed in (bars, revisions)]
+    merged = F.map_zip_with(*by_instant, lambda _, bar, revision: F.coalesce(revision, bar))
+    return F.when(revisions.isNull(), bars).when(bars.isNull(), revisions).otherwise(F.sort_array(F.map_values(merged)))
+
+
 def intraday_features(bars: DataFrame, zone: str = "UTC") -> DataFrame:
     """Feature bars: session clock, slot within the session, log return, session open and move from the open.
 
@@ -57,7 +69,7 @@ def intraday_features(bars: DataFrame, zone: str = "UTC") -> DataFrame:
     closes = sessions.select("symbol", "date", F.element_at("bars", -1).close.alias("last_close"))
     carried = closes.select("symbol", "date", F.lag("last_close").over(by_date()).alias("prior_close"))
     joined = sessions.join(carried, ["symbol", "date"], "left")
-    return _unpack(_as_stretches(joined, SYMBOL, F.col("prior_close")), zone, SYMBOL).select(*FEATURE_COLUMNS)
+    return _unpack(_as_stretches(joined, SYMBOL, F.col("prior_close")), zone, SYMBOL).select("symbol", *FEATURES)
 
 
 def features_by_session(sessions: DataFrame, zone: str = "UTC", by: Keys = SYMBOL) -> DataFrame:

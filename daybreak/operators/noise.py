@@ -22,8 +22,7 @@ def slot_keys(features: DataFrame, by: Keys = SYMBOL) -> Keys:
 
 def with_noise(features: DataFrame, strategy: Strategy, by: Keys = SYMBOL, name: str = "avg_move_ext") -> DataFrame:
     """Add the mean move of each bar's slot over `noise_window` sessions. A slot must hold one bar per session."""
-    slot = slot_keys(features, by)
-    return with_trailing(features, slot, "move_from_open", strategy.noise_window, {name: F.avg}, strategy.prior_noise)
+    return _with_mean_move(features, slot_keys(features, by), "move_from_open", strategy, name)
 
 
 def slot_noise(features: DataFrame, slot: Column, strategy: Strategy) -> DataFrame:
@@ -31,8 +30,7 @@ def slot_noise(features: DataFrame, slot: Column, strategy: Strategy) -> DataFra
     moves = features.groupBy("symbol", "date", slot.alias("slot")).agg(
         F.count("*").alias("n_bars"), F.avg("move_from_open").alias("move")
     )
-    mean = {"avg_move_ext": F.avg}
-    return with_trailing(moves, ("symbol", "slot"), "move", strategy.noise_window, mean, strategy.prior_noise)
+    return _with_mean_move(moves, ("symbol", "slot"), "move", strategy, "avg_move_ext")
 
 
 def attach_noise(features: DataFrame, strategy: Strategy) -> DataFrame:
@@ -65,10 +63,17 @@ def pack_noise_variants(features: DataFrame, strategies: Sequence[Strategy]) ->
         features = with_noise(features, strategy, name=name)
 
     def variant(name: str, strategy: Strategy) -> Column:
-        known = F.filter("bars", lambda bar: bar[name].isNotNull())
-        bars = F.transform(known, lambda bar: record(**{key: bar[key] for key in BAR_FIELDS}, avg_move_ext=bar[name]))
+        sources = {**{field: field for field in BAR_FIELDS}, "avg_move_ext": name}
+        bars = F.arrays_zip(*(F.col("bars")[source].alias(field) for field, source in sources.items()))
         window = F.lit(strategy.noise_window).cast("long")
         return record(noise_window=window, prior_noise=strategy.prior_noise, bars=bars)
 
     each_variant = F.inline(F.array(*(variant(name, strategy) for name, strategy in variants.items())))
-    return pack_noisy_bars(features, noises=list(variants)).select("symbol", "date", "open_price", each_variant)
+    sessions = pack_noisy_bars(features, noises=list(variants)).select("symbol", "date", "open_price", each_variant)
+    with_any = sessions.where(F.array_max("bars.avg_move_ext").isNotNull())
+    return with_any.withColumn("bars", F.filter("bars", lambda bar: bar.avg_move_ext.isNotNull()))
+
+
+def _with_mean_move(rows: DataFrame, slot: Keys, move: str, strategy: Strategy, name: str) -> DataFrame:
+    sums = with_trailing(rows, slot, move, strategy.noise_window, {name: F.sum}, strategy.prior_noise)
+    return sums.withColumn(name, F.col(name) / strategy.noise_window)

@@ -98,7 +98,7 @@ def slippage(order_log: DataFrame, ticks: DataFrame) -> DataFrame:
     last_price, next_price = _adjacent_prices(Window.partitionBy("symbol", session_date("minute")), F.col("minute"))
     outside = minutes.select(*minute, last_price.alias("before_minute"), next_price.alias("after_minute"))
 
-    instants = trades.join(order_minutes, minute, "left_semi").groupBy(*minute, "timestamp").agg(*end_prices())
+    instants = trades.groupBy(*minute, "timestamp").agg(*end_prices()).join(order_minutes, minute, "left_semi")
     is_order = F.col("order_id").isNotNull()
     last_price, next_price = _adjacent_prices(Window.partitionBy(*minute), F.col("timestamp"), is_order)
     inside = (

@@ -1,4 +1,7 @@
-"""Audits of a bar archive: how much it holds, where it has holes, and where its prices are suspect."""
+"""Audits of a bar archive: how much it holds, where it has holes, and where its prices are suspect.
+
+The exchange calendar is broadcast. It has one row per date, so even a century of it is under 40,000 short rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ def coverage(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     sessions = calendar.select("session_date", F.lit(True).alias("is_session"))
     has_bars = F.col("session_date") == F.col("date")
     return (
-        span.join(sessions, "session_date", "left")
+        span.join(F.broadcast(sessions), "session_date", "left")
         .groupBy("symbol")
         .agg(
             F.sum(F.when(has_bars, F.col("n_rows"))).alias("n_rows"),
@@ -85,7 +88,7 @@ def missing_bar_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     utc_dates = F.explode(F.sequence(session_date("opens_at"), session_date("closes_at")))
     regular = (
         bars.withColumn("utc_date", session_date("timestamp"))
-        .join(calendar.withColumn("utc_date", utc_dates), "utc_date")
+        .join(F.broadcast(calendar.withColumn("utc_date", utc_dates)), "utc_date")
         .where((timestamp >= opens) & (timestamp < closes))
     )
     covered = regular.groupBy("symbol", "session_date", "opens_at", "closes_at").agg(

@@ -5,6 +5,7 @@ The windows here are only used on tables with at most a few rows per series and
 the calendar however many bars a symbol has.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -15,6 +16,7 @@ Keys = Sequence[str]
 
 SYMBOL: Keys = ("symbol",)
 
+SALTS = 32
 _SPAN = 2**31
 
 
@@ -38,7 +40,7 @@ def with_trailing(
     by: Keys,
     column: str,
     length: int | Column,
-    aggregates: Mapping[str, Callable[[str], Column]],
+    aggregates: Mapping[str, Callable[[Column], Column]],
     exclude_current: bool = False,
 ) -> DataFrame:
     """Add aggregates of `column` over the last `length` rows by date, null unless all of these values exist.
@@ -46,17 +48,21 @@ def with_trailing(
     `length` may be a column that is constant within a series. A frame's bounds must be literals, so the rows are
     then laid out `_SPAN / length` apart, where a range frame of one `_SPAN` holds exactly `length` of them.
     """
+    # As NaN a missing value spoils every aggregate that sees it, which is cheaper than counting each frame's values.
+    value, lag = F.coalesce(column, F.lit(math.nan)), int(exclude_current)
+    step = F.row_number().over(by_date(by))
     if isinstance(length, Column):
-        step = F.row_number().over(by_date(by)).cast("long")
-        source = F.lag(column).over(by_date(by)) if exclude_current else F.col(column)
-        rows = rows.withColumns({"_place": F.call_function("div", step * _SPAN, length), "_value": source})
-        column, frame = "_value", Window.partitionBy(*by).orderBy("_place").rangeBetween(1 - _SPAN, 0)
+        rows = rows.withColumns({"_value": F.lag(value, lag).over(by_date(by)), "_step": step})
+        value, step = F.col("_value"), F.col("_step")
+        rows = rows.withColumn("_place", F.call_function("div", step * _SPAN, length))
+        frame = Window.partitionBy(*by).orderBy("_place").rangeBetween(1 - _SPAN, 0)
     else:
-        last = -1 if exclude_current else 0
-        frame = by_date(by).rowsBetween(last + 1 - length, last)
-    complete = F.count(column).over(frame) == length
-    results = {name: F.when(complete, aggregate(column).over(frame)) for name, aggregate in aggregates.items()}
-    return rows.withColumns(results).drop("_place", "_value")
+        frame = by_date(by).rowsBetween(1 - length - lag, -lag)
+    results = {
+        name: F.when(step - lag >= length, F.nanvl(aggregate(value).over(frame), F.lit(None)))
+        for name, aggregate in aggregates.items()
+    }
+    return rows.withColumns(results).drop("_value", "_step", "_place")
 
 
 def first_rows(rows: DataFrame, by: Keys, order: Sequence[Column | str], n: int, rank: str = "seq") -> DataFrame:
@@ -73,3 +79,10 @@ def distinct_dates(rows: DataFrame, column: Column | str = "date") -> list[date]
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are few but costly to process, keeping adaptive execution from merging their tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt: str, how: str = "inner") -> DataFrame:
+    """Join a table of one row per `key`, splitting each key's `rows` over many tasks by their `salt` column."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), SALTS))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybreak.functions import rules
 from daybreak.functions.clock import format_time
-from daybreak.functions.values import record, shifted
+from daybreak.functions.values import shifted
 from daybreak.operators.series import SYMBOL, Keys
 from daybreak.strategy import Strategy
 
@@ -18,30 +18,32 @@ def attach_regime(sessions: DataFrame, days: DataFrame, by: Keys = SYMBOL) -> Da
     return sessions.join(days.where(F.col("vol_zscore").isNotNull()), [*by, "date"])
 
 
-def with_entry(sessions: DataFrame, strategy: Strategy) -> DataFrame:
-    """Add the session's first touch: its bar `entry`, that bar's `entry_index`, and its `direction`.
+def breaches(strategy: Strategy, among: str = "bars") -> Column:
+    """Those of a session's bars that close outside their bands within the entry window."""
+    return F.filter(among, lambda bar: _signal(bar, strategy).isNotNull())
 
-    Later breaches, even opposite ones, are ignored. Without any, the index is -1 and the others are null.
+
+def with_entry(sessions: DataFrame, strategy: Strategy, among: str = "bars") -> DataFrame:
+    """Add the session's first touch: its bar `entry` and its `direction`, both null if there is none.
+
+    Later breaches, even opposite ones, are ignored. To try many band widths, find the `breaches` of the narrowest
+    once and name their column as `among`: wider bands can only be breached by the same bars.
     """
-    touches = F.transform("bars", lambda bar: _signal(bar, strategy).isNotNull())
-    return (
-        sessions.withColumn("entry_index", F.array_position(touches, True).cast("int") - 1)
-        .withColumn("entry", F.get("bars", "entry_index"))
-        .withColumn("direction", _signal(F.col("entry"), strategy))
-    )
+    entered = sessions.withColumn("entry", F.get(breaches(strategy, among), 0))
+    return entered.withColumn("direction", _signal(F.col("entry"), strategy))
 
 
 def score_bars(sessions: DataFrame, strategy: Strategy, by: Keys = SYMBOL) -> DataFrame:
     """Unpack sessions with their entry into scored bars: bands, signals, position, turnover, cost and net return."""
-    bar, index, entry_index = F.col("pair.bars"), F.col("index"), F.col("entry_index")
+    bar, entry_at = F.col("pair.bars"), F.col("entry.timestamp")
 
-    def base_position(at: Column, second: Column) -> Column:
-        is_held = (entry_index >= 0) & (at >= entry_index) & ~rules.is_flattened(second, strategy)
+    def base_position(on: Column) -> Column:
+        is_held = (on.timestamp >= entry_at) & ~rules.is_flattened(on.second, strategy)
         return F.when(is_held, F.col("direction")).otherwise(0.0)
 
-    pairs = F.arrays_zip("bars", shifted(F.col("bars.second")).alias("previous_second"))
+    pairs = F.arrays_zip("bars", shifted(F.col("bars")).alias("previous"))
     upper, lower = _bands(bar)
-    signals = sessions.select("*", F.posexplode_outer(pairs).alias("index", "pair")).select(
+    signals = sessions.withColumn("pair", F.explode_outer(pairs)).select(
         *by,
         bar.timestamp.alias("timestamp"),
         "date",
@@ -59,9 +61,9 @@ def score_bars(sessions: DataFrame, strategy: Strategy, by: Keys = SYMBOL) -> Da
         upper.alias("upper_ext"),
         lower.alias("lower_ext"),
         _signal(bar, strategy).alias("raw_signal"),
-        F.when(index == entry_index, F.col("direction")).alias("first_signal"),
-        base_position(index, bar.second).alias("base_position"),
-        base_position(index - 1, F.col("pair.previous_second")).alias("previous_base"),
+        F.when(bar.timestamp == entry_at, F.col("direction")).alias("first_signal"),
+        base_position(bar).alias("base_position"),
+        base_position(F.col("pair.previous")).alias("previous_base"),
     )
     position, previous = (rules.sized(F.col(name), F.col("pos_size")) for name in ("base_position", "previous_base"))
     traded = rules.turnover(position, previous)
@@ -74,31 +76,41 @@ def score_bars(sessions: DataFrame, strategy: Strategy, by: Keys = SYMBOL) -> Da
 def unit_trades(sessions: DataFrame, strategy: Strategy) -> DataFrame:
     """Replace the bars of sessions with their entry by what a position of one unit earned and traded.
 
-    Only the bars from the entry on are read. Size and cost are constant within a day and are applied afterwards,
-    so one pass serves any number of them. A bar without a return has no net return either: its turnover counts in
-    `unit_turnover` but not in `unit_charged`.
+    A position is held in at most two spells, from the entry until the flatten and from there to the last bar, so
+    only returns need adding up. Size and cost are constant within a day and are applied afterwards. A bar without
+    a return has no net return either: its turnover counts in `unit_turnover` but not in `unit_charged`.
     """
-
-    def add_bar(trade: Column, bar: Column) -> Column:
-        held = F.when(rules.is_flattened(bar.second, strategy), 0.0).otherwise(1.0)
-        traded, ret = rules.turnover(held, trade.held), _return(bar)
-        return record(
-            held=held,
-            gross=trade.gross + F.coalesce(rules.gross_return(held, trade.held, ret, strategy), F.lit(0.0)),
-            turnover=trade.turnover + traded,
-            charged=trade.charged + F.when(ret.isNotNull(), traded).otherwise(0.0),
+    entry, returns, flattened = F.col("entry"), F.col("_returns"), F.col("_flattened")
+    entry_no = F.array_position("bars.timestamp", entry.timestamp).cast("int")
+    from_entry = F.when(entry.isNotNull(), F.slice("bars", entry_no, F.size("bars")))
+    length, trade = F.array_size("_trade"), F.col("_trade")
+    first_flat, last_flat = (F.array_position(flags, True).cast("int") for flags in (flattened, F.reverse(flattened)))
+    paths = (
+        sessions.withColumns({"n_bars": F.size("bars").cast("long"), "_trade": from_entry})
+        .withColumns(
+            {
+                "_returns": F.concat(F.array(_return(entry)), F.slice(trade.ret, 2, length)),
+                "_flattened": F.transform(trade.second, lambda second: rules.is_flattened(second, strategy)),
+            }
         )
-
-    entry_index, n_bars = F.col("entry_index"), F.size("bars")
-    from_entry = F.slice("bars", F.when(entry_index >= 0, entry_index).otherwise(n_bars) + 1, n_bars)
-    outcome = F.aggregate(from_entry, record(held=0.0, gross=0.0, turnover=0.0, charged=0.0), add_bar)
+        .withColumns(
+            {
+                "_exit": F.when(first_flat > 0, first_flat - 1).otherwise(length),
+                "_resume": F.when(last_flat > 0, length - last_flat + 1).otherwise(length),
+            }
+        )
+    )
+    spells = ((F.lit(0), F.col("_exit")), (F.col("_resume"), length))
+    first_earning = F.lit(strategy.next_bar_fill).cast("int") + 1
+    earned = F.concat(*(F.slice(returns, start + first_earning, end - start) for start, end in spells))
+    gross = F.aggregate(earned, F.lit(0.0), lambda so_far, ret: F.coalesce(so_far + ret, so_far))
+    traded_at = [F.when((start < end) & (index < length), index) for start, end in spells for index in (start, end)]
     totals = {
-        "n_bars": n_bars.cast("long"),
-        "unit_gross": F.col("trade.gross") * F.coalesce("direction", F.lit(0.0)),
-        "unit_turnover": F.col("trade.turnover"),
-        "unit_charged": F.col("trade.charged"),
+        "unit_gross": F.coalesce(gross * F.col("direction"), F.lit(0.0)),
+        "unit_turnover": sum(index.isNotNull().cast("double") for index in traded_at),
+        "unit_charged": sum(F.get(returns, index).isNotNull().cast("double") for index in traded_at),
     }
-    return sessions.withColumn("trade", outcome).withColumns(totals).drop("bars", "trade", "entry_index")
+    return paths.withColumns(totals).drop("bars", "_trade", "_returns", "_flattened", "_exit", "_resume")
 
 
 def unit_net(strategy: Strategy) -> Column:

@@ -1,9 +1,11 @@
 """From the trade tape to minute bars."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.clock import interval_start, session_date
+from daybreak.functions.clock import MICROS_PER_SECOND, MINUTE, interval_start, session_date
 from daybreak.functions.values import is_price, record
 
 TRADE_COLUMNS = ("trade_id", "symbol", "timestamp", "price", "size")
@@ -18,8 +20,12 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
 
 
 def end_prices() -> list[Column]:
-    """Aggregates for the price of a group's first (`open`) and last (`close`) trade. The id breaks ties in time."""
-    order = F.struct("timestamp", "trade_id")
+    """Aggregates for the first (`open`) and last (`close`) price among trades of one minute, by time and then id.
+
+    Both go into one decimal, because ordering by a struct would turn Spark's hash aggregation into a sort.
+    """
+    micros = F.pmod(F.unix_micros("timestamp"), MINUTE * MICROS_PER_SECOND).cast("decimal(8, 0)")
+    order = micros * F.lit(Decimal(2**64)) + F.col("trade_id")
     return [F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close")]
 
 

@@ -78,13 +78,17 @@ def noisy_features(bars: DataFrame, strategy: Strategy = STANDARD) -> DataFrame:
 
 def score(noisy: DataFrame, days: DataFrame, strategy: Strategy, by: Keys = SYMBOL) -> Backtest:
     """Join the two branches: feature bars with their noise, and sessions with their regime and size."""
-    sessions = signals.attach_regime(noise.pack_noisy_bars(features.require_columns(noisy), by), days, by)
+    sessions = signals.attach_regime(noise.pack_noisy_bars(features.require_features(noisy, by), by), days, by)
     return Backtest(days, signals.with_entry(sessions, strategy), strategy, by)
 
 
 def run_backtest(bars: DataFrame, strategy: Strategy = STANDARD, by: Keys = SYMBOL) -> Backtest:
     """Backtest raw bars, in any order and with repeats. Each value of `by` is a history of its own."""
-    sessions = features.pack_sessions(bars, strategy.zone, by)
+    return backtest_sessions(features.pack_sessions(bars, strategy.zone, by), strategy, by)
+
+
+def backtest_sessions(sessions: DataFrame, strategy: Strategy = STANDARD, by: Keys = SYMBOL) -> Backtest:
+    """Backtest bars that are already packed into sessions."""
     days = calibrate(session_volatility(sessions, strategy, by), strategy, by)
     noisy = noise.with_noise(features.features_by_slot(sessions, strategy.zone, by), strategy, by)
     return score(noisy, days, strategy, by)
@@ -96,7 +100,8 @@ def backtest_features(feature_bars: DataFrame, strategy: Strategy = STANDARD) ->
     Raises:
         ValueError: If feature columns are missing; the message names all of them.
     """
-    given = features.require_columns(feature_bars).select(*features.FEATURE_COLUMNS, parse_time("time").alias("second"))
+    given = features.require_features(feature_bars).select("symbol", *features.FEATURES)
+    given = given.withColumn("second", parse_time("time"))
     days = calibrate(regime.with_previous_vol(regime.daily_realized_vol(given, strategy)), strategy)
     return score(noise.attach_noise(given, strategy), days, strategy)
 

@@ -1,7 +1,6 @@
 """Per-symbol searches over continuous band parameters. Only train days guide them."""
 
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +8,9 @@ from pyspark.sql import functions as F
 
 from daybreak.functions import rules
 from daybreak.functions.statistics import share, sharpe
-from daybreak.functions.values import record
+from daybreak.functions.values import clamp, record
 from daybreak.operators import regime, signals
-from daybreak.operators.series import SYMBOL, first_rows
+from daybreak.operators.series import SYMBOL, first_rows, salted_join
 from daybreak.plans.backtest import Backtest
 from daybreak.sources.storage import materialize
 from daybreak.strategy import Strategy
@@ -50,7 +49,7 @@ def calibrate_band_width(
         "symbol",
         "n_train_days",
         "default_entry_rate",
-        _clamp(needed, lowest, highest).alias("k_base"),
+        clamp(needed, lowest, highest).alias("k_base"),
         (needed <= highest).alias("reached"),
     )
 
@@ -86,25 +85,24 @@ def refine_parameters(run: Backtest, space: SearchSpace = SearchSpace()) -> Sear
     Neither parameter affects noise, z-scores or sizes, so the scored sessions are stored once and each refinement
     only looks for entries again, for all symbols together.
     """
-    needed = ("symbol", "split", "open_price", "gap_ret", "vol_zscore", "pos_size", "bars")
+    needed = ("symbol", "date", "split", "open_price", "gap_ret", "vol_zscore", "pos_size", "bars")
     sessions = materialize(run.sessions.select(*needed), "search-sessions")
     train, test = (sessions.where(F.col("split") == split) for split in ("train", "test"))
 
-    start = F.array(*(record(k_base=k_base, lam=lam) for k_base, lam in product(space.k_base, space.lam)))
-    coarse = _sharpe_ratios(train.select("*", F.inline(start)), run.strategy, "train_sharpe")
-    coarse = coarse.where(F.col("n_days") >= space.min_train_days)
-    stages = [materialize(coarse.withColumn("round", F.lit(0)), "search-trials")]
+    def try_points(number: int, sessions_with_points: DataFrame) -> DataFrame:
+        ratios = _sharpe_ratios(sessions_with_points, run.strategy, "train_sharpe").withColumn("round", F.lit(number))
+        return materialize(ratios.where(F.col("n_days") >= space.min_train_days), "search-trials")
+
+    grid = F.array(*(record(k_base=k_base, lam=lam) for k_base, lam in product(space.k_base, space.lam)))
+    trials = coarse = try_points(0, train.withColumn("points", grid))
     for number in range(1, space.refinements + 1):
-        trials = reduce(DataFrame.unionByName, stages)
-        neighbours = _neighbours(space, scale=0.5 ** (number - 1))
-        points = _best_trials(trials).select("symbol", neighbours.alias("points"))
-        finer = _sharpe_ratios(train.join(points, "symbol").select("*", F.inline("points")), run.strategy, "train_sharpe")
-        stages.append(materialize(finer.withColumn("round", F.lit(number)), "search-trials"))
+        points = _best_trials(trials).select("symbol", _neighbours(space, 0.5 ** (number - 1)).alias("points"))
+        trials = trials.unionByName(try_points(number, salted_join(train, points, "symbol", "date")))
 
-    trials = reduce(DataFrame.unionByName, stages)
     best = _best_trials(trials)
-    on_test = _sharpe_ratios(test.join(best.select("symbol", *POINT), "symbol"), run.strategy, "test_sharpe")
-    starts = stages[0].groupBy("symbol").agg(F.max("train_sharpe").alias("start_sharpe"))
+    chosen = best.select("symbol", F.array(F.struct(*POINT)).alias("points"))
+    on_test = _sharpe_ratios(salted_join(test, chosen, "symbol", "date"), run.strategy, "test_sharpe")
+    starts = coarse.groupBy("symbol").agg(F.max("train_sharpe").alias("start_sharpe"))
     summary = best.join(starts, "symbol").join(on_test.select("symbol", "test_sharpe"), "symbol", "left")
     return Search(
         summary.select(
@@ -119,8 +117,17 @@ def refine_parameters(run: Backtest, space: SearchSpace = SearchSpace()) -> Sear
     )
 
 
-def _sharpe_ratios(sessions_at_points: DataFrame, strategy: Strategy, name: str) -> DataFrame:
-    entered = signals.with_entry(regime.with_multiplier(sessions_at_points, strategy.from_columns(*POINT)), strategy)
+def _sharpe_ratios(sessions: DataFrame, strategy: Strategy, name: str) -> DataFrame:
+    """Each symbol's Sharpe ratio at each of the `points` that its sessions carry."""
+
+    def multiplier(point: Column) -> Column:
+        return rules.adaptive_multiplier(F.col("vol_zscore"), replace(strategy, k_base=point.k_base, lam=point.lam))
+
+    widths = sessions.withColumn("multipliers", F.transform("points", multiplier))
+    narrowest = widths.withColumn("k_adaptive", F.array_min("multipliers"))
+    at_each_point = narrowest.withColumn("candidates", signals.breaches(strategy)).select("*", F.inline("points"))
+    banded = regime.with_multiplier(at_each_point, strategy.from_columns(*POINT))
+    entered = signals.with_entry(banded, strategy, "candidates")
     daily = signals.with_daily_pnl(signals.unit_trades(entered, strategy), strategy)
     return daily.groupBy("symbol", *POINT).agg(F.count("*").alias("n_days"), sharpe(F.col("daily_pnl")).alias(name))
 
@@ -135,14 +142,10 @@ def _neighbours(space: SearchSpace, scale: float) -> Column:
 
     def moved(name: str, distance: float) -> Column:
         values = getattr(space, name)
-        return F.round(_clamp(F.col(name) + distance * scale, min(values), max(values)), 9)
+        return F.round(clamp(F.col(name) + distance * scale, min(values), max(values)), 9)
 
     points = [
         record(k_base=moved("k_base", across * space.k_base_step), lam=moved("lam", along * space.lam_step))
         for across, along in product((-1, 0, 1), repeat=2)
     ]
     return F.array_except(F.array(*points), F.array(F.struct(*POINT)))
-
-
-def _clamp(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

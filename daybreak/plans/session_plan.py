@@ -4,6 +4,7 @@ A plan is made as of a `history_end`, the last date whose bars it may use. The t
 that the whole archive gives, so it stays frozen from plan to plan.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,14 +26,18 @@ def prior_sessions(strategy: Strategy) -> int:
 def next_session_plan(bars: DataFrame, strategy: Strategy = STANDARD) -> DataFrame:
     """The plan for the session after each symbol's last, as one row per slot with enough history."""
     days, slots = _plans(bars, [date.max], strategy)
-    return slots.join(days, "symbol").select("symbol", "minute", "target_vol", "k_adaptive", "pos_size", "prior_move_sum")
+    plan = slots.join(days, "symbol")
+    return plan.select("symbol", "minute", "target_vol", "k_adaptive", "pos_size", "prior_move_sum")
 
 
 def history_ends(bars: DataFrame, since: date | None, strategy: Strategy) -> list[date]:
-    """The archived dates at which the history of a live day from `since` on can end; only the last without `since`."""
+    """The archived dates at which the history of a live day can end.
+
+    Live days start at `since`. By default that is the archive's last date, whose session may still be under way.
+    """
     archived = distinct_dates(bars, session_date("timestamp", strategy.zone))
-    earlier = [day for day in archived if since is None or day < since]
-    return archived[max(len(earlier) - 1, 0) :]
+    n_earlier = bisect_left(archived, since) if since else len(archived) - 1
+    return archived[max(n_earlier - 1, 0) :]
 
 
 def session_plans(bars: DataFrame, ends: Sequence[date], strategy: Strategy = STANDARD) -> DataFrame:

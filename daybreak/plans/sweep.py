@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.functions import rules
-from daybreak.functions.statistics import share, total
+from daybreak.functions.statistics import share
 from daybreak.functions.values import each_of, record
 from daybreak.operators import features, noise, performance, regime, signals, sizing
 from daybreak.operators.quantiles import exact_medians
-from daybreak.operators.series import by_date, first_rows
+from daybreak.operators.series import before, by_date, first_rows
 from daybreak.plans.backtest import calibrate, session_volatility
 from daybreak.sources.storage import materialize
 from daybreak.strategy import STANDARD, ParameterGrid, Strategy
@@ -26,13 +26,13 @@ BAND_COLUMNS = ("k_base", "noise_window")
 
 def band_trades(sessions: DataFrame, days: DataFrame, grid: ParameterGrid, strategy: Strategy) -> DataFrame:
     """The unit trade of every scored day under each `k_base` and `noise_window`, with the columns of `days`."""
-    by_slot = features.require_columns(features.features_by_slot(sessions, strategy.zone))
+    by_slot = features.require_features(features.features_by_slot(sessions, strategy.zone))
     noisy = noise.pack_noise_variants(by_slot, [replace(strategy, noise_window=n) for n in grid.noise_window])
-    banded = signals.attach_regime(noisy, days).where(F.size("bars") > 0)
-    banded = regime.with_multiplier(
-        banded.withColumn("k_base", each_of(grid.k_base, "double")), strategy.from_columns("k_base")
-    )
-    return signals.unit_trades(signals.with_entry(banded, strategy), strategy)
+    narrowest = regime.with_multiplier(signals.attach_regime(noisy, days), replace(strategy, k_base=min(grid.k_base)))
+    screened = narrowest.withColumn("candidates", signals.breaches(strategy))
+    at_each_width = screened.withColumn("k_base", each_of(grid.k_base, "double"))
+    banded = regime.with_multiplier(at_each_width, strategy.from_columns("k_base"))
+    return signals.unit_trades(signals.with_entry(banded, strategy, "candidates").drop("candidates"), strategy)
 
 
 def parameter_sweep(bars: DataFrame, grid: ParameterGrid, strategy: Strategy = STANDARD) -> DataFrame:
@@ -98,33 +98,41 @@ def walk_forward(bars: DataFrame, grid: ParameterGrid, strategy: Strategy = STAN
     sessions = features.pack_sessions(bars, strategy.zone)
     days = regime.with_regime(session_volatility(sessions, strategy), strategy)
     trade = F.when(F.col("direction").isNotNull(), record(prev_rv=F.col("prev_rv"), net=signals.unit_net(strategy)))
-    traded_months = (
+    month = ["symbol", "month_start", *BAND_COLUMNS]
+    traded = (
         band_trades(sessions, days, grid, strategy)
-        .groupBy("symbol", *BAND_COLUMNS, F.trunc("date", "month").alias("traded_in"))
-        .agg(F.count("*").alias("days"), F.collect_list(trade).alias("trades"))
+        .withColumn("month_start", F.trunc("date", "month"))
+        .groupBy(*month)
+        .agg(F.count("*").alias("n_days"), F.collect_list(trade).alias("trades"))
     )
 
-    def add_trade(pnl: Column, unit: Column) -> Column:
-        size = rules.position_size(F.col("target_vol"), unit.prev_rv, strategy)
-        return pnl + unit.net * F.coalesce(size, F.lit(0.0))
+    def pnl_at_target(trades: str) -> Column:
+        def add_trade(pnl: Column, unit: Column) -> Column:
+            return F.coalesce(pnl + unit.net * rules.position_size(F.col("target_vol"), unit.prev_rv, strategy), pnl)
+
+        return F.aggregate(F.coalesce(trades, F.array()), F.lit(0.0), add_trade)
 
-    is_prior = F.col("traded_in") < F.col("month_start")
+    earlier = before(Window.partitionBy("symbol", *BAND_COLUMNS).orderBy("month_start"))
+    history = {"prior_days": F.sum("n_days").over(earlier), "prior": F.flatten(F.collect_list("trades").over(earlier))}
     candidates = (
         sizing.monthly_target_vols(days)
-        .join(traded_months, "symbol")
-        .where(F.col("traded_in") <= F.col("month_start"))
-        .withColumn("pnl", F.aggregate("trades", F.lit(0.0), add_trade))
-        .groupBy("symbol", "month_start", "target_vol", *BAND_COLUMNS)
-        .agg(
-            F.sum(F.when(is_prior, F.col("days"))).alias("prior_days"),
-            (F.sum(F.when(is_prior, F.col("pnl"))) / F.sum(F.when(is_prior, F.col("days")))).alias("prior_mean_pnl"),
-            total(F.when(~is_prior, F.col("days"))).alias("n_days"),
-            total(F.when(~is_prior, F.col("pnl"))).alias("month_pnl"),
-        )
+        .withColumn("k_base", each_of(grid.k_base, "double"))
+        .withColumn("noise_window", each_of(grid.noise_window, "long"))
+        .join(traded, month, "left")
+        .withColumns(history)
         .where(F.col("prior_days") >= min_days)
+        .select(
+            "symbol",
+            "month_start",
+            "target_vol",
+            *BAND_COLUMNS,
+            (pnl_at_target("prior") / F.col("prior_days")).alias("prior_mean_pnl"),
+            F.coalesce("n_days", F.lit(0)).alias("n_days"),
+            pnl_at_target("trades").alias("month_pnl"),
+        )
     )
     best_first = [F.round("prior_mean_pnl", 12).desc(), *BAND_COLUMNS]
-    return first_rows(candidates, ("symbol", "month_start"), best_first, 1).drop("prior_days", "seq")
+    return first_rows(candidates, ("symbol", "month_start"), best_first, 1).drop("seq")
 
 
 def overfit_probability(

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.statistics import sharpe
-from daybreak.functions.values import each_of, record
+from daybreak.functions.values import record
 from daybreak.operators import features, noise, signals
-from daybreak.operators.bars import BAR_KEY, resample
-from daybreak.plans.backtest import Backtest, calibrate, run_backtest, session_volatility
+from daybreak.operators.bars import resample
+from daybreak.operators.series import salted_join
+from daybreak.plans.backtest import Backtest, backtest_sessions, calibrate, run_backtest, session_volatility
+from daybreak.sources.storage import materialize
 from daybreak.strategy import STANDARD, Strategy
 
 # Settings that shape the sessions themselves, and so cannot differ within one comparison.
@@ -34,7 +36,7 @@ def compare_strategies(bars: DataFrame, variants: Mapping[str, Strategy]) -> Bac
     sessions = features.pack_sessions(bars, varying.zone)
     days = calibrate(session_volatility(sessions, varying).select("*", F.inline(F.array(*rows))), varying, by)
     noisy = noise.pack_noise_variants(features.features_by_slot(sessions, varying.zone), strategies)
-    scored = signals.attach_regime(noisy, days, ("symbol", *noise_keys)).where(F.size("bars") > 0)
+    scored = signals.attach_regime(noisy, days, ("symbol", *noise_keys))
     return Backtest(days, signals.with_entry(scored, varying), varying, by)
 
 
@@ -67,16 +69,20 @@ def revision_impact(bars: DataFrame, revisions: DataFrame, strategy: Strategy =
 
     Only symbols with a revision are scored, in both versions at once.
     """
-    revised = revisions.select(*features.MODEL_INPUTS)
-    marks = revised.select(*BAR_KEY, F.lit(True).alias("is_revised"))
-    kept = (
-        bars.join(revised.select("symbol").distinct(), "symbol", "left_semi")
-        .join(marks, list(BAR_KEY), "left")
-        .withColumn("is_new", each_of((False, True), "boolean"))
-        .where(~F.col("is_new") | F.col("is_revised").isNull())
-        .select(*features.MODEL_INPUTS, "is_new")
+    revised = features.pack_sessions(revisions, strategy.zone).withColumnRenamed("bars", "revisions")
+    stored = features.pack_sessions(bars, strategy.zone)
+    affected = salted_join(stored, revised.select("symbol").distinct(), "symbol", "date", "left_semi")
+    versions = F.array(
+        record(is_new=False, version=F.col("bars")),
+        record(is_new=True, version=features.overlay_bars(F.col("bars"), F.col("revisions"))),
     )
-    both = run_backtest(kept.unionByName(revised.withColumn("is_new", F.lit(True))), strategy, ("symbol", "is_new"))
+    sessions = (
+        affected.join(revised, ["symbol", "date"], "full")
+        .select("symbol", "date", F.inline(versions))
+        .withColumnRenamed("version", "bars")
+        .where(F.col("bars").isNotNull())
+    )
+    both = backtest_sessions(materialize(sessions, "revised-sessions"), strategy, ("symbol", "is_new"))
     days = both.daily.groupBy("symbol", "date").agg(
         F.max(F.when(~F.col("is_new"), F.col("daily_pnl"))).alias("old_pnl"),
         F.max(F.when(F.col("is_new"), F.col("daily_pnl"))).alias("new_pnl"),

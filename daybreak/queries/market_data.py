@@ -1,12 +1,9 @@
 """Bars from the archive, the provider, CSV snapshots and the trade tape, and audits of them."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from daybreak.functions.statistics import total
 from daybreak.jobs import market_data as jobs
 from daybreak.operators import bars, features, quality, quantiles, ticks
 from daybreak.operators.series import SYMBOL
@@ -18,8 +15,6 @@ SAMPLE_START = datetime(2025, 1, 2, tzinfo=UTC)
 SAMPLE_END = datetime(2025, 1, 5, tzinfo=UTC)
 SNAPSHOT_AS_OF = datetime(2026, 4, 10, 16, 20, tzinfo=UTC)
 
-log = logging.getLogger(__name__)
-
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with one bar per symbol and instant, and unusable values as null."""
@@ -37,10 +32,8 @@ def ticks_to_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_provider_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every bar in the provider's responses. What had to be left out is logged."""
-    failed, unstamped = provider_response_problems(spark, data_dir).agg(F.count("error_text"), total("n_unstamped")).first()
-    log.info("%d responses failed, and %d entries have no timestamp", failed, unstamped)
-    return provider.provider_bars(read_table(spark, data_dir, "bar_responses"))
+    """The newest version of every bar in the provider's responses."""
+    return jobs.import_responses(read_table(spark, data_dir, "bar_responses"), work_folder(spark, "responses")).table
 
 
 def provider_response_problems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +55,9 @@ def history_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a bar store from the archive, merge the provider's responses in, and mark what changed."""
-    store = jobs.bar_store(spark, f"{work_folder(spark, 'store')}/bars")
-    jobs.load_archive(read_table(spark, data_dir, "minute_bars"), store)
-    return jobs.merge_responses(read_table(spark, data_dir, "bar_responses"), store).table
+    output = work_folder(spark, "store")
+    jobs.load_archive(read_table(spark, data_dir, "minute_bars"), output)
+    return jobs.merge_responses(read_table(spark, data_dir, "bar_responses"), output).table
 
 
 def csv_bar_scan(spark: SparkSession, data_dir: str) -> DataFrame:

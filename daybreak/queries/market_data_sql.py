@@ -105,7 +105,8 @@ files AS (
     SELECT *, fields[list_position(names, 'symbol')] AS symbol, {CSV_NUMBERS},
         regexp_extract(
             fields[list_position(names, 'timestamp')],
-            '^(\d\d\d\d-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{{1,6}})?)(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$',
+            '^(\d\d\d\d-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{{1,6}})?)'
+                || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$',
             ['wall', 'sign', 'hours', 'minutes']) AS stamp
     FROM lines
 ), stamped AS (
@@ -173,7 +174,8 @@ WITH bars AS (
 )
 SELECT symbol, date, count(*) AS n_bars, n_rows - count(*) AS n_repeats,
     count(*) - count(open) AS n_bad_open, count(*) - count(close) AS n_bad_close,
-    count(open + high + low + close) FILTER (open > high OR close > high OR open < low OR close < low) AS n_inconsistent,
+    count(open + high + low + close) FILTER (open > high OR close > high OR open < low OR close < low)
+        AS n_inconsistent,
     count(*) FILTER (abs(ret) > 0.1) AS n_jumps
 FROM bars JOIN raw USING (symbol, date)
 GROUP BY symbol, date, n_rows

@@ -27,8 +27,8 @@ def stages(
     bars AS ({bars}), settings AS ({settings}), clocked AS (
         SELECT *, timezone('{strategy.zone}', timezone('UTC', timestamp)) AS wall, wall::DATE AS date FROM bars
     ), features AS (
-        SELECT symbol, timestamp, date, strftime(wall, '%H:%M:%S') AS time, row_number() OVER whole_day AS minute, close,
-            first_value(open IGNORE NULLS) OVER whole_day AS open_price,
+        SELECT symbol, timestamp, date, strftime(wall, '%H:%M:%S') AS time, row_number() OVER whole_day AS minute,
+            close, first_value(open IGNORE NULLS) OVER whole_day AS open_price,
             ln(close) - ln(lag(close) OVER (PARTITION BY symbol ORDER BY timestamp)) AS ret,
             abs(close / open_price - 1) AS move_from_open
         FROM clocked
@@ -75,8 +75,9 @@ def stages(
             {'held_before' if strategy.next_bar_fill else 'position_ext'} * ret - cost_ext + 0e0 AS strategy_ret_ext
         FROM signals
     ), daily AS (
-        SELECT symbol, date, split, vol_zscore, pos_size, target_vol, count(*) AS n_bars, max(first_signal) AS direction,
-            coalesce(sum(trade_ext), 0) AS turnover, coalesce(sum(strategy_ret_ext), 0) AS daily_pnl
+        SELECT symbol, date, split, vol_zscore, pos_size, target_vol, count(*) AS n_bars,
+            max(first_signal) AS direction, coalesce(sum(trade_ext), 0) AS turnover,
+            coalesce(sum(strategy_ret_ext), 0) AS daily_pnl
         FROM scored
         GROUP BY ALL
     ), equity AS (

@@ -12,7 +12,7 @@ def sharpe_of(pnl: str = "daily_pnl") -> str:
 LABELLED_DAYS = """
 labelled AS (
     SELECT labels.*, daily_pnl
-    FROM (SELECT symbol, unnest(['overall', 'train', 'test']) AS split FROM (SELECT DISTINCT symbol FROM daily)) AS labels
+    FROM (SELECT DISTINCT symbol, unnest(['overall', 'train', 'test']) AS split FROM daily) AS labels
     LEFT JOIN daily ON labels.symbol = daily.symbol AND labels.split IN ('overall', daily.split)
 )
 """
@@ -70,7 +70,9 @@ drawdowns AS (
     FROM equity
     WINDOW history AS (PARTITION BY symbol ORDER BY date)
 ), under_water AS (
-    SELECT *, day_no - row_number() OVER (PARTITION BY symbol ORDER BY date) AS run FROM drawdowns WHERE drawdown > 1e-12
+    SELECT *, day_no - row_number() OVER (PARTITION BY symbol ORDER BY date) AS run
+    FROM drawdowns
+    WHERE drawdown > 1e-12
 ), episodes AS (
     SELECT symbol, min(date) AS start_date, min(date) FILTER (deepest - drawdown <= 1e-12) AS trough_date,
         last(next_date ORDER BY date) AS recovery_date, count(*) AS n_days, max(drawdown) AS depth

@@ -15,7 +15,8 @@ def grid_stages(train_ratios: str, costs_bps: str) -> str:
     """The model's stages for the nine band settings under these lists of train ratios and costs."""
     bars = f"""
     SELECT struct_pack(name := symbol, k_base, noise_window, train_ratio, cost_bps) AS symbol, timestamp, open, close
-    FROM ({CLEAN_BARS}), unnest([1.8, 2.0, 2.2]::DOUBLE[]) AS k(k_base), unnest([10, 15, 20]::BIGINT[]) AS n(noise_window),
+    FROM ({CLEAN_BARS}),
+        unnest([1.8, 2.0, 2.2]::DOUBLE[]) AS k(k_base), unnest([10, 15, 20]::BIGINT[]) AS n(noise_window),
         unnest({train_ratios}::DOUBLE[]) AS t(train_ratio), unnest({costs_bps}::DOUBLE[]) AS c(cost_bps)
     """
     return stages(bars, settings=GRID_SETTINGS)
@@ -79,7 +80,8 @@ SELECT name AS symbol, month_start, target_vol, k_base, noise_window, avg(pnl) F
 FROM resized
 GROUP BY name, month_start, target_vol, k_base, noise_window
 HAVING count(*) FILTER (is_prior) >= 20
-QUALIFY row_number() OVER (PARTITION BY name, month_start ORDER BY round(prior_mean_pnl, 12) DESC, k_base, noise_window) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY name, month_start ORDER BY round(prior_mean_pnl, 12) DESC, k_base, noise_window) = 1
 """
 
 SWEEP_OVERFIT_PROBABILITY = f"""

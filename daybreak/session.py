@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Microsecond timestamps carry Parquet statistics, so range filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A packed session costs far more time per byte than a plain row, so even small shuffles are worth splitting.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Most jobs share the model's generated code, which overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression dominates the time to build a plan.

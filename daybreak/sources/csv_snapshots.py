@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybreak.functions.clock import MICROS_PER_SECOND, parse_time
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, clean_values, latest_versions
 from daybreak.operators.features import MODEL_INPUTS
-from daybreak.operators.series import before
+from daybreak.operators.series import before, salted_join
 from daybreak.sources.storage import materialize
 
 NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
@@ -51,8 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.trim(F.get("fields", F.col(f"{name}_index")))
 
     texts = (
-        lines.where(_is_data_line())
-        .join(_layouts(lines), "file_name", "left")
+        salted_join(lines.where(_is_data_line()), _layouts(lines), "file_name", "line_no", "left")
         .withColumn("fields", F.split("line_text", ","))
         .withColumns({name: field(name) for name in BAR_COLUMNS})
     )

@@ -19,7 +19,7 @@ class DatedTable:
     Attributes:
         schema: The columns, `partition` included.
         key: The columns that identify a row.
-        version: Columns that order a row's versions. Among equal versions the incoming row wins.
+        version: Columns that identify and order a row's versions. Without them the incoming row always wins.
         partition: The date column that names the folders. It must follow from the key.
     """
 
@@ -48,10 +48,7 @@ class DatedTable:
         touched = distinct_dates(rows, self.partition)
         if not touched:
             return
-        stored = self.read(touched).withColumn("is_incoming", F.lit(False))
-        both = stored.unionByName(rows.withColumn("is_incoming", F.lit(True)))
-        merged = latest_versions(both, (*self.version, "is_incoming"), self.key).drop("is_incoming")
-        staged = storage.StagedRows(merged, f"{self.path}/_staged")
+        staged = storage.StagedRows(self._merged(self.read(touched), rows), f"{self.path}/_staged")
         storage.write_marker(self.spark, f"{self.path}/_pending", staged.name)
         self.recover()
         staged.discard()
@@ -63,6 +60,14 @@ class DatedTable:
             self._replace_partitions(self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{pending}"))
             storage.write_marker(self.spark, f"{self.path}/_pending")
 
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Only the stored rows that share a key with an incoming one are compared; the rest pass through."""
+        keys, newest = rows.select(*self.key), rows
+        if self.version:
+            rivals = stored.join(keys, list(self.key), "left_semi")
+            newest = latest_versions(rivals.unionByName(rows), self.version, self.key)
+        return stored.join(keys, list(self.key), "left_anti").unionByName(newest)
+
     def _replace_partitions(self, rows: DataFrame) -> None:
         # Rebalancing gives a light partition one file and splits a heavy one over many tasks.
         arranged = rows.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.key)

@@ -43,9 +43,12 @@ def session_updates(feed: DataFrame, strategy: Strategy, feed_lag: timedelta = F
         F.when(F.col("accepted"), F.col("second")).otherwise(NOT_ACCEPTED).cast("long").alias("second"),
         *(F.coalesce(name, F.lit(NO_PRICE)).alias(name) for name in ("open", "close")),
     )
-    sessions = deliveries.withWatermark("polled_at", f"{int(feed_lag.total_seconds())} seconds").groupBy("symbol", "date")
     output_schema = f"symbol string, date date, poll array<long>, {BAR_ARRAYS}"
-    return sessions.applyInPandasWithState(_extend, output_schema, BAR_ARRAYS, "append", GroupStateTimeout.EventTimeTimeout)
+    return (
+        deliveries.withWatermark("polled_at", f"{int(feed_lag.total_seconds())} seconds")
+        .groupBy("symbol", "date")
+        .applyInPandasWithState(_extend, output_schema, BAR_ARRAYS, "append", GroupStateTimeout.EventTimeTimeout)
+    )
 
 
 def _extend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -23,6 +23,8 @@ from daybreak.plans.session_plan import prior_sessions
 from daybreak.strategy import STANDARD, Strategy
 from daybreak.streaming.sessions import EARLIER_BATCH, NO_PRICE, NOT_ACCEPTED, session_updates
 
+SCORED_POLLS = "symbol string, date date, pos_size double, poll long, stamp long, second long, direction double"
+
 
 class Bar(NamedTuple):
     """A live bar: its instant in microseconds, its second of the day, and its prices."""
@@ -49,11 +51,9 @@ def target_positions(
         for batch in batches:
             rows = [row for session in batch.itertuples() for row in _score_polls(session, strategy)]
             if rows:
-                yield pd.DataFrame(rows, columns=["symbol", "date", "pos_size", "poll", "stamp", "second", "direction"])
+                yield pd.DataFrame(rows)
 
-    polls = planned.mapInPandas(
-        score_sessions, "symbol string, date date, pos_size double, poll long, stamp long, second long, direction double"
-    )
+    polls = planned.mapInPandas(score_sessions, SCORED_POLLS)
     base_position = F.when(rules.is_flattened(F.col("second"), strategy), 0.0).otherwise(F.col("direction"))
     targets = polls.select(
         "symbol",

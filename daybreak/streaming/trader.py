@@ -54,7 +54,7 @@ class TradingDesk:
             feed: The stream of deliveries.
             history: The bar archive. A live day only sees the bars of earlier dates.
             symbols: The symbols to trade; None for all.
-            since: The feed's first day, needed only if the archive already covers it, as in a replay.
+            since: The feed's first day, needed only if it lies before the archive's last, as in a replay.
             interval: The time between micro-batches; None to catch up and stop.
         """
         history = select_symbols(history, symbols)

@@ -133,7 +133,8 @@ def _deliveries(chance: random.Random, bars: list[dict]) -> list[dict]:
     rows = []
     for symbol in ("AAA", "aaa", "", "\u00c9", "FLAT", "YOUNG", "ONE", "DENSE"):
         source = _of(bars, symbol, DAYS[-1:] if symbol == "DENSE" else [DAYS[-40], *DAYS[-3:]])
-        source += [bar | {"timestamp": bar["timestamp"] + (NEXT_DAY - DAYS[-9])} for bar in _of(bars, symbol, [DAYS[-9]])]
+        onwards = NEXT_DAY - DAYS[-9]
+        source += [bar | {"timestamp": bar["timestamp"] + onwards} for bar in _of(bars, symbol, [DAYS[-9]])]
         for bar in source + [bar | {"symbol": "NEW"} for bar in source[:5]]:
             start = bar["timestamp"].replace(second=0, microsecond=0)
             for delay in chance.choices([-1, 0, 1, 1, 1, 15, 16, 31, 91, 600], k=chance.randint(1, 3)):
@@ -154,7 +155,8 @@ def _ticks(chance: random.Random, bars: list[dict]) -> list[dict]:
             reported_at = chance.choice([stamp] * 5 + [stamp - 30 * MINUTE, deadline, deadline + TICK])
             price = chance.choice(BAD_NUMBERS) if chance.random() < 0.03 else level * chance.uniform(0.999, 1.001)
             size = chance.choice([None, 0, -5] + [1, 7, 100, 250] * 10)
-            rows.append({"symbol": bar["symbol"], "timestamp": stamp, "price": price, "size": size, "reported_at": reported_at})
+            trade = {"symbol": bar["symbol"], "timestamp": stamp, "price": price, "size": size}
+            rows.append(trade | {"reported_at": reported_at})
     chance.shuffle(rows)
     return [row | {"trade_id": number - 100} for number, row in enumerate(rows)]
 
@@ -210,9 +212,10 @@ def _csv_lines(chance: random.Random, bars: list[dict]) -> list[dict]:
         *("2026-01-05 10:00:00.5+05:45", "2026-01-05T10:00:00-00:30", "2024-02-29 10:00:00Z", "2026-01-05 10:00:00."),
     ]
     short = "symbol,timestamp,open,close,trade_count"
+    revised = [_revised(chance, bar) for bar in _of(bars, "AAA", DAYS[58:60])]
     files = {
         "a.csv": file(",".join(BAR), _of(bars, "AAA", DAYS[:60]) + _of(bars, "YOUNG", DAYS)),
-        "b.csv": file(", close,timestamp,open ,symbol", [_revised(chance, bar) for bar in _of(bars, "AAA", DAYS[58:60])]),
+        "b.csv": file(", close,timestamp,open ,symbol", revised),
         "B.csv": file("timestamp,symbol,close,open,volume", _of(bars, "AAA", DAYS[55:]) + _of(bars, "FLAT", DAYS)),
         "numbers.csv": [short, *(f"N,2026-01-05 10:00:{n:02},{text},{text},{text}" for n, text in enumerate(numbers))],
         "stamps.csv": [short, *(f"S,{text},1,2,3" for text in stamps)],
@@ -232,9 +235,10 @@ def _csv_lines(chance: random.Random, bars: list[dict]) -> list[dict]:
 
 
 def _requests(chance: random.Random) -> list[dict]:
+    starts = at(DAYS[5], "15:00"), at(DAYS[12], "14:30"), at(DAYS[20], "00:00")
     choices = {
         "symbol": ["AAA", "DENSE", "DENSE", "aaa", "", "FLAT", "YOUNG"],
-        "start_at": [None, at(date(1900, 1, 1), "00:00"), at(DAYS[5], "15:00"), at(DAYS[12], "14:30"), at(DAYS[20], "00:00")],
+        "start_at": [None, at(date(1900, 1, 1), "00:00"), *starts],
         "end_at": [None, at(date(2200, 1, 1), "00:00"), at(DAYS[-5], "16:00"), at(DAYS[-20], "00:00")],
         "k_base": [None, 0.6, 1.3],
         "lam": [None, 0.0, -0.2],

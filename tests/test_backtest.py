@@ -40,7 +40,8 @@ def week(spark):
         for day, prices in PRICES.items()
         for clock, open_, close in zip(CLOCK, prices, prices[1:])
     ]
-    return materialize(literal_rows(spark, rows, "symbol string, timestamp timestamp, open double, close double"), "week")
+    bars = literal_rows(spark, rows, "symbol string, timestamp timestamp, open double, close double")
+    return materialize(bars, "week")
 
 
 @pytest.fixture(scope="module")
@@ -147,7 +148,7 @@ def test_every_missing_feature_column_is_named(week):
 
 
 def test_the_split_is_worked_out_in_floating_point(spark):
-    days = spark.range(90).select(F.lit("AAA").alias("symbol"), F.date_from_unix_date(F.col("id").cast("int")).alias("date"))
+    days = spark.range(90).selectExpr("'AAA' AS symbol", "date_from_unix_date(id) AS date")
     assert regime.with_split(days, Strategy(train_ratio=0.7)).where("split = 'train'").count() == 62
 
 

@@ -25,7 +25,8 @@ def read_csv(folder: Path) -> pd.DataFrame:
 
 
 def test_backtest_saves_days_in_order_and_reports_statistics(daybreak, awkward_dir, tmp_path, capsys):
-    daybreak(f"backtest --bars {awkward_dir}/minute_bars.parquet --symbols AAA --start 2026-01-01 --k-base 1.1 --prior-noise")
+    options = "--symbols AAA --start 2026-01-01 --k-base 1.1 --prior-noise"
+    daybreak(f"backtest --bars {awkward_dir}/minute_bars.parquet {options}")
     chosen = f"FROM ({CLEAN_BARS}) WHERE symbol = 'AAA' AND timestamp >= DATE '2026-01-01'"
     expected = run_sql(equity_of(chosen, Strategy(k_base=1.1, cost_bps=1.0, prior_noise=True)), awkward_dir)
     saved = read_csv(tmp_path / "daily_pnl_equity")
@@ -35,10 +36,11 @@ def test_backtest_saves_days_in_order_and_reports_statistics(daybreak, awkward_d
 
 
 def test_sample_reports_its_size_and_first_bars(daybreak, awkward_dir, tmp_path):
-    daybreak(f"sample --responses {awkward_dir}/bar_responses.parquet --start 2025-01-02 --end 2025-01-05 --symbols AAA")
+    options = "--start 2025-01-02 --end 2025-01-05 --symbols AAA"
+    daybreak(f"sample --responses {awkward_dir}/bar_responses.parquet {options}")
     expected = run_sql(f"FROM ({BAR_SAMPLE_EXPORT}) WHERE symbol = 'AAA'", awkward_dir)
-    assert read_csv(tmp_path / "reports" / "row_count").n_rows.tolist() == [expected.num_rows]
-    first_bars = read_csv(tmp_path / "reports" / "first_bars")
+    assert read_csv(tmp_path / "reports" / "bar_sample_size").n_rows.tolist() == [expected.num_rows]
+    first_bars = read_csv(tmp_path / "reports" / "bar_sample_first_bars")
     assert first_bars.timestamp.tolist() == sorted(read_csv(tmp_path / "bar_sample").timestamp)[:5]
 
 
@@ -46,7 +48,7 @@ def test_a_snapshot_feeds_the_sweep_and_the_diagnostics(daybreak, awkward_dir, t
     daybreak(f"snapshot --bars {awkward_dir}/minute_bars.parquet --as-of 2026-04-11 --symbols DENSE")
     daybreak(f"sweep --csv {tmp_path}/bar_history --k-base 1 2 --noise-window 15 --train-ratio 0.7 --cost-bps 2")
     daybreak(f"diagnose --csv {tmp_path}/bar_history")
-    sweep, alone = read_csv(tmp_path / "parameter_sweep"), read_csv(tmp_path / "reports" / "diagnostics")
+    sweep, alone = read_csv(tmp_path / "parameter_sweep").sort_values("k_base"), read_csv(tmp_path / "diagnostics")
     assert sweep.k_base.tolist() == [1, 2]
     assert sweep.iloc[1, -17:].tolist() == approx(alone.iloc[0, -17:].tolist())
 

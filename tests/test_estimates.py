@@ -48,8 +48,8 @@ def test_return_quantiles_keep_their_rank_error(spark, data_dir):
 def test_breach_quantiles_keep_their_rank_error(spark, data_dir):
     found = to_pandas(model.approx_breach_quantiles(spark, data_dir), "p")
     label = "strftime(time_bucket(INTERVAL 30 MINUTE, timestamp), '%H:%M')"
-    sql = f"{MODEL} SELECT {label} AS half_hour, move_from_open / avg_move_ext AS ratio FROM noise WHERE avg_move_ext > 0"
-    ratios = run_sql(sql, data_dir).to_pandas()
+    sql = f"{MODEL} SELECT {label} AS half_hour, move_from_open / avg_move_ext AS ratio FROM noise"
+    ratios = run_sql(f"{sql} WHERE avg_move_ext > 0", data_dir).to_pandas()
     assert len(found) == 4 * ratios.half_hour.nunique()
     for half_hour, rows in ratios.groupby("half_hour"):
         assert_near_rank(found[found.half_hour == half_hour], "n_bars", rows.ratio, 0.001)
@@ -59,8 +59,8 @@ def test_breach_quantiles_keep_their_rank_error(spark, data_dir):
 def test_tape_coverage_is_within_five_percent(spark, data_dir):
     found = to_pandas(market_data.approx_tape_coverage(spark, data_dir), "period")
     sql = """
-    SELECT period, count(*) AS n_rows, count(DISTINCT trade_id) AS approx_trades, count(DISTINCT symbol) AS approx_symbols,
-        count(DISTINCT (symbol, date_trunc('minute', utc))) AS approx_bars
+    SELECT period, count(*) AS n_rows, count(DISTINCT trade_id) AS approx_trades,
+        count(DISTINCT symbol) AS approx_symbols, count(DISTINCT (symbol, date_trunc('minute', utc))) AS approx_bars
     FROM (SELECT *, unnest([strftime(utc, '%Y-%m-%d'), strftime(utc, '%Y-%m'), 'all']) AS period
           FROM (SELECT *, timezone('UTC', timestamp) AS utc FROM trade_ticks))
     GROUP BY 1
@@ -92,8 +92,9 @@ def test_calibrated_band_is_the_narrowest_that_keeps_the_entry_rate(spark, awkwa
     found = to_pandas(tuning.band_width_calibration(spark, awkward_dir), "symbol")
 
     def entry_rates(k_base) -> pd.DataFrame:
-        select = "SELECT symbol, count(*) AS n, count(direction) / n AS rate FROM daily WHERE split = 'train' GROUP BY 1"
-        return single_runs(awkward_dir, found.assign(k_base=k_base, lam=0.15), select)
+        select = "SELECT symbol, count(*) AS n, count(direction) / n AS rate FROM daily"
+        points = found.assign(k_base=k_base, lam=0.15)
+        return single_runs(awkward_dir, points, f"{select} WHERE split = 'train' GROUP BY 1")
 
     default = entry_rates(2.0)
     assert found.n_train_days.tolist() == default.n.tolist()

@@ -63,7 +63,7 @@ def test_garch_fit_is_at_least_as_likely_as_any_grid_point(spark, awkward_dir):
     found = to_pandas(research.garch_volatility_fit(spark, awkward_dir), "symbol")
     select = "SELECT symbol, date, ln(arg_max(close, timestamp) / max(open_price)) AS r FROM features GROUP BY 1, 2"
     series = model_rows(awkward_dir, select).dropna().groupby("symbol").r.agg(list)
-    assert found.symbol.tolist() == [symbol for symbol, returns in series.items() if len(returns) >= 30 and any(returns)]
+    assert found.symbol.tolist() == [name for name, returns in series.items() if len(returns) >= 30 and any(returns)]
     for row in found.itertuples():
         returns = series[row.symbol]
         assert row.n_sessions == len(returns)
@@ -105,7 +105,8 @@ def test_every_session_of_a_long_history_gets_a_state(spark, awkward_dir):
     found = to_pandas(research.hidden_volatility_states(spark, awkward_dir), "symbol", "date")
     days = model_rows(awkward_dir, "FROM regime WHERE daily_rv > 0 QUALIFY count(*) OVER (PARTITION BY symbol) >= 30")
     assert found[["symbol", "date"]].equals(days[["symbol", "date"]])
-    expected = [hidden_states.fit_states(rows.to_numpy())["prob_turbulent"] for _, rows in days.groupby("symbol").daily_rv]
+    fits = [hidden_states.fit_states(rows.daily_rv.to_numpy()) for _, rows in days.groupby("symbol")]
+    expected = [fit["prob_turbulent"] for fit in fits]
     assert found.prob_turbulent.tolist() == approx(np.concatenate(expected).tolist(), abs=1e-6)
     assert ((found.state == "turbulent") == (found.prob_turbulent > 0.5)).all()
     assert (found.calm_vol <= found.turbulent_vol).all()
@@ -123,14 +124,15 @@ def test_volatility_forecast_is_the_least_squares_fit_of_train_rows(spark, bars,
     result = training.train_volatility_forecast(bars, str(tmp_path))
     assert to_pandas(result.table, "symbol", "date").forecast_rv.tolist() == approx(np.exp(design @ weights), rel=1e-9)
     assert [row.weight for row in spark.read.parquet(f"{tmp_path}/volatility_model").collect()] == approx(weights)
-    held_out = result.reports["forecast_errors"]().where("split = 'test'").first()
+    held_out = result.reports["forecast_errors"].where("split = 'test'").first()
     assert held_out.forecast_rv_error < held_out.prev_rv_error
 
 
 def test_collinear_inputs_give_no_forecast(spark):
     level = F.col("id") + 1.0
     values = {"daily_rv": level % 7 + 1, "prev_rv": level, "week_rv": level * level, "rv_roll_mean": level % 5 + 1}
-    rows = spark.range(50).withColumns({"symbol": F.lit("A"), "date": F.lit(date(2026, 1, 5)), "split": F.lit("train"), **values})
+    labels = {"symbol": F.lit("A"), "date": F.lit(date(2026, 1, 5)), "split": F.lit("train")}
+    rows = spark.range(50).withColumns(labels | values)
     assert volatility_forecast.fit_volatility_model(rows) is None
     assert volatility_forecast.forecast_volatility(rows, None).isEmpty()
 
@@ -155,7 +157,7 @@ def test_win_probabilities_equal_those_of_newtons_method(spark, bars, awkward_di
     assert found.iloc[:, :4].equals(trades.iloc[:, :4])
     assert found.win_probability.tolist() == approx(1 / (1 + np.exp(-design @ weights)), abs=1e-9)
     assert [row.weight for row in spark.read.parquet(f"{tmp_path}/entry_win_model").collect()] == approx(weights)
-    fitted = result.reports["log_losses"]().where("split = 'train'").first()
+    fitted = result.reports["log_losses"].where("split = 'train'").first()
     assert fitted.model_log_loss < fitted.win_rate_log_loss
 
 
@@ -194,9 +196,9 @@ def test_session_types_are_a_settled_and_near_optimal_clustering(spark, bars, aw
     assert found.groupby("cluster").vol_change.mean().sort_values().index.tolist() == [0, 1, 2, 3]
     assert (distances.argmin(axis=0) == found.cluster).mean() >= 0.99
     assert distances[found.cluster, found.index].sum() <= 1.02 * min(map(cost_from, range(40)))
-    assert to_pandas(result.reports["clusters"](), "cluster").n_sessions.tolist() == np.bincount(found.cluster).tolist()
+    assert to_pandas(result.reports["clusters"], "cluster").n_sessions.tolist() == np.bincount(found.cluster).tolist()
 
-    reshuffled = spark.read.parquet(f"{tmp_path}/session_traits").repartition(7)
+    reshuffled = spark.read.parquet(f"{tmp_path}/session_traits").drop("daily_pnl").repartition(7)
     assert_same_rows(session_types.cluster_sessions(reshuffled), result.table)
 
 
@@ -205,5 +207,6 @@ def test_session_types_are_a_settled_and_near_optimal_clustering(spark, bars, aw
     [([0.0, 1e-3, 2e-3, 50.0], [0, 1, 2, 3]), ([1.0, 1.0, 2.0], [0, 0, 1]), ([3.0, 3.0], [0, 0])],
 )
 def test_few_distinct_sessions_each_get_a_cluster(spark, changes, clusters):
-    traits = literal_rows(spark, [(0.0, c, 0.5) for c in changes], "vol_zscore double, vol_change double, trendiness double")
+    rows = [(0.0, change, 0.5) for change in changes]
+    traits = literal_rows(spark, rows, "vol_zscore double, vol_change double, trendiness double")
     assert to_pandas(session_types.cluster_sessions(traits), "vol_change").cluster.tolist() == clusters

@@ -1,7 +1,7 @@
 """Saved tables: exact round trips, replacement of earlier output, and recovery from a stop."""
 
 import shutil
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,7 +14,7 @@ from daybreak.sources import csv_snapshots, schemas, storage
 from daybreak.sources.csv_tables import save_csv
 from daybreak.sources.dated_table import DatedTable
 from daybreak.sources.tables import read_parquet, read_table
-from tests.awkward_market import ODD_SYMBOLS, at
+from tests.awkward_market import ODD_SYMBOLS, TICK, at
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -38,7 +38,7 @@ def test_a_snapshot_replaces_the_last_and_is_valid_csv_input(spark, sample_dir,
     market_data.export_snapshot(bars, str(tmp_path), datetime.fromisoformat("2026-04-10 12:20-04:00"))
     imported = market_data.import_csv(csv_snapshots.read_lines(spark, f"{tmp_path}/bar_history"), str(tmp_path))
     assert_same_rows(imported.table, run_sql(market_data_sql.HISTORY_SNAPSHOT_EXPORT, sample_dir))
-    assert imported.reports["rejections"]().isEmpty()
+    assert imported.reports["rejected_lines"].isEmpty()
     assert neighbour.read_text() == "kept"
 
 
@@ -66,31 +66,32 @@ def test_large_counts_and_far_offsets_are_parsed_exactly(spark):
 
 
 def test_a_merge_that_stops_after_losing_a_partition_is_finished_by_the_next(spark, awkward_dir, tmp_path, monkeypatch):
-    store, responses = market_data.bar_store(spark, f"{tmp_path}/store"), read_table(spark, awkward_dir, "bar_responses")
-    market_data.load_archive(read_table(spark, awkward_dir, "minute_bars"), store)
-    untouched = sorted((tmp_path / "store" / "month=2026-01-01").iterdir())
+    output, store = str(tmp_path), tmp_path / "bar_store"
+    responses = read_table(spark, awkward_dir, "bar_responses")
+    market_data.load_archive(read_table(spark, awkward_dir, "minute_bars"), output)
+    untouched = sorted((store / "month=2026-01-01").iterdir())
 
     def lose_partition_and_crash(*_):
-        shutil.rmtree(tmp_path / "store" / "month=2026-03-01")
+        shutil.rmtree(store / "month=2026-03-01")
         crash()
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
         patch.setattr(DatedTable, "_replace_partitions", lose_partition_and_crash)
-        market_data.merge_responses(responses, store)
-    rerun = market_data.merge_responses(responses, store)
+        market_data.merge_responses(responses, output)
+    rerun = market_data.merge_responses(responses, output)
 
     assert_same_rows(rerun.table.drop("change"), run_sql(market_data_sql.BAR_STORE_UPSERT, awkward_dir).drop("change"))
-    assert tuple(rerun.reports["changes"]().first()) == (0, 0)
-    assert sorted((tmp_path / "store" / "month=2026-01-01").iterdir()) == untouched
+    assert tuple(rerun.reports["bar_changes"].first()) == (0, 0)
+    assert sorted((store / "month=2026-01-01").iterdir()) == untouched
 
-    january = bar_range(read_parquet(spark, store.path, schemas.BARS), datetime(2026, 1, 5), datetime(2026, 1, 9))
+    january = bar_range(read_parquet(spark, str(store), schemas.BARS), datetime(2026, 1, 5), datetime(2026, 1, 9))
     in_range = f"FROM ({market_data_sql.CLEAN_BARS}) WHERE timestamp BETWEEN DATE '2026-01-05' AND DATE '2026-01-09'"
     assert_same_rows(january.drop("month"), run_sql(in_range, awkward_dir))
 
 
 def test_loads_may_be_interrupted_repeated_and_overlapping(spark, awkward_dir, tmp_path, monkeypatch):
     bars, backtest = read_table(spark, awkward_dir, "minute_bars"), IncrementalBacktest(spark, str(tmp_path))
-    until_march, until_april = (bar_range(bars, end=datetime(2026, month, 1) - timedelta.resolution) for month in (3, 4))
+    until_march, until_april = (bar_range(bars, end=datetime(2026, month, 1) - TICK) for month in (3, 4))
     with pytest.raises(ValueError, match="before load 1"):
         backtest.add_load(2, bars)
     backtest.add_load(1, until_march)

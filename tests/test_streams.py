@@ -27,7 +27,7 @@ from daybreak.streaming.live_bars import LiveBarTable, VolatilityWatch
 from daybreak.streaming.running import Carryover
 from daybreak.streaming.tick_bars import TickBarBuilder
 from daybreak.streaming.trader import TradingDesk, first_poll_date
-from tests.awkward_market import COLUMNS, NEXT_DAY, at
+from tests.awkward_market import COLUMNS, DAYS, NEXT_DAY, at
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -96,13 +96,13 @@ def test_live_scoring_follows_the_strategy(spark, awkward_dir, tmp_path, changes
     assert_same_rows(desk.targets().drop("holding"), run_sql(trading_sql.live_targets(desk.strategy), awkward_dir))
 
 
-def test_timed_trading_of_chosen_symbols_on_the_day_after_the_archive(spark, awkward_dir, tmp_path):
+def test_timed_trading_of_chosen_symbols_from_the_end_of_the_archive(spark, awkward_dir, tmp_path):
     desk = TradingDesk(spark, str(tmp_path))
     feed, history = stream_table(spark, awkward_dir, "live_bars"), read_table(spark, awkward_dir, "minute_bars")
     running = desk.start(feed, history, ["AAA", "DENSE", "NEW"], interval=timedelta(seconds=1))
     running.processAllAvailable()
     running.stop()
-    wanted = f"symbol IN ('AAA', 'DENSE') AND polled_at >= DATE '{NEXT_DAY}'"
+    wanted = f"symbol IN ('AAA', 'DENSE') AND polled_at >= DATE '{DAYS[-1]}'"
     expected = run_sql(f"FROM ({trading_sql.STREAM_TARGET_POSITIONS}) WHERE {wanted}", awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(desk.targets().drop("holding"), expected)
@@ -134,7 +134,8 @@ def test_tick_bars_resume_and_set_late_trades_aside(spark, awkward_dir, tmp_path
     pieces = in_pieces(awkward_dir, "trade_ticks", "reported_at", keep_ties_together=False)
     run_with_crash(builder.start, "trade_ticks", pieces, Carryover, "leave")
     assert_same_rows(builder.bars(), run_sql(trading_sql.STREAM_TICK_BARS, awkward_dir))
-    late = "SELECT DISTINCT trade_id FROM trade_ticks WHERE reported_at > date_trunc('minute', timestamp) + INTERVAL 6 MINUTE"
+    deadline = "date_trunc('minute', timestamp) + INTERVAL 6 MINUTE"
+    late = f"SELECT DISTINCT trade_id FROM trade_ticks WHERE reported_at > {deadline}"
     assert_same_rows(builder.late_trades().select("trade_id"), run_sql(late, awkward_dir))
 
 
