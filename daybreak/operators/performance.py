@@ -186,18 +186,21 @@ def combined_equity(daily: DataFrame) -> DataFrame:
 
 def cost_sensitivity(daily: DataFrame, costs_bps: Sequence[float], strategy: Strategy) -> DataFrame:
     """Each symbol's result at several costs, and the cost at which it breaks even. The bars are scored once."""
-    pnl, size = F.col("daily_pnl"), F.col("pos_size")
+    pnl = F.col("daily_pnl")
     at_each_cost = daily.withColumn("cost_bps", each_of(sorted(set(costs_bps)), "double"))
-    breakeven = F.try_divide(F.sum(size * F.col("unit_gross")), F.sum(size * F.col("unit_charged")))
-    return (
-        with_daily_pnl(at_each_cost, strategy.from_columns("cost_bps"))
-        .groupBy("symbol", "cost_bps")
-        .agg(
-            F.sum(pnl).alias("net_return"),
-            sharpe(pnl).alias("sharpe"),
-            (breakeven * BASIS_POINTS).alias("breakeven_bps"),
-        )
+    runs = with_daily_pnl(at_each_cost, strategy.from_columns("cost_bps")).groupBy("symbol", "cost_bps")
+    return runs.agg(F.sum(pnl).alias("net_return"), sharpe(pnl).alias("sharpe"), _breakeven_cost())
+
+
+def edge_after_slippage(daily: DataFrame, slippage: DataFrame) -> DataFrame:
+    """Each symbol's breakeven cost beside the slippage measured on its orders. A positive margin means profit."""
+    measured = slippage.groupBy("symbol").agg(
+        F.count("slippage_bps").alias("n_orders"),
+        F.avg("slippage_bps").alias("mean_slippage_bps"),
+        F.sqrt(F.try_divide(F.var_samp("slippage_bps"), F.count("slippage_bps"))).alias("standard_error_bps"),
     )
+    symbols = daily.groupBy("symbol").agg(_breakeven_cost()).join(measured, "symbol", "left").fillna({"n_orders": 0})
+    return symbols.withColumn("margin_bps", F.col("breakeven_bps") - F.col("mean_slippage_bps"))
 
 
 def leaderboard(equity: DataFrame, places: int = 20, min_test_days: int = 10) -> DataFrame:
@@ -233,5 +236,10 @@ def _quartiles(pnl: Column) -> dict[str, Column]:
     return {name: quartiles[index] for index, name in enumerate(("pnl_q25", "pnl_median", "pnl_q75"))}
 
 
+def _breakeven_cost() -> Column:
+    gross, charged = (F.sum(F.col("pos_size") * F.col(name)) for name in ("unit_gross", "unit_charged"))
+    return (F.try_divide(gross, charged) * BASIS_POINTS).alias("breakeven_bps")
+
+
 def _entry_counts() -> list[Column]:
     return [F.count_if(F.col("direction") > 0).alias("n_long"), F.count_if(F.col("direction") < 0).alias("n_short")]

@@ -10,6 +10,7 @@ from daybreak.functions.clock import MICROS_PER_SECOND, MINUTE, session_date
 from daybreak.functions.rules import BASIS_POINTS, log_return
 from daybreak.functions.values import record, shifted
 from daybreak.operators.bars import BAR_KEY, clean_values
+from daybreak.operators.features import features_by_session, pack_sessions
 from daybreak.operators.series import by_date
 
 MICROS_PER_MINUTE = MINUTE * MICROS_PER_SECOND
@@ -82,6 +83,24 @@ def flawed_sessions(bars: DataFrame, jump_limit: float = 0.1) -> DataFrame:
     )
 
 
+def suspected_splits(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """The sessions whose price level is a whole multiple or fraction of the previous one's, as after a stock split.
+
+    The model would take such a jump for a return. A level is the session's median close, which a bad print does not
+    move. `split_ratio` is the number of new shares per old one, below 1 for a reverse split.
+    """
+    levels = features_by_session(pack_sessions(bars)).groupBy("symbol", "date").agg(F.median("close").alias("level"))
+    level, previous = F.col("level"), F.col("previous_level")
+    jump = F.greatest(level / previous, previous / level)
+    factor = F.floor(jump + 0.5)
+    return (
+        levels.where(level.isNotNull())
+        .withColumn("previous_level", F.lag(level).over(by_date()))
+        .where((factor >= 2) & (F.abs(jump / factor - 1) <= tolerance))
+        .withColumn("split_ratio", F.when(level > previous, 1 / factor).otherwise(factor))
+    )
+
+
 def missing_bar_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """The runs of regular minutes without a bar, in sessions where the symbol has at least one."""
     opens, closes, timestamp = F.unix_micros("opens_at"), F.unix_micros("closes_at"), F.unix_micros("timestamp")

@@ -85,6 +85,11 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flawed_sessions(read_table(spark, data_dir, "minute_bars"))
 
 
+def suspected_stock_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that look like a stock split, whose earlier prices need adjusting before a backtest."""
+    return quality.suspected_splits(read_table(spark, data_dir, "minute_bars"))
+
+
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of regular hours without bars, which shift the model's slots and need fetching again."""
     calendar = read_table(spark, data_dir, "market_sessions")

@@ -182,6 +182,22 @@ GROUP BY symbol, date, n_rows
 HAVING n_repeats + n_bad_open + n_bad_close + n_inconsistent + n_jumps > 0
 """
 
+SUSPECTED_STOCK_SPLITS = f"""
+WITH levels AS (
+    SELECT symbol, timestamp::DATE AS date, median(close) AS level
+    FROM ({CLEAN_BARS})
+    WHERE close IS NOT NULL
+    GROUP BY 1, 2
+), steps AS (
+    SELECT *, lag(level) OVER (PARTITION BY symbol ORDER BY date) AS previous_level FROM levels
+)
+SELECT *, round(previous_level / level) AS split_ratio
+FROM steps WHERE split_ratio >= 2 AND abs(previous_level / level / split_ratio - 1) <= 0.1
+UNION ALL
+SELECT *, 1 / nullif(round(level / previous_level), 0) AS split_ratio
+FROM steps WHERE split_ratio <= 0.5 AND abs(level / previous_level * split_ratio - 1) <= 0.1
+"""
+
 MISSING_BAR_GAPS = f"""
 WITH regular AS (
     SELECT session_date,

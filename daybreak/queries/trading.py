@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.jobs.backtests import plan_next_session
-from daybreak.operators import deliveries, orders, sizing
+from daybreak.operators import deliveries, orders, performance, sizing
 from daybreak.plans.backtest import daily_regime, run_backtest
 from daybreak.sources.storage import materialize, work_folder
 from daybreak.sources.tables import read_table, stream_table
@@ -46,6 +46,12 @@ def order_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.slippage(read_table(spark, data_dir, "order_log"), read_table(spark, data_dir, "trade_ticks"))
 
 
+def edge_after_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's edge survives the slippage that its orders really met."""
+    daily = run_backtest(read_table(spark, data_dir, "minute_bars")).daily
+    return performance.edge_after_slippage(daily, order_slippage(spark, data_dir))
+
+
 def next_session_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return each symbol's band multiplier, size and noise per slot for the coming session."""
     return plan_next_session(read_table(spark, data_dir, "minute_bars"), work_folder(spark, "plan")).table

@@ -2,6 +2,7 @@
 
 from daybreak.queries.market_data_sql import CLEAN_BARS, CLEAN_VALUES, VALID_TRADES, VALUES, bars_of_trades
 from daybreak.queries.model_sql import MODEL, stages
+from daybreak.queries.performance_sql import COST_SENSITIVITY
 from daybreak.strategy import STANDARD, Strategy
 
 SHARES = "round_even(position_ext, 0)::BIGINT"
@@ -72,6 +73,14 @@ LEFT JOIN ({VALID_TRADES}) AS trades ON sent.symbol = trades.symbol AND submitte
 GROUP BY 1, 2, 3, 4
 """
 
+EDGE_AFTER_SLIPPAGE = f"""
+SELECT symbol, breakeven_bps, count(slippage_bps) AS n_orders, avg(slippage_bps) AS mean_slippage_bps,
+    stddev_samp(slippage_bps) / sqrt(n_orders) AS standard_error_bps, breakeven_bps - mean_slippage_bps AS margin_bps
+FROM ({COST_SENSITIVITY}) LEFT JOIN ({ORDER_SLIPPAGE}) USING (symbol)
+WHERE cost_bps = 1
+GROUP BY 1, 2
+"""
+
 NEXT_SESSION_PLAN = f"""
 {MODEL}, coming AS (
     SELECT symbol, target_vol, arg_max(daily_rv, date) AS last_rv,

@@ -110,6 +110,9 @@ def _bars(chance: random.Random) -> list[dict]:
     bars += history("aaa", [DAYS[30]], 0)[:1]
     bars = [bar | {"open": None} if (bar["symbol"], bar["timestamp"].date()) == ("", DAYS[40]) else bar for bar in bars]
     bars += history("FLAT", DAYS, 0, step=0) + history("ONE", DAYS[-1:], 0)[:1]
+    # A split, a reverse split, and a crash that is neither.
+    levels = dict(zip(DAYS[-4:], (31.0, 10.0, 98.0, 39.0)))
+    bars += [bar | {"close": levels[bar["timestamp"].date()]} for bar in history("SPLIT", DAYS[-4:], 0, 0)]
     return bars + [bar | dict.fromkeys(VALUES) for bar in history("VOID", DAYS[-3:], 0)]
 
 
