@@ -110,6 +110,7 @@ def _clean_by_day(bars: DataFrame) -> DataFrame:
     Repeats collapse into their day's set before the shuffle, and a day has at most 1,440 minute bars, so neither a
     heavy symbol nor a much-repeated bar can make a group large. Later work within a day needs no further shuffle.
     """
-    days = clean_values(bars).groupBy("symbol", session_date("timestamp").alias("date"))
-    distinct = days.agg(F.collect_set(F.struct("timestamp", *BAR_VALUES)).alias("bars"))
+    bar = F.struct("timestamp", *BAR_VALUES)
+    dated = clean_values(bars).withColumns({"date": session_date("timestamp"), "bar": bar})
+    distinct = dated.groupBy("symbol", "date").agg(F.collect_set("bar").alias("bars"))
     return distinct.select("symbol", "date", F.inline_outer("bars"))

@@ -38,11 +38,11 @@ def require_features(features: DataFrame, by: Keys = SYMBOL) -> DataFrame:
 def pack_sessions(bars: DataFrame, zone: str = "UTC", by: Keys = SYMBOL) -> DataFrame:
     """One packed row per series and date in `zone`. Prices are cleaned, and repeats collapse before the shuffle."""
     bar = F.struct("timestamp", *(clean_price(F.col(name)).alias(name) for name in ("open", "close")))
-    dated = require_columns(bars, MODEL_INPUTS).withColumn("date", session_date("timestamp", zone))
+    dated = require_columns(bars, MODEL_INPUTS).withColumns({"date": session_date("timestamp", zone), "bar": bar})
     # Later joins would infer these filters on only some of their branches, which then could not share this shuffle.
     for key in (*by, "date"):
         dated = dated.where(F.col(key).isNotNull())
-    return dated.groupBy(*by, "date").agg(F.sort_array(F.collect_set(bar)).alias("bars"))
+    return dated.groupBy(*by, "date").agg(F.sort_array(F.collect_set("bar")).alias("bars"))
 
 
 def cut_sessions(sessions: DataFrame, start: Column, end: Column) -> DataFrame:

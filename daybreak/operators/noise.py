@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.values import record
+from daybreak.functions.values import named, record
 from daybreak.operators.series import SYMBOL, Keys, with_trailing
 from daybreak.strategy import Strategy
 
@@ -44,11 +44,9 @@ def pack_noisy_bars(features: DataFrame, by: Keys = SYMBOL, noises: Keys = ("avg
     """Pack the bars that have a noise estimate back into sessions, in time order."""
     return (
         features.where(F.coalesce(*noises).isNotNull())
+        .withColumn("bar", F.struct(*BAR_FIELDS, *noises))
         .groupBy(*by, "date")
-        .agg(
-            F.max("open_price").alias("open_price"),
-            F.sort_array(F.collect_list(F.struct(*BAR_FIELDS, *noises))).alias("bars"),
-        )
+        .agg(F.max("open_price").alias("open_price"), F.sort_array(F.collect_list("bar")).alias("bars"))
     )
 
 
@@ -57,21 +55,28 @@ def pack_noise_variants(features: DataFrame, strategies: Sequence[Strategy]) ->
 
     The estimates travel side by side through one pair of shuffles, and sessions are only repeated afterwards.
     """
-    distinct = {(strategy.noise_window, strategy.prior_noise): strategy for strategy in strategies}
-    variants = {f"noise_{number}": strategy for number, strategy in enumerate(distinct.values())}
-    for name, strategy in variants.items():
+    variants = list({(strategy.noise_window, strategy.prior_noise): strategy for strategy in strategies}.values())
+    names = [f"noise_{number}" for number in range(len(variants))]
+    for name, strategy in zip(names, variants):
         features = with_noise(features, strategy, name=name)
+    labels = [
+        record(noise_no=number, noise_window=F.lit(one.noise_window).cast("long"), prior_noise=one.prior_noise)
+        for number, one in enumerate(variants)
+    ]
 
-    def variant(name: str, strategy: Strategy) -> Column:
-        sources = {**{field: field for field in BAR_FIELDS}, "avg_move_ext": name}
-        bars = F.arrays_zip(*(F.col("bars")[source].alias(field) for field, source in sources.items()))
-        window = F.lit(strategy.noise_window).cast("long")
-        return record(noise_window=window, prior_noise=strategy.prior_noise, bars=bars)
+    def own_noise(bar_or_bars: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("noise_no") == n, bar_or_bars[name]) for n, name in enumerate(names)))
 
-    each_variant = F.inline(F.array(*(variant(name, strategy) for name, strategy in variants.items())))
-    sessions = pack_noisy_bars(features, noises=list(variants)).select("symbol", "date", "open_price", each_variant)
-    with_any = sessions.where(F.array_max("bars.avg_move_ext").isNotNull())
-    return with_any.withColumn("bars", F.filter("bars", lambda bar: bar.avg_move_ext.isNotNull()))
+    bars = F.col("bars")
+    fields = {**{field: bars[field] for field in BAR_FIELDS}, "avg_move_ext": own_noise(bars)}
+    return (
+        pack_noisy_bars(features, noises=names)
+        .select("*", F.inline(F.array(*labels)))
+        .where(F.exists(bars, lambda bar: own_noise(bar).isNotNull()))
+        .withColumn("bars", F.filter(bars, lambda bar: own_noise(bar).isNotNull()))
+        .withColumn("bars", F.arrays_zip(*named(fields)))
+        .drop("noise_no")
+    )
 
 
 def _with_mean_move(rows: DataFrame, slot: Keys, move: str, strategy: Strategy, name: str) -> DataFrame:

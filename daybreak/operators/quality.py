@@ -61,8 +61,9 @@ def flawed_sessions(bars: DataFrame, jump_limit: float = 0.1) -> DataFrame:
     )
     sessions = (
         clean_values(bars)
+        .withColumn("bar", bar)
         .groupBy("symbol", session_date("timestamp").alias("date"))
-        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set(bar)).alias("bars"))
+        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("bar")).alias("bars"))
     )
     closes, flags = F.col("bars.close"), ("bad_open", "bad_close", "inconsistent")
     counts = sessions.select(
