@@ -46,10 +46,11 @@ OPTIONS = {
     "load-no": {"type": int, "help": "number of this load, from 1"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "poll-seconds": {"type": float, "default": POLL_INTERVAL.total_seconds(), "help": "default: %(default)s"},
+    "files-per-batch": {"type": int, "help": "read at most this many of the feed's files in one micro-batch"},
     "catch-up": {"action": "store_true", "help": "work through what has arrived, then stop"},
 }
 RANGE = ("symbols", "start", "end")
-PACE = ("poll-seconds", "catch-up")
+PACE = ("poll-seconds", "files-per-batch", "catch-up")
 
 PARSER = argparse.ArgumentParser(prog="daybreak", description=__doc__)
 COMMANDS = PARSER.add_subparsers(required=True, metavar="COMMAND")
@@ -207,7 +208,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
 @command(["feed"], PACE)
 def build_bars(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Build minute bars from a feed of trades."""
-    ticks = stream_parquet(spark, args.feed, schemas.TRADE_TICKS)
+    ticks = stream_parquet(spark, args.feed, schemas.TRADE_TICKS, args.files_per_batch)
     return TickBarBuilder(spark, f"{args.output}/tick_bars").start(ticks, _interval(args))
 
 
@@ -254,7 +255,7 @@ def _bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _live_bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return stream_parquet(spark, args.feed, schemas.LIVE_BARS)
+    return stream_parquet(spark, args.feed, schemas.LIVE_BARS, args.files_per_batch)
 
 
 def _interval(args: argparse.Namespace) -> timedelta | None:

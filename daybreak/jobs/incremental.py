@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.operators import features, noise, performance, regime, sizing
-from daybreak.operators.series import SYMBOL, first_rows, salted_join
+from daybreak.operators.partitioning import first_rows, salted_join
+from daybreak.operators.series import SYMBOL
 from daybreak.plans.backtest import score
 from daybreak.sources import storage
 from daybreak.strategy import STANDARD, Strategy

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.operators.series import spread
+from daybreak.operators.partitioning import spread
 
 Fit = Callable[[np.ndarray], Mapping[str, object]]
 

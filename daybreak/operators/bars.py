@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from daybreak.functions.clock import MINUTE, as_utc, instant, interval_start, session_date
 from daybreak.functions.values import clean_price, clean_quantity, each_of
-from daybreak.operators.series import SYMBOL, Keys, first_rows
+from daybreak.operators.partitioning import first_rows
+from daybreak.operators.series import SYMBOL, Keys
 
 BAR_KEY = ("symbol", "timestamp")
 BAR_VALUES = ("open", "high", "low", "close", "volume", "trade_count", "vwap")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybreak.operators.components import connected_components
-from daybreak.operators.series import SYMBOL, first_rows, spread
+from daybreak.operators.partitioning import first_rows, spread
+from daybreak.operators.series import SYMBOL
 from daybreak.sources.storage import materialize
 
 SYMBOLS_PER_BLOCK = 1000

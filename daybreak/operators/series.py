@@ -16,7 +16,6 @@ Keys = Sequence[str]
 
 SYMBOL: Keys = ("symbol",)
 
-SALTS = 32
 _SPAN = 2**31
 
 
@@ -65,24 +64,6 @@ def with_trailing(
     return rows.withColumns(results).drop("_value", "_step", "_place")
 
 
-def first_rows(rows: DataFrame, by: Keys, order: Sequence[Column | str], n: int, rank: str = "seq") -> DataFrame:
-    """The first `n` rows of each group, numbered from 1. Spark trims each group to `n` before it shuffles."""
-    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank, number).where(F.col(rank) <= n).withColumn(rank, F.col(rank).cast("long"))
-
-
 def distinct_dates(rows: DataFrame, column: Column | str = "date") -> list[date]:
     """The distinct values of a date column, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are few but costly to process, keeping adaptive execution from merging their tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt: str, how: str = "inner") -> DataFrame:
-    """Join a table of one row per `key`, splitting each key's `rows` over many tasks by their `salt` column."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), SALTS))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -80,37 +80,19 @@ def unit_trades(sessions: DataFrame, strategy: Strategy) -> DataFrame:
     only returns need adding up. Size and cost are constant within a day and are applied afterwards. A bar without
     a return has no net return either: its turnover counts in `unit_turnover` but not in `unit_charged`.
     """
-    entry, returns, flattened = F.col("entry"), F.col("_returns"), F.col("_flattened")
-    entry_no = F.array_position("bars.timestamp", entry.timestamp).cast("int")
-    from_entry = F.when(entry.isNotNull(), F.slice("bars", entry_no, F.size("bars")))
-    length, trade = F.array_size("_trade"), F.col("_trade")
-    first_flat, last_flat = (F.array_position(flags, True).cast("int") for flags in (flattened, F.reverse(flattened)))
-    paths = (
-        sessions.withColumns({"n_bars": F.size("bars").cast("long"), "_trade": from_entry})
-        .withColumns(
-            {
-                "_returns": F.concat(F.array(_return(entry)), F.slice(trade.ret, 2, length)),
-                "_flattened": F.transform(trade.second, lambda second: rules.is_flattened(second, strategy)),
-            }
-        )
-        .withColumns(
-            {
-                "_exit": F.when(first_flat > 0, first_flat - 1).otherwise(length),
-                "_resume": F.when(last_flat > 0, length - last_flat + 1).otherwise(length),
-            }
-        )
-    )
+    returns, length = F.col("_returns"), F.array_size("_returns")
     spells = ((F.lit(0), F.col("_exit")), (F.col("_resume"), length))
     first_earning = F.lit(strategy.next_bar_fill).cast("int") + 1
     earned = F.concat(*(F.slice(returns, start + first_earning, end - start) for start, end in spells))
     gross = F.aggregate(earned, F.lit(0.0), lambda so_far, ret: F.coalesce(so_far + ret, so_far))
+    # One unit is traded at each end of a spell, unless the session ends first.
     traded_at = [F.when((start < end) & (index < length), index) for start, end in spells for index in (start, end)]
     totals = {
         "unit_gross": F.coalesce(gross * F.col("direction"), F.lit(0.0)),
         "unit_turnover": sum(index.isNotNull().cast("double") for index in traded_at),
         "unit_charged": sum(F.get(returns, index).isNotNull().cast("double") for index in traded_at),
     }
-    return paths.withColumns(totals).drop("bars", "_trade", "_returns", "_flattened", "_exit", "_resume")
+    return _with_trade_path(sessions, strategy).withColumns(totals).drop("_returns", "_exit", "_resume")
 
 
 def unit_net(strategy: Strategy) -> Column:
@@ -126,6 +108,25 @@ def with_daily_pnl(trades: DataFrame, strategy: Strategy) -> DataFrame:
     )
 
 
+def _with_trade_path(sessions: DataFrame, strategy: Strategy) -> DataFrame:
+    """Replace `bars` by their count and by the `_returns` from the entry on, which are null without an entry.
+
+    Counted from 0, the position is flat from the return at `_exit` up to, not including, that at `_resume`.
+    """
+    entry, trade, flat = F.col("entry"), F.col("_trade"), F.col("_flat")
+    entry_no, length = F.array_position("bars.timestamp", entry.timestamp).cast("int"), F.array_size(trade)
+    first_flat, last_flat = (F.array_position(flags, True).cast("int") for flags in (flat, F.reverse(flat)))
+    return (
+        sessions.withColumn("n_bars", F.size("bars").cast("long"))
+        .withColumn("_trade", F.when(entry.isNotNull(), F.slice("bars", entry_no, F.size("bars"))))
+        .withColumn("_returns", F.concat(F.array(_return(entry)), F.slice(trade.ret, 2, length)))
+        .withColumn("_flat", F.transform(trade.second, lambda second: rules.is_flattened(second, strategy)))
+        .withColumn("_exit", F.when(first_flat > 0, first_flat - 1).otherwise(length))
+        .withColumn("_resume", F.when(last_flat > 0, length - last_flat + 1).otherwise(length))
+        .drop("bars", "_trade", "_flat")
+    )
+
+
 def _bands(bar: Column) -> tuple[Column, Column]:
     return rules.noise_bands(F.col("open_price"), F.col("k_adaptive"), bar.avg_move_ext)
 

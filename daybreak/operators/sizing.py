@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from daybreak.functions import rules
 from daybreak.functions.statistics import on_split
-from daybreak.operators.series import SYMBOL, Keys, before, spread
+from daybreak.operators.partitioning import spread
+from daybreak.operators.series import SYMBOL, Keys, before
 from daybreak.strategy import Strategy
 
 

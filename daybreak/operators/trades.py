@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from daybreak.functions.clock import format_half_hour, half_hour
 from daybreak.functions.statistics import share, total
 from daybreak.functions.values import record
+from daybreak.operators.partitioning import first_rows
 from daybreak.operators.quantiles import exact_medians
-from daybreak.operators.series import first_rows, so_far
+from daybreak.operators.series import so_far
 
 
 def signal_counts(scored_bars: DataFrame) -> DataFrame:

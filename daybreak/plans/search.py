@@ -10,7 +10,8 @@ from daybreak.functions import rules
 from daybreak.functions.statistics import share, sharpe
 from daybreak.functions.values import clamp, record
 from daybreak.operators import regime, signals
-from daybreak.operators.series import SYMBOL, first_rows, salted_join
+from daybreak.operators.partitioning import first_rows, salted_join
+from daybreak.operators.series import SYMBOL
 from daybreak.plans.backtest import Backtest
 from daybreak.sources.storage import materialize
 from daybreak.strategy import Strategy

@@ -14,8 +14,9 @@ from daybreak.functions import rules
 from daybreak.functions.statistics import share
 from daybreak.functions.values import each_of, record
 from daybreak.operators import features, noise, performance, regime, signals, sizing
+from daybreak.operators.partitioning import first_rows
 from daybreak.operators.quantiles import exact_medians
-from daybreak.operators.series import before, by_date, first_rows
+from daybreak.operators.series import before, by_date
 from daybreak.plans.backtest import calibrate, session_volatility
 from daybreak.sources.storage import materialize
 from daybreak.strategy import STANDARD, ParameterGrid, Strategy

@@ -10,7 +10,7 @@ from daybreak.functions.statistics import sharpe
 from daybreak.functions.values import record
 from daybreak.operators import features, noise, signals
 from daybreak.operators.bars import resample
-from daybreak.operators.series import salted_join
+from daybreak.operators.partitioning import salted_join
 from daybreak.plans.backtest import Backtest, backtest_sessions, calibrate, run_backtest, session_volatility
 from daybreak.sources.storage import materialize
 from daybreak.strategy import STANDARD, Strategy

@@ -134,6 +134,10 @@ FROM (SELECT symbol, timestamp, {CLEAN_VALUES} FROM fates WHERE fate = 'kept')
 CSV_REJECTED_LINES = f"""
 WITH {CSV_LINE_FATES}
 SELECT file_name, line_no, reason, line_text FROM fates WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, line_no, 'missing_columns', line_text
+FROM bar_csv_lines JOIN files USING (file_name)
+WHERE line_no = 1 AND len(missing_columns) > 0
 """
 
 CSV_FILE_VALIDATION = f"""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from daybreak.functions.clock import MICROS_PER_SECOND, parse_time
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, clean_values, latest_versions
 from daybreak.operators.features import MODEL_INPUTS
-from daybreak.operators.series import before, salted_join
+from daybreak.operators.partitioning import salted_join
+from daybreak.operators.series import before
 from daybreak.sources.storage import materialize
 
 NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
@@ -45,20 +46,25 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty line below a header as a clean bar, or with the `reason` for refusing it and its text."""
+    """Every non-empty line below a header as a clean bar, or with the `reason` for refusing it and its text.
+
+    The header of a refused file is listed as a refused line too.
+    """
 
     def field(name: str) -> Column:
         return F.trim(F.get("fields", F.col(f"{name}_index")))
 
+    is_refused_file = F.size(_missing_columns()) > 0
     texts = (
-        salted_join(lines.where(_is_data_line()), _layouts(lines), "file_name", "line_no", "left")
+        salted_join(lines, _layouts(lines), "file_name", "line_no", "left")
+        .where(_is_data_line() | ((F.col("line_no") == 1) & is_refused_file))
         .withColumn("fields", F.split("line_text", ","))
         .withColumns({name: field(name) for name in BAR_COLUMNS})
     )
     parsers = {**dict.fromkeys(BAR_VALUES, _number), "trade_count": _whole_number, "timestamp": _timestamp}
     typed = clean_values(texts.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()}))
     reason = (
-        F.when(F.size(_missing_columns()) > 0, FILE_FAULT)
+        F.when(is_refused_file, FILE_FAULT)
         .when(F.size("fields") != F.col("width"), "bad_width")
         .when(F.col("symbol") == "", "bad_symbol")
         .when(F.col("timestamp").isNull(), "bad_timestamp")

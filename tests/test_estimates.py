@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from daybreak.operators.quantiles import exact_medians
+from daybreak.operators.quantiles import approximate_quantiles, exact_medians
 from daybreak.queries import market_data, model, tuning
 from daybreak.queries.model_sql import MODEL, stages
 from daybreak.queries.performance_sql import SPLIT_STATISTICS
@@ -71,6 +71,13 @@ def test_tape_coverage_is_within_five_percent(spark, data_dir):
         assert found[name].tolist() == approx(exact[name].tolist(), rel=0.05)
 
 
+def test_merged_sketches_of_a_large_group_keep_their_rank_error(spark):
+    n = 1_000_003
+    shuffled = spark.range(n, numPartitions=100).selectExpr("'all' AS name", f"double(id * 7919 % {n}) AS value")
+    found = approximate_quantiles(shuffled, ["name"], "value", (0.001, 0.01, 0.5, 0.99, 0.999), rank_error=0.0005)
+    assert_near_rank(to_pandas(found, "p"), "n_values", pd.Series(range(n)), 0.0005)
+
+
 def test_exact_medians_of_awkward_groups(spark):
     generator = np.random.default_rng(3)
     groups = {

@@ -35,7 +35,7 @@ def test_bootstrap_interval_matches_a_much_larger_resample(spark, awkward_dir):
     for row in found.itertuples():
         pnl = daily.daily_pnl[daily.symbol == row.symbol]
         assert row.n_days == len(pnl)
-        if row.symbol == "FLAT":
+        if pnl.nunique() == 1:
             assert (row.sharpe, row.sharpe_low, row.sharpe_high, row.prob_positive) == (0, 0, 0, 0)
             continue
         draws = pd.DataFrame(np.random.default_rng(9).choice(pnl, (len(pnl), 30_000)))
