@@ -14,7 +14,7 @@ Fit = Callable[[np.ndarray], Mapping[str, object]]
 
 def daily_series(days: DataFrame, value: str, min_days: int) -> DataFrame:
     """Each symbol with `min_days` non-null values as one row, its `dates` and `values` in date order."""
-    known = spread(days.where(F.col(value).isNotNull()).select("symbol", "date", value), "symbol")
+    known = days.where(F.col(value).isNotNull())
     packed = known.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", value))).alias("days"))
     long_enough = packed.where(F.size("days") >= min_days)
     return long_enough.select("symbol", F.col("days.date").alias("dates"), F.col("days")[value].alias("values"))
@@ -27,4 +27,4 @@ def with_fit(series: DataFrame, fit: Fit, schema: str) -> DataFrame:
     def fit_each(values: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([fit(one) for one in values])
 
-    return series.withColumn("fit", fit_each("values")).select(*series.columns, "fit.*")
+    return spread(series).withColumn("fit", fit_each("values")).select(*series.columns, "fit.*")

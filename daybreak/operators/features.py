@@ -9,16 +9,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from daybreak.functions import rules
 from daybreak.functions.clock import format_time, second_of_day, session_date
+from daybreak.functions.parsing import parse_instant
 from daybreak.functions.values import clean_price, shifted
 from daybreak.operators.series import SYMBOL, Keys, by_date
 
 FEATURES = ("timestamp", "date", "time", "minute", "close", "open_price", "ret", "move_from_open")
 MODEL_INPUTS = ("symbol", "timestamp", "open", "close")
 
-SLOTS_PER_BLOCK = 32
+# Larger blocks mean fewer rows to shuffle; smaller ones spread a heavy symbol over more tasks.
+SLOTS_PER_BLOCK = 16
 
 
 def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -35,10 +38,23 @@ def require_features(features: DataFrame, by: Keys = SYMBOL) -> DataFrame:
     return require_columns(features, (*by, *FEATURES))
 
 
+def with_instants(bars: DataFrame) -> DataFrame:
+    """Turn a `timestamp` that is text or has no zone into an instant, taking it as UTC unless it says otherwise."""
+    if isinstance(bars.schema["timestamp"].dataType, TimestampType):
+        return bars
+    text = F.col("timestamp").cast("string")
+    refusal = F.raise_error(F.concat_ws(": ", F.lit("Not a timestamp"), text))
+    return bars.withColumn("timestamp", F.coalesce(parse_instant(text), refusal))
+
+
 def pack_sessions(bars: DataFrame, zone: str = "UTC", by: Keys = SYMBOL) -> DataFrame:
-    """One packed row per series and date in `zone`. Prices are cleaned, and repeats collapse before the shuffle."""
-    bar = F.struct("timestamp", *(clean_price(F.col(name)).alias(name) for name in ("open", "close")))
-    dated = require_columns(bars, MODEL_INPUTS).withColumns({"date": session_date("timestamp", zone), "bar": bar})
+    """One packed row per series and date in `zone`. Prices are cleaned, and repeats collapse before the shuffle.
+
+    Rows of one series and instant must be copies; see `latest_versions` for bars that were revised.
+    """
+    bar = F.struct("timestamp", *(clean_price(F.col(name).cast("double")).alias(name) for name in ("open", "close")))
+    stamped = with_instants(require_columns(bars, MODEL_INPUTS))
+    dated = stamped.withColumns({"date": session_date("timestamp", zone), "bar": bar})
     # Later joins would infer these filters on only some of their branches, which then could not share this shuffle.
     for key in (*by, "date"):
         dated = dated.where(F.col(key).isNotNull())

@@ -40,14 +40,15 @@ def attach_noise(features: DataFrame, strategy: Strategy) -> DataFrame:
     return features.join(noise, ["symbol", "date", "minute"], "left")
 
 
+def repack(features: DataFrame, extra_fields: Keys, by: Keys = SYMBOL) -> DataFrame:
+    """Pack feature bars back into sessions, in time order, with the `BAR_FIELDS` and some more."""
+    sessions = features.withColumn("bar", F.struct(*BAR_FIELDS, *extra_fields)).groupBy(*by, "date")
+    return sessions.agg(F.max("open_price").alias("open_price"), F.sort_array(F.collect_list("bar")).alias("bars"))
+
+
 def pack_noisy_bars(features: DataFrame, by: Keys = SYMBOL, noises: Keys = ("avg_move_ext",)) -> DataFrame:
-    """Pack the bars that have a noise estimate back into sessions, in time order."""
-    return (
-        features.where(F.coalesce(*noises).isNotNull())
-        .withColumn("bar", F.struct(*BAR_FIELDS, *noises))
-        .groupBy(*by, "date")
-        .agg(F.max("open_price").alias("open_price"), F.sort_array(F.collect_list("bar")).alias("bars"))
-    )
+    """Pack the bars that have a noise estimate back into sessions."""
+    return repack(features.where(F.coalesce(*noises).isNotNull()), noises, by)
 
 
 def pack_noise_variants(features: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybreak.operators.series import Keys
 
+# A power of two, because salts are taken as the low bits of a hash.
 SALTS = 32
 
 
@@ -17,12 +18,15 @@ def first_rows(rows: DataFrame, by: Keys, order: Sequence[Column | str], n: int,
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are few but costly to process, keeping adaptive execution from merging their tasks."""
+    """Shuffle rows that are few but costly to process, keeping adaptive execution from merging their tasks.
+
+    Without keys the rows are dealt out evenly.
+    """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt: str, how: str = "inner") -> DataFrame:
     """Join a table of one row per `key`, splitting each key's `rows` over many tasks by their `salt` column."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), SALTS))
+    salted = rows.withColumn("_salt", F.hash(salt).bitwiseAND(SALTS - 1))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

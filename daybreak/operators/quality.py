@@ -3,15 +3,18 @@
 The exchange calendar is broadcast. It has one row per date, so even a century of it is under 40,000 short rows.
 """
 
+from datetime import datetime, time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.clock import MICROS_PER_SECOND, MINUTE, session_date
 from daybreak.functions.rules import BASIS_POINTS, log_return
 from daybreak.functions.values import record, shifted
-from daybreak.operators.bars import BAR_KEY, clean_values
+from daybreak.operators.bars import BAR_KEY, bar_range, clean_bars, clean_values
 from daybreak.operators.features import features_by_session, pack_sessions
-from daybreak.operators.series import by_date
+from daybreak.operators.series import by_date, distinct_dates
+from daybreak.operators.ticks import minute_bars
 
 MICROS_PER_MINUTE = MINUTE * MICROS_PER_SECOND
 
@@ -130,10 +133,16 @@ def missing_bar_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(archive: DataFrame, tape: DataFrame) -> DataFrame:
-    """Compare two tables of clean bars on each symbol's days that both have: minutes, closes and volume."""
-    ours = archive.select(*BAR_KEY, F.struct("close", "volume").alias("archive"))
-    theirs = tape.select(*BAR_KEY, F.struct("close", "volume").alias("tape"))
+def reconcile(archive: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Compare archived bars with bars built from trades, on each symbol's days that both have.
+
+    The tape is usually far shorter than the archive, of which only the dates within its span are read.
+    """
+    dates = distinct_dates(ticks, session_date("timestamp"))
+    if dates:
+        archive = bar_range(archive, datetime.combine(dates[0], time.min), datetime.combine(dates[-1], time.max))
+    ours = clean_bars(archive).select(*BAR_KEY, F.struct("close", "volume").alias("archive"))
+    theirs = minute_bars(ticks).select(*BAR_KEY, F.struct("close", "volume").alias("tape"))
     in_archive, on_tape = F.col("archive").isNotNull(), F.col("tape").isNotNull()
     difference = BASIS_POINTS * F.abs(F.col("archive.close") - F.col("tape.close")) / F.col("tape.close")
     archive_volume = F.when(on_tape, F.col("archive.volume"))

@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from daybreak.functions.values import clamp
+
 Keys = Sequence[str]
 
 SYMBOL: Keys = ("symbol",)
@@ -34,6 +36,17 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def varying_frame(rows: DataFrame, by: Keys, length: Column) -> tuple[DataFrame, WindowSpec]:
+    """The frame of the last `length` rows by date, for a length that differs from series to series.
+
+    A frame's bounds must be literals. So the rows are returned with a `_place` that sets them `_SPAN / length`
+    apart, and a range frame of one `_SPAN` then holds exactly `length` of them. `_step` numbers them from 1.
+    """
+    numbered = rows.withColumn("_step", F.row_number().over(by_date(by)))
+    placed = numbered.withColumn("_place", F.call_function("div", F.col("_step") * _SPAN, clamp(length, 1, _SPAN)))
+    return placed, Window.partitionBy(*by).orderBy("_place").rangeBetween(1 - _SPAN, 0)
+
+
 def with_trailing(
     rows: DataFrame,
     by: Keys,
@@ -42,21 +55,14 @@ def with_trailing(
     aggregates: Mapping[str, Callable[[Column], Column]],
     exclude_current: bool = False,
 ) -> DataFrame:
-    """Add aggregates of `column` over the last `length` rows by date, null unless all of these values exist.
-
-    `length` may be a column that is constant within a series. A frame's bounds must be literals, so the rows are
-    then laid out `_SPAN / length` apart, where a range frame of one `_SPAN` holds exactly `length` of them.
-    """
+    """Add aggregates of `column` over the last `length` rows by date, null unless all of these values exist."""
     # As NaN a missing value spoils every aggregate that sees it, which is cheaper than counting each frame's values.
     value, lag = F.coalesce(column, F.lit(math.nan)), int(exclude_current)
-    step = F.row_number().over(by_date(by))
     if isinstance(length, Column):
-        rows = rows.withColumns({"_value": F.lag(value, lag).over(by_date(by)), "_step": step})
+        rows, frame = varying_frame(rows.withColumn("_value", F.lag(value, lag).over(by_date(by))), by, length)
         value, step = F.col("_value"), F.col("_step")
-        rows = rows.withColumn("_place", F.call_function("div", step * _SPAN, length))
-        frame = Window.partitionBy(*by).orderBy("_place").rangeBetween(1 - _SPAN, 0)
     else:
-        frame = by_date(by).rowsBetween(1 - length - lag, -lag)
+        frame, step = by_date(by).rowsBetween(1 - length - lag, -lag), F.row_number().over(by_date(by))
     results = {
         name: F.when(step - lag >= length, F.nanvl(aggregate(value).over(frame), F.lit(None)))
         for name, aggregate in aggregates.items()

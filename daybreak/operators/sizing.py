@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from daybreak.functions import rules
 from daybreak.functions.statistics import on_split
-from daybreak.operators.partitioning import spread
 from daybreak.operators.series import SYMBOL, Keys, before
 from daybreak.strategy import Strategy
 
@@ -38,7 +37,7 @@ def point_in_time_sizes(days: DataFrame, strategy: Strategy) -> DataFrame:
         known = history["prev_rv"]
         return history.assign(n_known=known.notna().cumsum(), target_vol=known.expanding().median())
 
-    histories = spread(days.select("symbol", "date", "prev_rv"), "symbol").groupBy("symbol")
+    histories = days.select("symbol", "date", "prev_rv").groupBy("symbol")
     targets = histories.applyInPandas(
         running_median, "symbol string, date date, prev_rv double, n_known long, target_vol double"
     )

@@ -6,6 +6,7 @@
 Both branches read the same shuffle. No step holds a symbol's whole history of bars, and none leaves the JVM.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -101,7 +102,7 @@ def backtest_features(feature_bars: DataFrame, strategy: Strategy = STANDARD) ->
         ValueError: If feature columns are missing; the message names all of them.
     """
     given = features.require_features(feature_bars).select("symbol", *features.FEATURES)
-    given = given.withColumn("second", parse_time("time"))
+    given = given.replace(math.nan, None).withColumn("second", parse_time("time"))
     days = calibrate(regime.with_previous_vol(regime.daily_realized_vol(given, strategy)), strategy)
     return score(noise.attach_noise(given, strategy), days, strategy)
 

@@ -98,7 +98,7 @@ def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's single-venue bars against bars built from all trades."""
-    return quality.reconcile(clean_bars(spark, data_dir), ticks_to_minute_bars(spark, data_dir))
+    return quality.reconcile(read_table(spark, data_dir, "minute_bars"), read_table(spark, data_dir, "trade_ticks"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

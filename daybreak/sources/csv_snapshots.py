@@ -7,19 +7,13 @@ lines and bound by each file's own header. Fields end at every comma; quotes hav
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybreak.functions.clock import MICROS_PER_SECOND, parse_time
+from daybreak.functions.parsing import parse_count, parse_instant, parse_number
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, clean_values, latest_versions
 from daybreak.operators.features import MODEL_INPUTS
 from daybreak.operators.partitioning import salted_join
 from daybreak.operators.series import before
 from daybreak.sources.storage import materialize
 
-NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
-TIMESTAMP = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
-)
-
 LINE_FAULTS = ("bad_width", "bad_symbol", "bad_timestamp")
 FILE_FAULT = "missing_columns"
 
@@ -61,7 +55,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", F.split("line_text", ","))
         .withColumns({name: field(name) for name in BAR_COLUMNS})
     )
-    parsers = {**dict.fromkeys(BAR_VALUES, _number), "trade_count": _whole_number, "timestamp": _timestamp}
+    parsers = {**dict.fromkeys(BAR_VALUES, parse_number), "trade_count": parse_count, "timestamp": parse_instant}
     typed = clean_values(texts.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()}))
     reason = (
         F.when(is_refused_file, FILE_FAULT)
@@ -127,24 +121,3 @@ def _layouts(lines: DataFrame) -> DataFrame:
 def _missing_columns() -> Column:
     """A file without a header lacks everything."""
     return F.coalesce("lacking", F.lit(list(MODEL_INPUTS)))
-
-
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
-
-
-def _whole_number(text: Column) -> Column:
-    number = text.try_cast("double")
-    # Beyond 2^53 a double no longer tells neighbouring whole numbers apart.
-    exact = F.when(F.abs(number) < 2**53, number.try_cast("long")).otherwise(
-        text.try_cast("decimal(38, 0)").try_cast("long")
-    )
-    return F.when(text.rlike(NUMBER) & (number == F.rint(number)) & (F.abs(number) <= 2.0**63), exact)
-
-
-def _timestamp(text: Column) -> Column:
-    """The instant of a date and time with an optional offset; null for other text and for impossible dates."""
-    wall_clock = F.concat(F.regexp_extract(text, TIMESTAMP, 1), F.lit("Z")).try_cast("timestamp")
-    sign, distance = F.substring(text, -6, 1), parse_time(F.concat(F.substring(text, -5, 5), F.lit(":00")))
-    offset = F.when(sign == "+", distance).when(sign == "-", -distance).otherwise(0).cast("long")
-    return F.timestamp_micros(F.unix_micros(wall_clock) - offset * MICROS_PER_SECOND)

@@ -4,6 +4,8 @@ from dataclasses import replace
 from datetime import date, time, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -107,9 +109,22 @@ def test_order_repeats_price_scale_and_other_symbols_change_nothing(week, run):
     assert_same_rows(run_backtest(mixed, SHORT).equity.where("symbol = 'AAA'"), run.equity)
 
 
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "string"])
+def test_timestamps_without_a_zone_are_utc(week, kind):
+    wall_clock = F.convert_timezone(None, F.lit("UTC"), "timestamp").cast(kind)
+    assert_same_rows(intraday_features(week.withColumn("timestamp", wall_clock)), intraday_features(week))
+
+
+def test_text_that_is_no_timestamp_stops_the_run(week):
+    # Spark wraps the error when several stages fail on it at once.
+    with pytest.raises((SparkRuntimeException, Py4JJavaError), match="Not a timestamp: AAA"):
+        intraday_features(week.withColumn("timestamp", F.col("symbol"))).collect()
+
+
 def test_supplied_feature_bars_score_like_raw_bars(spark, awkward_dir):
     bars = read_table(spark, awkward_dir, "minute_bars")
-    assert_same_rows(backtest_features(intraday_features(bars)).scored_bars, run_backtest(bars).scored_bars)
+    as_from_pandas = intraday_features(bars).fillna(NAN, ["close", "open_price", "ret", "move_from_open"])
+    assert_same_rows(backtest_features(as_from_pandas).scored_bars, run_backtest(bars).scored_bars)
 
 
 def test_bars_that_share_a_supplied_slot_share_its_mean_move(week):
