@@ -1,0 +1,44 @@
+"""The incremental scoring of a live session against scoring its bars afresh."""
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from daybreak import Strategy
+from daybreak.functions.clock import HOUR
+from daybreak.streaming.sessions import NO_PRICE
+from daybreak.streaming.targets import Bar, LiveSession
+
+PRICES = st.sampled_from([NO_PRICE, 95.0, 99.9, 100.0, 104.0])
+PRIOR_MOVE_SUMS = {1: 0.01, 2: 0.002, 3: 0.3, 5: 0.0, 6: 0.01}
+
+
+def bar_at(hour: int, open_: float, close: float) -> Bar:
+    return Bar(stamp=hour, second=hour * HOUR, open=open_, close=close)
+
+
+def session_after(*bars: Bar) -> LiveSession:
+    session = LiveSession(1.5, PRIOR_MOVE_SUMS, Strategy(noise_window=3))
+    for bar in bars:
+        session.deliver(bar)
+    return session
+
+
+@given(st.lists(st.builds(bar_at, st.integers(9, 17), PRICES, PRICES), max_size=25))
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+def test_late_and_corrected_bars_score_as_if_they_had_come_in_order(deliveries):
+    live, known = session_after(), {}
+    for bar in deliveries:
+        live.deliver(bar)
+        known[bar.stamp] = bar
+        assert live.latest() == session_after(*sorted(known.values())).latest()
+
+
+def test_a_late_breach_takes_the_entry_and_shifts_later_slots():
+    last = bar_at(15, 100.0, 95.0)
+    live = session_after(bar_at(13, 100.0, 100.0), last)
+    assert live.latest() == (last, -1.0)
+    live.deliver(bar_at(14, 100.0, 104.0))
+    assert live.latest() == (last, 1.0)
+    # The last bar has moved on to the third slot, whose bands are too wide for it.
+    live.deliver(bar_at(14, 100.0, 100.0))
+    assert live.latest() == (last, 0.0)

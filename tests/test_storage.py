@@ -3,6 +3,7 @@
 import shutil
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -107,3 +108,9 @@ def test_loads_may_be_interrupted_repeated_and_overlapping(spark, awkward_dir, t
 
 def test_working_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert storage.work_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir", "file:"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.work_folder(cluster, "test")
