@@ -30,7 +30,7 @@ def with_entry(sessions: DataFrame, strategy: Strategy, among: str = "bars") ->
     once and name their column as `among`: wider bands can only be breached by the same bars.
     """
     entered = sessions.withColumn("entry", F.get(breaches(strategy, among), 0))
-    return entered.withColumn("direction", _signal(F.col("entry"), strategy))
+    return entered.withColumn("direction", F.signum(F.col("entry.close") - F.col("open_price")))
 
 
 def score_bars(sessions: DataFrame, strategy: Strategy, by: Keys = SYMBOL) -> DataFrame:

@@ -25,11 +25,12 @@ NOT_ACCEPTED = -1
 EARLIER_BATCH = -1
 
 BAR_FIELDS = ("stamp", "second", "open", "close")
+DELIVERY_FIELDS = ("delivery_id", "poll", *BAR_FIELDS)
 BAR_ARRAYS = "stamp array<long>, second array<long>, open array<double>, close array<double>"
 
 
 def session_updates(feed: DataFrame, strategy: Strategy, feed_lag: timedelta = FEED_LAG) -> DataFrame:
-    """One row per micro-batch, symbol and day: the bars known before the batch, then its deliveries in order.
+    """One row per micro-batch, symbol and day: the bars known before the batch, then those of its polls in order.
 
     They come as parallel arrays: the instants of `poll` and bar (`stamp`) in microseconds, the bar's `second` of the
     day, and its prices. Each symbol's polls must arrive whole and in order.
@@ -57,18 +58,26 @@ def _extend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
         state.remove()
         return
     symbol, date = key
-    rows = pd.concat(chunks)
-    order = np.lexsort((rows["delivery_id"], rows["poll"]))
-    arrays = {name: rows[name].to_numpy()[order] for name in ("poll", *BAR_FIELDS)}
+    # Thinning chunk by chunk keeps a bar that one poll repeats endlessly from filling memory.
+    parts = [_once_per_poll({name: chunk[name].to_numpy() for name in DELIVERY_FIELDS}) for chunk in chunks]
     if state.exists:
-        known = {"poll": [EARLIER_BATCH] * len(state.get[0]), **dict(zip(BAR_FIELDS, state.get))}
-        arrays = {name: np.concatenate([known[name], values]) for name, values in arrays.items()}
+        no_poll = [EARLIER_BATCH] * len(state.get[0])
+        parts.append(dict(zip(DELIVERY_FIELDS, (no_poll, no_poll, *state.get))))
+    rows = _once_per_poll({name: np.concatenate([part[name] for part in parts]) for name in DELIVERY_FIELDS})
 
-    newest_first = np.flatnonzero(arrays["second"] != NOT_ACCEPTED)[::-1]
-    latest = newest_first[np.unique(arrays["stamp"][newest_first], return_index=True)[1]]
+    newest_first = np.flatnonzero(rows["second"] != NOT_ACCEPTED)[::-1]
+    latest = newest_first[np.unique(rows["stamp"][newest_first], return_index=True)[1]]
     if len(latest):
-        state.update(tuple(arrays[name][latest].tolist() for name in BAR_FIELDS))
+        state.update(tuple(rows[name][latest].tolist() for name in BAR_FIELDS))
         # Two days after its UTC midnight a date is over in every time zone.
         day_over = datetime.combine(date, time(), UTC) + timedelta(days=2)
         state.setTimeoutTimestamp(max(int(day_over.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([{"symbol": symbol, "date": date, **arrays}])
+    yield pd.DataFrame([{"symbol": symbol, "date": date, **{name: rows[name] for name in ("poll", *BAR_FIELDS)}}])
+
+
+def _once_per_poll(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The last delivery of each bar within each poll, in the order of the polls."""
+    order = np.lexsort((rows["delivery_id"], rows["stamp"], rows["poll"]))
+    differs_from_next = (np.diff(rows["poll"][order]) != 0) | (np.diff(rows["stamp"][order]) != 0)
+    last = order[np.append(differs_from_next, True)]
+    return {name: values[last] for name, values in rows.items()}
