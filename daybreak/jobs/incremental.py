@@ -38,6 +38,8 @@ class IncrementalBacktest:
             return
         if load_no != 1 and not self._is_finished(load_no - 1):
             raise ValueError(f"Load {load_no} cannot come before load {load_no - 1}")
+        if load_no != 1 and storage.read_marker(self.spark, self._path(1, "_finished")) != repr(self.strategy):
+            raise ValueError(f"The backtest in {self.folder} was started with another strategy")
         feature_bars, moments = self._store_history(load_no, bars)
         volatility = regime.with_previous_vol(regime.with_realized_vol(moments, self.strategy))
         new_days = regime.with_regime(volatility, self.strategy).where("is_new")
@@ -56,7 +58,7 @@ class IncrementalBacktest:
             (F.coalesce("opening", F.lit(1.0)) * F.col("equity_curve")).alias("equity_curve"),
         )
         storage.save_parquet(rows, self._path(load_no, "days"))
-        storage.write_marker(self.spark, self._path(load_no, "_finished"))
+        storage.write_marker(self.spark, self._path(load_no, "_finished"), repr(self.strategy))
 
     def days(self) -> DataFrame:
         """The scored days of all finished loads."""

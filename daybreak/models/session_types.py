@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybreak.functions.statistics import share
 from daybreak.functions.values import clamp
 from daybreak.models.scaling import fit_scales
 
@@ -91,25 +92,23 @@ def _settle(points: DataFrame, centres: np.ndarray, n_clusters: int) -> tuple[np
 
     While there are too few clusters, the row farthest from its centre starts another.
     """
-    previous = None
     for _ in range(MAX_STEPS):
-        moved = F.lit(True) if previous is None else _nearest(previous) != F.col("nearest")
-        farthest = F.max(F.struct(F.array_min(_distances(centres)).alias("distance"), "point"))
-        clusters = sorted(
-            points.withColumn("nearest", _nearest(centres))
-            .groupBy("nearest")
-            .agg(_mean(), F.count("*").alias("n"), F.count_if(moved).alias("n_moved"), farthest.alias("farthest"))
-            .collect()
-        )
-        if sum(row.n_moved for row in clusters) <= SETTLED_SHARE * sum(row.n for row in clusters):
-            break
-        means = np.array([row.mean for row in clusters])
-        outlier = max(row.farthest for row in clusters)
-        if len(means) < n_clusters and outlier.distance > 1e-18:
-            previous, centres = None, np.vstack([centres[[row.nearest for row in clusters]], outlier.point])
+        clusters = sorted(points.groupBy(_nearest(centres).alias("number")).agg(_mean()).collect())
+        centres, means = centres[[row.number for row in clusters]], np.array([row.mean for row in clusters])
+        outlier = _farthest_point(points, centres) if len(centres) < n_clusters else None
+        if outlier:
+            centres = np.vstack([centres, outlier])
+        elif points.agg(share(_nearest(centres) != _nearest(means))).first()[0] <= SETTLED_SHARE:
+            return centres, means
         else:
-            previous, centres = (centres if len(means) == len(centres) else None), means
-    return (centres if previous is None else previous), centres
+            centres = means
+    raise RuntimeError(f"The clusters did not settle in {MAX_STEPS} steps")
+
+
+def _farthest_point(points: DataFrame, centres: np.ndarray) -> list[float] | None:
+    """The point farthest from its nearest centre, or None if every point lies on one."""
+    distance = F.array_min(_distances(centres))
+    return points.where(distance > 0).agg(F.max_by("point", F.struct(distance, "point"))).first()[0]
 
 
 def _axes() -> list[Column]:

@@ -49,7 +49,7 @@ def bar_range(
         if bound is None:
             continue
         bars = bars.where(is_within(F.col("timestamp"), instant(bound)))
-        if "month" in bars.columns:
+        if ("month", "date") in bars.dtypes:
             bars = bars.where(is_within(F.col("month"), as_utc(bound).date().replace(day=1)))
     return select_symbols(bars, symbols)
 

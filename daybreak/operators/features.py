@@ -17,6 +17,7 @@ from daybreak.functions.parsing import parse_instant
 from daybreak.functions.values import clean_price, shifted
 from daybreak.operators.series import SYMBOL, Keys, by_date
 
+# The columns that the model needs of feature bars, besides their key, and of raw bars.
 FEATURES = ("timestamp", "date", "time", "minute", "close", "open_price", "ret", "move_from_open")
 MODEL_INPUTS = ("symbol", "timestamp", "open", "close")
 

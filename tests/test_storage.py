@@ -15,6 +15,7 @@ from daybreak.sources import csv_snapshots, schemas, storage
 from daybreak.sources.csv_tables import save_csv
 from daybreak.sources.dated_table import DatedTable
 from daybreak.sources.tables import read_parquet, read_table
+from daybreak.strategy import TRADABLE
 from tests.awkward_market import ODD_SYMBOLS, TICK, at
 from tests.comparison import assert_same_rows, run_sql
 
@@ -96,6 +97,8 @@ def test_loads_may_be_interrupted_repeated_and_overlapping(spark, awkward_dir, t
     with pytest.raises(ValueError, match="before load 1"):
         backtest.add_load(2, bars)
     backtest.add_load(1, until_march)
+    with pytest.raises(ValueError, match="another strategy"):
+        IncrementalBacktest(spark, str(tmp_path), TRADABLE).add_load(2, until_april)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
         patch.setattr(storage, "write_marker", crash)
         backtest.add_load(2, until_april)

@@ -108,6 +108,14 @@ def test_timed_trading_of_chosen_symbols_from_the_end_of_the_archive(spark, awkw
     assert_same_rows(desk.targets().drop("holding"), expected)
 
 
+@pytest.mark.parametrize("history", ["symbol = 'ONE'", "false"])
+def test_trading_goes_on_without_any_usable_history(spark, awkward_dir, tmp_path, history):
+    desk, bars = TradingDesk(spark, f"{tmp_path}/desk"), read_table(spark, awkward_dir, "minute_bars")
+    feed = Feed(spark, tmp_path / "feed", "live_bars").deliver(*in_pieces(awkward_dir, "live_bars", "polled_at")[:2])
+    desk.start(feed, bars.where(history), interval=None).awaitTermination()
+    assert desk.targets().isEmpty() and desk.orders().isEmpty()
+
+
 def test_delivery_audit_resumes(spark, awkward_dir, tmp_path, run_with_crash):
     audit = DeliveryAudit(spark, f"{tmp_path}/audit")
     run_with_crash(audit.start, "live_bars", in_pieces(awkward_dir, "live_bars", "polled_at"), Carryover, "leave")
