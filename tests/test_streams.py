@@ -25,6 +25,7 @@ from daybreak.strategy import STANDARD
 from daybreak.streaming.feed_health import DeliveryAudit, SilenceWatch
 from daybreak.streaming.live_bars import LiveBarTable, VolatilityWatch
 from daybreak.streaming.running import Carryover
+from daybreak.streaming.sessions import session_updates
 from daybreak.streaming.tick_bars import TickBarBuilder
 from daybreak.streaming.trader import TradingDesk, first_poll_date
 from tests.awkward_market import COLUMNS, DAYS, NEXT_DAY, at
@@ -116,6 +117,14 @@ def test_trading_goes_on_without_any_usable_history(spark, awkward_dir, tmp_path
     assert desk.targets().isEmpty() and desk.orders().isEmpty()
 
 
+def test_the_state_of_old_sessions_is_released(spark, awkward_dir, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "live_bars").deliver(*in_pieces(awkward_dir, "live_bars", "polled_at"))
+    writer = session_updates(feed, STANDARD).writeStream.format("noop").trigger(availableNow=True)
+    running = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    running.awaitTermination()
+    assert sum(progress.stateOperators[0].numRowsRemoved for progress in running.recentProgress) > 0
+
+
 def test_delivery_audit_resumes(spark, awkward_dir, tmp_path, run_with_crash):
     audit = DeliveryAudit(spark, f"{tmp_path}/audit")
     run_with_crash(audit.start, "live_bars", in_pieces(awkward_dir, "live_bars", "polled_at"), Carryover, "leave")
