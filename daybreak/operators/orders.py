@@ -85,17 +85,18 @@ def slippage(order_log: DataFrame, ticks: DataFrame) -> DataFrame:
     """The price move against each order, from the day's last trade up to it to the first trade after it.
 
     The as-of lookup has two levels, so that a heavy symbol's day is never sorted in one task: single trades are only
-    ordered within the minutes that have an order, and the rest of the day takes part as one row per minute.
+    ordered within the minutes that have an order, and the rest of the day takes part as one row per minute. Days
+    on which a symbol has no order are dropped early.
     """
-    minute = ["symbol", "minute"]
-    orders = sent_orders(order_log).withColumns(
-        {"timestamp": F.col("submitted_at"), "minute": interval_start("submitted_at")}
-    )
+    day, minute = ["symbol", "date"], ["symbol", "date", "minute"]
+    clock = {"date": session_date("timestamp"), "minute": interval_start("timestamp")}
+    orders = sent_orders(order_log).withColumn("timestamp", F.col("submitted_at")).withColumns(clock)
     order_minutes = orders.select(*minute).distinct()
-    trades = valid_trades(ticks).withColumn("minute", interval_start("timestamp"))
+    trades = valid_trades(ticks).withColumns(clock)
 
-    minutes = trades.groupBy(*minute).agg(*end_prices()).join(order_minutes, minute, "full")
-    last_price, next_price = _adjacent_prices(Window.partitionBy("symbol", session_date("minute")), F.col("minute"))
+    traded_minutes = trades.groupBy(*minute).agg(*end_prices()).join(order_minutes, day, "left_semi")
+    minutes = traded_minutes.join(order_minutes, minute, "full")
+    last_price, next_price = _adjacent_prices(Window.partitionBy(*day), F.col("minute"))
     outside = minutes.select(*minute, last_price.alias("before_minute"), next_price.alias("after_minute"))
 
     instants = trades.groupBy(*minute, "timestamp").agg(*end_prices()).join(order_minutes, minute, "left_semi")

@@ -6,6 +6,7 @@ The stream queries work through everything that a feed's table holds, and then r
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybreak.jobs.backtests import plan_next_session
 from daybreak.operators import deliveries, orders, performance, sizing
@@ -74,7 +75,9 @@ def live_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_backtest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where late data and the later start of the live session made live targets differ from the backtest's."""
-    return orders.live_drift(stream_target_positions(spark, data_dir), _scored(spark, data_dir))
+    since = first_poll_date(read_table(spark, data_dir, "live_bars"))
+    on_live_days = _scored(spark, data_dir).where(F.col("date") >= F.lit(since))
+    return orders.live_drift(stream_target_positions(spark, data_dir), on_live_days)
 
 
 def stream_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
