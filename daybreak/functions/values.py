@@ -1,7 +1,7 @@
 """Cleaning of market values, and small helpers for arrays. A missing value is always null, never NaN."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, even where `body` uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def each_of(values: Iterable[object], data_type: str) -> Column:
     """A generator that repeats every row once per value of a short literal list."""
     return F.explode(F.array(*(F.lit(value).cast(data_type) for value in values)))

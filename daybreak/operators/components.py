@@ -1,13 +1,15 @@
 """Connected components of a graph given as a table of edges.
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). The number of edges never grows, and long chains close in a logarithmic number of steps.
+Beyond" (2014). The number of edges never grows, and long chains close in a logarithmic number of steps. Both steps are
+salted, so the root of a giant component is no hot key.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.values import record
+from daybreak.operators.partitioning import with_group_totals
 from daybreak.sources.storage import materialize
 
 
@@ -20,21 +22,18 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     return links.withColumnRenamed("parent", "root")
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children on to its least parent."""
-    grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(grandparents, "parent", "left")
-    return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+    node, parent = F.col("node"), F.col("parent")
+    neighbours = links.select(F.inline(F.array(record(centre=node, other=parent), record(centre=parent, other=node))))
+    moved = with_group_totals(neighbours, ["centre"], "other", F.min("other").alias("least")).where("other > centre")
+    return moved.select(F.col("other").alias("node"), F.least("least", "centre").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its least parent, and attach its other parents to that one."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    moved = links.join(_least_parents(links), "node")
+    moved = with_group_totals(links, ["node"], "parent", F.min("parent").alias("least"))
     return moved.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 

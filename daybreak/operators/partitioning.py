@@ -9,6 +9,8 @@ from daybreak.operators.series import Keys
 
 # A power of two, because salts are taken as the low bits of a hash.
 SALTS = 32
+# The most rows of a narrow table that are sent to every executor.
+BROADCAST_ROWS = 50_000
 
 
 def first_rows(rows: DataFrame, by: Keys, order: Sequence[Column | str], n: int, rank: str = "seq") -> DataFrame:
@@ -30,3 +32,35 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt: str, how: st
     salted = rows.withColumn("_salt", F.hash(salt).bitwiseAND(SALTS - 1))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, salt: str, how: str = "inner") -> DataFrame:
+    """Join a stored table of narrow rows: by broadcast if a count shows it to be small, and else salted."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, salt, how)
+
+
+def salts_in_use(salt: str) -> Column:
+    """An aggregate for `join_groups`: a bit mask `_salts` of the salts that a group's rows have."""
+    bit = F.call_function("shiftleft", F.lit(1), F.hash(salt).bitwiseAND(SALTS - 1))
+    return F.bit_or(bit).alias("_salts")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Keys, salt: str, how: str = "inner") -> DataFrame:
+    """A salted join of rows with aggregates of them that include `salts_in_use`.
+
+    A group is only repeated for the salts that it uses, so salting costs the many small groups next to nothing.
+    """
+    in_use = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda bit: F.bit_get("_salts", bit) == 1)
+    repeated = groups.withColumn("_salt", F.explode(in_use)).drop("_salts")
+    salted = rows.withColumn("_salt", F.hash(salt).bitwiseAND(SALTS - 1))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(rows: DataFrame, keys: Keys, salt: str, *totals: Column, having: str = "true") -> DataFrame:
+    """Add aggregates over each row's group, like a window that never gathers a group in one task.
+
+    Only the rows of groups that meet the condition `having` are returned. Keys must not be null.
+    """
+    return join_groups(rows, rows.groupBy(*keys).agg(*totals, salts_in_use(salt)).where(having), keys, salt)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save_parquet(rows, f"{work_folder(rows.sparkSession, label)}/rows")
 
 
+class Scratch:
+    """Intermediate tables that only a `with` block needs. They are removed at its end."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self._folder = spark, work_folder(spark, label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, path = _locate(self._spark, self._folder)
+        file_system.delete(path, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for the length of the block."""
+        return save_parquet(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs' shuffles hold. Spark only does so when their plans are garbage-collected."""
+    spark._jvm.System.gc()
+
+
 class StagedRows:
     """Rows written to a new folder under `parent`, where they outlive the application unless discarded."""
 
