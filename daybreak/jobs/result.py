@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from daybreak.session import run_together
 from daybreak.sources.csv_tables import save_csv
 
 
@@ -18,4 +20,5 @@ class JobResult:
 
 def save_reports(output: str, **reports: DataFrame) -> dict[str, DataFrame]:
     """Write each report as CSV in `<output>/reports/<name>`, and return them as saved."""
-    return {name: save_csv(report, f"{output}/reports/{name}") for name, report in reports.items()}
+    saves = [partial(save_csv, report, f"{output}/reports/{name}") for name, report in reports.items()]
+    return dict(zip(reports, run_together(next(iter(reports.values())).sparkSession, *saves), strict=True))

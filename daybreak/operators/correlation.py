@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybreak.operators.components import connected_components
-from daybreak.operators.partitioning import first_rows, spread
+from daybreak.operators.partitioning import first_rows, spread, with_group_totals
 from daybreak.operators.series import SYMBOL
 from daybreak.sources.storage import materialize
 
@@ -75,8 +75,8 @@ def correlated_groups(
         .join(roots, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("root", "symbol"))
     )
-    sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size", "n_links")
+    sized = with_group_totals(members, ["group_symbol"], "symbol", F.count("*").alias("group_size"))
+    return sized.select("symbol", "group_symbol", "group_size", "n_links")
 
 
 def _tiles(daily: DataFrame, value: str, min_days: int, block_size: int) -> GroupedData:

@@ -58,6 +58,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Keys, salt: str, how:
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def skewed_join(rows: DataFrame, table: DataFrame, keys: Keys, salt: str, how: str = "inner") -> DataFrame:
+    """Like `salted_join`, for a table too large to repeat in full: each key is repeated as its `rows` need it."""
+    wanted = rows.groupBy(*keys).agg(salts_in_use(salt)).join(table, list(keys))
+    return join_groups(rows, wanted, keys, salt, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Keys, salt: str, *totals: Column, having: str = "true") -> DataFrame:
     """Add aggregates over each row's group, like a window that never gathers a group in one task.
 

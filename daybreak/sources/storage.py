@@ -98,14 +98,25 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full locations of the files and folders that a glob pattern matches, those that Spark hides included."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
-    """Write a short note that records the progress of a job."""
+    """Write a short note that records the progress of a job. A stop leaves the old note or the new one whole."""
     file_system, path = _locate(spark, location)
-    stream = file_system.create(path, True)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, path, overwrite)
 
 
 def read_marker(spark: SparkSession, location: str) -> str:
