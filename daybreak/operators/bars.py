@@ -23,14 +23,15 @@ EMBARGO = timedelta(minutes=20)
 
 def clean_values(bars: DataFrame) -> DataFrame:
     """Null the prices that are not finite and positive, and the quantities that are not finite or are negative."""
+    present = [name for name in bars.columns if name in BAR_VALUES]
     return bars.withColumns(
-        {name: (clean_quantity if name in QUANTITIES else clean_price)(F.col(name)) for name in BAR_VALUES}
+        {name: (clean_quantity if name in QUANTITIES else clean_price)(F.col(name)) for name in present}
     )
 
 
 def clean_bars(bars: DataFrame) -> DataFrame:
     """The standard bar table: unusable values are null and a repeated row counts once. No bar is dropped."""
-    return _clean_by_day(bars).drop("date")
+    return clean_values(bars.select(*BAR_COLUMNS)).distinct()
 
 
 def select_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
@@ -105,6 +106,11 @@ def resample(bars: DataFrame, widths_minutes: Sequence[int]) -> DataFrame:
     )
 
 
+def at_width(bars: DataFrame, width_minutes: int | None) -> DataFrame:
+    """Minute bars rolled up to one width, or as they are if that is None."""
+    return bars if width_minutes is None else resample(bars, [width_minutes]).drop("width_minutes")
+
+
 def _clean_by_day(bars: DataFrame) -> DataFrame:
     """Clean bars without repeats, with their UTC `date`, partitioned by symbol and date.
 

@@ -17,12 +17,15 @@ from daybreak.operators.series import by_date, distinct_dates
 from daybreak.operators.ticks import minute_bars
 
 MICROS_PER_MINUTE = MINUTE * MICROS_PER_SECOND
+# Two sessions are at the same price level if neither is this many times the other.
+STEADY_JUMP = 1.4
 
 
 def coverage(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per symbol: its rows, bars and dates, the exchange sessions it misses, and its days of a single bar."""
-    days = bars.groupBy("symbol", session_date("timestamp").alias("date")).agg(
-        F.count("*").alias("n_rows"), F.size(F.collect_set("timestamp")).alias("n_bars")
+    instants = bars.groupBy(*BAR_KEY).count()
+    days = instants.groupBy("symbol", session_date("timestamp").alias("date")).agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_bars")
     )
     # Each day with bars also stands for the empty dates that follow it, so that those can meet the calendar.
     until = F.coalesce(F.date_sub(F.lead("date").over(by_date()), 1), F.col("date"))
@@ -87,21 +90,27 @@ def flawed_sessions(bars: DataFrame, jump_limit: float = 0.1) -> DataFrame:
     )
 
 
-def suspected_splits(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def suspected_splits(bars: DataFrame, tolerance: float = 0.1, max_distance: float = 0.25) -> DataFrame:
     """The sessions whose price level is a whole multiple or fraction of the previous one's, as after a stock split.
 
-    The model would take such a jump for a return. A level is the session's median close, which a bad print does not
-    move. `split_ratio` is the number of new shares per old one, below 1 for a reverse split.
+    The model would take such a jump for a return. A level is the session's median close. The jump may miss the whole
+    number by the share `tolerance` of it, but never by more than `max_distance`. The old level must have held for two
+    sessions and the new one must last for two, so a day of bad prints is no split. `split_ratio` is the number of new
+    shares per old one, below 1 for a reverse split.
     """
     levels = features_by_session(pack_sessions(bars)).groupBy("symbol", "date").agg(F.median("close").alias("level"))
-    level, previous = F.col("level"), F.col("previous_level")
-    jump = F.greatest(level / previous, previous / level)
+    level, previous, jump = F.col("level"), F.col("previous_level"), F.col("jump")
     factor = F.floor(jump + 0.5)
+    is_lasting = (F.lag(jump).over(by_date()) < STEADY_JUMP) & (F.lead(jump).over(by_date()) < STEADY_JUMP)
+    is_whole = (factor >= 2) & (F.abs(jump - factor) <= F.least(factor * tolerance, F.lit(max_distance)))
     return (
         levels.where(level.isNotNull())
         .withColumn("previous_level", F.lag(level).over(by_date()))
-        .where((factor >= 2) & (F.abs(jump / factor - 1) <= tolerance))
+        .withColumn("jump", F.greatest(level / previous, previous / level))
+        .withColumn("is_split", is_whole & is_lasting)
+        .where("is_split")
         .withColumn("split_ratio", F.when(level > previous, 1 / factor).otherwise(factor))
+        .drop("jump", "is_split")
     )
 
 

@@ -62,7 +62,7 @@ PROVIDER_RESPONSE_PROBLEMS = """
 SELECT response_id, symbol, timezone('UTC', fetched_at) AS fetched_at, error_text,
     coalesce(len(bars), 0) AS n_entries, coalesce(len([bar FOR bar IN bars IF bar.t IS NULL]), 0) AS n_unstamped
 FROM bar_responses
-WHERE error_text IS NOT NULL OR n_unstamped > 0
+WHERE error_text IS NOT NULL OR bars IS NULL OR n_unstamped > 0
 """
 
 BAR_SAMPLE_EXPORT = f"""
@@ -193,13 +193,15 @@ WITH levels AS (
     WHERE close IS NOT NULL
     GROUP BY 1, 2
 ), steps AS (
-    SELECT *, lag(level) OVER (PARTITION BY symbol ORDER BY date) AS previous_level FROM levels
+    SELECT *, lag(level) OVER days AS previous_level FROM levels
+    WINDOW days AS (PARTITION BY symbol ORDER BY date)
+    QUALIFY abs(ln(lead(level) OVER days / level)) < ln(1.4)
+        AND abs(ln(lag(level, 2) OVER days / previous_level)) < ln(1.4)
+), jumps AS (
+    SELECT *, if(level > previous_level, level / previous_level, previous_level / level) AS jump FROM steps
 )
-SELECT *, round(previous_level / level) AS split_ratio
-FROM steps WHERE split_ratio >= 2 AND abs(previous_level / level / split_ratio - 1) <= 0.1
-UNION ALL
-SELECT *, 1 / nullif(round(level / previous_level), 0) AS split_ratio
-FROM steps WHERE split_ratio <= 0.5 AND abs(level / previous_level * split_ratio - 1) <= 0.1
+SELECT * EXCLUDE (jump), if(level > previous_level, 1 / round(jump), round(jump)) AS split_ratio
+FROM jumps WHERE round(jump) >= 2 AND abs(jump - round(jump)) <= least(0.1 * round(jump), 0.25)
 """
 
 MISSING_BAR_GAPS = f"""

@@ -30,9 +30,10 @@ def provider_bars(responses: DataFrame, fields: Mapping[str, str] = PROVIDER_FIE
 
 
 def response_problems(responses: DataFrame, fields: Mapping[str, str] = PROVIDER_FIELDS) -> DataFrame:
-    """The responses to fetch again: those that failed, and those with entries that lack a timestamp."""
+    """The responses to fetch again: those with an error, without a list, or with entries that lack a timestamp."""
     unstamped = F.filter("bars", lambda bar: bar[fields["timestamp"]].isNull())
-    counted = responses.select(
+    has_failed = F.col("error_text").isNotNull() | F.col("bars").isNull()
+    return responses.where(has_failed | (F.array_size(unstamped) > 0)).select(
         "response_id",
         "symbol",
         "fetched_at",
@@ -40,4 +41,3 @@ def response_problems(responses: DataFrame, fields: Mapping[str, str] = PROVIDER
         F.coalesce(F.array_size("bars"), F.lit(0)).cast("long").alias("n_entries"),
         F.coalesce(F.array_size(unstamped), F.lit(0)).cast("long").alias("n_unstamped"),
     )
-    return counted.where(F.col("error_text").isNotNull() | (F.col("n_unstamped") > 0))
