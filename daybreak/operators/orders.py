@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daybreak.functions.clock import interval_start, session_date
+from daybreak.functions.clock import DAY, MINUTE, interval_start, second_of_day, session_date
 from daybreak.functions.rules import BASIS_POINTS, target_shares
 from daybreak.operators.series import before, so_far
 from daybreak.operators.ticks import end_prices, valid_trades
+from daybreak.sources.storage import materialize
+
+QUARTER = 15 * MINUTE
 
 
 def latest_positions(scored_bars: DataFrame) -> DataFrame:
@@ -84,26 +87,23 @@ def rebalance(targets: DataFrame, order_log: DataFrame) -> DataFrame:
 def slippage(order_log: DataFrame, ticks: DataFrame) -> DataFrame:
     """The price move against each order, from the day's last trade up to it to the first trade after it.
 
-    The as-of lookup has two levels, so that a heavy symbol's day is never sorted in one task: single trades are only
-    ordered within the minutes that have an order, and the rest of the day takes part as one row per minute. Days
-    on which a symbol has no order are dropped early.
+    The tape is read once, into `price_points`. The as-of lookup then has two levels, so that a heavy symbol's day is
+    never sorted in one task: instants are only ordered within a minute, and the day takes part as one row per minute.
     """
     day, minute = ["symbol", "date"], ["symbol", "date", "minute"]
     clock = {"date": session_date("timestamp"), "minute": interval_start("timestamp")}
     orders = sent_orders(order_log).withColumn("timestamp", F.col("submitted_at")).withColumns(clock)
-    order_minutes = orders.select(*minute).distinct()
-    trades = valid_trades(ticks).withColumns(clock)
+    points = materialize(price_points(ticks, orders), "price-points").withColumns(clock)
 
-    traded_minutes = trades.groupBy(*minute).agg(*end_prices()).join(order_minutes, day, "left_semi")
-    minutes = traded_minutes.join(order_minutes, minute, "full")
+    ends = F.min_by("open", "timestamp").alias("open"), F.max_by("close", "timestamp").alias("close")
+    minutes = points.groupBy(*minute).agg(*ends).join(orders.select(*minute).distinct(), minute, "full")
     last_price, next_price = _adjacent_prices(Window.partitionBy(*day), F.col("minute"))
     outside = minutes.select(*minute, last_price.alias("before_minute"), next_price.alias("after_minute"))
 
-    instants = trades.groupBy(*minute, "timestamp").agg(*end_prices()).join(order_minutes, minute, "left_semi")
     is_order = F.col("order_id").isNotNull()
     last_price, next_price = _adjacent_prices(Window.partitionBy(*minute), F.col("timestamp"), is_order)
     inside = (
-        orders.unionByName(instants, allowMissingColumns=True)
+        orders.unionByName(points.where("has_order"), allowMissingColumns=True)
         .withColumns({"before_order": last_price, "after_order": next_price})
         .where(is_order)
     )
@@ -120,6 +120,28 @@ def slippage(order_log: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def price_points(ticks: DataFrame, orders: DataFrame) -> DataFrame:
+    """The tape's `open` and `close` per instant in the minutes that have an order, and per minute in all others.
+
+    Days on which a symbol has no order are dropped before anything is grouped. They are joined by the quarter hour,
+    which splits a heavy symbol's day, and each quarter says in a bit mask which of its minutes have an order.
+    """
+    quarter = F.floor(second_of_day("timestamp") / QUARTER).cast("int")
+    bit = F.floor(second_of_day("timestamp") % QUARTER / MINUTE).cast("int")
+    placed = orders.select("symbol", "date", quarter.alias("quarter"), F.pow(2, bit).cast("int").alias("mask"))
+    every_quarter = F.sequence(F.lit(0), F.lit(DAY // QUARTER - 1))
+    all_day = orders.select("symbol", "date").distinct().withColumn("quarter", F.explode(every_quarter))
+    keys = ["symbol", "date", "quarter"]
+    masks = placed.unionByName(all_day.withColumn("mask", F.lit(0)))
+    quarters = masks.groupBy(*keys).agg(F.bit_or("mask").alias("mask"))
+    trades = valid_trades(ticks).withColumns({"date": session_date("timestamp"), "quarter": quarter})
+    # Spark takes the quarters to be as few as the orders, and must not broadcast them on that estimate.
+    wanted = trades.join(quarters.hint("shuffle_hash"), keys).withColumn("has_order", F.bit_get("mask", bit) == 1)
+    at = F.when(F.col("has_order"), F.col("timestamp")).otherwise(interval_start("timestamp"))
+    points = wanted.groupBy(*keys, "has_order", at.alias("at")).agg(*end_prices())
+    return points.select("symbol", F.col("at").alias("timestamp"), "has_order", "open", "close")
+
+
 def live_drift(live_targets: DataFrame, scored_bars: DataFrame) -> DataFrame:
     """Per symbol and day, how often and how far live targets differed from the backtest's on the same bars."""
     backtest = scored_bars.select(
