@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybreak.operators import features, noise, performance, regime, sizing
 from daybreak.operators.partitioning import first_rows, salted_join
-from daybreak.operators.series import SYMBOL
+from daybreak.operators.series import SYMBOL, distinct_dates
 from daybreak.plans.backtest import score
 from daybreak.sources import storage
 from daybreak.strategy import STANDARD, Strategy
@@ -32,7 +32,11 @@ class IncrementalBacktest:
     def add_load(self, load_no: int, bars: DataFrame) -> None:
         """Score a load of whole sessions. Load 1 fixes the target volatilities; a finished load is skipped.
 
-        Sessions up to a symbol's last stored one are ignored, so loads may overlap.
+        Bars that an earlier load had are ignored, so loads may overlap.
+
+        Raises:
+            ValueError: If the load has other bars up to a symbol's last stored session, since they would change days
+                that are already stored. This happens after a load that ended in mid-session.
         """
         if self._is_finished(load_no):
             return
@@ -71,7 +75,9 @@ class IncrementalBacktest:
         if load_no > 1:
             stored = self._previous(load_no, "moments").groupBy("symbol").agg(F.max("date").alias("stored_until"))
             is_later = F.coalesce(F.col("date") > F.col("stored_until"), F.lit(True))
-            sessions = salted_join(sessions, stored, "symbol", "date", "left").where(is_later)
+            sessions = salted_join(sessions, stored, "symbol", "date", "left")
+            self._refuse_unseen_bars(load_no, sessions.where(~is_later))
+            sessions = sessions.where(is_later)
 
         def save(name: str, new_rows: DataFrame, by: tuple[str, ...], reach: int) -> DataFrame:
             rows = new_rows.withColumn("is_new", F.lit(True))
@@ -86,6 +92,16 @@ class IncrementalBacktest:
         # The session before the volatility window supplies the close for its first overnight return.
         return feature_bars, save("moments", new_moments, SYMBOL, self.strategy.rv_window + 1)
 
+    def _refuse_unseen_bars(self, load_no: int, overlap: DataFrame) -> None:
+        dates = distinct_dates(overlap)
+        if not dates:
+            return
+        stored = self.spark.read.parquet(*(self._path(earlier, "features") for earlier in range(1, load_no)))
+        given = overlap.select("symbol", "date", F.explode("bars.timestamp").alias("timestamp"))
+        unseen = given.join(stored.where(F.col("date").isin(dates)), ["symbol", "timestamp"], "left_anti").first()
+        if unseen:
+            raise ValueError(f"Load {load_no} has new bars of {unseen.symbol!r} on {unseen.date}, a closed date")
+
     def _targets(self, load_no: int, volatility: DataFrame) -> DataFrame:
         path = f"{self.folder}/target_vols"
         if load_no == 1:
@@ -96,7 +112,7 @@ class IncrementalBacktest:
         return self.spark.read.parquet(self._path(load_no - 1, name))
 
     def _is_finished(self, load_no: int) -> bool:
-        return storage.exists(self.spark, self._path(load_no, "_finished"))
+        return bool(storage.read_marker(self.spark, self._path(load_no, "_finished")))
 
     def _path(self, load_no: int, name: str) -> str:
         return f"{self.folder}/loads/{load_no}/{name}"
