@@ -4,10 +4,11 @@ Unlike the rolling z-score, which calls any level normal once it has lasted a mo
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.models.per_symbol import daily_series, with_fit
+from daybreak.sources.storage import materialize
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-4
@@ -22,24 +23,27 @@ MIN_VARIANCE = 1e-4
 
 
 def volatility_states(days: DataFrame, min_sessions: int = 30) -> DataFrame:
-    """Each session's state, for symbols with enough sessions of positive and varying `daily_rv`.
+    """Every session with its state, or with the `reason` why it has none.
+
+    A session needs a positive `daily_rv`, and its symbol `min_sessions` of them that are not all equal.
 
     `prob_turbulent` is the hindsight view, which decides `state`. `prob_turbulent_next` looks one session ahead
-    from the volatilities up to this one, though with parameters fitted to the whole history. The last four columns
-    describe the symbol: each state's typical volatility, and the daily chance of leaving it.
+    from the volatilities up to this one, though with parameters fitted to the whole history. The columns after it
+    describe the symbol: each state's typical volatility, the daily chance of leaving it, and if the fit `converged`.
     """
-    series = daily_series(days.where(F.col("daily_rv") > 0), "daily_rv", min_sessions)
+    days = materialize(days.select("symbol", "date", "daily_rv"), "daily-volatility")
+    has_volatility = F.coalesce(F.col("daily_rv") > 0, F.lit(False))
+    series = daily_series(days.where(has_volatility), "daily_rv", min_sessions)
     fitted = with_fit(
         series.where(F.array_min("values") < F.array_max("values")),
         fit_states,
         "prob_turbulent array<double>, prob_turbulent_next array<double>, calm_vol double, turbulent_vol double, "
-        "prob_calm_to_turbulent double, prob_turbulent_to_calm double",
+        "prob_calm_to_turbulent double, prob_turbulent_to_calm double, converged boolean",
     )
-    session = F.explode(F.arrays_zip("dates", "values", "prob_turbulent", "prob_turbulent_next"))
-    return fitted.withColumn("session", session).select(
+    session = F.explode(F.arrays_zip("dates", "prob_turbulent", "prob_turbulent_next"))
+    states = fitted.withColumn("session", session).select(
         "symbol",
         F.col("session.dates").alias("date"),
-        F.col("session.values").alias("daily_rv"),
         F.when(F.col("session.prob_turbulent") > 0.5, "turbulent").otherwise("calm").alias("state"),
         "session.prob_turbulent",
         "session.prob_turbulent_next",
@@ -47,7 +51,14 @@ def volatility_states(days: DataFrame, min_sessions: int = 30) -> DataFrame:
         "turbulent_vol",
         "prob_calm_to_turbulent",
         "prob_turbulent_to_calm",
+        "converged",
+    )
+    reason = (
+        F.when(~has_volatility, "no_volatility")
+        .when(F.count_if(has_volatility).over(Window.partitionBy("symbol")) < min_sessions, "too_few_sessions")
+        .when(F.isnull("state"), "constant_volatility")
     )
+    return days.join(states, ["symbol", "date"], "left").withColumn("reason", reason)
 
 
 def fit_states(volatility: np.ndarray) -> dict[str, object]:
@@ -64,7 +75,8 @@ def fit_states(volatility: np.ndarray) -> dict[str, object]:
         means = (weights * logs).sum(axis=0) / weights.sum(axis=0)
         variance = max((weights * (logs - means) ** 2).sum() / weights.sum(), MIN_VARIANCE)
         transition = _normalized(switches + TRANSITION_PRIOR, 1)
-        if np.abs(np.append(means, transition) - earlier).max() < TOLERANCE:
+        converged = np.abs(np.append(means, transition) - earlier).max() < TOLERANCE
+        if converged:
             break
     calm, turbulent = np.argsort(means)
     return {
@@ -74,6 +86,7 @@ def fit_states(volatility: np.ndarray) -> dict[str, object]:
         "turbulent_vol": np.exp(means[turbulent]),
         "prob_calm_to_turbulent": transition[calm, turbulent],
         "prob_turbulent_to_calm": transition[turbulent, calm],
+        "converged": bool(converged),
     }
 
 

@@ -95,14 +95,18 @@ def test_planted_states_are_recovered_despite_bad_prints():
     volatility = np.where(turbulent, 0.025, 0.01) * generator.lognormal(0, 0.3, 1500)
     volatility[::200] = 5.0
     fit = hidden_states.fit_states(volatility)
-    assert ((fit["prob_turbulent"] > 0.5) == turbulent).mean() > 0.97
+    assert fit["converged"] and ((fit["prob_turbulent"] > 0.5) == turbulent).mean() > 0.97
     assert ((fit["prob_turbulent_next"][:-1] > 0.5) == turbulent[1:]).mean() > 0.9
     assert (fit["calm_vol"], fit["turbulent_vol"]) == approx((0.01, 0.025), rel=0.05)
     assert (fit["prob_calm_to_turbulent"], fit["prob_turbulent_to_calm"]) == approx((0.04, 0.04), abs=0.02)
 
 
-def test_every_session_of_a_long_history_gets_a_state(spark, awkward_dir):
-    found = to_pandas(research.hidden_volatility_states(spark, awkward_dir), "symbol", "date")
+def test_every_session_gets_a_state_or_a_reason(spark, awkward_dir):
+    sessions = to_pandas(research.hidden_volatility_states(spark, awkward_dir), "symbol", "date")
+    assert sessions[["symbol", "date"]].equals(model_rows(awkward_dir, "FROM regime")[["symbol", "date"]])
+    assert (sessions.state.isna() == sessions.reason.notna()).all()
+    assert set(sessions.query("symbol in ('YOUNG', 'FLAT')").reason) == {"too_few_sessions", "no_volatility"}
+    found = sessions.dropna(subset="converged", ignore_index=True)
     days = model_rows(awkward_dir, "FROM regime WHERE daily_rv > 0 QUALIFY count(*) OVER (PARTITION BY symbol) >= 30")
     assert found[["symbol", "date"]].equals(days[["symbol", "date"]])
     fits = [hidden_states.fit_states(rows.daily_rv.to_numpy()) for _, rows in days.groupby("symbol")]
