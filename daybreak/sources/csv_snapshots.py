@@ -4,29 +4,41 @@ Spark's CSV reader binds columns by position and cannot say which line it refuse
 lines and bound by each file's own header. Fields end at every comma; quotes have no meaning.
 """
 
+import posixpath
+import re
+from itertools import count, takewhile
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybreak.functions.parsing import parse_count, parse_instant, parse_number
+from daybreak.functions.values import record
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, clean_values, latest_versions
 from daybreak.operators.features import MODEL_INPUTS
 from daybreak.operators.partitioning import salted_join
 from daybreak.operators.series import before
-from daybreak.sources.storage import materialize
+from daybreak.sources.storage import matching, materialize
 
 LINE_FAULTS = ("bad_width", "bad_symbol", "bad_timestamp")
 FILE_FAULT = "missing_columns"
+# The scheme and authority of a location, which Hadoop and Spark spell differently.
+FILE_SYSTEM = "^[^:/]+:(//[^/]*)?"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all `*.csv` files under a folder as `file_name`, `line_no` and `line_text`.
 
+    The suffix may be in any case, and names are relative to the folder. `skipped_files` lists what this leaves out.
+
     A large file is read in many splits. Lines are counted within their split, and only the splits' sizes are summed
     per file, so numbering does not bring a file into one task.
     """
-    text = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    # Spark gives a path in URL encoding, but leaves a plus as it is, which decoding would take for a space.
+    path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", FILE_SYSTEM, ""), F.lit("+"), F.lit("%2B")))
     counted = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.substr(path, F.lit(len(_common_folder(spark, folder)) + 1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("counter"),
         F.col("value").alias("line_text"),
@@ -39,11 +51,82 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_name", (F.col("counter") + F.col("shift")).alias("line_no"), "line_text")
 
 
+def skipped_files(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
+    """Everything under a folder that gave none of its `lines`, as 'hidden' from Spark, 'not_csv' or 'empty'."""
+    levels = takewhile(bool, (matching(spark, folder + "/*" * depth) for depth in count(1)))
+    start = len(_common_folder(spark, folder))
+    names = {re.sub(FILE_SYSTEM, "", path)[start:] for level in levels for path in level}
+    files = [name for name in names - set(map(posixpath.dirname, names)) if posixpath.basename(name) != "_SUCCESS"]
+    name = F.col("file_name")
+    reason = F.when(name.rlike("(^|/)[_.]"), "hidden").when(name.ilike("%.csv"), "empty").otherwise("not_csv")
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(files, pa.string())}))
+    return listed.join(lines.select("file_name").distinct(), "file_name", "left_anti").withColumn("reason", reason)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line below a header as a clean bar, or with the `reason` for refusing it and its text.
 
     The header of a refused file is listed as a refused line too.
     """
+    is_refused_header = (F.col("line_no") == 1) & (F.size(_missing_columns()) > 0)
+    refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
+    listed = _judge_lines(lines).where(_is_data_line() | is_refused_header)
+    return listed.select("file_name", "line_no", "reason", refused_text, *BAR_COLUMNS)
+
+
+def accepted_bars(parsed: DataFrame) -> DataFrame:
+    """One bar per symbol and instant. The greatest file name is the latest download, and its last line wins."""
+    accepted = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *BAR_COLUMNS)
+    return latest_versions(accepted, ("file_name", "line_no")).select(*BAR_COLUMNS)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The refused lines, those of refused files included."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
+
+
+def validate_files(lines: DataFrame) -> DataFrame:
+    """For each file the required columns it lacks, and how many of its lines were refused, superseded or kept.
+
+    Lines are parsed once. Accepted ones are counted per file and bar, and all others per file and verdict.
+    """
+    file, verdict = ["file_name", "missing_columns"], F.col("verdict")
+    judged = _judge_lines(lines).withColumns(
+        {
+            "missing_columns": _missing_columns(),
+            "verdict": F.when(_is_data_line(), F.coalesce("reason", F.lit("accepted"))),
+        }
+    )
+    is_accepted = verdict == "accepted"
+    # Lines without a bar stay with their own file, so that they do not all meet under one empty key.
+    bar = F.when(is_accepted, F.struct(*BAR_KEY)).otherwise(record(symbol=F.col("file_name"), timestamp=None))
+    counted = judged.groupBy(*file, verdict, bar.alias("bar")).count()
+    wins = is_accepted & (F.col("file_name") == F.max("file_name").over(Window.partitionBy("bar")))
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        counted.withColumn("wins", wins)
+        .groupBy(*file)
+        .agg(
+            lines_where(verdict.isNotNull()).alias("n_lines"),
+            *(lines_where(verdict == fault).alias(f"n_{fault}") for fault in LINE_FAULTS),
+            (lines_where(is_accepted) - F.count_if("wins")).alias("n_superseded"),
+            F.count_if("wins").alias("n_kept"),
+        )
+    )
+
+
+def _common_folder(spark: SparkSession, folder: str) -> str:
+    """The path, ending in a slash, from which the files under a folder, a pattern or a single file are named."""
+    inside = matching(spark, f"{folder}/*") or matching(spark, folder)
+    parents = {posixpath.dirname(re.sub(FILE_SYSTEM, "", path)) for path in inside}
+    return posixpath.join(posixpath.commonpath(list(parents)), "")
+
+
+def _judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its file's layout, its values as a clean bar, and any `reason` for refusing it."""
 
     def field(name: str) -> Column:
         return F.trim(F.get("fields", F.col(f"{name}_index")))
@@ -51,7 +134,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_refused_file = F.size(_missing_columns()) > 0
     texts = (
         salted_join(lines, _layouts(lines), "file_name", "line_no", "left")
-        .where(_is_data_line() | ((F.col("line_no") == 1) & is_refused_file))
         .withColumn("fields", F.split("line_text", ","))
         .withColumns({name: field(name) for name in BAR_COLUMNS})
     )
@@ -63,43 +145,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("symbol") == "", "bad_symbol")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
     )
-    refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return typed.withColumn("reason", reason).select(
-        "file_name", "line_no", "reason", refused_text.alias("line_text"), *BAR_COLUMNS
-    )
-
-
-def accepted_bars(parsed: DataFrame) -> DataFrame:
-    """One bar per symbol and instant. The greatest file name is the latest download, and its last line wins."""
-    accepted = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *BAR_COLUMNS)
-    return latest_versions(accepted, ("file_name", "line_no")).select(*BAR_COLUMNS)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The refused lines, those of refused files included."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
-
-
-def validate_files(lines: DataFrame) -> DataFrame:
-    """For each file the required columns it lacks, and how many of its lines were refused, superseded or kept."""
-    parsed, reason = parse_lines(lines), F.col("reason")
-    files = lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("n_lines"))
-    verdicts = parsed.groupBy("file_name").agg(
-        F.count_if(reason.isNull()).alias("n_accepted"),
-        *(F.count_if(reason == fault).alias(f"n_{fault}") for fault in LINE_FAULTS),
-    )
-    winners = parsed.groupBy(*BAR_KEY).agg(F.max(F.when(reason.isNull(), F.col("file_name"))).alias("file_name"))
-    kept = winners.groupBy("file_name").agg(F.count("*").alias("n_kept"))
-    for details in (_layouts(lines), verdicts, kept):
-        files = files.join(details, "file_name", "left")
-    return files.fillna(0).select(
-        "file_name",
-        _missing_columns().alias("missing_columns"),
-        "n_lines",
-        *(f"n_{fault}" for fault in LINE_FAULTS),
-        (F.col("n_accepted") - F.col("n_kept")).alias("n_superseded"),
-        "n_kept",
-    )
+    return typed.withColumn("reason", reason)
 
 
 def _is_data_line() -> Column:

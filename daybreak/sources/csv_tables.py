@@ -1,6 +1,6 @@
 """CSV output that loses nothing: nulls, numbers, instants and text read back exactly as they were written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,13 +20,36 @@ ROWS_PER_FILE = 1_000_000
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files with headers in place of its earlier version, and return it as read back."""
-    writer = rows.write.options(**DIALECT, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    _writer(rows).mode("overwrite").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def save_snapshot(bars: DataFrame, path: str) -> DataFrame:
+    """Like `save_csv`, for bars that a reader who gives quotes no meaning must be able to read too.
+
+    Bars are written without any quoting. Those whose symbol `needs_quoting` go to files of their own in which even the
+    header is quoted. Such a reader refuses these files whole, and so never takes their bars for another symbol's.
+    """
+    seen = Observation()
+    plain = bars.observe(seen, F.count_if(needs_quoting()).alias("n_quoted")).where(~needs_quoting())
+    # The writer would quote a line that starts like a comment, and no line starts with a comma.
+    _writer(plain).options(escapeQuotes="false", comment=",").mode("overwrite").csv(path)
+    if seen.get.get("n_quoted"):
+        _writer(bars.where(needs_quoting())).option("quoteAll", "true").mode("append").csv(path)
+    return read_csv(bars.sparkSession, path, bars.schema)
+
+
+def needs_quoting() -> Column:
+    """Whether `symbol` is empty, holds a comma or a line break, starts with a quote, or has a space at either end."""
+    return F.col("symbol").rlike(r'\A\z|[,\n\r]|\A[" ]| \z')
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `save_csv` wrote. For bar files from elsewhere see `daybreak.sources.csv_snapshots`."""
     rows = spark.read.schema(schema).options(**DIALECT, multiLine="true", mode="FAILFAST").csv(path)
     # The reader takes an empty text for null, which a symbol never is.
     return rows.withColumn("symbol", F.coalesce("symbol", F.lit(""))) if "symbol" in rows.columns else rows
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**DIALECT, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)

@@ -1,16 +1,25 @@
 """The plan shapes that large inputs depend on."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from daybreak import ParameterGrid, run_backtest
+from daybreak.functions.clock import session_date
 from daybreak.operators.bars import bar_range
 from daybreak.operators.features import intraday_features
+from daybreak.operators.orders import price_points
+from daybreak.operators.slot_history import pack_slot_sums
+from daybreak.plans import requests
 from daybreak.plans.sweep import parameter_sweep
 from daybreak.plans.variants import rule_ablation
+from daybreak.queries import market_data
+from daybreak.sources import schemas
+from daybreak.sources.storage import literal_rows
 from daybreak.sources.tables import read_table
+from tests.awkward_market import DAYS
 
 PLANS = {
     "features": intraday_features,
@@ -21,19 +30,58 @@ PLANS = {
 }
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_bars_are_scanned_once_narrowly_and_stay_in_the_jvm(spark, awkward_dir, spark_setting, capsys, name):
+@pytest.fixture
+def plan_of(spark_setting, capsys):
+    """The plan that a table really ran with, when nothing is small enough to be broadcast."""
     spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark_setting("spark.sql.maxMetadataStringLength", "1000")
-    bars = bar_range(read_table(spark, awkward_dir, "minute_bars"), datetime(2025, 12, 1), symbols=["AAA", "DENSE"])
-    result = PLANS[name](bars)
-    assert result.collect()
-    result.explain()
-    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
 
+    def run(result) -> str:
+        assert result.collect()
+        result.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return run
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_bars_are_scanned_once_narrowly_and_stay_in_the_jvm(spark, awkward_dir, plan_of, name):
+    bars = bar_range(read_table(spark, awkward_dir, "minute_bars"), datetime(2025, 12, 1), symbols=["AAA", "DENSE"])
+    plan = plan_of(PLANS[name](bars))
     (scan,) = re.findall(r"FileScan .*", plan)
     assert "ReadSchema: struct<symbol:string,timestamp:timestamp,open:double,close:double>" in scan
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", scan) and "In(symbol" in scan
     assert not re.search("Python|Pandas|SinglePartition|Cartesian|NestedLoop|Broadcast", plan)
     # A window over a symbol's bars in time order would put a heavy symbol's whole history in one task.
     assert not re.search(r"windowspecdefinition\(symbol#\d+, timestamp#", plan)
+
+
+@pytest.mark.parametrize("query", [market_data.clean_bars, market_data.bar_coverage])
+def test_cleaning_and_counting_gather_no_day_in_an_array(spark, awkward_dir, plan_of, query):
+    assert "collect_" not in plan_of(query(spark, awkward_dir))
+
+
+def test_csv_validation_parses_each_line_once(spark, awkward_dir, plan_of):
+    scans = re.findall(r"FileScan .*", plan_of(market_data.csv_file_validation(spark, awkward_dir)))
+    assert sorted("EqualTo(line_no,1)" in scan for scan in scans) == [False, True]
+
+
+def test_the_tape_is_read_and_shuffled_once_and_filtered_before_it_is_grouped(spark, awkward_dir, plan_of):
+    sent = read_table(spark, awkward_dir, "order_log").withColumnRenamed("submitted_at", "timestamp")
+    orders = sent.withColumn("date", session_date("timestamp"))
+    plan = plan_of(price_points(read_table(spark, awkward_dir, "trade_ticks"), orders))
+    above_tape, _ = re.split(r"FileScan .*trade_ticks.*", plan)
+    assert re.findall(r"Aggregate|Join|Exchange", above_tape) == ["Aggregate", "Aggregate", "Join", "Exchange"]
+
+
+def test_requests_share_sums_of_fixed_width(spark, awkward_dir, monkeypatch):
+    packed = []
+    monkeypatch.setattr(requests, "pack_slot_sums", lambda rows: packed.append(pack_slot_sums(rows)) or packed[-1])
+    monkeypatch.setattr(requests, "RUNS_PER_TEAM", 7)
+    rows = [(n, "DENSE", None, None, 1.0 + n % 2 + n / 1e12, None, None, 60 if n == 0 else 5) for n in range(41)]
+    queue = literal_rows(spark, [(*row, None, None, None) for row in rows], schemas.BACKTEST_REQUESTS)
+    results = requests.run_requests(queue, read_table(spark, awkward_dir, "minute_bars")).collect()
+    assert sorted(Counter(round(row.net_return, 9) for row in results).values()) == [1, 20, 20]
+    (sums,) = packed
+    assert sums.schema.simpleString().count("array") == 1
+    assert dict(sums.groupBy("noise_window").count().collect()) == {5: len(DAYS) - 3, 60: len(DAYS) - 58}
