@@ -205,3 +205,58 @@ QUALIFY silent_seconds > 900
 STREAM_TICK_BARS = bars_of_trades(
     f"FROM ({VALID_TRADES}) WHERE reported_at <= date_trunc('minute', traded_at) + INTERVAL 6 MINUTE"
 )
+
+COUNTED_FILLS = f"""
+SELECT DISTINCT fill_id, order_id, symbol, direction, timezone('UTC', filled_at) AS filled_at, fills.qty,
+    CASE WHEN isfinite(price) AND price > 0 THEN price END AS price
+FROM order_fills AS fills JOIN ({SENT_ORDERS}) USING (order_id)
+WHERE fills.qty > 0
+"""
+
+FILL_RECONCILIATION = f"""
+WITH totals AS (
+    SELECT order_id, sum(qty) AS shares, sum(price * qty) / sum(qty) FILTER (price IS NOT NULL) AS avg_price,
+        max(filled_at) AS last_filled_at
+    FROM ({COUNTED_FILLS})
+    GROUP BY 1
+), orders AS (
+    SELECT sent.*, coalesce(shares, 0)::BIGINT AS filled_qty, avg_price, last_filled_at
+    FROM ({SENT_ORDERS}) AS sent LEFT JOIN totals USING (order_id)
+)
+SELECT *, CASE WHEN filled_qty = 0 THEN 'unfilled' WHEN filled_qty < qty THEN 'partial'
+        WHEN filled_qty = qty THEN 'filled' ELSE 'overfilled' END AS status,
+    (sum(direction * qty) OVER so_far)::BIGINT AS assumed_holding,
+    (sum(direction * filled_qty) OVER so_far)::BIGINT AS real_holding, real_holding - assumed_holding AS drift
+FROM orders
+WINDOW so_far AS (PARTITION BY symbol ORDER BY submitted_at, order_id)
+"""
+
+# Every single share gets a row.
+ACCOUNT_PNL_STATEMENT = f"""
+WITH shares AS (
+    SELECT symbol, direction, filled_at::DATE AS date, price,
+        row_number() OVER (PARTITION BY symbol, direction ORDER BY filled_at, fill_id) AS share_no
+    FROM (SELECT *, unnest(range(qty)) FROM ({COUNTED_FILLS}))
+), lots AS (
+    SELECT symbol, b.date AS bought, b.price AS paid, s.date AS sold, s.price AS received, count(*) AS n
+    FROM (FROM shares WHERE direction = 1) b FULL JOIN (FROM shares WHERE direction = -1) s USING (symbol, share_no)
+    GROUP BY ALL
+), closes AS (
+    SELECT symbol, traded_at::DATE AS date, arg_max(price, (traded_at, trade_id)) AS mark_price
+    FROM ({VALID_TRADES})
+    GROUP BY 1, 2
+), days AS (
+    FROM (SELECT symbol, date FROM shares UNION SELECT symbol, date FROM closes)
+    ASOF LEFT JOIN closes USING (symbol, date)
+), states AS (
+    SELECT *, coalesce(bought <= date, false)::INT - coalesce(sold <= date, false)::INT AS held
+    FROM days JOIN lots USING (symbol)
+    WHERE least(bought, sold) <= date
+)
+SELECT symbol, date, sum(held * n)::BIGINT AS holding, mark_price,
+    coalesce(sum(n * (received - paid)) FILTER (greatest(bought, sold) = date), 0) AS realized_pnl,
+    coalesce(sum(n * held * (mark_price - if(held = 1, paid, received))), 0) AS unrealized_pnl,
+    coalesce(sum(n * (received - paid)) FILTER (held = 0), 0) + unrealized_pnl AS total_pnl
+FROM states
+GROUP BY symbol, date, mark_price
+"""

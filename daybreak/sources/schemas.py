@@ -26,3 +26,7 @@ BACKTEST_REQUESTS = """
 """
 
 MARKET_SESSIONS = "session_date date, opens_at timestamp, closes_at timestamp"
+
+ORDER_FILLS = "fill_id long, order_id long, filled_at timestamp, price double, qty long"
+
+CORPORATE_ACTIONS = "action_id long, symbol string, effective_date date, split_ratio double, dividend double"

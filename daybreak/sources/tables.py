@@ -15,6 +15,8 @@ TABLES = {
     "order_log": schemas.ORDER_LOG,
     "backtest_requests": schemas.BACKTEST_REQUESTS,
     "market_sessions": schemas.MARKET_SESSIONS,
+    "order_fills": schemas.ORDER_FILLS,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
 }
 
 

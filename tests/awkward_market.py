@@ -52,6 +52,14 @@ COLUMNS = {
         **{"order_id": pa.int64(), "symbol": pa.string(), "submitted_at": INSTANT},
         **{"side": pa.string(), "qty": pa.int64(), "time_in_force": pa.string()},
     },
+    "order_fills": {
+        **{"fill_id": pa.int64(), "order_id": pa.int64(), "filled_at": INSTANT},
+        **{"price": pa.float64(), "qty": pa.int64()},
+    },
+    "corporate_actions": {
+        **{"action_id": pa.int64(), "symbol": pa.string(), "effective_date": pa.date32()},
+        **{"split_ratio": pa.float64(), "dividend": pa.float64()},
+    },
     "backtest_requests": {
         **{"request_id": pa.int64(), "symbol": pa.string(), "start_at": INSTANT, "end_at": INSTANT},
         **{"rv_window": pa.int64(), "noise_window": pa.int64(), **PARAMETERS},
@@ -80,6 +88,7 @@ def write_awkward_market(folder: Path, keep_rows: bool = True, seed: int = 1) ->
         "backtest_requests": _requests(chance),
         "market_sessions": _calendar(),
     }
+    tables |= {"order_fills": _fills(chance, tables["order_log"]), "corporate_actions": _actions(chance)}
     for name, rows in tables.items():
         chance.shuffle(rows)
         table = pa.Table.from_pylist(rows if keep_rows else [], pa.schema(COLUMNS[name]))
@@ -110,9 +119,9 @@ def _bars(chance: random.Random) -> list[dict]:
     bars += history("aaa", [DAYS[30]], 0)[:1]
     bars = [bar | {"open": None} if (bar["symbol"], bar["timestamp"].date()) == ("", DAYS[40]) else bar for bar in bars]
     bars += history("FLAT", DAYS, 0, step=0) + history("ONE", DAYS[-1:], 0)[:1]
-    # A split, a reverse split, and a crash that is neither.
-    levels = dict(zip(DAYS[-4:], (31.0, 10.0, 98.0, 39.0)))
-    bars += [bar | {"close": levels[bar["timestamp"].date()]} for bar in history("SPLIT", DAYS[-4:], 0, 0)]
+    # A split and a reverse split, then a crash and a day of bad prints that are neither.
+    levels = dict(zip(DAYS[-10:], (30.0, 31.0, 10.0, 10.1, 100.0, 110.0, 20.0, 20.0, 2.0, 20.0)))
+    bars += [bar | {"close": levels[bar["timestamp"].date()]} for bar in history("SPLIT", DAYS[-10:], 0, 0)]
     return bars + [bar | dict.fromkeys(VALUES) for bar in history("VOID", DAYS[-3:], 0)]
 
 
@@ -178,6 +187,34 @@ def _orders(chance: random.Random, ticks: list[dict]) -> list[dict]:
     return rows + rows[:20]
 
 
+def _fills(chance: random.Random, orders: list[dict]) -> list[dict]:
+    rows = [
+        {
+            "fill_id": number,
+            "order_id": chance.choice([order["order_id"]] * 20 + [-1]),
+            "filled_at": order["submitted_at"] + chance.choice([0 * TICK, 0 * TICK, -TICK, 90 * MINUTE, 3000 * MINUTE]),
+            "price": chance.choice(BAD_NUMBERS) if chance.random() < 0.1 else chance.uniform(40, 60),
+            "qty": chance.choice([1, 1, 2, 15, 15, 30, 0, -3, None]),
+        }
+        for number, order in enumerate(chance.choices(orders, k=600))
+    ]
+    return rows + rows[:20]
+
+
+def _actions(chance: random.Random) -> list[dict]:
+    rows = [
+        {
+            "action_id": number,
+            "symbol": chance.choice(["AAA", "DENSE", "", "FLAT", "VOID", "UNKNOWN"]),
+            "effective_date": chance.choice([*DAYS[::16], DAYS[-1], date(2026, 2, 14), date(2020, 1, 1), NEXT_DAY]),
+            "split_ratio": chance.choice([2.0, 0.2, 1.05, 1.0, *BAD_NUMBERS]),
+            "dividend": chance.choice([0.25, 1.5, 3.0, 1e6, *BAD_NUMBERS]),
+        }
+        for number in range(70)
+    ]
+    return rows + rows[:10]
+
+
 def _responses(chance: random.Random, bars: list[dict]) -> list[dict]:
     rows = []
     for symbol in ("AAA", " AAA ", 'A,"B"', "#A\nB", "", "YOUNG"):
