@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import datetime, time, timedelta
@@ -9,17 +10,16 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from daybreak.jobs import backtests, market_data, training
+from daybreak.jobs import account, backtests, market_data, training
 from daybreak.jobs.incremental import IncrementalBacktest
 from daybreak.jobs.result import JobResult
 from daybreak.operators import sizing
-from daybreak.operators.bars import bar_range, select_symbols
+from daybreak.operators.bars import at_width, bar_range
 from daybreak.plans.backtest import daily_regime
 from daybreak.plans.sweep import GRID_COLUMNS
 from daybreak.queries import all_queries
 from daybreak.session import build_session
 from daybreak.sources import schemas
-from daybreak.sources.csv_snapshots import read_lines
 from daybreak.sources.storage import materialize, save_parquet
 from daybreak.sources.tables import read_parquet, stream_parquet
 from daybreak.strategy import STANDARD, ParameterGrid, Strategy
@@ -27,16 +27,22 @@ from daybreak.streaming.feed_health import DeliveryAudit, SilenceWatch
 from daybreak.streaming.live_bars import LiveBarTable, VolatilityWatch
 from daybreak.streaming.running import POLL_INTERVAL
 from daybreak.streaming.tick_bars import TickBarBuilder
-from daybreak.streaming.trader import TradingDesk, first_poll_date
+from daybreak.streaming.trader import TradingDesk
 
 Command = Callable[[SparkSession, argparse.Namespace], JobResult | StreamingQuery]
 
 INSTANT = {"type": datetime.fromisoformat, "metavar": "INSTANT"}
 OPTIONS = {
     "output": {"help": "folder under which the job keeps its tables"},
-    "bars": {"help": "Parquet table of minute bars"},
+    "bars": {"help": "Parquet table of minute bars, or a bar store"},
     "csv": {"help": "folder of CSV snapshots"},
     "responses": {"help": "Parquet table of provider responses"},
+    "actions": {"help": "Parquet table of splits and dividends"},
+    "orders": {"help": "Parquet table of sent orders"},
+    "fills": {"help": "Parquet table of the broker's fills"},
+    "ticks": {"help": "Parquet table of trades"},
+    "model": {"type": pkgutil.resolve_name, "help": "module:function that turns feature bars into scored bars"},
+    "bar-minutes": {"type": int, "help": "roll the bars up to this width first"},
     "feed": {"help": "Parquet table to which the feed adds files"},
     "data": {"help": "folder of the standard tables"},
     "symbols": {"nargs": "+", "help": "only these symbols"},
@@ -90,23 +96,23 @@ def command(
     return register
 
 
-@command(["responses", "start", "end"], ["symbols"])
+@command(["responses", "start", "end"], ["symbols", "bar-minutes"])
 def sample(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Save a range of the provider's bars as CSV."""
     responses = read_parquet(spark, args.responses, schemas.BAR_RESPONSES)
-    return market_data.export_sample(responses, args.output, args.start, args.end, args.symbols)
+    return market_data.export_sample(responses, args.output, args.start, args.end, args.symbols, args.bar_minutes)
 
 
-@command(["bars", "as-of"], ["symbols"])
+@command(["bars", "as-of"], ["symbols", "bar-minutes"])
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Save the trailing year of bars as CSV."""
-    return market_data.export_snapshot(_bars(spark, args), args.output, args.as_of, args.symbols)
+    return market_data.export_snapshot(_bars(spark, args), args.output, args.as_of, args.symbols, args.bar_minutes)
 
 
 @command(["csv"])
 def import_csv(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Turn CSV snapshots into a Parquet table of bars."""
-    imported = market_data.import_csv(read_lines(spark, args.csv), args.output)
+    imported = market_data.import_csv(args.csv, args.output)
     return replace(imported, table=save_parquet(imported.table, f"{args.output}/imported_bars"))
 
 
@@ -122,33 +128,47 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     return market_data.merge_responses(read_parquet(spark, args.responses, schemas.BAR_RESPONSES), args.output)
 
 
-@command(["bars"], RANGE, STANDARD)
+@command(["bars"], [*RANGE, "bar-minutes"], STANDARD)
 def backtest(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Backtest a range of bars, and save daily PnL and equity."""
-    bars = _bars(spark, args)
-    return backtests.backtest_range(bars, args.output, args.start, args.end, args.symbols, _strategy(args))
+    chosen = args.start, args.end, args.symbols, _strategy(args), args.bar_minutes
+    return backtests.backtest_range(_bars(spark, args), args.output, *chosen)
+
+
+@command(["bars", "model"], [*RANGE, "bar-minutes"], STANDARD)
+def custom_backtest(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """Backtest your own model, and save its scored bars, daily PnL and equity."""
+    chosen = args.start, args.end, args.symbols, _strategy(args), args.bar_minutes
+    return backtests.backtest_custom(_bars(spark, args), args.output, args.model, *chosen)
+
+
+@command(["bars", "actions"], ["symbols"], STANDARD)
+def adjusted_backtest(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """Backtest on prices adjusted for splits and dividends, and show which days change."""
+    actions = read_parquet(spark, args.actions, schemas.CORPORATE_ACTIONS)
+    return backtests.backtest_adjusted(_bars(spark, args), actions, args.output, args.symbols, _strategy(args))
 
 
 @command(["csv"], strategy=STANDARD)
 def csv_backtest(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Backtest CSV snapshots, and save daily PnL and equity."""
-    return backtests.backtest_csv(read_lines(spark, args.csv), args.output, _strategy(args))
+    return backtests.backtest_csv(args.csv, args.output, _strategy(args))
 
 
 @command(["csv"], strategy=Strategy())
 def diagnose(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Describe the strategy's activity and daily PnL on CSV snapshots."""
-    return backtests.diagnose_csv(read_lines(spark, args.csv), args.output, _strategy(args))
+    return backtests.diagnose_csv(args.csv, args.output, _strategy(args))
 
 
-@command([], ["bars", "csv", *RANGE], STANDARD, swept=GRID_COLUMNS)
+@command([], ["bars", "csv", *RANGE, "bar-minutes"], STANDARD, swept=GRID_COLUMNS)
 def sweep(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Backtest a grid of parameters on either --bars or --csv."""
     if bool(args.bars) == bool(args.csv):
         PARSER.error("sweep needs either --bars or --csv")
-    bars = _bars(spark, args) if args.bars else market_data.import_csv(read_lines(spark, args.csv), args.output).table
+    bars = _bars(spark, args) if args.bars else market_data.import_csv(args.csv, args.output).table
     grid = ParameterGrid(**{name: getattr(args, name) for name in GRID_COLUMNS})
-    selected = bar_range(bars, args.start, args.end, args.symbols)
+    selected = at_width(bar_range(bars, args.start, args.end, args.symbols), args.bar_minutes)
     return backtests.sweep_grid(selected, args.output, grid, _strategy(args, swept=GRID_COLUMNS))
 
 
@@ -190,13 +210,24 @@ def train_types(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     return training.train_session_types(_bars(spark, args), args.output, _strategy(args))
 
 
+@command(["orders", "fills"])
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """Match the sent orders with the broker's fills, and report drifted holdings."""
+    return account.reconcile_fills(*_orders_and_fills(spark, args), args.output)
+
+
+@command(["orders", "fills", "ticks"])
+def statement(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """Work out daily holdings and realised and unrealised PnL from the broker's fills."""
+    ticks = read_parquet(spark, args.ticks, schemas.TRADE_TICKS)
+    return account.state_pnl(*_orders_and_fills(spark, args), ticks, args.output)
+
+
 @command(["feed", "bars"], ["symbols", *PACE], STANDARD)
 def trade(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Turn the live bar feed into target positions and order intents."""
     desk = TradingDesk(spark, f"{args.output}/trading", _strategy(args))
-    backlog = select_symbols(read_parquet(spark, args.feed, schemas.LIVE_BARS), args.symbols)
-    since = first_poll_date(backlog, desk.strategy)
-    return desk.start(_live_bars(spark, args), _bars(spark, args), args.symbols, since, _interval(args))
+    return desk.start(_live_bars(spark, args), _bars(spark, args), args.symbols, _interval(args))
 
 
 @command(["feed"], PACE)
@@ -251,7 +282,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_parquet(spark, args.bars, schemas.BARS)
+    return market_data.read_bars(spark, args.bars)
+
+
+def _orders_and_fills(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_parquet(spark, args.orders, schemas.ORDER_LOG), read_parquet(spark, args.fills, schemas.ORDER_FILLS)
 
 
 def _live_bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

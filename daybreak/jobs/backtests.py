@@ -1,18 +1,20 @@
 """Jobs that backtest, sweep or plan, and save the outcome."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from daybreak.jobs.market_data import import_csv
 from daybreak.jobs.result import JobResult, save_reports
-from daybreak.operators import performance
-from daybreak.operators.bars import bar_range
-from daybreak.plans import search, session_plan, sweep
+from daybreak.operators import adjustments, performance
+from daybreak.operators.bars import at_width, bar_range, select_symbols
+from daybreak.plans import search, session_plan, sweep, variants
 from daybreak.plans.backtest import run_backtest
+from daybreak.plans.custom import Model, backtest_model
 from daybreak.sources.csv_tables import save_csv
-from daybreak.sources.storage import materialize, save_parquet
+from daybreak.sources.storage import Scratch, materialize, save_parquet
 from daybreak.strategy import STANDARD, ParameterGrid, Strategy
 
 
@@ -23,23 +25,66 @@ def backtest_range(
     end: datetime | None = None,
     symbols: Sequence[str] | None = None,
     strategy: Strategy = STANDARD,
+    width_minutes: int | None = None,
 ) -> JobResult:
     """Backtest a range of bars on its own, and save daily PnL and equity as CSV in `<output>/daily_pnl_equity`."""
-    saved = _save_equity(run_backtest(bar_range(bars, start, end, symbols), strategy).equity, output)
+    selected = at_width(bar_range(bars, start, end, symbols), width_minutes)
+    saved = _save_equity(run_backtest(selected, strategy).equity, output)
     return JobResult(saved, save_reports(output, performance=performance.stats_by_split(saved)))
 
 
-def backtest_csv(lines: DataFrame, output: str, strategy: Strategy = STANDARD) -> JobResult:
+def backtest_custom(
+    bars: DataFrame,
+    output: str,
+    model: Model,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    symbols: Sequence[str] | None = None,
+    strategy: Strategy = STANDARD,
+    width_minutes: int | None = None,
+) -> JobResult:
+    """Backtest any model of `daybreak.plans.custom`, and save its scored bars in `<output>/scored_bars`.
+
+    Daily PnL and equity go to `<output>/daily_pnl_equity`, and the train and test dates and statistics are reported.
+    """
+    run = backtest_model(at_width(bar_range(bars, start, end, symbols), width_minutes), model, strategy)
+    run = replace(run, scored_bars=save_parquet(run.scored_bars, f"{output}/scored_bars"))
+    equity = _save_equity(run.equity, output)
+    reports = save_reports(output, performance=performance.stats_by_split(equity), splits=run.splits)
+    return JobResult(run.scored_bars, {"daily_pnl_equity": equity, **reports})
+
+
+def backtest_adjusted(
+    bars: DataFrame,
+    actions: DataFrame,
+    output: str,
+    symbols: Sequence[str] | None = None,
+    strategy: Strategy = STANDARD,
+) -> JobResult:
+    """Backtest on prices adjusted for splits and dividends, and save the days as CSV in `<output>/adjusted_pnl`.
+
+    Actions with an unusable ratio or dividend are reported, and count without it.
+    """
+    bars = select_symbols(bars, symbols)
+    with Scratch(bars.sparkSession, "adjustments") as scratch:
+        closes = scratch.keep(adjustments.exchange_closes(bars))
+        factors = scratch.keep(adjustments.action_factors(select_symbols(actions, symbols), closes))
+        days = variants.adjustment_impact(bars, scratch.keep(adjustments.price_factors(factors, closes)), strategy)
+        saved = save_csv(days.sortWithinPartitions("symbol", "date"), f"{output}/adjusted_pnl")
+        return JobResult(saved, save_reports(output, unusable_actions=factors.where("bad_ratio OR bad_dividend")))
+
+
+def backtest_csv(snapshots: DataFrame | str, output: str, strategy: Strategy = STANDARD) -> JobResult:
     """The statistics of a backtest on CSV snapshots. Daily PnL and equity go to `<output>/daily_pnl_equity`."""
-    imported = import_csv(lines, output)
+    imported = import_csv(snapshots, output)
     equity = materialize(run_backtest(imported.table, strategy).equity, "equity")
     _save_equity(equity.drop("split"), output)
     return JobResult(performance.stats_by_split(equity).drop("win_rate"), imported.reports)
 
 
-def diagnose_csv(lines: DataFrame, output: str, strategy: Strategy = Strategy()) -> JobResult:
+def diagnose_csv(snapshots: DataFrame | str, output: str, strategy: Strategy = Strategy()) -> JobResult:
     """Describe the strategy's activity and daily PnL on CSV snapshots, and save that in `<output>/diagnostics`."""
-    imported = import_csv(lines, output)
+    imported = import_csv(snapshots, output)
     diagnostics = performance.diagnostics(run_backtest(imported.table, strategy).daily)
     return JobResult(save_csv(diagnostics, f"{output}/diagnostics"), imported.reports)
 

@@ -11,24 +11,40 @@ from daybreak.jobs.result import JobResult, save_reports
 from daybreak.operators import bars as bar_ops
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY
 from daybreak.operators.series import distinct_dates
-from daybreak.sources import csv_snapshots, provider, schemas
-from daybreak.sources.csv_tables import save_csv
-from daybreak.sources.dated_table import DatedTable
+from daybreak.sources import csv_snapshots, provider, schemas, storage
+from daybreak.sources.csv_tables import needs_quoting, save_snapshot
+from daybreak.sources.dated_table import BASE, DatedTable
 from daybreak.sources.storage import materialize, save_parquet
+from daybreak.sources.tables import read_parquet
 
 
 def export_sample(
-    responses: DataFrame, output: str, start: datetime, end: datetime, symbols: Sequence[str] | None = None
+    responses: DataFrame,
+    output: str,
+    start: datetime,
+    end: datetime,
+    symbols: Sequence[str] | None = None,
+    width_minutes: int | None = None,
 ) -> JobResult:
     """Save the provider's bars from `start` through `end` as CSV in `<output>/bar_sample`."""
-    bars = provider.provider_bars(bar_ops.select_symbols(responses, symbols))
-    return _export(bar_ops.bar_range(bars, start, end), output, "bar_sample")
+    bars = bar_ops.bar_range(provider.provider_bars(bar_ops.select_symbols(responses, symbols)), start, end)
+    return _export(bar_ops.at_width(bars, width_minutes), output, "bar_sample")
 
 
-def export_snapshot(bars: DataFrame, output: str, as_of: datetime, symbols: Sequence[str] | None = None) -> JobResult:
-    """Save the year of bars before `as_of`, less the provider's embargo, as CSV in `<output>/bar_history`."""
+def export_snapshot(
+    bars: DataFrame,
+    output: str,
+    as_of: datetime,
+    symbols: Sequence[str] | None = None,
+    width_minutes: int | None = None,
+) -> JobResult:
+    """Save the year of bars before `as_of`, less the provider's embargo, as CSV in `<output>/bar_history`.
+
+    A symbol that needs quoting is saved too, but `import_csv` cannot read it back, so it is reported.
+    """
     window = bar_ops.trailing_extract(bar_ops.select_symbols(bars, symbols), as_of)
-    return _export(bar_ops.clean_bars(window), output, "bar_history")
+    clean = bar_ops.clean_bars(window) if width_minutes is None else bar_ops.at_width(window, width_minutes)
+    return _export(clean, output, "bar_history")
 
 
 def import_responses(responses: DataFrame, output: str) -> JobResult:
@@ -37,41 +53,72 @@ def import_responses(responses: DataFrame, output: str) -> JobResult:
     return JobResult(provider.provider_bars(responses), problems)
 
 
-def import_csv(lines: DataFrame, output: str) -> JobResult:
-    """The bars in CSV snapshots. Refused lines go to `<output>/rejected_lines` with their place and the reason."""
+def import_csv(snapshots: DataFrame | str, output: str) -> JobResult:
+    """The bars in CSV snapshots, given as a folder or as a table of lines.
+
+    Refused lines go to `<output>/rejected_lines` with their place and the reason. A folder's files that give no lines
+    at all are reported.
+    """
+    lines, reports = snapshots, {}
+    if isinstance(snapshots, str):
+        spark = SparkSession.active()
+        lines = csv_snapshots.read_lines(spark, snapshots)
+        reports = save_reports(output, skipped_files=csv_snapshots.skipped_files(spark, snapshots, lines))
     parsed = materialize(csv_snapshots.parse_lines(lines), "parsed-lines")
     rejected = save_parquet(csv_snapshots.rejected_lines(parsed), f"{output}/rejected_lines")
-    return JobResult(csv_snapshots.accepted_bars(parsed), {"rejected_lines": rejected})
+    return JobResult(csv_snapshots.accepted_bars(parsed), {"rejected_lines": rejected, **reports})
+
 
+def bar_store(spark: SparkSession, path: str) -> DatedTable:
+    """A stored bar table, partitioned by UTC month so that `bar_range` reads only what it needs."""
+    return DatedTable(spark, path, f"{schemas.BARS}, month date", BAR_KEY, partition="month")
 
-def bar_store(spark: SparkSession, output: str) -> DatedTable:
-    """The bar table in `<output>/bar_store`, partitioned by UTC month so that `bar_range` reads only what it needs."""
-    return DatedTable(spark, f"{output}/bar_store", f"{schemas.BARS}, month date", BAR_KEY, partition="month")
+
+def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The bars of a bar store in their latest versions, or those of any other Parquet table as they are."""
+    store = bar_store(spark, path)
+    return read_parquet(spark, path, schemas.BARS) if store.last_revision() is None else store.read()
 
 
 def load_archive(bars: DataFrame, output: str) -> JobResult:
-    """Put the clean bars of an archive into the bar store."""
-    store = bar_store(bars.sparkSession, output)
-    store.upsert(_with_month(bar_ops.clean_bars(bars)))
+    """Put the clean bars of an archive into `<output>/bar_store`."""
+    store, clean = bar_store(bars.sparkSession, f"{output}/bar_store"), _with_month(bar_ops.clean_bars(bars))
+    store.recover()
+    if store.last_revision() is not None:
+        return _merge(store, clean, output)
+    store.upsert(clean, BASE)
     return JobResult(store.read())
 
 
 def merge_responses(responses: DataFrame, output: str) -> JobResult:
-    """Merge the provider's new and revised bars into the store, rewriting only the months that really change.
+    """Merge the provider's new and revised bars into `<output>/bar_store`, writing only the bars that really change.
 
-    The result is the whole store, with each bar's `change` in this run: 'inserted', 'updated' or 'unchanged'.
+    The result is the whole store, with each bar's `change` since the last finished merge: 'inserted', 'updated' or
+    'unchanged'. A rerun after a stop therefore reports what the stopped run would have.
     """
-    incoming = materialize(_with_month(provider.provider_bars(responses)), "incoming-bars")
-    store = bar_store(responses.sparkSession, output)
+    store = bar_store(responses.sparkSession, f"{output}/bar_store")
+    problems = provider.response_problems(responses)
+    return _merge(store, _with_month(provider.provider_bars(responses)), output, response_problems=problems)
+
+
+def _merge(store: DatedTable, bars: DataFrame, output: str, **reports: DataFrame) -> JobResult:
     store.recover()
-    changes = materialize(bar_ops.bar_changes(store.read(distinct_dates(incoming, "month")), incoming), "bar-changes")
-    store.upsert(_with_month(changes.drop("change")))
-    marked = store.read().join(changes.select(*BAR_KEY, "change"), list(BAR_KEY), "left")
+    marker = f"{store.path}/_finished"
+    finished, written = int(storage.read_marker(store.spark, marker) or BASE), store.last_revision() or BASE
+    was_stopped, revision = written > finished, max(written, finished) + 1
+    if not was_stopped:
+        store.compact()
+    with storage.Scratch(store.spark, "merge") as scratch:
+        incoming = scratch.keep(bars)
+        months = distinct_dates(incoming, "month")
+        changes = materialize(bar_ops.bar_changes(store.read(months, before=finished + 1), incoming), "bar-changes")
+        unwritten = bar_ops.bar_changes(store.read(months), incoming) if was_stopped else changes
+        store.upsert(_with_month(unwritten.drop("change")), revision)
     counts = changes.agg(*(F.count_if(F.col("change") == kind).alias(f"n_{kind}") for kind in ("inserted", "updated")))
-    return JobResult(
-        marked.select(*BAR_COLUMNS, "change").fillna({"change": "unchanged"}),
-        save_reports(output, bar_changes=counts, response_problems=provider.response_problems(responses)),
-    )
+    saved = save_reports(output, bar_changes=counts, **reports)
+    storage.write_marker(store.spark, marker, str(revision))
+    marked = store.read().join(changes.select(*BAR_KEY, "change"), list(BAR_KEY), "left")
+    return JobResult(marked.select(*BAR_COLUMNS, "change").fillna({"change": "unchanged"}), saved)
 
 
 def _with_month(bars: DataFrame) -> DataFrame:
@@ -79,6 +126,10 @@ def _with_month(bars: DataFrame) -> DataFrame:
 
 
 def _export(bars: DataFrame, output: str, name: str) -> JobResult:
-    saved = save_csv(bars.select(*BAR_COLUMNS).sortWithinPartitions(*BAR_KEY), f"{output}/{name}")
-    reports = {f"{name}_size": saved.agg(F.count("*").alias("n_rows")), f"{name}_first_bars": bar_ops.first_bars(saved)}
+    saved = save_snapshot(bars.select(*BAR_COLUMNS).sortWithinPartitions(*BAR_KEY), f"{output}/{name}")
+    reports = {
+        f"{name}_size": saved.agg(F.count("*").alias("n_rows")),
+        f"{name}_first_bars": bar_ops.first_bars(saved),
+        f"{name}_quoted_symbols": bars.where(needs_quoting()).groupBy("symbol").agg(F.count("*").alias("n_rows")),
+    }
     return JobResult(saved, save_reports(output, **reports))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybreak.functions.clock import MICROS_PER_SECOND, instant, second_of_day, seconds, session_date
 from daybreak.operators.bars import BAR_COLUMNS, BAR_VALUES, bar_range, clean_values, latest_versions
+from daybreak.operators.series import before
 from daybreak.strategy import Strategy
 
 DELIVERY_ORDER = ("polled_at", "delivery_id")
@@ -40,12 +41,14 @@ def with_verdict(deliveries: DataFrame) -> DataFrame:
     """Give each row of `with_session` the first of the `VERDICTS` that applies to it.
 
     A bar that came before is 'repeated' or 'corrected', as it equals its latest earlier version or not. A new bar is
-    'late' if an earlier poll already brought a later one.
+    'late' if an earlier poll already brought a later one. Only the deliveries of one bar are ever sorted together;
+    the rest of a day takes part as one row per poll.
     """
-    day, values = ("symbol", "date"), F.struct(*BAR_VALUES)
-    polls = Window.partitionBy(*day).orderBy(F.unix_micros("polled_at"))
-    earlier_polls = polls.rangeBetween(Window.unboundedPreceding, -1)
-    versions = Window.partitionBy(*day, "accepted", "timestamp").orderBy(*DELIVERY_ORDER)
+    poll, values = ["symbol", "date", "polled_at"], F.struct(*BAR_VALUES)
+    polls = deliveries.groupBy(*poll).agg(F.max(F.when(F.col("accepted"), F.col("timestamp"))).alias("newest"))
+    earlier_polls = before(Window.partitionBy("symbol", "date").orderBy("polled_at"))
+    progress = polls.select(*poll, F.max("newest").over(earlier_polls).alias("newest_before"))
+    versions = Window.partitionBy("symbol", "date", "accepted", "timestamp").orderBy(*DELIVERY_ORDER)
     verdict = (
         F.when(~F.col("accepted"), "ignored")
         .when(F.col("earlier_values") == values, "repeated")
@@ -54,7 +57,7 @@ def with_verdict(deliveries: DataFrame) -> DataFrame:
         .otherwise("in_order")
     )
     return (
-        deliveries.withColumn("newest_before", F.max(F.when(F.col("accepted"), F.col("timestamp"))).over(earlier_polls))
+        deliveries.join(progress, poll)
         .withColumn("earlier_values", F.lag(values).over(versions))
         .select(*deliveries.columns, verdict.alias("verdict"))
     )

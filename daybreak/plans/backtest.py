@@ -7,7 +7,6 @@ Both branches read the same shuffle. No step holds a symbol's whole history of b
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -105,8 +104,3 @@ def backtest_features(feature_bars: DataFrame, strategy: Strategy = STANDARD) ->
     given = given.replace(math.nan, None).withColumn("second", parse_time("time"))
     days = calibrate(regime.with_previous_vol(regime.daily_realized_vol(given, strategy)), strategy)
     return score(noise.attach_noise(given, strategy), days, strategy)
-
-
-def backtest_model(bars: DataFrame, model: Callable[[DataFrame], DataFrame], zone: str = "UTC") -> DataFrame:
-    """Daily PnL and equity of another model: a function that adds `split` and `strategy_ret_ext` to feature bars."""
-    return performance.with_equity(performance.daily_pnl(model(features.intraday_features(bars, zone))))

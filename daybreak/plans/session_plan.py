@@ -1,22 +1,23 @@
 """What live scoring needs from history: a coming session's band multiplier, its size, and its slots' earlier moves.
 
-A plan is made as of a `history_end`, the last date whose bars it may use. The target volatility is always the one
-that the whole archive gives, so it stays frozen from plan to plan.
+A day's plan only uses the bars of earlier dates. The target volatility is the exception: it is always the one that the
+whole archive gives, so it stays frozen from plan to plan.
 """
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.clock import session_date
 from daybreak.operators import features, noise, regime, sizing
-from daybreak.operators.series import SYMBOL, Keys, by_date, distinct_dates, with_trailing
+from daybreak.operators.series import SYMBOL, Keys, by_date, with_trailing
 from daybreak.plans.backtest import session_volatility
+from daybreak.sources.storage import read_or_empty, work_folder
 from daybreak.strategy import STANDARD, Strategy
 
+PLANS = "symbol string, k_adaptive double, pos_size double, prior_move_sums array<double>, date date"
+
 
 def prior_sessions(strategy: Strategy) -> int:
     """How many earlier sessions go into a slot's noise."""
@@ -30,39 +31,46 @@ def next_session_plan(bars: DataFrame, strategy: Strategy = STANDARD) -> DataFra
     return plan.select("symbol", "minute", "target_vol", "k_adaptive", "pos_size", "prior_move_sum")
 
 
-def history_ends(bars: DataFrame, since: date | None, strategy: Strategy) -> list[date]:
-    """The archived dates at which the history of a live day can end.
+def session_plans(bars: DataFrame, dates: Sequence[date], strategy: Strategy = STANDARD) -> DataFrame:
+    """One row per symbol and live `date`. `prior_move_sums` is indexed by slot, with nulls where history is short."""
+    days, slots = _plans(bars, dates, strategy)
+    packed = slots.groupBy("symbol", "live_date").agg(
+        F.sort_array(F.collect_list(F.struct("minute", "prior_move_sum"))).alias("slots")
+    )
 
-    Live days start at `since`. By default that is the archive's last date, whose session may still be under way.
-    """
-    archived = distinct_dates(bars, session_date("timestamp", strategy.zone))
-    n_earlier = bisect_left(archived, since) if since else len(archived) - 1
-    return archived[max(n_earlier - 1, 0) :]
+    def after_gap(slot: Column, index: Column) -> Column:
+        skipped = slot.minute - F.coalesce(F.get("slots", index - 1).minute, F.lit(0)) - 1
+        return F.array_append(F.array_repeat(F.lit(None).cast("double"), skipped.cast("int")), slot.prior_move_sum)
 
+    sums = F.flatten(F.transform("slots", after_gap)).alias("prior_move_sums")
+    planned = days.join(packed, ["symbol", "live_date"], "left")
+    return planned.select("symbol", "k_adaptive", "pos_size", sums, F.col("live_date").alias("date"))
 
-def session_plans(bars: DataFrame, ends: Sequence[date], strategy: Strategy = STANDARD) -> DataFrame:
-    """One row per symbol and history end, with the slots (`minutes`) and their `prior_move_sums` as arrays."""
-    days, slots = _plans(bars, ends, strategy)
-    packed = slots.groupBy("symbol", "history_end").agg(
-        F.collect_list(F.struct("minute", "prior_move_sum")).alias("slots")
-    )
-    return days.join(packed, ["symbol", "history_end"], "left").select(
-        "symbol",
-        "history_end",
-        "k_adaptive",
-        "pos_size",
-        F.coalesce("slots.minute", F.array()).alias("minutes"),
-        F.coalesce("slots.prior_move_sum", F.array()).alias("prior_move_sums"),
-    )
+
+class PlanBook:
+    """The `session_plans` of one run. A date is planned when it is first asked for, and kept in a folder of its own."""
+
+    def __init__(self, history: DataFrame, strategy: Strategy) -> None:
+        self._history, self._strategy = history, strategy
+        self._folder = f"{work_folder(history.sparkSession, 'session-plans')}/plans"
+        self._planned: set[date] = set()
+
+    def for_dates(self, dates: Sequence[date]) -> DataFrame:
+        """The plans for these dates. No others are read."""
+        if missing := sorted(set(dates) - self._planned):
+            plans = session_plans(self._history, missing, self._strategy)
+            plans.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(self._folder)
+            self._planned.update(missing)
+        return read_or_empty(self._history.sparkSession, self._folder, PLANS).where(F.col("date").isin(list(dates)))
 
 
-def _plans(bars: DataFrame, ends: Sequence[date], strategy: Strategy) -> tuple[DataFrame, DataFrame]:
-    """The per-symbol and the per-slot part of the plans as of each history end."""
+def _plans(bars: DataFrame, dates: Sequence[date], strategy: Strategy) -> tuple[DataFrame, DataFrame]:
+    """The per-symbol and the per-slot part of the plans for each `live_date`."""
     sessions = features.pack_sessions(bars, strategy.zone)
     calibrated = sizing.with_target_vol(regime.with_split(session_volatility(sessions, strategy), strategy))
     # For the coming session, the previous volatility is that of the session just ended.
     coming = regime.with_regime(calibrated.withColumn("prev_rv", F.col("daily_rv")), strategy)
-    days = _latest_as_of(sizing.with_position_size(coming, strategy), SYMBOL, ends)
+    days = _latest_as_of(sizing.with_position_size(coming, strategy), SYMBOL, dates)
 
     moves = features.features_by_slot(sessions, strategy.zone)
     slot, length = noise.slot_keys(moves), prior_sessions(strategy)
@@ -70,17 +78,17 @@ def _plans(bars: DataFrame, ends: Sequence[date], strategy: Strategy) -> tuple[D
         sums = with_trailing(moves, slot, "move_from_open", length, {"prior_move_sum": F.sum})
     else:
         sums = moves.withColumn("prior_move_sum", F.lit(0.0))
-    slots = _latest_as_of(sums, slot, ends)
+    slots = _latest_as_of(sums, slot, dates)
     return days.where(F.col("k_adaptive").isNotNull()), slots.where(F.col("prior_move_sum").isNotNull())
 
 
-def _latest_as_of(rows: DataFrame, by: Keys, ends: Sequence[date]) -> DataFrame:
-    """Repeat each row for every `history_end` at which it is the latest of its series."""
+def _latest_as_of(rows: DataFrame, by: Keys, dates: Sequence[date]) -> DataFrame:
+    """Repeat each row for every `live_date` before which it is the latest of its series."""
     own, following = F.col("date"), F.col("next_date")
-    all_ends = F.lit(list(ends)).cast("array<date>")
-    in_force = F.filter(all_ends, lambda end: (own <= end) & (following.isNull() | (end < following)))
+    all_dates = F.lit(list(dates)).cast("array<date>")
+    in_force = F.filter(all_dates, lambda day: (own < day) & (following.isNull() | (day <= following)))
     return (
         rows.withColumn("next_date", F.lead("date").over(by_date(by)))
-        .where(following.isNull() | (following > F.array_min(all_ends)))
-        .withColumn("history_end", F.explode(in_force))
+        .where(following.isNull() | (following >= F.array_min(all_dates)))
+        .withColumn("live_date", F.explode(in_force))
     )

@@ -98,11 +98,17 @@ def walk_forward(bars: DataFrame, grid: ParameterGrid, strategy: Strategy = STAN
     """
     sessions = features.pack_sessions(bars, strategy.zone)
     days = regime.with_regime(session_volatility(sessions, strategy), strategy)
+    return monthly_picks(band_trades(sessions, days, grid, strategy), days, grid, strategy, min_days)
+
+
+def monthly_picks(
+    trades: DataFrame, days: DataFrame, grid: ParameterGrid, strategy: Strategy, min_days: int
+) -> DataFrame:
+    """The rows of `walk_forward`, from `band_trades` and every session's `prev_rv`."""
     trade = F.when(F.col("direction").isNotNull(), record(prev_rv=F.col("prev_rv"), net=signals.unit_net(strategy)))
     month = ["symbol", "month_start", *BAND_COLUMNS]
     traded = (
-        band_trades(sessions, days, grid, strategy)
-        .withColumn("month_start", F.trunc("date", "month"))
+        trades.withColumn("month_start", F.trunc("date", "month"))
         .groupBy(*month)
         .agg(F.count("*").alias("n_days"), F.collect_list(trade).alias("trades"))
     )
@@ -146,11 +152,14 @@ def overfit_probability(
     """
     sessions = features.pack_sessions(bars, strategy.zone)
     trades = band_trades(sessions, calibrate(session_volatility(sessions, strategy), strategy), grid, strategy)
-    n_bands = len(grid.k_base) * len(grid.noise_window)
+    return count_overfits(signals.with_daily_pnl(trades, strategy), len(grid.k_base) * len(grid.noise_window), n_blocks)
+
+
+def count_overfits(daily: DataFrame, n_bands: int, n_blocks: int) -> DataFrame:
+    """The rows of `overfit_probability`, from the `daily_pnl` of each symbol under each of its bands."""
     outcomes = F.sort_array(F.collect_list(F.struct(*BAND_COLUMNS, "daily_pnl"))).daily_pnl
     days = (
-        signals.with_daily_pnl(trades, strategy)
-        .groupBy("symbol", "date")
+        daily.groupBy("symbol", "date")
         .agg(outcomes.alias("pnls"))
         .where(F.size("pnls") == n_bands)
         .withColumn("day_no", F.row_number().over(by_date()) - 1)

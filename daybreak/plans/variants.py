@@ -6,9 +6,10 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybreak.functions.clock import session_date
 from daybreak.functions.statistics import sharpe
 from daybreak.functions.values import record
-from daybreak.operators import features, noise, signals
+from daybreak.operators import adjustments, features, noise, performance, signals
 from daybreak.operators.bars import resample
 from daybreak.operators.partitioning import salted_join
 from daybreak.plans.backtest import Backtest, backtest_sessions, calibrate, run_backtest, session_volatility
@@ -94,3 +95,25 @@ def revision_impact(bars: DataFrame, revisions: DataFrame, strategy: Strategy =
         .when(F.abs(new - old) > RESTATEMENT_TOLERANCE, "restated")
     )
     return days.select("symbol", "date", change.alias("change"), old, new).where(F.col("change").isNotNull())
+
+
+def adjustment_impact(bars: DataFrame, price_factors: DataFrame, strategy: Strategy = STANDARD) -> DataFrame:
+    """Daily PnL and equity on adjusted prices, beside each day's unadjusted PnL and the factor of its last bar.
+
+    Both versions are scored at once, and a symbol that no action affects only in one.
+    """
+    versions = F.when(F.col("is_affected"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    both = adjustments.with_price_factors(bars, price_factors).withColumn("is_adjusted", F.explode_outer(versions))
+    is_adjusted, pnl = F.col("is_adjusted"), F.col("daily_pnl")
+    priced = both.withColumn("price_factor", F.when(is_adjusted, F.col("price_factor")).otherwise(1.0))
+    run = run_backtest(adjustments.adjust_prices(priced), strategy, ("symbol", "is_adjusted"))
+    days = run.daily.groupBy("symbol", "date", "split").agg(
+        F.max(F.when(is_adjusted, pnl)).alias("daily_pnl"), F.min_by(pnl, is_adjusted).alias("unadjusted_pnl")
+    )
+    sessions = bars.groupBy("symbol", session_date("timestamp", strategy.zone).alias("day"))
+    last_bars = adjustments.with_price_factors(sessions.agg(F.max("timestamp").alias("timestamp")), price_factors)
+    factored = days.where(pnl.isNotNull()).join(last_bars.withColumnRenamed("day", "date"), ["symbol", "date"])
+    changed = (F.abs(pnl - F.col("unadjusted_pnl")) > RESTATEMENT_TOLERANCE).alias("changed")
+    return performance.with_equity(factored).select(
+        "symbol", "date", "split", "price_factor", "daily_pnl", "equity_curve", "unadjusted_pnl", changed
+    )

@@ -120,3 +120,58 @@ SELECT symbol, date,
 FROM ({DAILY_PNL_EQUITY}) AS earlier FULL JOIN ({equity_of(market.BAR_STORE_UPSERT)}) AS later USING (symbol, date)
 WHERE coalesce(abs(earlier.daily_pnl - later.daily_pnl) > 1e-10, true)
 """
+
+ADJUSTED_BARS = f"""
+WITH raw AS ({market.CLEAN_BARS}), actions AS (
+    SELECT DISTINCT *, timezone('UTC', timezone('America/New_York', effective_date::TIMESTAMP)) AS effective_at
+    FROM corporate_actions
+), factors AS (
+    SELECT actions.symbol, effective_at, if(isfinite(split_ratio) AND split_ratio > 0, 1 / split_ratio, 1)
+        * if(dividend > 0 AND dividend < close, 1 - dividend / close, 1) AS factor
+    FROM actions ASOF LEFT JOIN (FROM raw WHERE close IS NOT NULL) AS priced
+        ON actions.symbol = priced.symbol AND effective_at > timestamp
+)
+SELECT raw.symbol, timestamp, coalesce(product(factor ORDER BY effective_at DESC, factor), 1) AS price_factor,
+    any_value(open) * price_factor AS open, any_value(close) * price_factor AS close
+FROM raw LEFT JOIN factors ON raw.symbol = factors.symbol AND timestamp < effective_at
+GROUP BY 1, 2
+"""
+
+SPLIT_ADJUSTED_BACKTEST = f"""
+WITH last_bars AS (
+    SELECT symbol, timestamp::DATE AS date, arg_max(price_factor, timestamp) AS price_factor
+    FROM ({ADJUSTED_BARS})
+    GROUP BY 1, 2
+)
+SELECT symbol, date, adjusted.split, price_factor, adjusted.daily_pnl, adjusted.equity_curve,
+    plain.daily_pnl AS unadjusted_pnl, abs(adjusted.daily_pnl - plain.daily_pnl) > 1e-10 AS changed
+FROM ({equity_of(ADJUSTED_BARS)}) AS adjusted
+JOIN ({DAILY_PNL_EQUITY}) AS plain USING (symbol, date)
+JOIN last_bars USING (symbol, date)
+"""
+
+CUSTOM_STRATEGY_BACKTEST = f"""
+WITH {stages()}, levels AS (
+    SELECT symbol, date, lag(max(high)) OVER days AS top, lag(min(low)) OVER days AS bottom,
+        lag(median(volume)) OVER days AS usual
+    FROM clocked
+    GROUP BY 1, 2
+    WINDOW days AS (PARTITION BY symbol ORDER BY date)
+), breaches AS (
+    SELECT symbol, timestamp, date, time, ret, CASE WHEN time BETWEEN '10:00:00' AND '15:30:00' AND volume > usual
+        THEN CASE WHEN bars.close > top THEN 1e0 WHEN bars.close < bottom THEN -1e0 END END AS signal
+    FROM features JOIN bars USING (symbol, timestamp) JOIN levels USING (symbol, date)
+    WHERE top + bottom + usual IS NOT NULL
+), positions AS (
+    SELECT *, if(time = '16:00:00', 0, coalesce(first_value(signal IGNORE NULLS) OVER so_far, 0)) AS position_ext
+    FROM breaches
+    WINDOW so_far AS (PARTITION BY symbol, date ORDER BY timestamp)
+), net AS (
+    SELECT *, position_ext * ret - abs(position_ext - lag(position_ext, 1, 0) OVER day) / 10000 AS strategy_ret_ext
+    FROM positions
+    WINDOW day AS (PARTITION BY symbol, date ORDER BY timestamp)
+)
+SELECT symbol, timestamp, date, split, {market.VALUES}, position_ext, strategy_ret_ext,
+    coalesce(sum(strategy_ret_ext) OVER (PARTITION BY symbol, date), 0) AS daily_pnl
+FROM net JOIN bars USING (symbol, timestamp) JOIN regime USING (symbol, date)
+"""

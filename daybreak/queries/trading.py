@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybreak.functions.clock import session_date
+from daybreak.jobs import account
 from daybreak.jobs.backtests import plan_next_session
 from daybreak.operators import deliveries, orders, performance, sizing
 from daybreak.plans.backtest import daily_regime, run_backtest
@@ -17,7 +19,7 @@ from daybreak.strategy import STANDARD
 from daybreak.streaming.feed_health import DeliveryAudit, SilenceWatch
 from daybreak.streaming.live_bars import LiveBarTable, VolatilityWatch
 from daybreak.streaming.tick_bars import TickBarBuilder
-from daybreak.streaming.trader import TradingDesk, first_poll_date
+from daybreak.streaming.trader import TradingDesk
 
 SESSION_AS_OF = datetime(2026, 4, 10, 17, 0, tzinfo=UTC)
 
@@ -53,6 +55,18 @@ def edge_after_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.edge_after_slippage(daily, order_slippage(spark, data_dir))
 
 
+def fill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sent order against the broker's fills, and how far the assumed holding has drifted from the real one."""
+    order_log, fills = (read_table(spark, data_dir, name) for name in ("order_log", "order_fills"))
+    return account.reconcile_fills(order_log, fills, work_folder(spark, "reconciliation")).table
+
+
+def account_pnl_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fills really earned, realised and unrealised, and what was held at the end of each day."""
+    tables = (read_table(spark, data_dir, name) for name in ("order_log", "order_fills", "trade_ticks"))
+    return account.state_pnl(*tables, work_folder(spark, "statement")).table
+
+
 def next_session_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return each symbol's band multiplier, size and noise per slot for the coming session."""
     return plan_next_session(read_table(spark, data_dir, "minute_bars"), work_folder(spark, "plan")).table
@@ -75,7 +89,7 @@ def live_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_backtest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where late data and the later start of the live session made live targets differ from the backtest's."""
-    since = first_poll_date(read_table(spark, data_dir, "live_bars"))
+    since = read_table(spark, data_dir, "live_bars").agg(session_date(F.min("polled_at"))).first()[0]
     on_live_days = _scored(spark, data_dir).where(F.col("date") >= F.lit(since))
     return orders.live_drift(stream_target_positions(spark, data_dir), on_live_days)
 
@@ -122,7 +136,6 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_trading(spark: SparkSession, data_dir: str) -> TradingDesk:
     desk = TradingDesk(spark, work_folder(spark, "trading"))
-    since = first_poll_date(read_table(spark, data_dir, "live_bars"))
     feed, history = stream_table(spark, data_dir, "live_bars"), read_table(spark, data_dir, "minute_bars")
-    desk.start(feed, history, since=since, interval=None).awaitTermination()
+    desk.start(feed, history, interval=None).awaitTermination()
     return desk

@@ -1,5 +1,6 @@
-"""Upserts into a Parquet table that is partitioned by a date column."""
+"""A Parquet table that takes upserts at the cost of the rows that they bring."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.operators.bars import latest_versions
-from daybreak.operators.series import Keys, distinct_dates
+from daybreak.operators.series import Keys
 from daybreak.sources import storage
 
+BASE = 0
+# A partition is worth compacting once this many revisions lie on top of its base.
+MAX_REVISIONS = 16
+
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A plain Parquet table with one folder per day or month, one row per key, and one writer at a time.
+    """One row per key, kept in folders `<partition>=<date>/revision=<n>` by one writer at a time.
+
+    A write adds a revision and leaves all else alone, and readers take each key's latest version. Compaction folds a
+    partition's revisions into its base, revision 0.
 
     Attributes:
         schema: The columns, `partition` included.
         key: The columns that identify a row.
-        version: Columns that identify and order a row's versions. Without them the incoming row always wins.
+        version: Columns that identify and order a row's versions. Without them the latest revision wins.
         partition: The date column that names the folders. It must follow from the key.
     """
 
@@ -30,46 +38,82 @@ class DatedTable:
     version: Keys = ()
     partition: str = "date"
 
-    def read(self, partitions: Sequence[date] | None = None) -> DataFrame:
-        """The whole table, or only some of its partitions. A table never written to is empty."""
-        rows = storage.read_or_empty(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
+    def read(self, partitions: Sequence[date] | None = None, before: int | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it is or as it was `before` a revision. At first it is empty."""
+        folders = self._folders(partitions, before)
+        base = self._scan([folder for folder, (_, revision) in folders.items() if revision == BASE])
+        revised = {folder: day for folder, (day, revision) in folders.items() if revision != BASE}
+        if not revised:
+            return base.drop("revision")
+        # With the partition in the key, a filter on it reaches the scan.
+        key = list(dict.fromkeys((*self.key, self.partition)))
+        changes = self._scan(list(revised))
+        if self.version or len(revised) == len(folders):
+            is_revised = F.col(self.partition).isin(sorted(set(revised.values())))
+            changes, untouched = changes.unionByName(base.where(is_revised)), base.where(~is_revised)
+        else:
+            untouched = base.join(changes, key, "left_anti")
+        return latest_versions(changes, (*self.version, "revision"), key).unionByName(untouched).drop("revision")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows with distinct keys, rewriting only their partitions. Doing so twice changes nothing.
+    def written_rows(self, partitions: Sequence[date], before: int | None = None) -> DataFrame:
+        """Like `read`, but superseded and repeated rows may be among them, which saves a shuffle."""
+        return self._scan(list(self._folders(partitions, before))).drop("revision")
 
-        Replacing a partition is not atomic. The merged partitions are therefore written aside and noted in a marker
-        first, from which `recover` finishes an upsert that was stopped half-way.
-        """
-        if not storage.exists(self.spark, self.path):
-            self._replace_partitions(rows)
-            return
+    def last_revision(self) -> int | None:
+        """The greatest revision with any rows, or None if there are none."""
+        return max((revision for _, revision in self._folders().values()), default=None)
+
+    def upsert(self, rows: DataFrame, revision: int) -> None:
+        """Insert or replace rows with distinct keys. Writing a revision again replaces it, so it is safe to repeat."""
         self.recover()
-        touched = distinct_dates(rows, self.partition)
-        if not touched:
-            return
-        staged = storage.StagedRows(self._merged(self.read(touched), rows), f"{self.path}/_staged")
-        storage.write_marker(self.spark, f"{self.path}/_pending", staged.name)
+        # Rebalancing gives a light partition one file and splits a heavy one over many tasks.
+        arranged = rows.withColumn("revision", F.lit(revision)).hint("rebalance", self.partition)
+        writer = arranged.sortWithinPartitions(self.partition, "revision", *self.key).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition, "revision").parquet(self.path)
+
+    def compact(self, until: date = date.max, min_revisions: int = MAX_REVISIONS) -> None:
+        """Compact the partitions before `until` that have at least `min_revisions` on top of their base.
+
+        Replacing a folder is not atomic. Its rows are therefore written aside and noted in a marker first, from which
+        `recover` finishes a compaction that was stopped half-way.
+        """
         self.recover()
-        staged.discard()
+        counts = Counter(day for day, revision in self._folders().values() if revision != BASE and day < until)
+        for day in sorted(day for day, count in counts.items() if count >= min_revisions):
+            staged = storage.StagedRows(self.read([day]).drop(self.partition), f"{self.path}/_staged")
+            storage.write_marker(self.spark, f"{self.path}/_pending", f"{day} {staged.name}")
+            self.recover()
+            staged.discard()
 
     def recover(self) -> None:
-        """Put staged partitions in place, if any are pending."""
+        """Put a staged partition in place, if one is pending. A writer that reads first must call this itself."""
         pending = storage.read_marker(self.spark, f"{self.path}/_pending")
         if pending:
-            self._replace_partitions(self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{pending}"))
+            day, name = pending.split()
+            self._replace_partition(day, self.spark.read.parquet(f"{self.path}/_staged/{name}"))
             storage.write_marker(self.spark, f"{self.path}/_pending")
 
-    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """Only the stored rows that share a key with an incoming one are compared; the rest pass through."""
-        keys, newest = rows.select(*self.key), rows
-        if self.version:
-            rivals = stored.join(keys, list(self.key), "left_semi")
-            newest = latest_versions(rivals.unionByName(rows), self.version, self.key)
-        return stored.join(keys, list(self.key), "left_anti").unionByName(newest)
+    def _replace_partition(self, day: str, rows: DataFrame) -> None:
+        arranged = rows.withColumn("revision", F.lit(BASE)).sortWithinPartitions(
+            "revision", *(name for name in self.key if name != self.partition)
+        )
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("revision").parquet(f"{self.path}/{self.partition}={day}")
 
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        # Rebalancing gives a light partition one file and splits a heavy one over many tasks.
-        arranged = rows.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.key)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
+    def _folders(
+        self, partitions: Sequence[date] | None = None, before: int | None = None
+    ) -> dict[str, tuple[date, int]]:
+        """The partition and revision of each folder. Other partitions than those asked for are not looked into."""
+        days = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
+        folders = {}
+        for folder in storage.matching(self.spark, f"{self.path}/{self.partition}={days}/revision=*"):
+            day, revision = (name.partition("=")[2] for name in folder.split("/")[-2:])
+            if before is None or int(revision) < before:
+                folders[folder] = date.fromisoformat(day), int(revision)
+        return folders
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, revision long"
+        if not folders:
+            return storage.literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

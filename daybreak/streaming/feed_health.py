@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybreak.operators import deliveries
-from daybreak.operators.bars import latest_versions
+from daybreak.operators.series import distinct_dates
 from daybreak.strategy import STANDARD, Strategy
-from daybreak.streaming.live_bars import STORED_BARS
+from daybreak.streaming.live_bars import LiveBarTable, only_accepted
 from daybreak.streaming.running import BatchLog, Carryover, start_batches
 
 COUNTS = ("n_rows", *(f"n_{verdict}" for verdict in deliveries.VERDICTS))
@@ -24,7 +24,7 @@ SILENCES = "symbol string, silent_from timestamp, resumed_at timestamp, silent_s
 
 @dataclass(frozen=True)
 class DeliveryAudit:
-    """Counts the feed's deliveries by verdict under `folder`. It remembers the bars of each symbol's latest day."""
+    """Counts the feed's deliveries by verdict under `folder`, beside a table of the bars that they brought."""
 
     spark: SparkSession
     folder: str
@@ -39,23 +39,17 @@ class DeliveryAudit:
         return self._counts.read().groupBy("symbol", "date").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._known_bars.received_by(batch_id)
+        dates, store = distinct_dates(batch), LiveBarTable(self.spark, self.folder, self.strategy)
+        known = store.known_before(batch, batch_id, dates)
         earlier = known.withColumns({"accepted": F.lit(True), "is_new": F.lit(False)})
         rows = earlier.unionByName(batch.withColumn("is_new", F.lit(True)).select(*earlier.columns))
         self._counts.append(deliveries.verdict_counts(deliveries.with_verdict(rows).where("is_new")), batch_id)
-
-        latest_days = rows.groupBy("symbol").agg(F.max("date").alias("date"))
-        current = rows.where("accepted").join(latest_days, ["symbol", "date"], "left_semi").select(*known.columns)
-        self._known_bars.leave(latest_versions(current, deliveries.DELIVERY_ORDER), batch_id)
+        store.merge(only_accepted(batch), batch_id, dates)
 
     @property
     def _counts(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/delivery_counts", DAILY_COUNTS)
 
-    @property
-    def _known_bars(self) -> Carryover:
-        return Carryover(self.spark, f"{self.folder}/known_bars", STORED_BARS)
-
 
 @dataclass(frozen=True)
 class SilenceWatch:

@@ -1,7 +1,9 @@
 """Tables that follow the live feed: its bars in their latest version, and each session's volatility so far."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from daybreak.operators.series import distinct_dates
 from daybreak.sources import schemas
 from daybreak.sources.dated_table import DatedTable
 from daybreak.strategy import STANDARD, Strategy
-from daybreak.streaming.running import start_batches
+from daybreak.streaming.running import revision_of, start_batches
 
 STORED_BARS = f"{schemas.BARS}, polled_at timestamp, delivery_id long, date date"
 SESSION_VOLATILITY = "symbol string, date date, n_bars long, session_rv double, target_vol double, high_vol boolean"
@@ -23,14 +25,20 @@ SESSION_VOLATILITY = "symbol string, date date, n_bars long, session_rv double,
 
 def accepted_bars(feed: DataFrame, strategy: Strategy = STANDARD) -> DataFrame:
     """The clean deliveries that belong to their poll's session."""
-    return with_session(feed, strategy).where("accepted").select(*BAR_COLUMNS, *DELIVERY_ORDER, "date")
+    return only_accepted(with_session(feed, strategy))
+
+
+def only_accepted(deliveries: DataFrame) -> DataFrame:
+    """The accepted rows of `with_session`, with the columns in which they are stored."""
+    return deliveries.where("accepted").select(*BAR_COLUMNS, *DELIVERY_ORDER, "date")
 
 
 @dataclass(frozen=True)
 class LiveBarTable:
     """Keeps the latest version of every accepted bar in a table under `folder`.
 
-    Versions are compared on every merge, so neither the order of arrival nor a repeated batch changes the table.
+    A batch only appends its own bars. Versions are compared on reading, so neither the order of arrival nor a repeated
+    batch changes the table. A day is compacted once the feed has moved on from it.
     """
 
     spark: SparkSession
@@ -39,13 +47,20 @@ class LiveBarTable:
 
     def start(self, feed: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume the ingest."""
-        accepted = accepted_bars(feed, self.strategy)
-        return start_batches(accepted, lambda batch, _: self.merge(batch), self.folder, interval)
+        return start_batches(accepted_bars(feed, self.strategy), self.merge, self.folder, interval)
+
+    def merge(self, accepted: DataFrame, batch_id: int, dates: Sequence[date] | None = None) -> None:
+        """Upsert one batch of `accepted_bars`. Passing its `dates`, in order, saves looking them up."""
+        dates = distinct_dates(accepted) if dates is None else dates
+        if dates:
+            self.table.upsert(latest_versions(accepted, DELIVERY_ORDER), revision_of(batch_id))
+            self.table.compact(until=dates[0])
 
-    def merge(self, accepted: DataFrame) -> None:
-        """Upsert one batch of `accepted_bars`."""
-        if not accepted.isEmpty():
-            self.table.upsert(latest_versions(accepted, DELIVERY_ORDER))
+    def known_before(self, batch: DataFrame, batch_id: int, dates: Sequence[date]) -> DataFrame:
+        """What earlier batches stored of the sessions that a batch touches, superseded versions included."""
+        self.table.recover()
+        stored = self.table.written_rows(dates, before=revision_of(batch_id))
+        return stored.join(batch.select("symbol", "date").distinct(), ["symbol", "date"], "left_semi")
 
     def bars(self) -> DataFrame:
         """The stored bars, each with the poll that brought it."""
@@ -72,18 +87,18 @@ class VolatilityWatch:
     def start(self, feed: DataFrame, target_vols: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume the watch. `target_vols` is read for every batch, so it should be a stored table."""
         accepted = accepted_bars(feed, self.strategy)
-        return start_batches(accepted, lambda batch, _: self._update(batch, target_vols), self.folder, interval)
+        return start_batches(accepted, partial(self._update, target_vols), self.folder, interval)
 
     def sessions(self) -> DataFrame:
         """Every session so far; `high_vol` marks those that would cut the next session's size."""
         return self._table.read().select("symbol", "date", "n_bars", "session_rv", "target_vol", "high_vol")
 
-    def _update(self, accepted: DataFrame, target_vols: DataFrame) -> None:
+    def _update(self, target_vols: DataFrame, accepted: DataFrame, batch_id: int) -> None:
         dates = distinct_dates(accepted)
         if not dates:
             return
         store = LiveBarTable(self.spark, self.folder, self.strategy)
-        store.merge(accepted)
+        store.merge(accepted, batch_id, dates)
         touched = accepted.select("symbol", "date").distinct()
         bars = store.table.read(dates).join(touched, ["symbol", "date"], "left_semi")
         volatility = rules.realized_vol(F.stddev_samp("ret"), self.strategy)
@@ -94,7 +109,8 @@ class VolatilityWatch:
             .join(target_vols, "symbol", "left")
         )
         is_high = rules.is_high_vol(F.col("target_vol"), F.col("session_rv"), self.strategy)
-        self._table.upsert(sessions.withColumn("high_vol", is_high))
+        self._table.upsert(sessions.withColumn("high_vol", is_high), revision_of(batch_id))
+        self._table.compact(until=dates[0])
 
     @property
     def _table(self) -> DatedTable:

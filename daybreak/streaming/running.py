@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from daybreak.sources import storage
 
 POLL_INTERVAL = timedelta(seconds=60)
-EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def start_batches(
@@ -23,19 +22,13 @@ def start_batches(
     """
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
     if interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
-
-    # A batch without rows would only release old state, which can wait for the next one with rows. A stream copies
-    # the session's settings as it starts, so the caller's own value is put back at once.
-    settings = rows.sparkSession.conf
-    callers_value = settings.get(EMPTY_BATCHES)
-    settings.set(EMPTY_BATCHES, "false")
-    try:
-        return writer.start()
-    finally:
-        settings.set(EMPTY_BATCHES, callers_value)
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds").start()
+
+
+def revision_of(batch_id: int) -> int:
+    """The revision of a `DatedTable` that a micro-batch writes."""
+    return batch_id + 1
 
 
 @dataclass(frozen=True)

@@ -1,128 +1,78 @@
 """Each poll's target position, from the live session so far and a plan made from history.
 
-Streaming state holds the day's bars. Each micro-batch turns a session into one row, its known bars followed by its
-new deliveries, so that the plan's arrays are joined to it once rather than to every delivery.
+A session's bars become one array of versions, each with the span of polls in which it was the latest. Every poll then
+picks its own view of the session from that array and scores it with the backtest's formulas, all within the JVM.
 """
 
-import math
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
-from datetime import date
-from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.functions import rules
-from daybreak.functions.clock import seconds
+from daybreak.functions.clock import second_of_day
+from daybreak.functions.values import let, record
+from daybreak.operators.bars import latest_versions
 from daybreak.operators.orders import with_target_shares
+from daybreak.operators.partitioning import spread
 from daybreak.plans.session_plan import prior_sessions
 from daybreak.strategy import STANDARD, Strategy
-from daybreak.streaming.sessions import EARLIER_BATCH, NO_PRICE, NOT_ACCEPTED, session_updates
-
-SCORED_POLLS = "symbol string, date date, pos_size double, poll long, stamp long, second long, direction double"
-
 
-class Bar(NamedTuple):
-    """A live bar: its instant in microseconds, its second of the day, and its prices."""
-
-    stamp: int
-    second: int
-    open: float
-    close: float
+SESSION = ["symbol", "date"]
 
 
 def target_positions(
-    feed: DataFrame, plans: DataFrame, history_ends: Sequence[date], strategy: Strategy = STANDARD
+    polls: DataFrame, accepted: DataFrame, plans: DataFrame, strategy: Strategy = STANDARD
 ) -> DataFrame:
-    """A stream of one target per poll whose session has a scored bar.
+    """One target per poll whose session has a scored bar.
 
     Args:
-        plans: `session_plans` for `history_ends`. A day uses the latest one that ends before it.
+        polls: `symbol`, `date` and `polled_at` of the polls to score; repeats count once.
+        accepted: The accepted deliveries of those sessions. Of earlier polls, each bar's latest version is enough.
+        plans: `session_plans` for the dates of the polls.
     """
-    sessions = session_updates(feed, strategy)
-    earlier_ends = F.filter(F.lit(list(history_ends)).cast("array<date>"), lambda end: end < F.col("date"))
-    planned = sessions.withColumn("history_end", F.array_max(earlier_ends)).join(plans, ["symbol", "history_end"])
-
-    def score_sessions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [row for session in batch.itertuples() for row in _score_polls(session, strategy)]
-            if rows:
-                yield pd.DataFrame(rows)
-
-    polls = planned.mapInPandas(score_sessions, SCORED_POLLS)
+    sessions = spread(polls.select(*SESSION, "polled_at").distinct(), *SESSION).groupBy(*SESSION)
+    planned = sessions.agg(F.collect_list("polled_at").alias("polls")).join(_versions(accepted, strategy), SESSION)
+    polled = planned.join(plans, SESSION).withColumn("polled_at", F.explode_outer("polls"))
+    now = F.col("polled_at")
+    known = F.filter("versions", lambda bar: (bar.since <= now) & F.coalesce(now < bar.until, F.lit(True)))
+    scored = polled.select(*SESSION, now, "pos_size", F.inline(let(known, lambda bars: _latest(bars, strategy))))
     base_position = F.when(rules.is_flattened(F.col("second"), strategy), 0.0).otherwise(F.col("direction"))
-    targets = polls.select(
-        "symbol",
-        "date",
-        F.timestamp_micros("poll").alias("polled_at"),
-        F.timestamp_micros("stamp").alias("bar_timestamp"),
-        rules.sized(base_position, F.col("pos_size")).alias("position_ext"),
+    position = rules.sized(base_position, F.col("pos_size")).alias("position_ext")
+    return with_target_shares(scored.select(*SESSION, now, F.col("timestamp").alias("bar_timestamp"), position))
+
+
+def _versions(accepted: DataFrame, strategy: Strategy) -> DataFrame:
+    """Each session's `versions` in order of their bars. A delivery that changes neither price makes no new version."""
+    deliveries = accepted.select(*SESSION, "timestamp", "polled_at", "delivery_id", "open", "close")
+    once_per_poll = latest_versions(deliveries, ("delivery_id",), (*SESSION, "timestamp", "polled_at"))
+    same_bar, prices = Window.partitionBy(*SESSION, "timestamp").orderBy("polled_at"), F.struct("open", "close")
+    changes = once_per_poll.withColumn("is_change", ~prices.eqNullSafe(F.lag(prices).over(same_bar))).where("is_change")
+    version = record(
+        timestamp=F.col("timestamp"),
+        since=F.col("polled_at"),
+        until=F.lead("polled_at").over(same_bar),
+        second=second_of_day("timestamp", strategy.zone),
+        open=F.col("open"),
+        close=F.col("close"),
     )
-    return with_target_shares(targets)
-
-
-class LiveSession:
-    """Finds the first touch in one day's bars while they keep arriving, late and corrected ones included.
-
-    What was found up to each bar is remembered, so a poll only looks at the bars from its earliest change on.
-    """
+    packed = changes.withColumn("version", version).groupBy(*SESSION)
+    return packed.agg(F.sort_array(F.collect_list("version")).alias("versions"))
 
-    def __init__(self, multiplier: float, prior_move_sums: Mapping[int, float], strategy: Strategy) -> None:
-        self._multiplier, self._prior_move_sums, self._strategy = multiplier, prior_move_sums, strategy
-        self._unplanned_sum = None if prior_sessions(strategy) else 0.0
-        self._entry_window = range(seconds(strategy.entry_start), seconds(strategy.entry_end) + 1)
-        self._bars: list[Bar] = []
-        self._progress: list[tuple[Bar | None, float]] = [(None, 0.0)]
-        self._open_price = NO_PRICE
 
-    def deliver(self, bar: Bar) -> None:
-        """Insert a bar, or replace its earlier version."""
-        index = bisect_left(self._bars, bar.stamp, key=itemgetter(0))
-        is_known = index < len(self._bars) and self._bars[index].stamp == bar.stamp
-        if not is_known or self._bars[index] != bar:
-            self._bars[index : index + is_known] = [bar]
-            del self._progress[index + 1 :]
+def _latest(bars: Column, strategy: Strategy) -> Column:
+    """A list of at most one entry: the last of a session's bars that has bands, and the direction of its entry."""
 
-    def latest(self) -> tuple[Bar | None, float]:
-        """The last bar that has bands, if any, and the direction of the entry up to it (0 without one)."""
-        open_price = next((bar.open for bar in self._bars if bar.open != NO_PRICE), NO_PRICE)
-        if open_price != self._open_price:
-            self._open_price = open_price
-            del self._progress[1:]
-        for minute in range(len(self._progress), len(self._bars) + 1):
-            last_scored, direction = self._progress[-1]
-            bar = self._bars[minute - 1]
-            signal = self._signal(bar, minute)
-            self._progress.append((last_scored, direction) if signal is None else (bar, direction or signal))
-        return self._progress[-1]
+    def from_open(open_price: Column) -> Column:
+        def noise(bar: Column, index: Column) -> Column:
+            earlier = F.get("prior_move_sums", index) if prior_sessions(strategy) else F.lit(0.0)
+            own = F.lit(0.0) if strategy.prior_noise else rules.move_from_open(bar.close, open_price)
+            return (earlier + own) / strategy.noise_window
 
-    def _signal(self, bar: Bar, minute: int) -> float | None:
-        """1 or -1 for a breach in the entry window, 0 for any other bar with bands, None for one without."""
-        move_sum = self._prior_move_sums.get(minute, self._unplanned_sum)
-        is_priced = NO_PRICE not in (bar.close, self._open_price)
-        if move_sum is None or not (is_priced or self._strategy.prior_noise):
-            return None
-        if not is_priced or bar.second not in self._entry_window:
-            return 0.0
-        if not self._strategy.prior_noise:
-            move_sum += abs(bar.close / self._open_price - 1)
-        width = self._multiplier * (move_sum / self._strategy.noise_window) if move_sum else 0.0
-        is_inside = self._open_price * (1 - width) <= bar.close <= self._open_price * (1 + width)
-        return 0.0 if is_inside else math.copysign(1.0, bar.close - self._open_price)
+        def breaches(bar: Column, index: Column) -> Column:
+            bands = rules.noise_bands(open_price, F.col("k_adaptive"), noise(bar, index))
+            return rules.in_entry_window(bar.second, strategy) & rules.band_breach(bar.close, *bands).isNotNull()
 
+        direction = F.coalesce(F.signum(F.get(F.filter(bars, breaches), 0).close - open_price), F.lit(0.0))
+        last = F.slice(F.filter(bars, lambda bar, index: noise(bar, index).isNotNull()), -1, 1)
+        return F.transform(last, lambda bar: bar.withField("direction", direction))
 
-def _score_polls(session: tuple, strategy: Strategy) -> Iterator[tuple]:
-    prior_move_sums = dict(zip(session.minutes.tolist(), session.prior_move_sums.tolist()))
-    live = LiveSession(session.k_adaptive, prior_move_sums, strategy)
-    bars = map(Bar, *(getattr(session, name).tolist() for name in Bar._fields))
-    for poll, delivered in groupby(zip(session.poll.tolist(), bars), key=itemgetter(0)):
-        for _, bar in delivered:
-            if bar.second != NOT_ACCEPTED:
-                live.deliver(bar)
-        last_scored, direction = live.latest()
-        if last_scored and poll != EARLIER_BATCH:
-            yield session.symbol, session.date, session.pos_size, poll, last_scored.stamp, last_scored.second, direction
+    return let(F.coalesce(F.get(bars, 0).open, F.get(F.array_compact(bars.open), 0)), from_open)

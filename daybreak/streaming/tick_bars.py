@@ -3,38 +3,34 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybreak.functions.clock import interval_start, session_date
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY
-from daybreak.operators.ticks import TRADE_COLUMNS, minute_bars
+from daybreak.operators.ticks import TRADE_COLUMNS, minute_bars, valid_trades
 from daybreak.sources import schemas
 from daybreak.sources.dated_table import DatedTable
-from daybreak.streaming.running import BatchLog, Carryover, start_batches
+from daybreak.streaming.running import BatchLog, revision_of, start_batches
 
-OPEN_TRADES = "trade_id long, symbol string, timestamp timestamp, price double, size long, reported_at timestamp"
+TIMELY_TRADES = "trade_id long, symbol string, timestamp timestamp, price double, size long, minute long, date date"
 
 
 @dataclass(frozen=True)
 class TickBarBuilder:
     """Keeps a table of minute bars under `folder`, and one of the trades that came too late for them.
 
-    The trades of minutes that can still change are carried from batch to batch, and those minutes' bars are rebuilt
-    whole. So the newest minutes are in the table at once, a repeated trade counts once wherever it falls, and
-    however large a backlog is, only its last few minutes are kept as state.
+    Timely trades are appended to a table of their own, and every minute that a batch touches is rebuilt whole. So the
+    newest minutes are in the table at once, a repeated trade counts once, and the order of arrival does not matter.
 
     Attributes:
         grace: How long after the end of its minute a trade may be reported.
-        disorder: How far a row may trail the newest `reported_at` in the stream. A trade that trails further finds
-            its minute closed, and is set aside as well.
     """
 
     spark: SparkSession
     folder: str
     grace: timedelta = timedelta(minutes=5)
-    disorder: timedelta = timedelta(minutes=10)
 
     def start(self, ticks: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume building bars."""
@@ -45,41 +41,36 @@ class TickBarBuilder:
         return self._bars.read().select(*BAR_COLUMNS)
 
     def late_trades(self) -> DataFrame:
-        """The trades set aside so far, each with its `reason`."""
+        """The trades set aside so far."""
         return self._late_trades.read().distinct()
 
     def _add_batch(self, ticks: DataFrame, batch_id: int) -> None:
-        carried = self._open_trades.received_by(batch_id)
-        is_late = F.unix_micros("reported_at") > self._deadline()
-        judged = ticks.withColumn(
-            "reason", F.when(is_late, "reported_late").when(~self._is_open_after(carried), "minute_closed")
-        )
-        self._late_trades.append(judged.where(F.col("reason").isNotNull()).distinct(), batch_id)
-
-        trades = judged.where(F.col("reason").isNull()).select(*TRADE_COLUMNS, "reported_at").unionByName(carried)
-        self._bars.upsert(minute_bars(trades).withColumn("date", session_date("timestamp")))
-        self._open_trades.leave(trades.where(self._is_open_after(trades)).distinct(), batch_id)
-
-    def _deadline(self) -> Column:
-        """The last instant, in microseconds, at which a row's trade may be reported."""
+        minute, date = F.unix_micros(interval_start("timestamp")), session_date("timestamp")
         allowance = (timedelta(minutes=1) + self.grace) // timedelta(microseconds=1)
-        return F.unix_micros(interval_start("timestamp")) + allowance
-
-    def _is_open_after(self, seen: DataFrame) -> Column:
-        """Whether a row's minute can still change once these timely trades have been seen."""
-        newest = seen.agg(F.max(F.unix_micros("reported_at"))).first()[0]
-        if newest is None:
-            return F.lit(True)
-        return self._deadline() >= newest - self.disorder // timedelta(microseconds=1)
+        is_late = F.unix_micros("reported_at") > minute + allowance
+        self._late_trades.append(ticks.where(is_late).distinct(), batch_id)
+
+        trades = valid_trades(ticks.where(~is_late)).select(*TRADE_COLUMNS, minute.alias("minute"), date.alias("date"))
+        dates, first, last = trades.agg(F.sort_array(F.collect_set("date")), F.min("minute"), F.max("minute")).first()
+        if not dates:
+            return
+        revision = revision_of(batch_id)
+        self._trades.upsert(trades, revision)
+        # The range lets the scan skip the files of batches that lie wholly before or after this one.
+        nearby = self._trades.written_rows(dates, before=revision).where(F.col("minute").between(first, last))
+        earlier = nearby.join(trades.select("symbol", "minute").distinct(), ["symbol", "minute"], "left_semi")
+        self._bars.upsert(minute_bars(trades.unionByName(earlier)).withColumn("date", date), revision)
+        for table in (self._trades, self._bars):
+            table.compact(until=dates[0])
 
     @property
     def _bars(self) -> DatedTable:
         return DatedTable(self.spark, f"{self.folder}/bars", f"{schemas.BARS}, date date", BAR_KEY)
 
     @property
-    def _late_trades(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/late_trades", f"{schemas.TRADE_TICKS}, reason string")
+    def _trades(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/timely_trades", TIMELY_TRADES, ("minute", "trade_id"))
 
     @property
-    def _open_trades(self) -> Carryover:
-        return Carryover(self.spark, f"{self.folder}/open_trades", OPEN_TRADES)
+    def _late_trades(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/late_trades", schemas.TRADE_TICKS)

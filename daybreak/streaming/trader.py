@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybreak.functions.clock import session_date
 from daybreak.operators.bars import latest_versions, select_symbols
+from daybreak.operators.deliveries import with_session
 from daybreak.operators.orders import order_intents
-from daybreak.operators.series import SYMBOL
-from daybreak.plans.session_plan import history_ends, session_plans
-from daybreak.sources.storage import materialize
+from daybreak.operators.series import SYMBOL, distinct_dates
+from daybreak.plans.session_plan import PlanBook
+from daybreak.session import run_together
 from daybreak.strategy import STANDARD, Strategy
+from daybreak.streaming.live_bars import LiveBarTable, only_accepted
 from daybreak.streaming.running import POLL_INTERVAL, BatchLog, Carryover, start_batches
 from daybreak.streaming.targets import target_positions
 
@@ -23,17 +25,13 @@ ORDERS = "symbol string, polled_at timestamp, side string, qty long, time_in_for
 HOLDINGS = "symbol string, polled_at timestamp, holding long"
 
 
-def first_poll_date(deliveries: DataFrame, strategy: Strategy = STANDARD) -> date | None:
-    """The earliest day in a feed's backlog, read as a batch; None if there is no backlog."""
-    return deliveries.agg(session_date(F.min("polled_at"), strategy.zone)).first()[0]
-
-
 @dataclass(frozen=True)
 class TradingDesk:
     """Keeps append-only tables of targets and orders under `folder`, with all that is needed to resume.
 
     Every symbol starts with no shares, and an order is taken as filled. A late or corrected bar changes later
-    targets only; no order is ever withdrawn.
+    targets only; no order is ever withdrawn. Each symbol's polls must arrive whole and in order, but one symbol may
+    trail another by any time. No state is held in memory: a batch reads only the stored bars of its own dates.
     """
 
     spark: SparkSession
@@ -45,23 +43,19 @@ class TradingDesk:
         feed: DataFrame,
         history: DataFrame,
         symbols: Sequence[str] | None = None,
-        since: date | None = None,
         interval: timedelta | None = POLL_INTERVAL,
     ) -> StreamingQuery:
-        """Start or resume trading. History is read once, so restart the job after the archive has grown.
+        """Start or resume trading. The archive's files are listed once, so restart the job after it has grown.
 
         Args:
             feed: The stream of deliveries.
             history: The bar archive. A live day only sees the bars of earlier dates.
             symbols: The symbols to trade; None for all.
-            since: The feed's first day, needed only if it lies before the archive's last, as in a replay.
             interval: The time between micro-batches; None to catch up and stop.
         """
-        history = select_symbols(history, symbols)
-        ends = history_ends(history, since, self.strategy)
-        plans = materialize(session_plans(history, ends, self.strategy), "session-plans")
-        targets = target_positions(select_symbols(feed, symbols), plans, ends, self.strategy)
-        return start_batches(targets, self._add_batch, self.folder, interval)
+        plans = PlanBook(select_symbols(history, symbols), self.strategy)
+        deliveries = with_session(select_symbols(feed, symbols), self.strategy)
+        return start_batches(deliveries, partial(self._add_batch, plans), self.folder, interval)
 
     def targets(self) -> DataFrame:
         """Every poll's target so far, and the `holding` after it."""
@@ -71,8 +65,18 @@ class TradingDesk:
         """Every order intent so far."""
         return self._orders.read()
 
-    def _add_batch(self, targets: DataFrame, batch_id: int) -> None:
-        """Store the targets first and read them back, so that the stateful scoring behind them runs only once."""
+    def _add_batch(self, plans: PlanBook, batch: DataFrame, batch_id: int) -> None:
+        dates, accepted = distinct_dates(batch), only_accepted(batch)
+        store = LiveBarTable(self.spark, self.folder, self.strategy)
+        sessions = accepted.unionByName(store.known_before(batch, batch_id, dates))
+
+        def trade() -> None:
+            self._trade(target_positions(batch, sessions, plans.for_dates(dates), self.strategy), batch_id)
+
+        run_together(self.spark, trade, partial(store.merge, accepted, batch_id, dates))
+
+    def _trade(self, targets: DataFrame, batch_id: int) -> None:
+        """Store the targets first and read them back, so that the scoring behind them runs only once."""
         held = self._holdings.received_by(batch_id)
         openings, opening = held.select("symbol", F.col("holding").alias("opening")), F.col("opening")
         # A symbol without a target volatility has no target at any poll, and keeps what it held.
@@ -80,9 +84,10 @@ class TradingDesk:
         recorded = targets.join(openings, "symbol", "left").withColumn("holding", holding)
         polls = self._targets.append(recorded.drop("opening"), batch_id)
 
-        self._orders.append(order_intents(polls.join(openings, "symbol", "left"), "polled_at", opening), batch_id)
+        orders = order_intents(polls.join(openings, "symbol", "left"), "polled_at", opening)
         holdings = latest_versions(held.unionByName(polls.select(*held.columns)), ("polled_at",), SYMBOL)
-        self._holdings.leave(holdings, batch_id)
+        writes = partial(self._orders.append, orders, batch_id), partial(self._holdings.leave, holdings, batch_id)
+        run_together(self.spark, *writes)
 
     @property
     def _targets(self) -> BatchLog:

@@ -12,7 +12,7 @@ from pytest import approx
 from daybreak import ParameterGrid, Strategy, backtest_features, run_backtest
 from daybreak.operators import orders, performance, regime
 from daybreak.operators.features import intraday_features
-from daybreak.plans.backtest import backtest_model
+from daybreak.plans.custom import backtest_model, noise_breakout
 from daybreak.plans.variants import compare_strategies
 from daybreak.sources.storage import literal_rows, materialize
 from daybreak.sources.tables import read_table
@@ -141,10 +141,23 @@ def test_daily_pnl_is_the_sum_of_scored_bars_even_if_the_flatten_falls_in_the_en
 
 
 def test_another_model_can_be_plugged_in(week):
-    def buy_and_hold(features):
-        return features.withColumns({"split": F.lit("test"), "strategy_ret_ext": F.col("ret")})
-
-    assert to_pandas(backtest_model(week, buy_and_hold), "date").daily_pnl.sum() == approx(-0.03559095)
+    def by_volume(features):
+        return features.select("symbol", "timestamp", (F.col("ret") * F.col("volume")).alias("strategy_ret_ext"))
+
+    bars = week.withColumns({"volume": F.lit(2.0), "venue": F.lit("X")})
+    custom = backtest_model(bars.union(bars), by_volume, SHORT)
+    assert custom.scored_bars.count() == 35 and set(bars.columns) < set(custom.scored_bars.columns)
+    assert to_pandas(custom.equity, "date").daily_pnl.sum() == approx(2 * -0.03559095)
+    assert to_pandas(custom.splits, "date").split.tolist() == ["train"] * 5 + ["test"] * 2
+    with pytest.raises(ValueError, match="strategy_ret_ext"):
+        backtest_model(week, lambda features: features)
+
+
+def test_the_rule_as_a_model_equals_its_own_backtest(week, run):
+    custom = backtest_model(week, lambda features: noise_breakout(features, SHORT), SHORT)
+    assert_same_rows(custom.scored_bars.drop("open"), run.scored_bars)
+    assert_same_rows(custom.equity, run.equity)
+    assert_same_rows(custom.statistics, run.statistics)
 
 
 def test_compared_strategies_equal_their_own_runs(week):

@@ -9,7 +9,7 @@ from pytest import approx
 from daybreak import Strategy
 from daybreak.cli import main
 from daybreak.queries.backtests_sql import equity_of
-from daybreak.queries.market_data_sql import BAR_SAMPLE_EXPORT, CLEAN_BARS
+from daybreak.queries.market_data_sql import BAR_SAMPLE_EXPORT, BARS_AT_TIMEFRAMES, CLEAN_BARS
 from daybreak.queries.trading_sql import LIVE_ORDER_STREAM
 from tests.comparison import assert_same_rows, run_sql, to_pandas
 
@@ -53,6 +53,17 @@ def test_a_snapshot_feeds_the_sweep_and_the_diagnostics(daybreak, awkward_dir, t
     assert sweep.iloc[1, -17:].tolist() == approx(alone.iloc[0, -17:].tolist())
 
 
+def test_jobs_take_a_bar_width_and_a_model(daybreak, awkward_dir, tmp_path):
+    hourly = f"FROM ({BARS_AT_TIMEFRAMES}) WHERE symbol = 'DENSE' AND width_minutes = 60"
+    expected = to_pandas(run_sql(equity_of(hourly), awkward_dir), "date").equity_curve.tolist()
+    options = f"--bars {awkward_dir}/minute_bars.parquet --symbols DENSE --bar-minutes 60"
+    for job in ("backtest", "custom-backtest --model daybreak.plans.custom:noise_breakout"):
+        daybreak(f"{job} {options}")
+        assert read_csv(tmp_path / "daily_pnl_equity").equity_curve.tolist() == approx(expected)
+    daybreak(f"snapshot --as-of 2026-04-11 {options}")
+    assert read_csv(tmp_path / "bar_history").timestamp.str.contains(":00:00.000000").all()
+
+
 def test_trade_catches_up_and_stops(daybreak, spark, awkward_dir, tmp_path):
     daybreak(f"trade --feed {awkward_dir}/live_bars.parquet --bars {awkward_dir}/minute_bars.parquet --catch-up")
     orders = spark.read.parquet(f"{tmp_path}/trading/orders").drop("batch_id")

@@ -2,9 +2,9 @@
 
 import shutil
 from datetime import date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybreak.jobs import market_data
@@ -14,13 +14,13 @@ from daybreak.queries import backtests_sql, market_data_sql
 from daybreak.sources import csv_snapshots, schemas, storage
 from daybreak.sources.csv_tables import save_csv
 from daybreak.sources.dated_table import DatedTable
-from daybreak.sources.tables import read_parquet, read_table
+from daybreak.sources.tables import read_table
 from daybreak.strategy import TRADABLE
 from tests.awkward_market import ODD_SYMBOLS, TICK, at
 from tests.comparison import assert_same_rows, run_sql
 
 
-def crash(*_):
+def crash(*_, **__):
     raise OSError("simulated crash")
 
 
@@ -38,12 +38,39 @@ def test_a_snapshot_replaces_the_last_and_is_valid_csv_input(spark, sample_dir,
     neighbour.write_text("kept")
     market_data.export_snapshot(bars, str(tmp_path), datetime(2025, 6, 1))
     market_data.export_snapshot(bars, str(tmp_path), datetime.fromisoformat("2026-04-10 12:20-04:00"))
-    imported = market_data.import_csv(csv_snapshots.read_lines(spark, f"{tmp_path}/bar_history"), str(tmp_path))
+    imported = market_data.import_csv(f"{tmp_path}/bar_history", str(tmp_path))
     assert_same_rows(imported.table, run_sql(market_data_sql.HISTORY_SNAPSHOT_EXPORT, sample_dir))
-    assert imported.reports["rejected_lines"].isEmpty()
+    assert imported.reports["rejected_lines"].isEmpty() and imported.reports["skipped_files"].isEmpty()
     assert neighbour.read_text() == "kept"
 
 
+def test_each_symbol_of_a_snapshot_is_read_back_or_reported(spark, tmp_path):
+    # Made-up symbols; the last one hides a whole line with a bar of another.
+    plain = ["AAA", 'D"E', 'A"', "#A", "\tA", "A\\", "null", *ODD_SYMBOLS[3:7]]
+    quoted = ["", " AAA", "AAA ", "B,C", '"AAA"', "X\nA", "X\rA", "\nAAA,2026-01-05 14:00:00,9,9,9,9,9,9,9\n"]
+    symbols, stamp = [*plain, *quoted], at(date(2026, 1, 5), "14:00")
+    rows = [(symbol, stamp, 1.0, None, 1.0, number + 1.5, None, None, 1.0) for number, symbol in enumerate(symbols)]
+    bars = storage.literal_rows(spark, rows, schemas.BARS)
+    exported = market_data.export_snapshot(bars, str(tmp_path), datetime(2026, 2, 1))
+    assert_same_rows(exported.table, bars)
+    assert sorted(row.symbol for row in exported.reports["bar_history_quoted_symbols"].collect()) == sorted(quoted)
+    imported = market_data.import_csv(f"{tmp_path}/bar_history", str(tmp_path))
+    assert_same_rows(imported.table, bars.where(bars.symbol.isin(plain)))
+
+
+def test_every_file_of_a_folder_is_read_or_reported_and_the_greatest_name_wins(spark, tmp_path):
+    folder = tmp_path / "saved files"
+    (folder / "old").mkdir(parents=True)
+    symbols = {"bars2.csv": "A", "bars[3].csv": "A", "old/X.CSV": "B", "a+b.csv": "C", "a b.csv": "C", "a%41.csv": "C"}
+    for close, (name, symbol) in enumerate({**symbols, "_x.csv": "D", "old/.y.csv": "D", "notes.txt": "D"}.items(), 1):
+        (folder / name).write_text(f"symbol,timestamp,open,close\n{symbol},2026-01-05 14:00:00,1,{close}\n")
+    (folder / "void.csv").touch()
+    imported = market_data.import_csv(str(folder), f"{tmp_path}/output")
+    assert dict(imported.table.select("symbol", "close").collect()) == {"A": 2, "B": 3, "C": 4}
+    skipped = {"_x.csv": "hidden", "old/.y.csv": "hidden", "notes.txt": "not_csv", "void.csv": "empty"}
+    assert dict(imported.reports["skipped_files"].collect()) == skipped
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, spark_setting):
     lines = ["" if number % 50 == 0 else f"line {number}" for number in range(1, 3001)]
     (tmp_path / "long.csv").write_text("".join(f"{line}\r\n" for line in lines))
@@ -51,7 +78,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     spark_setting("spark.sql.files.maxPartitionBytes", "2000")
     found = csv_snapshots.read_lines(spark, str(tmp_path)).collect()
     expected = [("long.csv", number, text) for number, text in enumerate(lines, 1)] + [("short.csv", 1, "only")]
-    assert sorted((Path(name).name, number, text) for name, number, text in found) == expected
+    assert sorted(found) == expected
 
 
 def test_large_counts_and_far_offsets_are_parsed_exactly(spark):
@@ -67,30 +94,64 @@ def test_large_counts_and_far_offsets_are_parsed_exactly(spark):
     assert bars[0].timestamp == bars[1].timestamp
 
 
-def test_a_merge_that_stops_after_losing_a_partition_is_finished_by_the_next(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_merge_writes_only_its_changes_and_a_rerun_reports_them(spark, awkward_dir, tmp_path, monkeypatch):
     output, store = str(tmp_path), tmp_path / "bar_store"
     responses = read_table(spark, awkward_dir, "bar_responses")
+    expected = run_sql(market_data_sql.BAR_STORE_UPSERT, awkward_dir)
+    counts = tuple(expected["change"].to_pylist().count(change) for change in ("inserted", "updated"))
     market_data.load_archive(read_table(spark, awkward_dir, "minute_bars"), output)
-    untouched = sorted((store / "month=2026-01-01").iterdir())
-
-    def lose_partition_and_crash(*_):
-        shutil.rmtree(store / "month=2026-03-01")
-        crash()
+    loaded = set(store.rglob("*.parquet"))
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
-        patch.setattr(DatedTable, "_replace_partitions", lose_partition_and_crash)
+        patch.setattr(market_data, "save_reports", crash)
         market_data.merge_responses(responses, output)
+    assert sum(pq.read_metadata(path).num_rows for path in set(store.rglob("*.parquet")) - loaded) == sum(counts)
+    # As if the stop had come before this month's files were in place.
+    shutil.rmtree(store / "month=2026-03-01" / "revision=1")
     rerun = market_data.merge_responses(responses, output)
+    assert_same_rows(rerun.table, expected)
+    assert tuple(rerun.reports["bar_changes"].first()) == counts and loaded < set(store.rglob("*.parquet"))
 
-    assert_same_rows(rerun.table.drop("change"), run_sql(market_data_sql.BAR_STORE_UPSERT, awkward_dir).drop("change"))
-    assert tuple(rerun.reports["bar_changes"].first()) == (0, 0)
-    assert sorted((store / "month=2026-01-01").iterdir()) == untouched
+    again = market_data.merge_responses(responses, output)
+    assert_same_rows(again.table.drop("change"), expected.drop("change"))
+    assert tuple(again.reports["bar_changes"].first()) == (0, 0)
 
-    january = bar_range(read_parquet(spark, str(store), schemas.BARS), datetime(2026, 1, 5), datetime(2026, 1, 9))
+    january = bar_range(market_data.read_bars(spark, str(store)), datetime(2026, 1, 5), datetime(2026, 1, 9))
     in_range = f"FROM ({market_data_sql.CLEAN_BARS}) WHERE timestamp BETWEEN DATE '2026-01-05' AND DATE '2026-01-09'"
     assert_same_rows(january.drop("month"), run_sql(in_range, awkward_dir))
 
 
+def test_a_compaction_that_stops_after_losing_a_partition_is_finished_later(spark, tmp_path, monkeypatch):
+    schema, days = "name string, value long, date date", [date(2026, 1, 5), date(2026, 1, 6)]
+    table = DatedTable(spark, str(tmp_path), schema, ("name", "date"))
+    for revision, names in enumerate(("abc", "ab", "a")):
+        rows = [(name, revision, day) for name in names for day in days]
+        table.upsert(storage.literal_rows(spark, rows, schema), revision)
+    expected = sorted((name, value, day) for name, value in zip("abc", (2, 1, 0)) for day in days)
+    assert sorted(table.read().collect()) == expected
+    assert sorted(row.value for row in table.read(days[:1], before=2).collect()) == [0, 1, 1]
+
+    def lose_partition_and_crash(*_):
+        shutil.rmtree(tmp_path / "date=2026-01-05")
+        crash()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(DatedTable, "_replace_partition", lose_partition_and_crash)
+        table.compact(until=days[1], min_revisions=2)
+    table.compact(until=days[1], min_revisions=2)
+    assert sorted(table.read().collect()) == expected
+    assert [len(list(tmp_path.glob(f"date={day}/revision=*"))) for day in days] == [1, 3]
+
+
+def test_the_rest_of_a_stored_session_is_refused_and_an_empty_marker_blocks_nothing(spark, awkward_dir, tmp_path):
+    bars, backtest = read_table(spark, awkward_dir, "minute_bars"), IncrementalBacktest(spark, str(tmp_path))
+    storage.write_marker(spark, f"{tmp_path}/loads/1/_finished")
+    backtest.add_load(1, bar_range(bars, end=datetime(2026, 3, 17, 15)))
+    assert not backtest.days().isEmpty()
+    with pytest.raises(ValueError, match="new bars .* on 2026-03-17"):
+        backtest.add_load(2, bars)
+
+
 def test_loads_may_be_interrupted_repeated_and_overlapping(spark, awkward_dir, tmp_path, monkeypatch):
     bars, backtest = read_table(spark, awkward_dir, "minute_bars"), IncrementalBacktest(spark, str(tmp_path))
     until_march, until_april = (bar_range(bars, end=datetime(2026, month, 1) - TICK) for month in (3, 4))

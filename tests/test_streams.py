@@ -4,11 +4,12 @@ import os
 import time
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,18 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybreak.operators.sizing import target_vols
+from daybreak.plans import session_plan
 from daybreak.plans.backtest import daily_regime
 from daybreak.queries import trading_sql
 from daybreak.sources.dated_table import DatedTable
-from daybreak.sources.storage import materialize
+from daybreak.sources.storage import literal_rows, materialize
 from daybreak.sources.tables import TABLES, read_table, stream_parquet, stream_table
 from daybreak.strategy import STANDARD
 from daybreak.streaming.feed_health import DeliveryAudit, SilenceWatch
 from daybreak.streaming.live_bars import LiveBarTable, VolatilityWatch
 from daybreak.streaming.running import Carryover
-from daybreak.streaming.sessions import session_updates
 from daybreak.streaming.tick_bars import TickBarBuilder
-from daybreak.streaming.trader import TradingDesk, first_poll_date
+from daybreak.streaming.trader import TradingDesk
 from tests.awkward_market import COLUMNS, DAYS, NEXT_DAY, at
 from tests.comparison import assert_same_rows, run_sql
 
@@ -42,9 +43,10 @@ class Feed:
     def deliver(self, *pieces: pa.Table) -> DataFrame:
         for piece in pieces:
             self._n_files += 1
-            path = self._folder / f"{self._n_files}.parquet"
-            pq.write_table(piece, path)
-            os.utime(path, (time.time() - 1000 + self._n_files,) * 2)
+            draft = self._folder / "_draft"
+            pq.write_table(piece, draft)
+            os.utime(draft, (time.time() - 1000 + self._n_files,) * 2)
+            draft.rename(self._folder / f"{self._n_files}.parquet")
         return stream_parquet(self._spark, str(self._folder), TABLES[self._table], files_per_batch=1)
 
 
@@ -57,6 +59,16 @@ def in_pieces(data_dir: str, table: str, order: str, keep_ties_together: bool =
     return [rows[:first], rows[first:second], rows[:0], rows[second:]]
 
 
+def by_symbol(data_dir: str) -> list[pa.Table]:
+    """The live feed as one symbol's whole backlog, and only then the others' in pieces, weeks behind it."""
+    pieces, leads = in_pieces(data_dir, "live_bars", "polled_at"), pc.field("symbol") == "AAA"
+    return [pa.concat_tables(pieces).filter(leads), *(piece.filter(~leads) for piece in pieces)]
+
+
+def rows_by_file(folder: Path) -> dict[Path, int]:
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+
+
 @pytest.fixture
 def run_with_crash(spark, tmp_path, monkeypatch):
     """Run the first piece, crash right after one of the second piece's writes, and resume for the rest."""
@@ -77,11 +89,10 @@ def run_with_crash(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_trading_loses_and_repeats_no_order(spark, awkward_dir, tmp_path, run_with_crash):
+def test_trading_loses_and_repeats_no_order_however_far_symbols_trail(spark, awkward_dir, tmp_path, run_with_crash):
     desk, history = TradingDesk(spark, f"{tmp_path}/desk"), read_table(spark, awkward_dir, "minute_bars")
-    since = first_poll_date(read_table(spark, awkward_dir, "live_bars"))
-    pieces = in_pieces(awkward_dir, "live_bars", "polled_at")
-    run_with_crash(lambda feed: desk.start(feed, history, None, since, None), "live_bars", pieces, Carryover, "leave")
+    pieces = by_symbol(awkward_dir)
+    run_with_crash(lambda feed: desk.start(feed, history, interval=None), "live_bars", pieces, DatedTable, "upsert")
     assert_same_rows(desk.orders(), run_sql(trading_sql.LIVE_ORDER_STREAM, awkward_dir))
     targets = f"SELECT *, coalesce(target_shares, 0) AS holding FROM ({trading_sql.STREAM_TARGET_POSITIONS})"
     assert_same_rows(desk.targets(), run_sql(targets, awkward_dir))
@@ -93,18 +104,17 @@ def test_trading_loses_and_repeats_no_order(spark, awkward_dir, tmp_path, run_wi
 def test_live_scoring_follows_the_strategy(spark, awkward_dir, tmp_path, changes):
     desk = TradingDesk(spark, str(tmp_path), replace(STANDARD, **changes))
     feed, history = stream_table(spark, awkward_dir, "live_bars"), read_table(spark, awkward_dir, "minute_bars")
-    desk.start(feed, history, since=date(2026, 1, 1), interval=None).awaitTermination()
+    desk.start(feed, history, interval=None).awaitTermination()
     assert_same_rows(desk.targets().drop("holding"), run_sql(trading_sql.live_targets(desk.strategy), awkward_dir))
 
 
-def test_timed_trading_of_chosen_symbols_from_the_end_of_the_archive(spark, awkward_dir, tmp_path):
+def test_timed_trading_of_chosen_symbols(spark, awkward_dir, tmp_path):
     desk = TradingDesk(spark, str(tmp_path))
     feed, history = stream_table(spark, awkward_dir, "live_bars"), read_table(spark, awkward_dir, "minute_bars")
     running = desk.start(feed, history, ["AAA", "DENSE", "NEW"], interval=timedelta(seconds=1))
     running.processAllAvailable()
     running.stop()
-    wanted = f"symbol IN ('AAA', 'DENSE') AND polled_at >= DATE '{DAYS[-1]}'"
-    expected = run_sql(f"FROM ({trading_sql.STREAM_TARGET_POSITIONS}) WHERE {wanted}", awkward_dir)
+    expected = run_sql(f"FROM ({trading_sql.STREAM_TARGET_POSITIONS}) WHERE symbol IN ('AAA', 'DENSE')", awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(desk.targets().drop("holding"), expected)
 
@@ -117,17 +127,25 @@ def test_trading_goes_on_without_any_usable_history(spark, awkward_dir, tmp_path
     assert desk.targets().isEmpty() and desk.orders().isEmpty()
 
 
-def test_the_state_of_old_sessions_is_released(spark, awkward_dir, tmp_path):
-    feed = Feed(spark, tmp_path / "feed", "live_bars").deliver(*in_pieces(awkward_dir, "live_bars", "polled_at"))
-    writer = session_updates(feed, STANDARD).writeStream.format("noop").trigger(availableNow=True)
-    running = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
-    running.awaitTermination()
-    assert sum(progress.stateOperators[0].numRowsRemoved for progress in running.recentProgress) > 0
+def test_a_batch_needs_neither_the_bars_nor_the_plans_of_finished_days(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(session_plan, "work_folder", lambda *_: f"{tmp_path}/desk")
+    rows, is_today = pq.read_table(f"{awkward_dir}/live_bars.parquet"), pc.field("polled_at") >= at(NEXT_DAY, "00:00")
+    desk, feed = TradingDesk(spark, f"{tmp_path}/desk"), Feed(spark, tmp_path / "feed", "live_bars")
+    history = read_table(spark, awkward_dir, "minute_bars")
+    running = desk.start(feed.deliver(rows.filter(~is_today)), history, interval=timedelta(seconds=1))
+    running.processAllAvailable()
+    for path in (tmp_path / "desk").glob("*/date=*/**/*.parquet"):
+        path.write_text("deliberately corrupted")
+    feed.deliver(rows.filter(is_today))
+    running.processAllAvailable()
+    running.stop()
+    assert not running.lastProgress.stateOperators
+    assert_same_rows(desk.orders(), run_sql(trading_sql.LIVE_ORDER_STREAM, awkward_dir))
 
 
 def test_delivery_audit_resumes(spark, awkward_dir, tmp_path, run_with_crash):
     audit = DeliveryAudit(spark, f"{tmp_path}/audit")
-    run_with_crash(audit.start, "live_bars", in_pieces(awkward_dir, "live_bars", "polled_at"), Carryover, "leave")
+    run_with_crash(audit.start, "live_bars", by_symbol(awkward_dir), DatedTable, "upsert")
     assert_same_rows(audit.totals(), run_sql(trading_sql.STREAM_LATE_BAR_AUDIT, awkward_dir))
 
 
@@ -146,17 +164,17 @@ def test_live_bars_and_their_volatility_do_not_depend_on_arrival_order(spark, aw
     assert_same_rows(watch.sessions(), run_sql(trading_sql.STREAM_SESSION_VOLATILITY, awkward_dir))
 
 
-def test_tick_bars_resume_and_set_late_trades_aside(spark, awkward_dir, tmp_path, run_with_crash):
+def test_tick_bars_resume_in_any_order_and_set_late_trades_aside(spark, awkward_dir, tmp_path, run_with_crash):
     builder = TickBarBuilder(spark, f"{tmp_path}/builder")
-    pieces = in_pieces(awkward_dir, "trade_ticks", "reported_at", keep_ties_together=False)
-    run_with_crash(builder.start, "trade_ticks", pieces, Carryover, "leave")
+    pieces = in_pieces(awkward_dir, "trade_ticks", "trade_id", keep_ties_together=False)
+    run_with_crash(builder.start, "trade_ticks", pieces, DatedTable, "upsert")
     assert_same_rows(builder.bars(), run_sql(trading_sql.STREAM_TICK_BARS, awkward_dir))
     deadline = "date_trunc('minute', timestamp) + INTERVAL 6 MINUTE"
     late = f"SELECT DISTINCT trade_id FROM trade_ticks WHERE reported_at > {deadline}"
     assert_same_rows(builder.late_trades().select("trade_id"), run_sql(late, awkward_dir))
 
 
-def test_a_minute_spans_batches_until_it_is_closed(spark, tmp_path):
+def test_a_timely_straggler_ends_up_in_its_bar(spark, tmp_path):
     def trades(*rows: tuple[int, str, float]) -> pa.Table:
         records = [
             {"trade_id": number, "symbol": "AAA", "price": price, "size": 1}
@@ -169,5 +187,18 @@ def test_a_minute_spans_batches_until_it_is_closed(spark, tmp_path):
     pieces = trades(first), trades(first, (2, "14:00:20", 12.0), (3, "15:00", 11.0)), trades(straggler)
     builder = TickBarBuilder(spark, f"{tmp_path}/builder")
     builder.start(Feed(spark, tmp_path / "feed", "trade_ticks").deliver(*pieces)).awaitTermination()
-    assert sorted(builder.bars().select("open", "close", "trade_count").collect()) == [(10, 12, 2), (11, 11, 1)]
-    assert builder.late_trades().select("trade_id", "reason").collect() == [(4, "minute_closed")]
+    assert sorted(builder.bars().select("open", "close", "trade_count").collect()) == [(10, 99, 3), (11, 11, 1)]
+    assert builder.late_trades().isEmpty()
+
+
+@pytest.mark.parametrize("job", [LiveBarTable, VolatilityWatch, DeliveryAudit, TickBarBuilder])
+def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, awkward_dir, tmp_path, job):
+    table, order = ("trade_ticks", "reported_at") if job is TickBarBuilder else ("live_bars", "polled_at")
+    rows, feed = pq.read_table(f"{awkward_dir}/{table}.parquet").sort_by(order), Feed(spark, tmp_path / "feed", table)
+    targets = [literal_rows(spark, [], "symbol string, target_vol double")] if job is VolatilityWatch else []
+    cut = len(rows.filter(pc.field(order) < at(DAYS[-1], "16:00")))
+    job(spark, f"{tmp_path}/job").start(feed.deliver(rows[:cut]), *targets).awaitTermination()
+    stored = rows_by_file(tmp_path / "job")
+    job(spark, f"{tmp_path}/job").start(feed.deliver(rows[cut : cut + 4]), *targets).awaitTermination()
+    extended = rows_by_file(tmp_path / "job")
+    assert stored.items() < extended.items() and 0 < sum(extended.values()) - sum(stored.values()) <= 2 * 4
