@@ -35,8 +35,8 @@ def judge_documents(
     corpus. If that is too small as well, the distance is null and only the fixed limits apply. Null is a language or
     source like any other. Ids play no part, repeated rows each count, and other columns are ignored.
     """
-    if not 0.5 <= support < 1 or not 0 < false_alarms < 1:
-        raise ValueError("support must lie in [0.5, 1) and false_alarms in (0, 1)")
+    if min_words < 1 or not 0.5 <= support < 1 or not 0 < false_alarms < 1:
+        raise ValueError("min_words must be positive, support in [0.5, 1) and false_alarms in (0, 1)")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counted = docs.select("doc_id", "lang", "source", F.inline(F.array(text_statistics())))
     measured = materialize(counted.withColumn("base_failed", failed), "text-statistics")
