@@ -1,6 +1,7 @@
 """Working folders, intermediate tables and marker files, on any file system that Spark can reach."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import Self
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEAN_UP_PAUSES = (0.0, 0.15, 0.25)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -64,12 +66,20 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, for the length of the block."""
-        return save_parquet(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished jobs' shuffles hold. Spark only does so when their plans are garbage-collected."""
-    spark._jvm.System.gc()
+    """Free the disk that finished jobs' shuffles hold.
+
+    Spark only does so once their plans are garbage-collected, and a plan only becomes garbage after the clean-up that
+    an earlier collection sets off. So this takes several collections, with pauses between them.
+    """
+    for pause in CLEAN_UP_PAUSES:
+        time.sleep(pause)
+        spark._jvm.System.gc()
 
 
 class StagedRows:
