@@ -9,7 +9,6 @@ up in place. The positions of all other words are joined with the table by a shu
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from daybreak.functions.values import record
 from daybreak.llm.batches import bytes_of, hash_strings, keep_batches_small, lists_of, map_texts, offsets_of
 from daybreak.llm.columns import row_key, spare_name, whole_text, with_fields
 from daybreak.sources.storage import Scratch, materialize, release_shuffles
@@ -37,8 +35,8 @@ class PieceTokenizer:
     """
 
     def __init__(self, model_path: str) -> None:
-        self._model = Path(model_path).read_bytes()
-        processor = SentencePieceProcessor(model_proto=self._model)
+        # A processor is pickled together with its model, so executors need no copy of the file.
+        self._processor = processor = SentencePieceProcessor(model_file=model_path)
         if any(MARKER in processor.id_to_piece(i).lstrip(MARKER) for i in range(len(processor))):
             raise ValueError("The model has pieces that span several words")
         probe = "  A\tﬁ\nＡ é  "
@@ -71,36 +69,32 @@ class PieceTokenizer:
         looked_up = map_texts(spark, lambda texts: _slots(texts, words.value), "array<int>")
         keyed = docs.withColumns({row: row_key("text"), slots: looked_up})
         joined = keyed.join(answers.toDF(row, rare_ids), row, "left")
-        return with_fields(joined, record(ids=_joined_ids(slots, rare_ids, ids))).drop(row, slots, rare_ids)
+        return joined.withColumn("ids", _joined_ids(slots, rare_ids, ids)).drop(row, slots, rare_ids)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add `decoded`, the library's decoding of `ids`. A null list decodes to an empty text."""
-        model = self._model
+        processor = self._processor
 
-        def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model)
-            for lists in batches:
-                each = lists.to_numpy(zero_copy_only=False)
-                yield pa.array(["" if ids is None else processor.decode(ids.tolist()) for ids in each], pa.string())
+        def decode_all(lists: pa.Array) -> pa.Array:
+            each = lists.to_numpy(zero_copy_only=False)
+            return pa.array(["" if ids is None else processor.decode(ids.tolist()) for ids in each], pa.string())
 
         keep_batches_small(rows.sparkSession)
-        return with_fields(rows, record(decoded=F.arrow_udf(decode_all, "string")("ids")))
+        return rows.withColumn("decoded", F.arrow_udf(decode_all, "string")("ids"))
 
     def word_table(self, docs: DataFrame) -> DataFrame:
         """Every distinct marked `word`, with spaces for its markers, its number of occurrences `n` and its `ids`."""
-        model = self._model
+        processor = self._processor
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield pa.record_batch(marked_words(batch["text"])[0].value_counts().flatten(), ["word", "n"])
 
-        def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def segment(words: pa.Array) -> pa.Array:
             # The library marks the start of a text, so a word is encoded after a first one whose ids are dropped.
-            processor = SentencePieceProcessor(model_proto=model)
             skipped = len(processor.encode("a"))
-            for words in batches:
-                encoded = processor.encode(["a" + word for word in words.to_pylist()], num_threads=1)
-                yield pa.array([ids[skipped:] for ids in encoded], pa.list_(pa.int32()))
+            encoded = processor.encode(["a" + word for word in words.to_pylist()], num_threads=1)
+            return pa.array([ids[skipped:] for ids in encoded], pa.list_(pa.int32()))
 
         counts = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n long")
         distinct = counts.groupBy("word").agg(F.sum("n").alias("n"))
