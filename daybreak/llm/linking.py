@@ -22,7 +22,7 @@ from daybreak.llm.batches import offsets_of
 from daybreak.llm.columns import digest_of, whole_text
 from daybreak.llm.minhash import Banding
 from daybreak.operators.components import connected_components
-from daybreak.operators.partitioning import join_groups, salts_in_use, spread, with_group_totals
+from daybreak.operators.partitioning import salts_in_use, skewed_join, spread, with_group_totals
 from daybreak.sources.storage import Scratch, materialize, release_shuffles
 
 BLOCK_BYTES = 1 << 20
@@ -55,7 +55,7 @@ def similarity_classes(items: DataFrame, banding: Banding, block_bytes: int = BL
         placed = scratch.keep(_merge(candidates.withColumn("component", F.col("node")), links))
         unsettled = scratch.keep(_unsettled(buckets, placed))
         if not unsettled.isEmpty():
-            seats = scratch.keep(_remaining_seats(scratch.keep(_with_cells(unsettled, block_bytes))))
+            seats = scratch.keep(_remaining_seats(unsettled, scratch.keep(_cells(unsettled, block_bytes))))
             placed = _merge(placed, scratch.keep(_verify(seats, texts, banding)))
         return materialize(_classes(nodes, placed), "similarity-classes")
 
@@ -86,39 +86,38 @@ def _deal(nodes: DataFrame, group: str, name: str, block_bytes: int) -> DataFram
 def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give nodes whose components are linked the same `component`."""
     roots = connected_components(links, "one", "other").withColumnRenamed("node", "component")
-    moves = nodes.groupBy("component").agg(salts_in_use("node")).join(roots, "component")
-    moved = join_groups(nodes, moves, ["component"], "node", "left")
+    moved = skewed_join(nodes, roots, ["component"], "node", "left")
     return moved.withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
 def _unsettled(buckets: DataFrame, placed: DataFrame) -> DataFrame:
-    """The members of buckets that are neither connected nor were verified in a single tile."""
-    members = buckets.drop("leader").join(placed.select("node", "home", "weight", "block", "component"), "node")
+    """The members, and the `least` component, of buckets that are neither connected nor lay in a single tile."""
+    members = buckets.drop("leader").join(placed.select("node", "weight", "block", "component"), "node")
     spans = ((F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))).alias("spans")
-    return with_group_totals(members, ["bucket"], "node", spans, having="spans").drop("spans", "block")
+    least = F.min("component").alias("least")
+    return with_group_totals(members, ["bucket"], "node", spans, least, having="spans").drop("spans", "block")
 
 
-def _with_cells(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Give a large component, its `family`, cells of its own. Small ones are pooled with their neighbours."""
-    nodes = members.drop("bucket").distinct()
+def _cells(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Each node's `cell`. A large component is a `family` with cells of its own; small ones are pooled around it."""
+    nodes = members.groupBy("node", "weight", "component").agg(F.min("least").alias("neighbour"))
     sized = with_group_totals(nodes, ["component"], "node", (F.sum("weight") > block_bytes).alias("large"))
     family = F.when(F.col("large"), F.col("component"))
-    pooled = sized.withColumns({"family": family, "pool": F.xxhash64("large", F.coalesce(family, "home"))})
-    cells = _deal(pooled, "pool", "cell", block_bytes).select("node", "component", "family", "cell")
-    return members.select("bucket", "node").join(cells, "node")
+    pooled = sized.withColumns({"family": family, "pool": F.xxhash64("large", F.coalesce(family, "neighbour"))})
+    return _deal(pooled, "pool", "cell", block_bytes).select("node", "component", "family", "cell")
 
 
-def _remaining_seats(members: DataFrame) -> DataFrame:
-    """A tile for every two cells that share a bucket and no family, seating the nodes of such buckets."""
-    cells = members.select("bucket", "cell", "family").distinct()
-    families = cells.where(F.isnotnull("family")).groupBy("bucket", "family").count()
+def _remaining_seats(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """A tile for every two cells that share a bucket and no family, however many buckets they share."""
+    present = members.select("bucket", "node").join(cells, "node").select("bucket", "cell", "family").distinct()
+    families = present.where(F.isnotnull("family")).groupBy("bucket", "family").count()
     mains = families.groupBy("bucket").agg(F.max(F.struct("count", "family"))["family"].alias("main"))
-    outsiders = cells.join(mains, "bucket", "left").where("(family = main) IS NOT TRUE")
-    partners = cells.select("bucket", F.col("cell").alias("partner"), F.col("family").alias("kin"))
+    outsiders = present.join(mains, "bucket", "left").where("(family = main) IS NOT TRUE")
+    partners = present.select("bucket", F.col("cell").alias("partner"), F.col("family").alias("kin"))
     meetings = outsiders.join(partners, "bucket").where("(family = kin) IS NOT TRUE")
     tile = F.xxhash64(F.least("cell", "partner"), F.greatest("cell", "partner"))
-    invited = meetings.select("bucket", tile.alias("tile"), F.explode(F.array("cell", "partner")).alias("cell"))
-    return invited.distinct().join(members, ["bucket", "cell"]).select("tile", "node", "component").distinct()
+    invited = meetings.select(tile.alias("tile"), F.explode(F.array("cell", "partner")).alias("cell")).distinct()
+    return skewed_join(invited, cells, ["cell"], "tile").select("tile", "node", "component")
 
 
 def _verify(seats: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
@@ -129,8 +128,7 @@ def _verify(seats: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
     def link(tiles: pa.Array) -> pa.Array:
         return pa.array([_link_tile(tile.values, width, agreement, threshold) for tile in tiles], result_type)
 
-    wanted = seats.groupBy("node").agg(salts_in_use("tile")).join(texts, "node")
-    seated = spread(join_groups(seats, wanted, ["node"], "tile"), "tile")
+    seated = spread(skewed_join(seats, texts, ["node"], "tile"), "tile")
     tiles = seated.groupBy("tile").agg(F.collect_list(F.struct("component", "keys", "text")).alias("members"))
     return tiles.select(F.inline(F.arrow_udf(link, "array<struct<one: long, other: long>>")("members")))
 
