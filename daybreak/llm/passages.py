@@ -6,13 +6,14 @@ its paragraphs go wherever they form a run of at least `min_words` words. Short
 
 A passage quoted in the middle of a paragraph hardly moves that paragraph's signature. Long paragraphs therefore also
 get a minhash for every window of `min_words` words, in which any two that share such a passage are certain to collide.
-Those that do are compared window by window, and only the shared words go.
+Those that do are compared window by window, and only the shared words go. Windows do not cross line breaks, so part of
+a paragraph only goes if that part alone has `min_words` words.
 """
 
 import re
-import string
 from collections.abc import Iterable
 from itertools import accumulate, groupby
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from daybreak.functions.values import let, record
 from daybreak.llm.batches import lists_of, map_texts, offsets_of, ranges, word_hashes
-from daybreak.llm.columns import WORD, digest_of, has_words, row_key, spare_name, with_fields, words_of
+from daybreak.llm.columns import WORD, digest_of, has_words, row_key, spare_name, with_fields
 from daybreak.llm.linking import similarity_classes
 from daybreak.llm.minhash import Banding, shingle_hashes
 from daybreak.operators.partitioning import join_groups, salts_in_use, with_group_totals
@@ -44,11 +45,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, width: int =
     lines = docs.select("doc_id", row_key("text").alias("row"), F.split("text", "\n").alias("lines"))
     paragraphs = lines.select("doc_id", "row", F.posexplode("lines").alias("line", "text")).where(has_words())
     paragraphs = paragraphs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)))
-    similar = similarity_classes(paragraphs, Banding(width, threshold)).where("first_doc < last_doc")
+    classes = similarity_classes(paragraphs, Banding(width, threshold))
     release_shuffles(spark)
     with Scratch(spark, "passages") as scratch:
-        quoted = _quoted_windows(paragraphs, min_words, scratch)
-        found = similar.select("digest", "first_doc", "_salts").unionByName(quoted, allowMissingColumns=True)
+        similar = classes.where("first_doc < last_doc").select("digest", "first_doc", "_salts")
+        found = similar.unionByName(_quoted_windows(paragraphs, similar, min_words, scratch), allowMissingColumns=True)
         placed = paragraphs.select("doc_id", "row", "line", digest_of().alias("digest"))
         mark = record(line=F.col("line"), windows=F.col("windows"), is_later=F.col("doc_id") > F.col("first_doc"))
         marked = join_groups(placed, found, ["digest"], "doc_id").groupBy("row").agg(F.collect_set(mark).alias("marks"))
@@ -57,30 +58,41 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, width: int =
     return _apply_marks(docs, marked, min_words)
 
 
-def _quoted_windows(paragraphs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """By `digest`, the first words of the `windows` that a different paragraph has too, and their `first_doc`."""
+def _quoted_windows(paragraphs: DataFrame, similar: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
+    """By `digest`, the first words of the `windows` that a different paragraph has too, and their `first_doc`.
+
+    Paragraphs that go whole wherever they occur take no part, so a passage is never left to one of them.
+    """
     spark = paragraphs.sparkSession
     long = paragraphs.where(F.octet_length("text") >= 2 * min_words - 1).withColumn("digest", digest_of())
-    minhashes = map_texts(spark, lambda texts: _window_minhashes(texts, min_words), "keys array<long>")
-    members = with_fields(long, minhashes).select("digest", F.explode("keys").alias("bucket"))
+    minhashes = map_texts(spark, lambda texts: _window_minhashes(texts, min_words), "array<long>")
+    signed = scratch.keep(long.select("digest", minhashes.alias("keys")))
+    members = signed.select("digest", F.explode("keys").alias("key"))
     mixed = (F.min(F.xxhash64("digest")) < F.max(F.xxhash64("digest"))).alias("mixed")
-    colliding = with_group_totals(members, ["bucket"], "digest", mixed, having="mixed").select("digest")
+    colliding = with_group_totals(members, ["key"], "digest", mixed, having="mixed").select("digest").distinct()
+
     ends = F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest")
     distinct = long.groupBy("digest").agg(F.first("text").alias("text"), *ends, salts_in_use("doc_id").alias("salts"))
-    suspects = scratch.keep(distinct.join(colliding, "digest", "left_semi"))
+    staying = distinct.join(similar, "digest", "left").where("(first_doc < least) IS NOT TRUE")
+    hashes = map_texts(spark, lambda texts: _window_hashes(texts, min_words), "array<struct<high: long, low: long>>")
+    suspects = staying.join(colliding, "digest", "left_semi")
+    hashed = scratch.keep(suspects.select("digest", "least", "greatest", "salts", hashes.alias("hashes")))
     release_shuffles(spark)
 
-    words = words_of(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
-    worded = with_fields(suspects, record(words=words))
-    starts = worded.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - min_words)))
-    window = digest_of(F.array_join(F.slice("words", F.col("start") + 1, min_words), " "))
-    windows = starts.withColumn("window", window).drop("text", "words")
+    windows = hashed.select("*", F.posexplode("hashes").alias("start", "hash")).select("*", "hash.*")
     totals = F.min("least").alias("first_doc"), F.max("greatest").alias("last_doc"), mixed
-    shared = with_group_totals(windows, ["window"], "digest", *totals, having="mixed AND first_doc < last_doc")
+    shared = with_group_totals(windows, ["high", "low"], "digest", *totals, having="mixed AND first_doc < last_doc")
     grouped = shared.groupBy("digest", "first_doc", F.col("salts").alias("_salts"))
     return grouped.agg(F.sort_array(F.collect_list("start")).alias("windows"))
 
 
+def _window_hashes(texts: pa.Array, min_words: int) -> pa.Array:
+    """A 128-bit hash of every window."""
+    words, n_words = word_hashes(texts)
+    (high, counts), (low, _) = (shingle_hashes(hashes, n_words, min_words) for hashes in (words, words.byteswap()))
+    return lists_of(pa.StructArray.from_arrays([high.view(np.int64), low.view(np.int64)], ["high", "low"]), counts)
+
+
 def _window_minhashes(texts: pa.Array, min_words: int) -> pa.Array:
     """The least shingle hash of every window. Neighbouring windows mostly share it, so few are distinct.
 
@@ -97,8 +109,7 @@ def _window_minhashes(texts: pa.Array, min_words: int) -> pa.Array:
     least = least[ranges(offsets_of(n_shingles)[:-1], n_windows)].view(np.int64)
     owners = np.repeat(np.arange(len(texts)), n_windows)
     is_new = (np.diff(least, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
-    keys = lists_of(least[is_new], np.bincount(owners[is_new], minlength=len(texts)))
-    return pa.StructArray.from_arrays([keys], ["keys"])
+    return lists_of(least[is_new], np.bincount(owners[is_new], minlength=len(texts)))
 
 
 def _apply_marks(docs: DataFrame, marked: DataFrame, min_words: int) -> DataFrame:
@@ -119,25 +130,30 @@ def _apply_marks(docs: DataFrame, marked: DataFrame, min_words: int) -> DataFram
 
 
 def _cut(text: str, marks: list[dict], min_words: int) -> tuple[str, list[Span], int, int]:
-    def words_in(spans: list[Span]) -> int:
-        return sum(len(re.findall(WORD, text[start:end])) for start, end in spans)
+    def find(chosen: list[dict]) -> tuple[list[Span], int]:
+        spans = _passages(text, chosen, min_words)
+        return spans, sum(_count_words(text[start:end]) for start, end in spans)
 
-    removed = _passages(text, [mark for mark in marks if mark["is_later"]], min_words)
+    later = [mark for mark in marks if mark["is_later"]]
+    removed, n_removed = find(later)
     edges = [0, *(edge for span in removed for edge in span), len(text)]
     rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-    return rest, removed, words_in(removed), words_in(_passages(text, marks, min_words))
+    return rest, removed, n_removed, n_removed if len(later) == len(marks) else find(marks)[1]
+
+
+def _count_words(text: str) -> int:
+    return len(text.encode().split())
 
 
 def _passages(text: str, marks: list[dict], min_words: int) -> list[Span]:
     """The marked windows and the long runs of marked paragraphs, each with the white space that ends it."""
     lines = text.split("\n")
     starts = [0, *accumulate(len(line) + 1 for line in lines)]
-    n_words = [len(line.encode().split()) for line in lines]
     whole = {mark["line"] for mark in marks if mark["windows"] is None}
     spans = []
-    for is_marked, group in groupby((i for i, count in enumerate(n_words) if count), whole.__contains__):
+    for is_marked, group in groupby((i for i, line in enumerate(lines) if line.strip(whitespace)), whole.__contains__):
         run = list(group)
-        if is_marked and sum(n_words[i] for i in run) >= min_words:
+        if is_marked and sum(_count_words(lines[i]) for i in run) >= min_words:
             spans.append((starts[run[0]], min(starts[run[-1] + 1], len(text))))
     for mark in marks:
         if mark["line"] not in whole:
