@@ -110,11 +110,15 @@ def _cells(members: DataFrame, block_bytes: int) -> DataFrame:
 def _remaining_seats(members: DataFrame, cells: DataFrame) -> DataFrame:
     """A tile for every two cells that share a bucket and no family, however many buckets they share."""
     present = members.select("bucket", "node").join(cells, "node").select("bucket", "cell", "family").distinct()
-    families = present.where(F.isnotnull("family")).groupBy("bucket", "family").count()
-    mains = families.groupBy("bucket").agg(F.max(F.struct("count", "family"))["family"].alias("main"))
-    outsiders = present.join(mains, "bucket", "left").where("(family = main) IS NOT TRUE")
-    partners = present.select("bucket", F.col("cell").alias("partner"), F.col("family").alias("kin"))
-    meetings = outsiders.join(partners, "bucket").where("(family = kin) IS NOT TRUE")
+    families = present.groupBy("bucket", "family").agg(F.count("family").alias("n"), F.bit_xor("cell").alias("cells"))
+    layouts = families.groupBy("bucket").agg(
+        F.bit_xor("cells").alias("layout"), F.max(F.struct("n", "family"))["family"].alias("main")
+    )
+    # The many buckets of one group mostly hold the same cells, and each such layout only needs pairing once.
+    laid_out = present.join(layouts, "bucket").drop("bucket").distinct()
+    partners = laid_out.select("layout", F.col("cell").alias("partner"), F.col("family").alias("kin"))
+    outsiders = laid_out.where("(family = main) IS NOT TRUE")
+    meetings = outsiders.join(partners, "layout").where("(family = kin) IS NOT TRUE")
     tile = F.xxhash64(F.least("cell", "partner"), F.greatest("cell", "partner"))
     invited = meetings.select(tile.alias("tile"), F.explode(F.array("cell", "partner")).alias("cell")).distinct()
     return skewed_join(invited, cells, ["cell"], "tile").select("tile", "node", "component")
