@@ -31,18 +31,19 @@ def map_texts(
     """A column of the kernel's results. The kernel maps an array of texts, none of them null, to one value each."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in _slices(texts)])
+        return pa.concat_arrays([kernel(texts[part]) for part in slices_of(texts)])
 
     keep_batches_small(spark)
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slices_of(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive runs of rows of about `SLICE_BYTES`. A longer text is never cut."""
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         stop = min(int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES)), start + SLICE_ROWS)
-        yield texts[start:stop]
+        yield slice(start, stop)
         start = stop
 
 
@@ -51,7 +52,7 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     """For each start in turn, `count` consecutive numbers from it."""
     offsets = offsets_of(counts)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
@@ -78,6 +79,24 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.as_buffer(), np.uint8), pc.binary_length(texts).to_numpy()
 
 
+def pack_numbers(numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of natural numbers as byte strings. A byte holds seven bits, and its eighth starts a number."""
+    widths = 1 + sum(numbers >= 1 << bits for bits in (7, 14, 21, 28))
+    starts = offsets_of(widths)
+    data = (np.repeat(numbers, widths) >> 7 * ranges(0, widths) & 0x7F).astype(np.uint8)
+    data[starts[:-1]] |= 0x80
+    bounds = starts[offsets_of(counts)].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and counts that `pack_numbers` was given."""
+    data, lengths = bytes_of(packed)
+    starts = np.flatnonzero(data >= 0x80)
+    parts = (data & 0x7F).astype(np.int64) << 7 * ranges(0, np.diff(starts, append=len(data)))
+    return np.add.reduceat(parts, starts), np.diff(np.searchsorted(starts, offsets_of(lengths)))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """The `xxhash64` of each string, unsigned."""
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

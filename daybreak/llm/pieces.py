@@ -5,7 +5,8 @@ into the next, so a text's ids are those of its marked words in order. Each dist
 segmented once, and its ids are joined back to every position where it occurs.
 
 Words are very skewed, so the join has two halves. A bounded number of the most frequent words is broadcast and looked
-up in place. The positions of all other words are joined with the table by a shuffle.
+up in place. The positions of all other words are joined with the table by a shuffle. To meet those ids, a text travels
+as the ranks of its words, about two bytes each.
 """
 
 from collections.abc import Iterator
@@ -18,14 +19,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from daybreak.llm.batches import bytes_of, hash_strings, keep_batches_small, lists_of, map_texts, offsets_of
+from daybreak.llm.batches import (
+    bytes_of,
+    hash_strings,
+    keep_batches_small,
+    lists_of,
+    map_texts,
+    offsets_of,
+    pack_numbers,
+    slices_of,
+    unpack_numbers,
+)
 from daybreak.llm.columns import row_key, spare_name, whole_text, with_fields
 from daybreak.sources.storage import Scratch, materialize, release_shuffles
 
 MARKER = "▁"
 # Longer words are never broadcast, which bounds the broadcast's bytes as well as its rows.
 LONGEST_COMMON_WORD = 64
-RARE = -1
+# A word's slot is its rank among the common words, from 1, or this.
+RARE = 0
 
 
 class PieceTokenizer:
@@ -66,7 +78,7 @@ class PieceTokenizer:
         release_shuffles(spark)
 
         row, slots, rare_ids = (spare_name(docs, name) for name in ("row", "slots", "rare_ids"))
-        looked_up = map_texts(spark, lambda texts: _slots(texts, words.value), "array<int>")
+        looked_up = map_texts(spark, lambda texts: _slots(texts, words.value), "binary")
         keyed = docs.withColumns({row: row_key("text"), slots: looked_up})
         joined = keyed.join(answers.toDF(row, rare_ids), row, "left")
         return joined.withColumn("ids", _joined_ids(slots, rare_ids, ids)).drop(row, slots, rare_ids)
@@ -115,33 +127,34 @@ def marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _broadcast_common(table: DataFrame, limit: int) -> tuple[Broadcast, Broadcast]:
-    """At most `limit` of the most frequent words in order of their hashes, and their ids in the same order."""
+    """At most `limit` of the most frequent words with their slots, in order of their hashes, and their ids by slot."""
     short = table.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
     # Frequencies are compared in sixteenths of a doubling, so that their histogram has about a thousand rows at most.
     level = F.floor(16 * F.log2("n"))
     at_least = F.sum("count").over(Window.orderBy(F.desc("level")))
     levels = short.groupBy(level.alias("level")).count().withColumn("words", at_least)
     lowest = levels.where(F.col("words") <= limit).agg(F.min("level")).first()[0]
-    common = short.where(level >= F.lit(lowest)).withColumn("hash", F.xxhash64("word")).orderBy("hash", "word")
-    context = table.sparkSession.sparkContext
-    words = context.broadcast(common.select("hash", "word").toArrow().combine_chunks())
-    return words, context.broadcast(common.select("ids").toArrow()["ids"].combine_chunks())
+    common = short.where(level >= F.lit(lowest)).withColumn("hash", F.xxhash64("word")).toArrow()
+    common = common.sort_by([("n", "descending")])
+    slotted = common.select(["hash", "word"]).append_column("slot", [np.arange(1, len(common) + 1, dtype=np.int32)])
+    broadcast = table.sparkSession.sparkContext.broadcast
+    return broadcast(slotted.sort_by("hash").combine_chunks()), broadcast(common["ids"].combine_chunks())
 
 
 def _look_up(words: pa.Array, common: pa.Table) -> np.ndarray:
-    """Each word's row among the common words, or `RARE`."""
+    """Each word's slot."""
     if not len(common):
-        return np.full(len(words), RARE, np.int32)
+        return np.full(len(words), RARE)
     distinct = words.dictionary_encode()
     hashes = hash_strings(distinct.dictionary).view(np.int64)
-    rows = np.minimum(np.searchsorted(common["hash"].to_numpy(), hashes), len(common) - 1)
-    is_common = pc.equal(common["word"].take(rows), distinct.dictionary).to_numpy()
-    return np.where(is_common, rows, RARE).astype(np.int32)[distinct.indices.to_numpy()]
+    found = common.take(np.minimum(np.searchsorted(common["hash"].to_numpy(), hashes), len(common) - 1))
+    is_common = pc.equal(found["word"], distinct.dictionary).to_numpy()
+    return np.where(is_common, found["slot"].to_numpy(), RARE)[distinct.indices.to_numpy()]
 
 
 def _slots(texts: pa.Array, common: pa.Table) -> pa.Array:
     words, counts = marked_words(texts)
-    return lists_of(_look_up(words, common), counts)
+    return pack_numbers(_look_up(words, common), counts)
 
 
 def _rare_words(texts: pa.Array, common: pa.Table) -> pa.Array:
@@ -155,12 +168,14 @@ def _joined_ids(slots: str, rare_ids: str, common_ids: Broadcast) -> Column:
     """Fill each position from the common words' ids, or with the next of the text's rare words."""
 
     def join(slots: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        rows = slots.flatten().to_numpy()
-        is_rare = rows == RARE
-        known = common_ids.value.take(rows[~is_rare])
+        numbers, counts = unpack_numbers(slots)
+        is_rare = numbers == RARE
+        known = common_ids.value.take(numbers[~is_rare] - 1)
         order = np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
         by_word = pa.concat_arrays([known, rare_ids.flatten().cast(known.type)]).take(order)
-        bounds = by_word.offsets.to_numpy()[offsets_of(pc.list_value_length(slots).to_numpy())]
-        return lists_of(by_word.flatten(), np.diff(bounds))
+        return lists_of(by_word.flatten(), np.diff(by_word.offsets.to_numpy()[offsets_of(counts)]))
 
-    return F.arrow_udf(join, "array<int>")(slots, rare_ids)
+    def join_all(slots: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([join(slots[part], rare_ids[part]) for part in slices_of(slots)])
+
+    return F.arrow_udf(join_all, "array<int>")(slots, rare_ids)

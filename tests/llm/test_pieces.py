@@ -3,11 +3,13 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from daybreak.llm import recipe
+from daybreak.llm.batches import pack_numbers, unpack_numbers
 from daybreak.llm.pieces import marked_words
 from tests.llm import corpus
 
@@ -24,6 +26,13 @@ def test_a_marked_word_starts_with_its_whole_run_of_markers():
     assert words.to_pylist() == [" a", "  b\nc", " ", "   d"] and counts.tolist() == [3, 0, 1]
 
 
+def test_packed_numbers_round_trip_at_every_width():
+    numbers = [0, *(2**bits + step for bits in (7, 14, 21, 28) for step in (-1, 0)), 2**31 - 1]
+    packed = pack_numbers(np.array(numbers, np.int32), np.array([0, 3, 0, 7]))
+    assert [len(row) for row in packed.to_pylist()] == [0, 4, 0, 26]
+    assert [part.tolist() for part in unpack_numbers(packed)] == [numbers, [0, 3, 0, 7]]
+
+
 @pytest.mark.parametrize("common_words", [0, 300, 1_000_000])
 def test_ids_and_decoding_are_the_librarys_however_many_words_are_broadcast(spark, library, common_words):
     draw = random.Random(1)
