@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.llm.columns import whole_text
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 # A kernel sees this much at a time, so its working arrays stay near the processor's cache.
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 2048
 # The seed of Spark's own `xxhash64`.
@@ -25,6 +26,14 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def broadcast_rows(rows: DataFrame, arrange: Callable[[pa.Table], object]) -> Broadcast:
+    """Broadcast what `arrange` makes of a table of bounded size, and hand the memory that it took back."""
+    shared = rows.sparkSession.sparkContext.broadcast(arrange(rows.toArrow()))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return shared
+
+
 def map_texts(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:

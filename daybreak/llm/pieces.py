@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from daybreak.llm.batches import (
+    broadcast_rows,
     bytes_of,
     hash_strings,
     keep_batches_small,
@@ -134,11 +135,16 @@ def _broadcast_common(table: DataFrame, limit: int) -> tuple[Broadcast, Broadcas
     at_least = F.sum("count").over(Window.orderBy(F.desc("level")))
     levels = short.groupBy(level.alias("level")).count().withColumn("words", at_least)
     lowest = levels.where(F.col("words") <= limit).agg(F.min("level")).first()[0]
-    common = short.where(level >= F.lit(lowest)).withColumn("hash", F.xxhash64("word")).toArrow()
-    common = common.sort_by([("n", "descending")])
-    slotted = common.select(["hash", "word"]).append_column("slot", [np.arange(1, len(common) + 1, dtype=np.int32)])
-    broadcast = table.sparkSession.sparkContext.broadcast
-    return broadcast(slotted.sort_by("hash").combine_chunks()), broadcast(common["ids"].combine_chunks())
+    common = short.where(level >= F.lit(lowest)).withColumn("hash", F.xxhash64("word"))
+
+    def with_slots(words: pa.Table) -> pa.Table:
+        slots = np.empty(len(words), np.int32)
+        slots[np.argsort(-words["n"].to_numpy(), kind="stable")] = np.arange(1, len(words) + 1, dtype=np.int32)
+        return words.drop_columns("n").append_column("slot", [slots]).combine_chunks()
+
+    by_hash, by_slot = common.orderBy("hash", "word"), common.orderBy(F.desc("n"), "hash", "word")
+    words = broadcast_rows(by_hash.select("hash", "word", "n"), with_slots)
+    return words, broadcast_rows(by_slot.select("ids"), lambda rows: rows["ids"].combine_chunks())
 
 
 def _look_up(words: pa.Array, common: pa.Table) -> np.ndarray:

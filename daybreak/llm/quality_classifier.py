@@ -65,14 +65,18 @@ class QualityClassifier:
         """
         examples = sample_examples(docs, labels.where(F.col("label").isin(0, 1)), max_examples).where(has_words())
         described = map_texts(docs.sparkSession, lambda texts: rows_of(_terms(texts)), "array<float>")
-        table = examples.select("doc_id", "label", described.alias("terms")).toArrow().sort_by("doc_id")
-        terms = matrix_of(table["terms"], WORD_TERMS + SHAPE_TERMS + GAP_TERMS)
+        table = examples.select("doc_id", "label", described.alias("terms")).toArrow()
+        # Filling the matrix batch by batch, in order of id, saves two more copies of the sample.
+        order = np.argsort(table["doc_id"].to_numpy())
+        terms, places = np.empty((len(table), WORD_TERMS + SHAPE_TERMS + GAP_TERMS), np.float32), np.argsort(order)
+        for batch in table["terms"].chunks:
+            terms[places[: len(batch)]], places = matrix_of(batch, terms.shape[1]), places[len(batch) :]
         # The root keeps a few rare terms, such as the digits of one phone number, from outweighing the rest of a text.
         rarity = np.sqrt(1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))))
         _, axes = np.linalg.eigh((terms.T @ terms) * np.outer(rarity, rarity))
         projection = rarity[:, None] * axes[:, -max(1, min(dimensions, len(terms))) :]
         votes = min(neighbours, max(1, round(len(terms) ** 0.5 / 4)))
-        return cls(projection, _embed(terms, projection), table["label"].to_numpy().astype(np.float64), votes)
+        return cls(projection, _embed(terms, projection), table["label"].to_numpy()[order].astype(np.float64), votes)
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the weighted share of each text's neighbours that have label 1. Nothing but the text is looked at.
@@ -116,7 +120,7 @@ def _embed(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
 def _terms(texts: pa.Array) -> np.ndarray:
     words, n_words = word_hashes(texts)
     # A word's gap is how far back it last occurred, or 0 if not among the previous few words of its text.
-    places, gaps = ranges(np.zeros_like(n_words), n_words), np.zeros(len(words), np.int64)
+    places, gaps = ranges(0, n_words), np.zeros(len(words), np.int64)
     for gap in range(GAP_TERMS - 1, 0, -1):
         gaps[gap:][(words[gap:] == words[:-gap]) & (places[gap:] >= gap)] = gap
 
