@@ -4,32 +4,35 @@ A paragraph is a line with a word in it. Paragraphs that collide in a band are v
 of their shingles and clustered into components. A component belongs to the document with the least id, and elsewhere
 its paragraphs go wherever they form a run of at least `min_words` words. Short boilerplate on its own therefore stays.
 
-A passage quoted in the middle of a paragraph hardly moves that paragraph's signature. Long paragraphs therefore also
-get a minhash for every window of `min_words` words, in which any two that share such a passage are certain to collide.
-Those that do are compared window by window, and only the shared words go. Windows do not cross line breaks, so part of
-a paragraph only goes if that part alone has `min_words` words.
+A passage that is quoted inside a paragraph, or broken into other lines, matches no paragraph's signature. Texts
+therefore also get a minhash for every window of `min_words` words, whatever lines they lie in, in which any two that
+share such a passage are certain to collide. Colliding windows are compared by hash, and only the shared words go.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import accumulate, groupby
 from string import whitespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.values import let, record
-from daybreak.llm.batches import lists_of, map_texts, offsets_of, ranges, word_hashes
-from daybreak.llm.columns import WORD, digest_of, has_words, row_key, spare_name, with_fields
+from daybreak.functions.values import let
+from daybreak.llm.batches import keep_batches_small, lists_of, offsets_of, ranges, slices_of, word_hashes
+from daybreak.llm.columns import WORD, digest_of, has_words, row_key, spare_name, whole_text, with_fields
 from daybreak.llm.linking import similarity_classes
 from daybreak.llm.minhash import Banding, shingle_hashes
-from daybreak.operators.partitioning import join_groups, salts_in_use, with_group_totals
+from daybreak.operators.partitioning import join_groups, with_group_totals
 from daybreak.sources.storage import Scratch, materialize, release_shuffles
 
 Span = tuple[int, int]
 CUT_TYPE = "rest string, removed_spans array<struct<start: int, end: int>>, n_removed_words long, n_shared_words long"
+WINDOWS_TYPE = "array<struct<start: int, high: long, low: long>>"
+# A word and the white space that follows it in its line.
+SPACED_WORD = re.compile(WORD + r"[\x20\x09\x0B-\x0D]*")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -42,74 +45,120 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, width: int =
     alone, so repeated rows get the same answer. Rows with a null id count as later than all others.
     """
     spark = docs.sparkSession
-    lines = docs.select("doc_id", row_key("text").alias("row"), F.split("text", "\n").alias("lines"))
-    paragraphs = lines.select("doc_id", "row", F.posexplode("lines").alias("line", "text")).where(has_words())
-    paragraphs = paragraphs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)))
-    classes = similarity_classes(paragraphs, Banding(width, threshold))
-    release_shuffles(spark)
+    keep_batches_small(spark)
+    texts = docs.select(row_key("text").alias("row"), whole_text().alias("text"))
     with Scratch(spark, "passages") as scratch:
-        similar = classes.where("first_doc < last_doc").select("digest", "first_doc", "_salts")
-        found = similar.unionByName(_quoted_windows(paragraphs, similar, min_words, scratch), allowMissingColumns=True)
-        placed = paragraphs.select("doc_id", "row", "line", digest_of().alias("digest"))
-        mark = record(line=F.col("line"), windows=F.col("windows"), is_later=F.col("doc_id") > F.col("first_doc"))
-        marked = join_groups(placed, found, ["digest"], "doc_id").groupBy("row").agg(F.collect_set(mark).alias("marks"))
-        marked = materialize(marked, "repeated-passages")
+        lines = scratch.keep(_similar_lines(texts, Banding(width, threshold)))
+        release_shuffles(spark)
+        windows = _shared_windows(texts, lines.select("row", "later_lines"), min_words, scratch)
+        marks = F.struct("lines", "later_lines", "windows", "later_windows").alias("marks")
+        marked = materialize(lines.join(windows, "row", "full").select("row", marks), "repeated-passages")
     release_shuffles(spark)
     return _apply_marks(docs, marked, min_words)
 
 
-def _quoted_windows(paragraphs: DataFrame, similar: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """By `digest`, the first words of the `windows` that a different paragraph has too, and their `first_doc`.
+def _doc_id() -> Column:
+    """The id of a `row`, with null as the greatest."""
+    return F.coalesce(F.col("row.id").cast("long"), F.lit(2**63 - 1))
+
+
+def _places_by_row(repeats: DataFrame, place: str, name: str) -> DataFrame:
+    """Each row's repeated places as `name`, and as `later_<name>` those that belong to an earlier `first_doc`."""
+    later = F.when(_doc_id() > F.col("first_doc"), F.col(place))
+    return repeats.groupBy("row").agg(F.collect_set(place).alias(name), F.collect_set(later).alias(f"later_{name}"))
+
+
+def _similar_lines(texts: DataFrame, banding: Banding) -> DataFrame:
+    """By `row`, the numbers of the `lines` whose component reaches into another document."""
+    lines = texts.select("row", _doc_id().alias("doc_id"), F.split("text", "\n").alias("lines"))
+    paragraphs = lines.select("row", "doc_id", F.posexplode("lines").alias("line", "text")).where(has_words())
+    similar = similarity_classes(paragraphs, banding).where("first_doc < last_doc").drop("n_shingles", "last_doc")
+    release_shuffles(texts.sparkSession)
+    placed = paragraphs.select("row", "doc_id", "line", digest_of().alias("digest"))
+    return _places_by_row(join_groups(placed, similar, ["digest"], "doc_id"), "line", "lines")
 
-    Paragraphs that go whole wherever they occur take no part, so a passage is never left to one of them.
+
+def _shared_windows(texts: DataFrame, going: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
+    """By `row`, the first words of the `windows` that another document has too.
+
+    Windows that lie wholly in the `later_lines` of `going` take no part, so a passage is never left to one of them.
     """
-    spark = paragraphs.sparkSession
-    long = paragraphs.where(F.octet_length("text") >= 2 * min_words - 1).withColumn("digest", digest_of())
-    minhashes = map_texts(spark, lambda texts: _window_minhashes(texts, min_words), "array<long>")
-    signed = scratch.keep(long.select("digest", minhashes.alias("keys")))
-    members = signed.select("digest", F.explode("keys").alias("key"))
-    mixed = (F.min(F.xxhash64("digest")) < F.max(F.xxhash64("digest"))).alias("mixed")
-    colliding = with_group_totals(members, ["key"], "digest", mixed, having="mixed").select("digest").distinct()
-
-    ends = F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest")
-    distinct = long.groupBy("digest").agg(F.first("text").alias("text"), *ends, salts_in_use("doc_id").alias("salts"))
-    staying = distinct.join(similar, "digest", "left").where("(first_doc < least) IS NOT TRUE")
-    hashes = map_texts(spark, lambda texts: _window_hashes(texts, min_words), "array<struct<high: long, low: long>>")
-    suspects = staying.join(colliding, "digest", "left_semi")
-    hashed = scratch.keep(suspects.select("digest", "least", "greatest", "salts", hashes.alias("hashes")))
-    release_shuffles(spark)
 
-    windows = hashed.select("*", F.posexplode("hashes").alias("start", "hash")).select("*", "hash.*")
-    totals = F.min("least").alias("first_doc"), F.max("greatest").alias("last_doc"), mixed
-    shared = with_group_totals(windows, ["high", "low"], "digest", *totals, having="mixed AND first_doc < last_doc")
-    grouped = shared.groupBy("digest", "first_doc", F.col("salts").alias("_salts"))
-    return grouped.agg(F.sort_array(F.collect_list("start")).alias("windows"))
+    def mapped(kernel: Callable[..., pa.Array], result_type: str, *lists: str) -> Column:
+        def apply(*columns: pa.Array) -> pa.Array:
+            parts = ([column[part] for column in columns] for part in slices_of(columns[0]))
+            return pa.concat_arrays([kernel(*part, min_words) for part in parts])
 
+        return F.arrow_udf(apply, result_type)("text", *lists)
 
-def _window_hashes(texts: pa.Array, min_words: int) -> pa.Array:
-    """A 128-bit hash of every window."""
-    words, n_words = word_hashes(texts)
-    (high, counts), (low, _) = (shingle_hashes(hashes, n_words, min_words) for hashes in (words, words.byteswap()))
-    return lists_of(pa.StructArray.from_arrays([high.view(np.int64), low.view(np.int64)], ["high", "low"]), counts)
+    minhashes = mapped(_window_minhashes, "array<long>", "later_lines")
+    signed = scratch.keep(texts.join(going, "row", "left").select("row", minhashes.alias("keys")))
+    release_shuffles(texts.sparkSession)
+    members = signed.select("row", F.explode("keys").alias("key"))
+    mixed = (F.min(_doc_id()) < F.max(_doc_id())).alias("mixed")
+    colliding = with_group_totals(members, ["key"], "row", mixed, having="mixed")
+    suspects = colliding.groupBy("row").agg(F.collect_set("key").alias("keys")).join(going, "row", "left")
 
+    hashes = mapped(_window_hashes, WINDOWS_TYPE, "later_lines", "keys")
+    hashed = scratch.keep(texts.join(scratch.keep(suspects), "row").select("row", hashes.alias("hashes")))
+    release_shuffles(texts.sparkSession)
+    windows, first = hashed.select("row", F.inline("hashes")), F.min(_doc_id()).alias("first_doc")
+    shared = with_group_totals(windows, ["high", "low"], "row", first, mixed, having="mixed")
+    return _places_by_row(shared, "start", "windows")
 
-def _window_minhashes(texts: pa.Array, min_words: int) -> pa.Array:
-    """The least shingle hash of every window. Neighbouring windows mostly share it, so few are distinct.
 
-    Shingles are a third of a window long, since common phrases would make short ones collide by chance.
+class _Windows:
+    """The windows of a batch of texts that have a word outside their text's `going` lines.
+
+    `starts` and `bounds` say where the windows and the texts begin among the hashed `words` of the whole batch.
     """
-    width = -(-min_words // 3)
-    words, n_words = word_hashes(texts)
-    least, n_shingles = shingle_hashes(words, n_words, width)
-    covered, per_window = 1, min_words - width + 1
-    while covered < per_window:
-        step = min(covered, per_window - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    n_windows = np.maximum(n_words - min_words + 1, 0)
-    least = least[ranges(offsets_of(n_shingles)[:-1], n_windows)].view(np.int64)
-    owners = np.repeat(np.arange(len(texts)), n_windows)
-    is_new = (np.diff(least, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
-    return lists_of(least[is_new], np.bincount(owners[is_new], minlength=len(texts)))
+
+    def __init__(self, texts: pa.Array, going: pa.Array, size: int) -> None:
+        lines = pc.split_pattern(texts, "\n")
+        first_lines = offsets_of(pc.list_value_length(lines).to_numpy())
+        self.words, n_words = word_hashes(lines.flatten())
+        self.bounds, self.size = offsets_of(n_words)[first_lines], size
+        stays, n_going = np.ones(len(n_words), bool), pc.list_value_length(going).fill_null(0).to_numpy()
+        stays[np.repeat(first_lines[:-1], n_going) + going.flatten().to_numpy()] = False
+        staying = offsets_of(np.repeat(stays, n_words))
+        starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - size + 1, 0))
+        self.starts = starts[staying[starts + size] > staying[starts]]
+
+    def minhashes(self) -> np.ndarray:
+        """Shingles are a third of a window long, since common phrases would make short ones collide by chance."""
+        width = -(-self.size // 3)
+        least, covered, per_window = _run_hashes(self.words, width), 1, self.size - width + 1
+        while covered < per_window:
+            step = min(covered, per_window - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        return least[self.starts]
+
+    def by_text(self, values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.Array:
+        """The values of the windows at `starts`, as one list per text."""
+        return lists_of(values, np.diff(np.searchsorted(starts, self.bounds)))
+
+
+def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    return shingle_hashes(words, np.array([len(words)]), width)[0].view(np.int64)
+
+
+def _window_minhashes(texts: pa.Array, going: pa.Array, min_words: int) -> pa.Array:
+    """The least shingle hash of every window. Neighbouring windows mostly share it, and then it is listed once."""
+    windows = _Windows(texts, going, min_words)
+    least = windows.minhashes()
+    is_new = np.ones(len(least), bool)
+    is_new[1:] = (least[1:] != least[:-1]) | np.isin(windows.starts[1:], windows.bounds)
+    is_new[1:] |= np.diff(windows.starts) > 1
+    return windows.by_text(least[is_new], windows.starts[is_new])
+
+
+def _window_hashes(texts: pa.Array, going: pa.Array, keys: pa.Array, min_words: int) -> pa.Array:
+    """The first word and a 128-bit hash of every window whose minhash is among the `keys`."""
+    windows = _Windows(texts, going, min_words)
+    starts = windows.starts[pc.is_in(windows.minhashes(), keys.flatten()).to_numpy(zero_copy_only=False)]
+    high, low = (_run_hashes(words, min_words)[starts] for words in (windows.words, windows.words.byteswap()))
+    places = (starts - windows.bounds[np.searchsorted(windows.bounds, starts, "right") - 1]).astype(np.int32)
+    return windows.by_text(pa.StructArray.from_arrays([places, high, low], ["start", "high", "low"]), starts)
 
 
 def _apply_marks(docs: DataFrame, marked: DataFrame, min_words: int) -> DataFrame:
@@ -129,38 +178,42 @@ def _apply_marks(docs: DataFrame, marked: DataFrame, min_words: int) -> DataFram
     return with_fields(joined.withColumn(marks, cut), fields).drop(row, marks)
 
 
-def _cut(text: str, marks: list[dict], min_words: int) -> tuple[str, list[Span], int, int]:
-    def find(chosen: list[dict]) -> tuple[list[Span], int]:
-        spans = _passages(text, chosen, min_words)
+def _cut(text: str, marks: dict[str, list[int] | None], min_words: int) -> tuple[str, list[Span], int, int]:
+    def find(lines: set[int], windows: set[int]) -> tuple[list[Span], int]:
+        spans = _merged([*_line_spans(text, lines, min_words), *_window_spans(text, windows, min_words)])
         return spans, sum(_count_words(text[start:end]) for start, end in spans)
 
-    later = [mark for mark in marks if mark["is_later"]]
-    removed, n_removed = find(later)
+    shared = [set(marks[name] or ()) for name in ("lines", "windows")]
+    later = [set(marks[name] or ()) for name in ("later_lines", "later_windows")]
+    removed, n_removed = find(*later)
     edges = [0, *(edge for span in removed for edge in span), len(text)]
     rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-    return rest, removed, n_removed, n_removed if len(later) == len(marks) else find(marks)[1]
+    return rest, removed, n_removed, n_removed if later == shared else find(*shared)[1]
 
 
 def _count_words(text: str) -> int:
     return len(text.encode().split())
 
 
-def _passages(text: str, marks: list[dict], min_words: int) -> list[Span]:
-    """The marked windows and the long runs of marked paragraphs, each with the white space that ends it."""
+def _line_spans(text: str, marked: set[int], min_words: int) -> list[Span]:
+    """The long runs of marked paragraphs, each with the line break that ends it."""
+    if not marked:
+        return []
     lines = text.split("\n")
     starts = [0, *accumulate(len(line) + 1 for line in lines)]
-    whole = {mark["line"] for mark in marks if mark["windows"] is None}
-    spans = []
-    for is_marked, group in groupby((i for i, line in enumerate(lines) if line.strip(whitespace)), whole.__contains__):
-        run = list(group)
-        if is_marked and sum(_count_words(lines[i]) for i in run) >= min_words:
-            spans.append((starts[run[0]], min(starts[run[-1] + 1], len(text))))
-    for mark in marks:
-        if mark["line"] not in whole:
-            line, start = lines[mark["line"]], starts[mark["line"]]
-            edges = [*(word.start() for word in re.finditer(WORD, line)), len(line)]
-            spans += [(start + edges[first], start + edges[first + min_words]) for first in mark["windows"]]
-    return _merged(spans)
+    paragraphs = (i for i, line in enumerate(lines) if line.strip(whitespace))
+    runs = (list(run) for is_marked, run in groupby(paragraphs, marked.__contains__) if is_marked)
+    spans = ((starts[run[0]], min(starts[run[-1] + 1], len(text))) for run in runs)
+    return [(start, end) for start, end in spans if _count_words(text[start:end]) >= min_words]
+
+
+def _window_spans(text: str, marked: set[int], min_words: int) -> list[Span]:
+    """The runs of marked windows. A line break after a run stays, so that the lines around it are not joined."""
+    if not marked:
+        return []
+    words = list(SPACED_WORD.finditer(text))
+    runs = _merged((first, first + min_words) for first in marked)
+    return [(words[first].start(), words[stop - 1].end()) for first, stop in runs]
 
 
 def _merged(spans: Iterable[Span]) -> list[Span]:

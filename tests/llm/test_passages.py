@@ -1,5 +1,7 @@
 """Repeated passages, planted in every position that a document can give them."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -21,6 +23,8 @@ CASES = {
     8: (f"{OWN[12]}\n{OWN[12]}\n{FOOTER}", ""),
     9: (corpus.edited(LONG, 2, 20),) * 2,
     10: (f"{corpus.prose('huge', 40_000)} {QUOTE}", f"{corpus.prose('huge', 40_000)} "),
+    11: (f"{OWN[14]} {QUOTE.replace(' ', chr(10), 30)} {OWN[15]}", f"{OWN[14]} {OWN[15]}"),
+    12: (f"{OWN[16]} {SHORT_QUOTE.replace(' ', chr(10), 30)} {OWN[17]}",) * 2,
     None: (f"{QUOTE}\n{OWN[13]}", f"\n{OWN[13]}"),
     **{20 + i: (text, text) for i, text in enumerate(corpus.ODD_TEXTS * 2)},
 }
@@ -49,6 +53,26 @@ def test_spans_and_counts_describe_what_went(cleaned):
 def test_paragraphs_that_share_a_window_always_collide():
     quotes = [corpus.prose(i, 50) for i in range(200)]
     hosts = [f"{corpus.prose(-i, i % 60)} {quote} {corpus.prose(i + 0.5, i % 7)}" for i, quote in enumerate(quotes)]
-    keys = _window_minhashes(pa.array(quotes + hosts + [SHORT_QUOTE]), 50).to_pylist()
+    texts = pa.array(quotes + hosts + [SHORT_QUOTE])
+    keys = _window_minhashes(texts, pa.nulls(len(texts), pa.list_(pa.int32())), 50).to_pylist()
     assert all(len(own) == 1 and own[0] in host for own, host in zip(keys[:200], keys[200:400], strict=True))
     assert keys[-1] == []
+
+
+def test_quotes_go_as_brute_force_finds_them_however_their_lines_are_broken(spark):
+    draw, source, texts = random.Random(7), [f"quoted{i}" for i in range(900)], []
+    for doc_id in range(60):
+        start, own = draw.randrange(800), [f"own{doc_id}x{i}" for i in range(80)]
+        words = own[:40] + source[start : start + draw.randrange(40, 120)] + own[40:]
+        length = draw.randrange(3, 9)
+        breaks = [draw.choice(["\n", "\r\n", "\n\n"]) if i % length == 0 else " " for i in range(len(words))]
+        texts.append("".join(word + space for word, space in zip(words, breaks, strict=True)))
+    expected, seen = {}, set()
+    for doc_id, words in enumerate(text.split() for text in texts):
+        windows = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        repeated = {word for window in seen.intersection(windows) for word in window}
+        expected[doc_id] = [word for word in words if word not in repeated], len(repeated)
+        seen.update(windows)
+    cleaned = remove_repeated_passages(corpus.documents(spark, list(enumerate(texts)))).collect()
+    assert {row.doc_id: (row.text.split(), row.n_removed_words) for row in cleaned} == expected
+    assert sum(row.n_removed_words > 0 for row in cleaned) > 15
