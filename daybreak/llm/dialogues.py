@@ -6,7 +6,7 @@ learned from, and all the others are users who keep their names.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.functions.values import let, record
@@ -48,7 +48,7 @@ def rotate_perspectives(
     by searching for marks. Names are URL-encoded in the text, so none can break its header.
 
     No row gathers an unbounded conversation. Each `part_turns` turn numbers form a `part`, rendered for those who
-    speak in it. A part crowded by ties is dealt out over several `shard`s; otherwise `shard` is 0.
+    speak in it. A part crowded by ties is cut into consecutive `shard`s; otherwise `shard` is 0.
 
     Repeated rows count once. Tied turns are ordered by speaker and text, and a null turn comes last in part 0. A null
     speaker is "unknown", and rows without a `conv_id` form one conversation. The system is no participant; a part in
@@ -64,9 +64,11 @@ def rotate_perspectives(
             content=whole_text(),
         ).alias("said"),
     )
-    shards = said.groupBy("place").agg(F.ceil(F.count("*") / (CROWDING * part_turns)).alias("n_shards"))
-    dealt = lookup_join(said, materialize(shards.where("n_shards > 1"), "crowded-parts"), "place", "said", "left")
-    shard = F.pmod(F.xxhash64("said"), F.coalesce("n_shards", F.lit(1))).alias("shard")
+    crowded = said.groupBy("place").count().where(F.col("count") > CROWDING * part_turns)
+    counted = lookup_join(said, materialize(crowded, "crowded-parts"), "place", "said", "left")
+    ranked = _ranked(counted.where(F.isnotnull("count")).select("place", "said").distinct(), "place")
+    dealt = counted.where(F.isnull("count")).unionByName(ranked, allowMissingColumns=True)
+    shard = F.floor(F.coalesce("rank", F.lit(0)) / (CROWDING * part_turns)).alias("shard")
     dialogues = dealt.groupBy("place", shard).agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
     participants = F.array_remove(F.array_distinct("dialogue.speaker"), system_speaker)
     rotated = dialogues.select("place.*", "shard", "dialogue", F.explode_outer(participants).alias("perspective"))
@@ -74,6 +76,22 @@ def rotate_perspectives(
     return with_fields(rotated, let(messages, lambda cast: _render(cast, template))).drop("dialogue")
 
 
+def _ranked(said: DataFrame, group: str) -> DataFrame:
+    """Add to distinct turns their `rank` in their group, from 0, and the group's `n_turns`.
+
+    A window would bring a whole group into one task. Here it is sorted in blocks, and only their sizes are gathered.
+    """
+    ordered = said.repartitionByRange(group, "said").sortWithinPartitions(group, "said")
+    block = record(group=F.col(group), number=F.spark_partition_id())
+    numbered = materialize(ordered.withColumns({"block": block, "serial": F.monotonically_increasing_id()}), "turns")
+    sizes = numbered.groupBy("block").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    whole = Window.partitionBy("block.group")
+    shift = F.sum("size").over(whole.orderBy("block.number")) - F.col("size") - F.col("first")
+    blocks = sizes.select("block", shift.alias("shift"), F.sum("size").over(whole).alias("n_turns"))
+    placed = lookup_join(numbered, materialize(blocks, "turn-blocks"), "block", "serial")
+    return placed.select(group, "said", (F.col("serial") + F.col("shift")).alias("rank"), "n_turns")
+
+
 def _message(said: Column, perspective: Column, system_speaker: str) -> Column:
     is_own, is_system = said["speaker"].eqNullSafe(perspective), said["speaker"] == system_speaker
     return record(

@@ -54,3 +54,18 @@ def test_endless_conversations_are_split_and_every_turn_is_trained_once(turns):
     assert sorted(text for row in rotated for text in trained(row)) == sorted(f"{turn[3]}$" for turn in said)
     assert {len(row.messages) for row in rotated if row.conv_id == 1} == {10}
     assert max(len(row.messages) for row in rotated) < 70
+
+
+def test_a_row_repeated_many_times_changes_nothing(turns):
+    said = [(1, i, role, f"line {i}") for i, role in enumerate(["system", "ana", "bo", "ana", "bo", "ana"])]
+    plain, repeated = (
+        rotate_perspectives(turns(rows)).orderBy("perspective").collect() for rows in (said, said + [said[2]] * 10_000)
+    )
+    assert len(repeated) == 2 and repeated == plain
+
+
+def test_a_crowd_of_tied_turns_is_cut_in_order(turns, spark_setting):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    said = [(conv, 0, "ana", f"{conv}.{i:03}") for conv in (None, 1) for i in range(200)]
+    rotated = rotate_perspectives(turns(said[::-1] * 2), template=PLAIN, part_turns=10).orderBy("conv_id", "text")
+    assert [message.content for row in rotated.collect() for message in row.messages] == [turn[3] for turn in said]
