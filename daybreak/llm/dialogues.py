@@ -15,8 +15,6 @@ from daybreak.operators.partitioning import lookup_join
 from daybreak.sources.storage import materialize
 
 UNKNOWN_SPEAKER = "unknown"
-# Ties may fill a part to this many times its turns before it is split.
-CROWDING = 4
 
 
 @dataclass(frozen=True)
@@ -42,21 +40,21 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render each conversation once per participant. `turns` has `conv_id`, `turn`, `text` and the `speaker` column.
 
-    A result row has `conv_id`, `part`, `shard`, the participant as `perspective`, the `messages` (turn, role, name,
+    A result row has `conv_id`, `part`, the participant as `perspective`, the `messages` (turn, role, name,
     content, trained), the rendered `text`, and `loss_spans`: the code points, from 0 and with the end excluded, of the
     participant's own messages and their end marks. Contents are copied verbatim, so take masks from the spans and not
     by searching for marks. Names are URL-encoded in the text, so none can break its header.
 
-    No row gathers an unbounded conversation. Each `part_turns` turn numbers form a `part`, rendered for those who
-    speak in it. A part crowded by ties is cut into consecutive `shard`s; otherwise `shard` is 0.
+    A conversation of more than `part_turns` distinct turns is cut into consecutive parts of that many, numbered from 0.
+    Each part is rendered for every participant of the conversation, with no spans for one who is silent in it. It
+    opens with all that the system said in earlier parts, each text once and in the order in which it was last said.
 
-    Repeated rows count once. Tied turns are ordered by speaker and text, and a null turn comes last in part 0. A null
-    speaker is "unknown", and rows without a `conv_id` form one conversation. The system is no participant; a part in
-    which only it speaks gives one row with a null perspective and no spans. Other columns are ignored.
+    Repeated rows count once. Tied turns are ordered by speaker and text, and a null turn comes last. A null speaker is
+    "unknown", and rows without a `conv_id` form one conversation. The system is no participant; a conversation in
+    which only it speaks has a null perspective and no spans. Other columns are ignored.
     """
-    part = F.floor(F.greatest(F.col("turn"), F.lit(0)) / part_turns)
     said = turns.select(
-        record(conv_id=F.col("conv_id"), part=part).alias("place"),
+        record(conv_id=F.col("conv_id")).alias("conv"),
         record(
             unnumbered=F.isnull("turn"),
             turn=F.col("turn"),
@@ -64,18 +62,44 @@ def rotate_perspectives(
             content=whole_text(),
         ).alias("said"),
     )
-    crowded = said.groupBy("place").count().where(F.col("count") > CROWDING * part_turns)
-    counted = lookup_join(said, materialize(crowded, "crowded-parts"), "place", "said", "left")
-    ranked = _ranked(counted.where(F.isnotnull("count")).select("place", "said").distinct(), "place")
-    dealt = counted.where(F.isnull("count")).unionByName(ranked, allowMissingColumns=True)
-    shard = F.floor(F.coalesce("rank", F.lit(0)) / (CROWDING * part_turns)).alias("shard")
-    dialogues = dealt.groupBy("place", shard).agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
-    participants = F.array_remove(F.array_distinct("dialogue.speaker"), system_speaker)
-    rotated = dialogues.select("place.*", "shard", "dialogue", F.explode_outer(participants).alias("perspective"))
+    large = said.groupBy("conv").count().where(F.col("count") > part_turns)
+    counted = lookup_join(said, materialize(large, "large-conversations"), "conv", "said", "left")
+    # Few rows are certain to fit into one part, so they need no ranking.
+    whole = _whole_dialogues(counted.where(F.isnull("count")), system_speaker)
+    parted = _parted_dialogues(counted.where(F.isnotnull("count")), system_speaker, part_turns)
+    rotated = whole.unionByName(parted).select("conv.conv_id", "part", "dialogue", "perspective")
     messages = F.transform("dialogue", lambda entry: _message(entry, F.col("perspective"), system_speaker))
     return with_fields(rotated, let(messages, lambda cast: _render(cast, template))).drop("dialogue")
 
 
+def _whole_dialogues(said: DataFrame, system_speaker: str) -> DataFrame:
+    """Each conversation's `dialogue` as part 0, once per `perspective`."""
+    dialogues = said.groupBy("conv").agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
+    participants = F.array_remove(F.array_distinct("dialogue.speaker"), system_speaker)
+    return dialogues.select("*", F.lit(0).alias("part"), F.explode_outer(participants).alias("perspective"))
+
+
+def _parted_dialogues(said: DataFrame, system_speaker: str, part_turns: int) -> DataFrame:
+    """The `dialogue` of each `part`, once per `perspective` of the whole conversation."""
+    part, last_part = F.floor(F.col("rank") / part_turns), F.floor((F.col("n_turns") - 1) / part_turns)
+    ranked = _ranked(said.select("conv", "said").distinct(), "conv")
+    placed = ranked.select("conv", "said", part.alias("part"), last_part.alias("last_part"))
+    is_system = F.col("said.speaker") == system_speaker
+    heard = placed.drop("last_part").unionByName(_carried_forward(placed.where(is_system)))
+    dialogues = heard.groupBy("conv", "part").agg(F.sort_array(F.collect_list("said")).alias("dialogue"))
+    participants = placed.where(~is_system).select("conv", F.col("said.speaker").alias("perspective"), "last_part")
+    every_part = F.explode(F.sequence(F.lit(0), "last_part")).alias("part")
+    return dialogues.join(participants.distinct().select("conv", "perspective", every_part), ["conv", "part"], "left")
+
+
+def _carried_forward(placed: DataFrame) -> DataFrame:
+    """For each `part`, the latest turn with each text among the parts before it."""
+    latest = placed.groupBy("conv", "said.content", "part", "last_part").agg(F.max("said").alias("said"))
+    until = F.coalesce(F.lead("part").over(Window.partitionBy("conv", "content").orderBy("part")), "last_part")
+    lasting = latest.withColumn("until", until).where("part < until")
+    return lasting.select("conv", "said", F.explode(F.sequence(F.col("part") + 1, "until")).alias("part"))
+
+
 def _ranked(said: DataFrame, group: str) -> DataFrame:
     """Add to distinct turns their `rank` in their group, from 0, and the group's `n_turns`.
 

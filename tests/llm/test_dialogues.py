@@ -69,3 +69,26 @@ def test_a_crowd_of_tied_turns_is_cut_in_order(turns, spark_setting):
     said = [(conv, 0, "ana", f"{conv}.{i:03}") for conv in (None, 1) for i in range(200)]
     rotated = rotate_perspectives(turns(said[::-1] * 2), template=PLAIN, part_turns=10).orderBy("conv_id", "text")
     assert [message.content for row in rotated.collect() for message in row.messages] == [turn[3] for turn in said]
+
+
+def test_short_conversations_stay_whole_however_their_turns_are_numbered(turns):
+    numbers = {1: range(1022, 1026), 2: range(0, 4_000_000, 1_000_000)}
+    said = [(conv, turn, "ab"[i % 2], str(i)) for conv, own in numbers.items() for i, turn in enumerate(own)]
+    rotated = rotate_perspectives(turns(said), template=PLAIN).where("perspective = 'b'").collect()
+    assert [(row.part, row.text) for row in rotated] == [(0, "U(a):0$|A:1$|U(a):2$|A:3$|")] * 2
+
+
+def test_every_part_has_the_system_messages_and_all_participants(turns):
+    lines = ["system Rules", "a 1", "b 2", "a 3", "system More", "a 5", "system Rules", "a 7", "a 8", "a 9"]
+    said = [(1, i * 5000 if i < 9 else None, *line.split()) for i, line in enumerate(lines)]
+    rotated = rotate_perspectives(turns(said), template=PLAIN, part_turns=3).orderBy("perspective", "part").collect()
+    assert [(row.perspective, row.part, row.text, trained(row)) for row in rotated] == [
+        ("a", 0, "S:Rules$|A:1$|U(b):2$|", ["1$"]),
+        ("a", 1, "S:Rules$|A:3$|S:More$|A:5$|", ["3$", "5$"]),
+        ("a", 2, "S:Rules$|S:More$|S:Rules$|A:7$|A:8$|", ["7$", "8$"]),
+        ("a", 3, "S:More$|S:Rules$|A:9$|", ["9$"]),
+        ("b", 0, "S:Rules$|U(a):1$|A:2$|", ["2$"]),
+        ("b", 1, "S:Rules$|U(a):3$|S:More$|U(a):5$|", []),
+        ("b", 2, "S:Rules$|S:More$|S:Rules$|U(a):7$|U(a):8$|", []),
+        ("b", 3, "S:More$|S:Rules$|U(a):9$|", []),
+    ]
