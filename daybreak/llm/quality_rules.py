@@ -111,8 +111,8 @@ def _coordinates() -> list[Column]:
         angle("n_symbols", "word_chars") / 0.04,
         angle("n_marks", "word_chars") / 0.05,
         angle("n_capitals", "word_chars") / 0.06,
-        angle("n_dup_lines", "n_lines") / 0.25,
-        angle("n_repeat_words", "n_words") / 0.25,
+        angle("n_dup_lines", "n_lines") / 0.15,
+        angle("n_repeat_words", "n_words") / 0.15,
     ]
 
 

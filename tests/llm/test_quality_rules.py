@@ -70,6 +70,21 @@ def test_junk_stands_out_even_as_a_third_of_its_group_and_each_group_has_its_own
     assert {row.doc_id for row in judged if row.base_failed} == {doc_id for doc_id, _ in odd}
 
 
+def test_mostly_repeated_short_lines_are_rejected_in_a_clean_group(spark):
+    # The pages are made up for the test. Lines of one word recur in ever new orders, so no phrase repeats.
+    def page(seed: int, n_short_lines: int) -> str:
+        entries = ["bade", "figo", "huka", "lemino", "pura", "setivo", "wuan", "elin", "orusba", "defi", "gohu"]
+        menu = [entries[i * step % 11] for step in range(1, 11) for i in range(11)]
+        return "\n".join([corpus.prose(seed, 400), *menu[:n_short_lines]])
+
+    clean = [(i, corpus.prose(i, 200 + i)) for i in range(80)]
+    pages = [(100, page(100, 15)), (101, page(101, 47)), (102, page(102, 110))]
+    judged = {row.doc_id: row for row in judge_documents(corpus.documents(spark, clean + pages)).collect()}
+    assert [judged[i].n_dup_lines / judged[i].n_lines for i, _ in pages] == approx([0.25, 0.75, 0.89], abs=0.01)
+    assert not any(row.base_failed for row in judged.values())
+    assert {doc_id for doc_id, row in judged.items() if not row.kept} == {101, 102}
+
+
 def test_too_few_documents_are_only_held_to_the_fixed_limits(spark):
     judged = judge_documents(corpus.documents(spark, [(1, corpus.prose(1, 50)), (2, corpus.prose(2, 49))]))
     assert sorted(judged.select("doc_id", "kept", "distance").collect()) == [(1, True, None), (2, False, None)]
