@@ -30,7 +30,10 @@ from daybreak.sources.storage import Scratch, materialize, release_shuffles
 
 Span = tuple[int, int]
 CUT_TYPE = "rest string, removed_spans array<struct<start: int, end: int>>, n_removed_words long, n_shared_words long"
-WINDOWS_TYPE = "array<struct<start: int, high: long, low: long>>"
+WINDOWS_TYPE = "array<struct<start: int, high: long, low: long, standing: byte>>"
+KEYS_TYPE = "array<struct<key: long, standing: byte>>"
+# A line's standing: like no other document's, like only later documents', or like an earlier document's.
+OWN, SHARED, GOING = range(3)
 # A word and the white space that follows it in its line.
 SPACED_WORD = re.compile(WORD + r"[\x20\x09\x0B-\x0D]*")
 
@@ -39,7 +42,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, width: int =
     """Cut repeated passages out of `text`, and add `removed_spans`, `n_removed_words` and `n_shared_words`.
 
     Spans are code points of the original text, from 0 and with the end excluded. Shared words are those in passages
-    that any other document has, so they also show in the document that keeps a passage.
+    that any other document has, so they also show in the document that keeps a passage. A passage that goes as part of
+    a near copy of another paragraph stays in the first document that has it elsewhere, and counts as shared there.
 
     A document may end up empty, but its row stays, and a null text stays null. Repeats within one `doc_id` are left
     alone, so repeated rows get the same answer. Rows with a null id count as later than all others.
@@ -50,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, width: int =
     with Scratch(spark, "passages") as scratch:
         lines = scratch.keep(_similar_lines(texts, Banding(width, threshold)))
         release_shuffles(spark)
-        windows = _shared_windows(texts, lines.select("row", "later_lines"), min_words, scratch)
+        repeated = lines.select("row", F.concat("lines", "later_lines").alias("repeated"))
+        windows = _shared_windows(texts, repeated, min_words, scratch)
         marks = F.struct("lines", "later_lines", "windows", "later_windows").alias("marks")
         marked = materialize(lines.join(windows, "row", "full").select("row", marks), "repeated-passages")
     release_shuffles(spark)
@@ -78,10 +83,11 @@ def _similar_lines(texts: DataFrame, banding: Banding) -> DataFrame:
     return _places_by_row(join_groups(placed, similar, ["digest"], "doc_id"), "line", "lines")
 
 
-def _shared_windows(texts: DataFrame, going: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
+def _shared_windows(texts: DataFrame, repeated: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
     """By `row`, the first words of the `windows` that another document has too.
 
-    Windows that lie wholly in the `later_lines` of `going` take no part, so a passage is never left to one of them.
+    `repeated` lists a row's `SHARED` lines once and its `GOING` lines twice. A window that lies wholly in going lines
+    makes its copies shared, but is never their first, so a passage is never left to one of them.
     """
 
     def mapped(kernel: Callable[..., pa.Array], result_type: str, *lists: str) -> Column:
@@ -91,47 +97,45 @@ def _shared_windows(texts: DataFrame, going: DataFrame, min_words: int, scratch:
 
         return F.arrow_udf(apply, result_type)("text", *lists)
 
-    minhashes = mapped(_window_minhashes, "array<long>", "later_lines")
-    signed = scratch.keep(texts.join(going, "row", "left").select("row", minhashes.alias("keys")))
+    minhashes = mapped(_window_minhashes, KEYS_TYPE, "repeated")
+    signed = scratch.keep(texts.join(repeated, "row", "left").select("row", minhashes.alias("keys")))
     release_shuffles(texts.sparkSession)
-    members = signed.select("row", F.explode("keys").alias("key"))
-    mixed = (F.min(_doc_id()) < F.max(_doc_id())).alias("mixed")
-    colliding = with_group_totals(members, ["key"], "row", mixed, having="mixed")
-    suspects = colliding.groupBy("row").agg(F.collect_set("key").alias("keys")).join(going, "row", "left")
-
-    hashes = mapped(_window_hashes, WINDOWS_TYPE, "later_lines", "keys")
+    members, stays = signed.select("row", F.inline("keys")), F.col("standing") < GOING
+    first, mixed = F.min(F.when(stays, _doc_id())), F.min(_doc_id()) < F.max(_doc_id())
+    # A going window tells nothing new about a window whose lines are all known to be shared.
+    telling = ((first < F.max(F.when(stays, _doc_id()))) | (mixed & (F.min("standing") == OWN))).alias("telling")
+    colliding = with_group_totals(members, ["key"], "row", telling, having="telling")
+    suspects = colliding.groupBy("row").agg(F.collect_set("key").alias("keys")).join(repeated, "row", "left")
+
+    hashes = mapped(_window_hashes, WINDOWS_TYPE, "repeated", "keys")
     hashed = scratch.keep(texts.join(scratch.keep(suspects), "row").select("row", hashes.alias("hashes")))
     release_shuffles(texts.sparkSession)
-    windows, first = hashed.select("row", F.inline("hashes")), F.min(_doc_id()).alias("first_doc")
-    shared = with_group_totals(windows, ["high", "low"], "row", first, mixed, having="mixed")
-    return _places_by_row(shared, "start", "windows")
+    windows = hashed.select("row", F.inline("hashes"))
+    shared = with_group_totals(windows, ["high", "low"], "row", first.alias("first_doc"), telling, having="telling")
+    return _places_by_row(shared.where(stays), "start", "windows")
 
 
 class _Windows:
-    """The windows of a batch of texts that have a word outside their text's `going` lines.
+    """The windows of a batch of texts, and as their `standings` the least standing among each one's lines.
 
     `starts` and `bounds` say where the windows and the texts begin among the hashed `words` of the whole batch.
     """
 
-    def __init__(self, texts: pa.Array, going: pa.Array, size: int) -> None:
+    def __init__(self, texts: pa.Array, repeated: pa.Array, size: int) -> None:
         lines = pc.split_pattern(texts, "\n")
         first_lines = offsets_of(pc.list_value_length(lines).to_numpy())
         self.words, n_words = word_hashes(lines.flatten())
         self.bounds, self.size = offsets_of(n_words)[first_lines], size
-        stays, n_going = np.ones(len(n_words), bool), pc.list_value_length(going).fill_null(0).to_numpy()
-        stays[np.repeat(first_lines[:-1], n_going) + going.flatten().to_numpy()] = False
-        staying = offsets_of(np.repeat(stays, n_words))
-        starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - size + 1, 0))
-        self.starts = starts[staying[starts + size] > staying[starts]]
+        self.starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - size + 1, 0))
+        n_listed = pc.list_value_length(repeated).fill_null(0).to_numpy()
+        listed = np.repeat(first_lines[:-1], n_listed) + repeated.flatten().to_numpy()
+        by_word = np.repeat(np.bincount(listed, minlength=len(n_words)).astype(np.int8), n_words)
+        self.standings = _run_minima(by_word, size)[self.starts]
 
     def minhashes(self) -> np.ndarray:
         """Shingles are a third of a window long, since common phrases would make short ones collide by chance."""
         width = -(-self.size // 3)
-        least, covered, per_window = _run_hashes(self.words, width), 1, self.size - width + 1
-        while covered < per_window:
-            step = min(covered, per_window - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return least[self.starts]
+        return _run_minima(_run_hashes(self.words, width), self.size - width + 1)[self.starts]
 
     def by_text(self, values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.Array:
         """The values of the windows at `starts`, as one list per text."""
@@ -142,23 +146,34 @@ def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return shingle_hashes(words, np.array([len(words)]), width)[0].view(np.int64)
 
 
-def _window_minhashes(texts: pa.Array, going: pa.Array, min_words: int) -> pa.Array:
-    """The least shingle hash of every window. Neighbouring windows mostly share it, and then it is listed once."""
-    windows = _Windows(texts, going, min_words)
+def _run_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _window_minhashes(texts: pa.Array, repeated: pa.Array, min_words: int) -> pa.Array:
+    """The least shingle hash and the standing of every window. Neighbours that share both are listed once."""
+    windows = _Windows(texts, repeated, min_words)
     least = windows.minhashes()
     is_new = np.ones(len(least), bool)
     is_new[1:] = (least[1:] != least[:-1]) | np.isin(windows.starts[1:], windows.bounds)
-    is_new[1:] |= np.diff(windows.starts) > 1
-    return windows.by_text(least[is_new], windows.starts[is_new])
+    is_new[1:] |= np.diff(windows.standings) != 0
+    keys = pa.StructArray.from_arrays([least[is_new], windows.standings[is_new]], ["key", "standing"])
+    return windows.by_text(keys, windows.starts[is_new])
 
 
-def _window_hashes(texts: pa.Array, going: pa.Array, keys: pa.Array, min_words: int) -> pa.Array:
-    """The first word and a 128-bit hash of every window whose minhash is among the `keys`."""
-    windows = _Windows(texts, going, min_words)
-    starts = windows.starts[pc.is_in(windows.minhashes(), keys.flatten()).to_numpy(zero_copy_only=False)]
+def _window_hashes(texts: pa.Array, repeated: pa.Array, keys: pa.Array, min_words: int) -> pa.Array:
+    """The first word, a 128-bit hash and the standing of every window whose minhash is among the `keys`."""
+    windows = _Windows(texts, repeated, min_words)
+    wanted = pc.is_in(windows.minhashes(), keys.flatten()).to_numpy(zero_copy_only=False)
+    starts = windows.starts[wanted]
     high, low = (_run_hashes(words, min_words)[starts] for words in (windows.words, windows.words.byteswap()))
     places = (starts - windows.bounds[np.searchsorted(windows.bounds, starts, "right") - 1]).astype(np.int32)
-    return windows.by_text(pa.StructArray.from_arrays([places, high, low], ["start", "high", "low"]), starts)
+    fields = [places, high, low, windows.standings[wanted]]
+    return windows.by_text(pa.StructArray.from_arrays(fields, ["start", "high", "low", "standing"]), starts)
 
 
 def _apply_marks(docs: DataFrame, marked: DataFrame, min_words: int) -> DataFrame:

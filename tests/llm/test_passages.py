@@ -76,3 +76,26 @@ def test_quotes_go_as_brute_force_finds_them_however_their_lines_are_broken(spar
     cleaned = remove_repeated_passages(corpus.documents(spark, list(enumerate(texts)))).collect()
     assert {row.doc_id: (row.text.split(), row.n_removed_words) for row in cleaned} == expected
     assert sum(row.n_removed_words > 0 for row in cleaned) > 15
+
+
+def test_a_passage_of_removed_paragraphs_is_shared_by_the_document_that_keeps_it(spark):
+    long, other = (corpus.prose(f"host {i}", 900) for i in range(2))
+    added, extra = (corpus.prose(f"added {i}", 60) for i in range(2))
+    seam = " ".join(OWN[4].split()[-30:] + OWN[5].split()[:30])
+    # A document, and the numbers of its removed and its shared words.
+    cases = [
+        (long, 0, 900),
+        (f"{long} {added}", 960, 960),
+        (f"{OWN[0]} {added} {OWN[1]}", 0, 60),
+        (f"{OWN[2]} {extra} {OWN[3]}", 0, 60),
+        (other, 0, 900),
+        (f"{other} {extra}", 960, 960),
+        (OWN[4], 0, 70),
+        (OWN[5], 0, 70),
+        (f"{OWN[4]}\n{OWN[5]}", 140, 140),
+        (f"{OWN[6]} {seam} {OWN[7]}", 0, 60),
+    ]
+    docs = corpus.documents(spark, [(i, case[0]) for i, case in enumerate(cases)])
+    cleaned = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [(row.n_removed_words, row.n_shared_words) for row in cleaned] == [case[1:] for case in cases]
+    assert [row.text for row in cleaned] == ["" if removed else text for text, removed, _ in cases]
