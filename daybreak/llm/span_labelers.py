@@ -103,6 +103,7 @@ CONTEXT_CHARS, CONTEXT_WORDS = 48, 3
 
 # `(*SKIP)` resumes after a run that led nowhere. That finds the same matches and keeps long runs linear.
 DIGIT, CAPITALISED = "[0-9]", r"\p{Lu}\p{Ll}++"
+KEY_CLUE = "|".join([*"0123456789", *map(re.escape, KEY_PREFIXES)])
 FINDERS = (
     Finder("email", "@", regex.compile(r"[A-Za-z0-9._%+-]+(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), base=True),
     Finder("ip", DIGIT, regex.compile(r"[0-9]+(*SKIP)\.[0-9]++\.[0-9]++\.[0-9]+"), _is_ip, base=True),
@@ -113,7 +114,7 @@ FINDERS = (
     Finder("phone", DIGIT, _apart(r"(?:\([0-9]{3,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{4}")),
     Finder("iban", DIGIT, _apart(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"), _is_iban),
     Finder("national_id", DIGIT, _apart(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")),
-    Finder("credential", DIGIT, _apart(r"[A-Za-z0-9_-]{12,}+"), _is_key_like),
+    Finder("credential", KEY_CLUE, _apart(r"[A-Za-z0-9_-]{12,}+"), _is_key_like),
     Finder("birth_date", DIGIT, _apart(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}")),
     Finder("address", DIGIT, _apart(rf"[0-9]{{1,5}}(?: {CAPITALISED}){{2,3}}")),
     Finder("name", "", regex.compile(rf"\p{{Lu}}(?<!\w.)\p{{Ll}}++ {CAPITALISED}(?!\w)")),

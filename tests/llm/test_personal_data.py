@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from daybreak.llm.personal_data import PersonalDataFinder, estimate_reliabilities
-from daybreak.llm.span_labelers import find_candidates
+from daybreak.llm.span_labelers import KEY_PREFIXES, Candidate, find_candidates
 from tests.llm import corpus
 
 PERSONAL = {
@@ -92,3 +92,10 @@ def test_personal_data_is_redacted_and_nothing_else(spark):
 def test_a_finder_applies_to_kinds_that_its_corpus_never_showed():
     finder = PersonalDataFinder.from_counts({})
     assert [bool(finder.spans_in(text)) for text in [*PERSONAL, *IMPERSONAL]] == [True] * 12 + [False] * 5
+
+
+def test_keys_without_digits_are_found_in_texts_without_digits():
+    # The keys are made up for the test.
+    keys, finder = [f"{prefix}ABCDEFGHIJKLMNOP" for prefix in KEY_PREFIXES], PersonalDataFinder.from_counts({})
+    found = [finder.spans_in(f"use {key} to sign in") for key in keys]
+    assert found == [[Candidate("credential", 4, 4 + len(key), False)] for key in keys]
