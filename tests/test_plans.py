@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 
 from daybreak import ParameterGrid, run_backtest
 from daybreak.functions.clock import session_date
+from daybreak.operators import slot_history
 from daybreak.operators.bars import bar_range
 from daybreak.operators.features import intraday_features
 from daybreak.operators.orders import price_points
@@ -15,11 +16,12 @@ from daybreak.operators.slot_history import pack_slot_sums
 from daybreak.plans import requests
 from daybreak.plans.sweep import parameter_sweep
 from daybreak.plans.variants import rule_ablation
-from daybreak.queries import market_data
+from daybreak.queries import backtests, backtests_sql, market_data
 from daybreak.sources import schemas
 from daybreak.sources.storage import literal_rows
 from daybreak.sources.tables import read_table
 from tests.awkward_market import DAYS
+from tests.comparison import assert_same_rows, run_sql
 
 PLANS = {
     "features": intraday_features,
@@ -85,3 +87,34 @@ def test_requests_share_sums_of_fixed_width(spark, awkward_dir, monkeypatch):
     (sums,) = packed
     assert sums.schema.simpleString().count("array") == 1
     assert dict(sums.groupBy("noise_window").count().collect()) == {5: len(DAYS) - 3, 60: len(DAYS) - 58}
+
+
+def test_more_noise_windows_shuffle_no_more_bars(spark, spark_setting, capsys):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Prices made up for the test: 80 sessions of 400 bars.
+    bars = spark.range(80 * 400).selectExpr(
+        "concat('S', id div 32000) AS symbol",
+        "timestamp_seconds(id div 400 * 86400 + 36000 + id % 400 * 60) AS timestamp",
+        "100 + sin(id) AS open",
+        "100 + cos(id * id) AS close",
+    )
+
+    def shuffled_bytes(windows) -> float:
+        mid_session = datetime(1970, 1, 1, 11, tzinfo=UTC)
+        rows = [(window, "S0", mid_session, None, None, None, 2, window, None, None, None) for window in windows]
+        results = requests.run_requests(literal_rows(spark, rows, schemas.BACKTEST_REQUESTS), bars)
+        assert {row.status for row in results.collect()} == {"ok"}
+        results.explain("formatted")
+        sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
+        return sum(float(size) * 1024 ** ["B", "KiB", "MiB", "GiB"].index(unit) for size, unit in sizes)
+
+    assert 0 < shuffled_bytes(range(1, 21)) < 1.5 * shuffled_bytes([20])
+
+
+@pytest.mark.parametrize("periods_per_window", [1, 100])
+def test_requests_agree_with_sql_in_short_periods_and_small_crews(spark, awkward_dir, monkeypatch, periods_per_window):
+    monkeypatch.setattr(slot_history, "PERIOD_DAYS", 1)
+    monkeypatch.setattr(slot_history, "PERIODS_PER_WINDOW", periods_per_window)
+    monkeypatch.setattr(requests, "RUNS_PER_CREW", 3)
+    expected = run_sql(backtests_sql.REQUESTED_BACKTESTS, awkward_dir)
+    assert_same_rows(backtests.requested_backtests(spark, awkward_dir), expected)
