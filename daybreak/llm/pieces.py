@@ -5,8 +5,8 @@ into the next, so a text's ids are those of its marked words in order. Each dist
 segmented once, and its ids are joined back to every position where it occurs.
 
 Words are very skewed, so the join has two halves. A bounded number of the most frequent words is broadcast and looked
-up in place. The positions of all other words are joined with the table by a shuffle. To meet those ids, a text travels
-as the ranks of its words, about two bytes each.
+up in place. The positions of all other words are joined with the rest of the table by a shuffle. To meet those ids, a
+text travels as the ranks of its words, about two bytes each.
 """
 
 from collections.abc import Iterator
@@ -39,6 +39,9 @@ MARKER = "▁"
 LONGEST_COMMON_WORD = 64
 # A word's slot is its rank among the common words, from 1, or this.
 RARE = 0
+SLOT_ORDER = [("n", "descending"), ("word", "ascending")]
+# The most rows of one id that are left to meet in one task.
+ROWS_PER_ID = 1_000
 
 
 class PieceTokenizer:
@@ -64,20 +67,27 @@ class PieceTokenizer:
         """
         spark = docs.sparkSession
         keep_batches_small(spark)
+        # Rare words' ids cross two shuffles, so ids travel in the narrowest type that holds all of the model's.
+        id_type = "smallint" if len(self._processor) <= 2**15 else "int"
         with Scratch(spark, "pieces") as scratch:
-            table = scratch.keep(self.word_table(docs))
+            table = scratch.keep(self.word_table(docs).withColumn("ids", F.col("ids").cast(f"array<{id_type}>")))
             release_shuffles(spark)
-            words, ids = _broadcast_common(table, common_words)
+            is_common = _is_common(table, common_words)
+            words, ids = _broadcast_common(table.where(is_common))
             rare = map_texts(spark, lambda texts: _rare_words(texts, words.value), "rare array<string>")
             listed = with_fields(docs.select(row_key("text").alias("row"), "text"), rare)
             asked = listed.select("row.*", F.posexplode("rare").alias("place", "word"))
-            answered = scratch.keep(asked.join(table.select("word", "ids"), "word").drop("word"))
-            release_shuffles(spark)
-            in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
-            gathered = answered.groupBy("id", "content").agg(in_order)
-            answers = materialize(gathered.select(F.struct("id", "content").alias("row"), "rare_ids"), "rare-words")
+            offered = table.where(~is_common).select("word", "ids")
+            answered = materialize(asked.join(offered, "word").drop("word"), "rare-words")
         release_shuffles(spark)
 
+        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
+        answers = answered.groupBy(F.struct("id", "content").alias("row")).agg(in_order)
+        # The join below reuses this shuffle, but Spark can only split a crowded key if the join has one of its own.
+        if _has_crowded_id(docs):
+            answers = materialize(answers, "rare-ids")
+            release_shuffles(spark)
+
         row, slots, rare_ids = (spare_name(docs, name) for name in ("row", "slots", "rare_ids"))
         looked_up = map_texts(spark, lambda texts: _slots(texts, words.value), "binary")
         keyed = docs.withColumns({row: row_key("text"), slots: looked_up})
@@ -127,35 +137,52 @@ def marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(starts, bounds))
 
 
-def _broadcast_common(table: DataFrame, limit: int) -> tuple[Broadcast, Broadcast]:
-    """At most `limit` of the most frequent words with their slots, in order of their hashes, and their ids by slot."""
-    short = table.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
+def _has_crowded_id(docs: DataFrame) -> bool:
+    return not docs.groupBy("doc_id").count().where(F.col("count") > ROWS_PER_ID).isEmpty()
+
+
+def _is_common(table: DataFrame, limit: int) -> Column:
+    """A condition, never null, that holds for at most `limit` of the table's most frequent words."""
+    is_short = F.octet_length("word") <= LONGEST_COMMON_WORD
     # Frequencies are compared in sixteenths of a doubling, so that their histogram has about a thousand rows at most.
     level = F.floor(16 * F.log2("n"))
     at_least = F.sum("count").over(Window.orderBy(F.desc("level")))
-    levels = short.groupBy(level.alias("level")).count().withColumn("words", at_least)
+    levels = table.where(is_short).groupBy(level.alias("level")).count().withColumn("words", at_least)
     lowest = levels.where(F.col("words") <= limit).agg(F.min("level")).first()[0]
-    common = short.where(level >= F.lit(lowest)).withColumn("hash", F.xxhash64("word"))
+    return F.lit(False) if lowest is None else is_short & (level >= lowest)
+
+
+def _broadcast_common(common: DataFrame) -> tuple[Broadcast, Broadcast]:
+    """The common words with their slots, in order of their hashes, and their ids by slot.
+
+    Their number is bounded, so they are sorted once collected, which takes no shuffle.
+    """
 
     def with_slots(words: pa.Table) -> pa.Table:
         slots = np.empty(len(words), np.int32)
-        slots[np.argsort(-words["n"].to_numpy(), kind="stable")] = np.arange(1, len(words) + 1, dtype=np.int32)
-        return words.drop_columns("n").append_column("slot", [slots]).combine_chunks()
+        slots[pc.sort_indices(words, SLOT_ORDER).to_numpy()] = np.arange(1, len(words) + 1, dtype=np.int32)
+        return words.drop_columns("n").append_column("slot", [slots]).sort_by("hash").combine_chunks()
+
+    def ids_by_slot(words: pa.Table) -> pa.Array:
+        return words["ids"].take(pc.sort_indices(words, SLOT_ORDER)).combine_chunks()
 
-    by_hash, by_slot = common.orderBy("hash", "word"), common.orderBy(F.desc("n"), "hash", "word")
-    words = broadcast_rows(by_hash.select("hash", "word", "n"), with_slots)
-    return words, broadcast_rows(by_slot.select("ids"), lambda rows: rows["ids"].combine_chunks())
+    words = broadcast_rows(common.select(F.xxhash64("word").alias("hash"), "word", "n"), with_slots)
+    return words, broadcast_rows(common.select("word", "n", "ids"), ids_by_slot)
 
 
 def _look_up(words: pa.Array, common: pa.Table) -> np.ndarray:
-    """Each word's slot."""
+    """Each word's slot. No common word may pass for rare, because the join does not offer it."""
     if not len(common):
         return np.full(len(words), RARE)
     distinct = words.dictionary_encode()
-    hashes = hash_strings(distinct.dictionary).view(np.int64)
-    found = common.take(np.minimum(np.searchsorted(common["hash"].to_numpy(), hashes), len(common) - 1))
-    is_common = pc.equal(found["word"], distinct.dictionary).to_numpy()
-    return np.where(is_common, found["slot"].to_numpy(), RARE)[distinct.indices.to_numpy()]
+    hashes, known = hash_strings(distinct.dictionary).view(np.int64), common["hash"].to_numpy()
+    found = common.take(np.minimum(np.searchsorted(known, hashes), len(common) - 1))
+    slots = np.where(pc.equal(found["word"], distinct.dictionary).to_numpy(), found["slot"].to_numpy(), RARE)
+    # The search only finds the first of several words that share a hash.
+    for clash in np.flatnonzero((slots == RARE) & (found["hash"].to_numpy() == hashes)):
+        place = pc.index(common["word"], distinct.dictionary[clash]).as_py()
+        slots[clash] = RARE if place < 0 else common["slot"][place].as_py()
+    return slots[distinct.indices.to_numpy()]
 
 
 def _slots(texts: pa.Array, common: pa.Table) -> pa.Array:
@@ -179,7 +206,7 @@ def _joined_ids(slots: str, rare_ids: str, common_ids: Broadcast) -> Column:
         known = common_ids.value.take(numbers[~is_rare] - 1)
         order = np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
         by_word = pa.concat_arrays([known, rare_ids.flatten().cast(known.type)]).take(order)
-        return lists_of(by_word.flatten(), np.diff(by_word.offsets.to_numpy()[offsets_of(counts)]))
+        return lists_of(by_word.flatten().cast(pa.int32()), np.diff(by_word.offsets.to_numpy()[offsets_of(counts)]))
 
     def join_all(slots: pa.Array, rare_ids: pa.Array) -> pa.Array:
         return pa.concat_arrays([join(slots[part], rare_ids[part]) for part in slices_of(slots)])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from daybreak.llm import recipe
-from daybreak.llm.batches import pack_numbers, unpack_numbers
-from daybreak.llm.pieces import marked_words
+from daybreak.llm.batches import broadcast_rows, pack_numbers, unpack_numbers
+from daybreak.llm.pieces import RARE, ROWS_PER_ID, _look_up, marked_words
+from daybreak.sources.storage import materialize
 from tests.llm import corpus
 
 PARTS = [" ", "  ", " " * 19, "▁", "\n", "\t", "\r\n", "the", "Ünï", "😀", "日本語", "<s>", "<0x41>", "\x00", "1", ".", "ﬁ"]
@@ -47,6 +49,43 @@ def test_ids_and_decoding_are_the_librarys_however_many_words_are_broadcast(spar
     corpus.assert_clashing_columns_survive(found)
 
 
+def test_rare_ids_are_narrow_and_meet_their_texts_where_they_are_gathered(spark, spark_setting, monkeypatch, capsys):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
+
+    def plan_of(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    def recording(action):
+        return lambda rows, argument: plans.append(plan_of(rows)) or action(rows, argument)
+
+    monkeypatch.setattr("daybreak.llm.pieces.broadcast_rows", recording(broadcast_rows))
+    monkeypatch.setattr("daybreak.llm.pieces.materialize", recording(materialize))
+    last = plan_of(recipe.tokenizer().encode(corpus.documents(spark, [(1, "to be or"), (2, "not to be")]), 2))
+    *broadcasts, word_join = plans
+    assert len(broadcasts) == 2 and not any("Exchange" in plan for plan in broadcasts)
+    assert re.search(r"Filter .*octet_length\(word", word_join)
+    assert last.count("Exchange") == 2 and "collect_set" in last and "ids:array<smallint>" in last
+
+
+def test_a_much_repeated_row_is_split_over_tasks(spark, spark_setting, library, capsys):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
+    spark_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    rows = [(1, "one text"), (2, None), *[(None, "the same again")] * (ROWS_PER_ID + 1)]
+    encoded = recipe.tokenizer().encode(corpus.documents(spark, rows).repartition(4), common_words=0)
+    assert sorted(row.ids for row in encoded.collect()) == sorted(library.encode(text or "") for _, text in rows)
+    encoded.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_common_words_that_share_a_hash_keep_their_own_slots(monkeypatch):
+    monkeypatch.setattr("daybreak.llm.pieces.hash_strings", lambda words: np.full(len(words), 7, np.uint64))
+    common = pa.table({"hash": [7, 7], "word": [" to", " be"], "slot": [2, 1]})
+    assert _look_up(pa.array([" be", " or", " to", " be"]), common).tolist() == [1, RARE, 2, 1]
+
+
 def test_each_distinct_word_is_segmented_once(spark, library):
     table = recipe.tokenizer().word_table(corpus.documents(spark, [(1, "to be or"), (2, "not to be"), (3, None)]))
     expected = [(f" {word}", n, library.encode(word)) for word, n in {"be": 2, "not": 1, "or": 1, "to": 2}.items()]
