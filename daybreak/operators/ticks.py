tick_backtest: build minute bars from one shuffle of the trades

Symptom: tick_backtest wrote 285 MB of shuffle and read 309 MB for 0.06 GB of trades.
Evidence: Dropping repeated trades shuffled 102 MB and scattered each minute over all tasks, so grouping them into bars shuffled another 119 MB.
Fix: minute_bars shuffles trades once by symbol and minute, and uses one sort both to drop copies and to build the bars.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 611 -> 470 s, shuffle 3.10 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 2474 -> 1653 s, shuffle 21.24 -> 9.81 GB, spill 1.07 -> 1.07 GB, read 2.74 -> 2.74 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 814 -> 814 MB; with hot keys, at 1 GB of input CPU 581 -> 457 s, shuffle 2.85 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybreak.functions.clock import MICROS_PER_SECOND, MINUTE, interval_start, session_date
@@ -19,27 +19,39 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_price(F.col("price")) & (F.col("size") > 0))
 
 
-def end_prices() -> list[Column]:
+def end_prices(window: WindowSpec | None = None) -> list[Column]:
     """Aggregates for the first (`open`) and last (`close`) price among trades of one minute, by time and then id.
 
     Both go into one decimal, because ordering by a struct would turn Spark's hash aggregation into a sort.
+    Given a `window`, they are taken over that instead of over a group.
     """
     micros = F.pmod(F.unix_micros("timestamp"), MINUTE * MICROS_PER_SECOND).cast("decimal(8, 0)")
     order = micros * F.lit(Decimal(2**64)) + F.col("trade_id")
-    return [F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close")]
+    ends = {"open": F.min_by("price", order), "close": F.max_by("price", order)}
+    return [(price if window is None else price.over(window)).alias(name) for name, price in ends.items()]
 
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
-    """One bar per symbol and UTC minute with a valid trade. A repeated trade counts once."""
-    trades = valid_trades(ticks).select(*TRADE_COLUMNS).distinct()
-    bars = trades.groupBy("symbol", interval_start("timestamp").alias("start")).agg(
-        *end_prices(),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum(F.col("size").cast("double")).alias("volume"),
-        F.count("*").alias("trade_count"),
-        F.sum(F.col("price") * F.col("size")).alias("notional"),
-    )
+    """One bar per symbol and UTC minute with a valid trade. A repeated trade counts once.
+
+    Copies of a trade share its symbol and minute, so one shuffle and one sort serve both to drop them and to build the
+    bars. Windows reuse that sort, where `distinct` and `groupBy` would hold four hash tables in the same task.
+    """
+    start, minute = interval_start("timestamp"), Window.partitionBy("symbol", "start")
+    trades = valid_trades(ticks).select(*TRADE_COLUMNS).repartition("symbol", start).withColumn("start", start)
+    in_order = minute.orderBy("timestamp", "trade_id", "price", "size")
+    numbered = trades.withColumns({"number": F.row_number().over(in_order), "rank": F.rank().over(in_order)})
+    # Copies share a rank, which is the number of the first of them.
+    distinct = numbered.where(F.col("number") == F.col("rank"))
+    bars = distinct.select(
+        "*",
+        *end_prices(minute),
+        F.max("price").over(minute).alias("high"),
+        F.min("price").over(minute).alias("low"),
+        F.sum(F.col("size").cast("double")).over(minute).alias("volume"),
+        F.count("*").over(minute).alias("trade_count"),
+        F.sum(F.col("price") * F.col("size")).over(minute).alias("notional"),
+    ).where(F.col("number") == 1)
     vwap = (F.col("notional") / F.col("volume")).alias("vwap")
     return bars.select(
         "symbol", F.col("start").alias("timestamp"), "open", "high", "low", "close", "volume", "trade_count", vwap

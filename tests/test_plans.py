@@ -13,6 +13,7 @@ from daybreak.operators.bars import bar_range
 from daybreak.operators.features import intraday_features
 from daybreak.operators.orders import price_points
 from daybreak.operators.slot_history import pack_slot_sums
+from daybreak.operators.ticks import minute_bars
 from daybreak.plans import requests
 from daybreak.plans.sweep import parameter_sweep
 from daybreak.plans.variants import rule_ablation
@@ -76,6 +77,27 @@ def test_the_tape_is_read_and_shuffled_once_and_filtered_before_it_is_grouped(sp
     assert re.findall(r"Aggregate|Join|Exchange", above_tape) == ["Aggregate", "Aggregate", "Join", "Exchange"]
 
 
+def test_trades_cross_one_shuffle_on_their_way_to_a_backtest(spark, awkward_dir, plan_of):
+    plan = plan_of(backtests.tick_backtest(spark, awkward_dir))
+    assert plan.count("FileScan") == 1 and "hashpartitioning(trade_id" not in plan
+    assert plan_of(market_data.ticks_to_minute_bars(spark, awkward_dir)).count("Exchange") == 1
+
+
+def test_only_whole_copies_of_a_trade_collapse_and_null_keys_keep_their_bars(spark):
+    # Trades made up for the test.
+    first, later = (datetime(2026, 1, 5, 14, 0, second, tzinfo=UTC) for second in (0, 30))
+    valid = [(2, "A", first, 4.0, 1), (1, "A", first, 2.0, 1), (1, "A", later, 3.0, 2), (1, "A", later, 3.0, 3)]
+    odd = [(None, "A", first, 11.0, 1), (3, None, later, 5.0, 1), (4, "A", None, 6.0, 1), (5, "B", first, None, 1)]
+    schema = "trade_id long, symbol string, timestamp timestamp, price double, size long"
+    expected = [
+        ("A", first, 2.0, 11.0, 2.0, 3.0, 8.0, 5, 4.0),
+        (None, first, 5.0, 5.0, 5.0, 5.0, 1.0, 1, 5.0),
+        ("A", None, None, 6.0, 6.0, None, 1.0, 1, 6.0),
+    ]
+    bars = minute_bars(literal_rows(spark, [*valid, *odd] * 2, schema))
+    assert Counter(bars.collect()) == Counter(literal_rows(spark, expected, schemas.BARS).collect())
+
+
 def test_requests_share_sums_of_fixed_width(spark, awkward_dir, monkeypatch):
     packed = []
     monkeypatch.setattr(requests, "pack_slot_sums", lambda rows: packed.append(pack_slot_sums(rows)) or packed[-1])
