history_snapshot_export: stop rescanning bars for reports

Symptom: history_snapshot_export read 8,974,095 rows in five scans to save and return 1,695,181 bars.
Evidence: The size report scanned the whole CSV again, and the quoted-symbols report scanned 1,944,276 archive rows again although no symbol needed quoting.
Fix: save_snapshot counts rows as it writes and now returns a Snapshot of the bars, that count, and the quoted bars read from their own files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 477 -> 442 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.16 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1683 -> 1667 s, shuffle 4.82 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 29.83 -> 19.13 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 433 -> 447 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.16 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,7 +12,7 @@ from daybreak.operators import bars as bar_ops
 from daybreak.operators.bars import BAR_COLUMNS, BAR_KEY
 from daybreak.operators.series import distinct_dates
 from daybreak.sources import csv_snapshots, provider, schemas, storage
-from daybreak.sources.csv_tables import needs_quoting, save_snapshot
+from daybreak.sources.csv_tables import save_snapshot
 from daybreak.sources.dated_table import BASE, DatedTable
 from daybreak.sources.storage import materialize, save_parquet
 from daybreak.sources.tables import read_parquet
@@ -128,8 +128,8 @@ def _with_month(bars: DataFrame) -> DataFrame:
 def _export(bars: DataFrame, output: str, name: str) -> JobResult:
     saved = save_snapshot(bars.select(*BAR_COLUMNS).sortWithinPartitions(*BAR_KEY), f"{output}/{name}")
     reports = {
-        f"{name}_size": saved.agg(F.count("*").alias("n_rows")),
-        f"{name}_first_bars": bar_ops.first_bars(saved),
-        f"{name}_quoted_symbols": bars.where(needs_quoting()).groupBy("symbol").agg(F.count("*").alias("n_rows")),
+        f"{name}_size": storage.literal_rows(bars.sparkSession, [(saved.n_rows,)], "n_rows long"),
+        f"{name}_first_bars": bar_ops.first_bars(saved.bars),
+        f"{name}_quoted_symbols": saved.quoted.groupBy("symbol").agg(F.count("*").alias("n_rows")),
     }
-    return JobResult(saved, save_reports(output, **reports))
+    return JobResult(saved.bars, save_reports(output, **reports))

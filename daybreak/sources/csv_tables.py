@@ -1,9 +1,13 @@
 """CSV output that loses nothing: nulls, numbers, instants and text read back exactly as they were written."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybreak.sources.storage import matching
+
 DIALECT = {
     "header": "true",
     "escape": '"',
@@ -18,25 +22,45 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 ROWS_PER_FILE = 1_000_000
 
 
+@dataclass(frozen=True, eq=False)
+class Snapshot:
+    """Bars saved as CSV.
+
+    Attributes:
+        bars: All of them, as read back.
+        quoted: Those whose symbol `needs_quoting`, read back from their own files alone.
+        n_rows: How many bars were written.
+    """
+
+    bars: DataFrame
+    quoted: DataFrame
+    n_rows: int
+
+
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files with headers in place of its earlier version, and return it as read back."""
     _writer(rows).mode("overwrite").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def save_snapshot(bars: DataFrame, path: str) -> DataFrame:
+def save_snapshot(bars: DataFrame, path: str) -> Snapshot:
     """Like `save_csv`, for bars that a reader who gives quotes no meaning must be able to read too.
 
     Bars are written without any quoting. Those whose symbol `needs_quoting` go to files of their own in which even the
     header is quoted. Such a reader refuses these files whole, and so never takes their bars for another symbol's.
     """
-    seen = Observation()
-    plain = bars.observe(seen, F.count_if(needs_quoting()).alias("n_quoted")).where(~needs_quoting())
+    spark, seen = bars.sparkSession, Observation()
+    # A bar without a symbol is neither plain nor quoted, so it is not saved and must not count.
+    counts = F.count("symbol").alias("n_rows"), F.count_if(needs_quoting()).alias("n_quoted")
+    plain = bars.observe(seen, *counts).where(~needs_quoting())
     # The writer would quote a line that starts like a comment, and no line starts with a comma.
     _writer(plain).options(escapeQuotes="false", comment=",").mode("overwrite").csv(path)
+    quoted = bars.limit(0)
     if seen.get.get("n_quoted"):
+        plain_files = set(matching(spark, f"{path}/part-*"))
         _writer(bars.where(needs_quoting())).option("quoteAll", "true").mode("append").csv(path)
-    return read_csv(bars.sparkSession, path, bars.schema)
+        quoted = read_csv(spark, sorted(set(matching(spark, f"{path}/part-*")) - plain_files), bars.schema)
+    return Snapshot(read_csv(spark, path, bars.schema), quoted, seen.get.get("n_rows") or 0)
 
 
 def needs_quoting() -> Column:
@@ -44,7 +68,7 @@ def needs_quoting() -> Column:
     return F.col("symbol").rlike(r'\A\z|[,\n\r]|\A[" ]| \z')
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what `save_csv` wrote. For bar files from elsewhere see `daybreak.sources.csv_snapshots`."""
     rows = spark.read.schema(schema).options(**DIALECT, multiLine="true", mode="FAILFAST").csv(path)
     # The reader takes an empty text for null, which a symbol never is.

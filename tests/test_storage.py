@@ -58,6 +58,30 @@ def test_each_symbol_of_a_snapshot_is_read_back_or_reported(spark, tmp_path):
     assert_same_rows(imported.table, bars.where(bars.symbol.isin(plain)))
 
 
+@pytest.mark.parametrize(
+    ("symbols", "n_rows", "quoted"),
+    [([], 0, {}), ([None], 0, {}), (["A", None], 7, {}), (["B,C"], 7, {"B,C": 7}), (["A", "", None], 14, {"": 7})],
+)
+def test_only_the_first_bars_of_a_snapshot_need_it_read_again(spark, tmp_path, monkeypatch, symbols, n_rows, quoted):
+    # Made-up bars: seven of each symbol and one without a timestamp, all twice.
+    stamps = [None, *(at(date(2026, 1, 5), f"14:0{minute}") for minute in range(7))]
+    rows = [(symbol, stamp, 1.0, *[None] * 6) for symbol in symbols for stamp in stamps] * 2
+    bars = storage.save_parquet(spark.createDataFrame(rows, schemas.BARS).coalesce(1), f"{tmp_path}/archive")
+    inputs, save_reports = {}, market_data.save_reports
+
+    def recording(output, **reports):
+        inputs.update({name: set(report.inputFiles()) for name, report in reports.items()})
+        return save_reports(output, **reports)
+
+    monkeypatch.setattr(market_data, "save_reports", recording)
+    exported = market_data.export_snapshot(bars, f"{tmp_path}/saved files", datetime(2026, 2, 1))
+    assert exported.reports["bar_history_size"].collect() == [(n_rows,)] and exported.table.count() == n_rows
+    assert dict(exported.reports["bar_history_quoted_symbols"].collect()) == quoted
+    assert exported.reports["bar_history_first_bars"].count() == n_rows // 7 * 5
+    assert not inputs["bar_history_size"]
+    assert inputs["bar_history_quoted_symbols"] < inputs["bar_history_first_bars"]
+
+
 def test_every_file_of_a_folder_is_read_or_reported_and_the_greatest_name_wins(spark, tmp_path):
     folder = tmp_path / "saved files"
     (folder / "old").mkdir(parents=True)
