@@ -5,8 +5,8 @@ into the next, so a text's ids are those of its marked words in order. Each dist
 segmented once, and its ids are joined back to every position where it occurs.
 
 Words are very skewed, so the join has two halves. A bounded number of the most frequent words is broadcast and looked
-up in place. The positions of all other words are joined with the rest of the table by a shuffle. To meet those ids, a
-text travels as the ranks of its words, about two bytes each.
+up in place. The positions of all other words are shuffled to the rest of the table, which stays in the buckets that it
+was counted in. To meet those ids, a text travels as the ranks of its words, about two bytes each.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,7 @@ from daybreak.llm.batches import (
     unpack_numbers,
 )
 from daybreak.llm.columns import row_key, spare_name, whole_text, with_fields
-from daybreak.sources.storage import Scratch, materialize, release_shuffles
+from daybreak.sources.storage import BucketedScratch, materialize, release_shuffles, without_buckets
 
 MARKER = "▁"
 # Longer words are never broadcast, which bounds the broadcast's bytes as well as its rows.
@@ -42,6 +42,8 @@ RARE = 0
 SLOT_ORDER = [("n", "descending"), ("word", "ascending")]
 # The most rows of one id that are left to meet in one task.
 ROWS_PER_ID = 1_000
+# So many positions of one word may always meet in one task, however small the other tasks are.
+POSITIONS_PER_WORD = 1_000
 
 
 class PieceTokenizer:
@@ -69,7 +71,7 @@ class PieceTokenizer:
         keep_batches_small(spark)
         # Rare words' ids cross two shuffles, so ids travel in the narrowest type that holds all of the model's.
         id_type = "smallint" if len(self._processor) <= 2**15 else "int"
-        with Scratch(spark, "pieces") as scratch:
+        with BucketedScratch(spark, "pieces", "word") as scratch:
             table = scratch.keep(self.word_table(docs).withColumn("ids", F.col("ids").cast(f"array<{id_type}>")))
             release_shuffles(spark)
             is_common = _is_common(table, common_words)
@@ -77,6 +79,9 @@ class PieceTokenizer:
             rare = map_texts(spark, lambda texts: _rare_words(texts, words.value), "rare array<string>")
             listed = with_fields(docs.select(row_key("text").alias("row"), "text"), rare)
             asked = listed.select("row.*", F.posexplode("rare").alias("place", "word"))
+            # Spark can only split a crowded word over tasks if both sides of the join are shuffled.
+            if _has_crowded_word(table.where(~is_common), scratch.buckets):
+                table = without_buckets(table)
             offered = table.where(~is_common).select("word", "ids")
             answered = materialize(asked.join(offered, "word").drop("word"), "rare-words")
         release_shuffles(spark)
@@ -141,6 +146,12 @@ def _has_crowded_id(docs: DataFrame) -> bool:
     return not docs.groupBy("doc_id").count().where(F.col("count") > ROWS_PER_ID).isEmpty()
 
 
+def _has_crowded_word(words: DataFrame, buckets: int) -> bool:
+    """Whether one word has more positions than an average bucket, as a frequent word too long to broadcast may."""
+    most, total = words.agg(F.max("n"), F.sum("n")).first()
+    return most is not None and most > max(POSITIONS_PER_WORD, total / buckets)
+
+
 def _is_common(table: DataFrame, limit: int) -> Column:
     """A condition, never null, that holds for at most `limit` of the table's most frequent words."""
     is_short = F.octet_length("word") <= LONGEST_COMMON_WORD

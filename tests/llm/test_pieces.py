@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from daybreak.llm import recipe
 from daybreak.llm.batches import broadcast_rows, pack_numbers, unpack_numbers
-from daybreak.llm.pieces import RARE, ROWS_PER_ID, _look_up, marked_words
+from daybreak.llm.pieces import LONGEST_COMMON_WORD, POSITIONS_PER_WORD, RARE, ROWS_PER_ID, _look_up, marked_words
 from daybreak.sources.storage import materialize
 from tests.llm import corpus
 
@@ -69,6 +69,42 @@ def test_rare_ids_are_narrow_and_meet_their_texts_where_they_are_gathered(spark,
     assert last.count("Exchange") == 2 and "collect_set" in last and "ids:array<smallint>" in last
 
 
+@pytest.fixture
+def word_join_of(spark, spark_setting, library, monkeypatch, capsys):
+    """Encodes rows, compares their ids with the library's, and gives the plan that joined their rare words."""
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
+
+    def recording(rows, label):
+        rows.collect()
+        rows.explain()
+        plans.append(capsys.readouterr().out.split("== Initial Plan ==")[0])
+        return materialize(rows, label)
+
+    def run(rows, common_words) -> str:
+        found = recipe.tokenizer().encode(corpus.documents(spark, rows), common_words).collect()
+        assert sorted(row.ids for row in found) == sorted(library.encode(text or "") for _, text in rows)
+        return plans[0]
+
+    monkeypatch.setattr("daybreak.llm.pieces.materialize", recording)
+    return run
+
+
+def test_the_word_table_is_joined_without_a_shuffle_and_leaves_the_catalog(spark, word_join_of):
+    rows = [(1, "to be or"), (1, "to be or"), (1, "not to be"), (None, "that is"), (2, None), (3, "")]
+    tables = spark.catalog.listTables()
+    plan = word_join_of(rows, common_words=2)
+    assert plan.count("Exchange hashpartitioning(word") == 1 and "Bucketed: true" in plan
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_frequent_word_too_long_to_broadcast_is_split_over_tasks(spark_setting, word_join_of):
+    spark_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
+    spark_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    text = " ".join(["=" * LONGEST_COMMON_WORD] * POSITIONS_PER_WORD)
+    assert "skew=true" in word_join_of([(number, text) for number in range(8)], common_words=2)
+
+
 def test_a_much_repeated_row_is_split_over_tasks(spark, spark_setting, library, capsys):
     spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
